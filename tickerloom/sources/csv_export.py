@@ -1,0 +1,59 @@
+"""Sorted CSV exports that read back without loss."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tickerloom import schemas
+from tickerloom.operators.series import number_rows
+from tickerloom.runtime import materialize
+from tickerloom.sources.store import Store
+
+# Keeps every file small enough to be loaded whole.
+RECORDS_PER_FILE = 200_000
+
+# RFC 4180 quoting. Spark's defaults would escape with backslashes and trim white space.
+_DIALECT = {
+    "header": True,
+    "encoding": "UTF-8",
+    "escape": '"',
+    "lineSep": "\n",
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
+
+
+def export_csv(
+    store: Store,
+    name: str,
+    rows: DataFrame,
+    order: Sequence[Column | str],
+    columns: Sequence[str] | None = None,
+) -> str:
+    """Replace the export ``name`` and return its folder. In name order, its files are in ``order``.
+
+    ``columns`` are the headings, which pick columns regardless of case. Ties are broken by the
+    partition that a row came from, so that even identical rows spread over several tasks.
+    """
+    ordered = rows.withColumn("_origin", F.spark_partition_id()).orderBy(*order, "_origin")
+    headed = ordered.select(*(F.col(heading).alias(heading) for heading in columns or rows.columns))
+    options = {**_DIALECT, "emptyValue": "", "maxRecordsPerFile": RECORDS_PER_FILE}
+    return store.publish(name, headed.write.format("csv").options(**options))
+
+
+def read_export(spark: SparkSession, folder: str, columns: dict[str, str]) -> DataFrame:
+    """Read an export with a declared schema. Any record that does not fit fails the job."""
+    reader = spark.read.schema(schemas.ddl(columns)).options(**_DIALECT)
+    return reader.csv(folder, multiLine=True, mode="FAILFAST")
+
+
+def with_positions(records: DataFrame) -> DataFrame:
+    """Number the records of :func:`read_export` from 1, taking files in name order."""
+    placed = records.selectExpr(
+        "*", "_metadata.file_name AS _file", "monotonically_increasing_id() AS _record"
+    )
+    numbered = number_rows(materialize(placed), ["_file", "_record"], "position")
+    return numbered.select("position", *records.columns)

@@ -1,0 +1,141 @@
+"""Checking and reading delivered CSV files, each of which loads whole or not at all.
+
+A delivery has one file per row: ``file_id``, ``target`` table and ``content``. Files differ in
+their headers, and one bad record must reject its own file only. Spark's CSV reader can do neither,
+so files are taken apart with column expressions.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tickerloom import schemas
+from tickerloom.functions.dates import leading_day
+from tickerloom.functions.numbers import parse_double, parse_whole
+from tickerloom.operators.columns import union_all
+from tickerloom.operators.series import Series, number_rows
+from tickerloom.runtime import constant
+
+OK = "ok"
+REJECT_COLUMNS = {"file_id": "bigint", "target": "string", "reason": "string", "content": "string"}
+# Fields that mean "no value", quoted or not.
+MISSING_WORDS = ("", "NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "None")
+
+# A quote opens a field only at its start. Possessive repeats keep matching linear and off the stack.
+_INSIDE_QUOTES = r'(?:[^"]++|"")*+'
+_FIELD = rf'(?:"{_INSIDE_QUOTES}"?)?+[^,\r\n]*+'
+_CLOSED_FIELD = rf'(?:"{_INSIDE_QUOTES}"|(?!"))[^,\r\n]*+'
+_RECORD = rf"(?=[^\r\n]){_FIELD}(?:,{_FIELD})*+"
+_CLOSED_RECORD = rf"\A{_CLOSED_FIELD}(?:,{_CLOSED_FIELD})*+\z"
+_QUOTED_PART = rf'\A"({_INSIDE_QUOTES})"?'
+
+_PARSERS = {"date": leading_day, "double": parse_double, "bigint": parse_whole, "string": lambda text: text}
+
+
+def read_delivery(spark: SparkSession, locations: Mapping[str, str]) -> DataFrame:
+    """A delivery from CSV files or folders, given by target table. Files are numbered by path."""
+    files = union_all(
+        spark.read.format("binaryFile").load(location).withColumn("target", F.lit(target))
+        for target, location in locations.items()
+    )
+    ids = number_rows(files.select("target", "path"), ["target", "path"], "file_id")
+    return files.join(ids, ["target", "path"]).selectExpr("file_id", "target", "string(content)")
+
+
+def parse_files(files: DataFrame) -> DataFrame:
+    """Split each file into ``header`` and ``records``, and judge it.
+
+    ``status`` is the first that applies of missing, bad_header, malformed, bad_date and ok.
+    ``row_count`` is the number of records that the file will add.
+    """
+    lines = F.regexp_extract_all(F.regexp_replace("content", "\\A\ufeff", ""), F.lit(_RECORD), 0)
+    split = files.withColumn("lines", lines).withColumns({
+        "closed": F.try_element_at("lines", F.lit(-1)).rlike(_CLOSED_RECORD),
+        "lines": F.transform("lines", _fields),
+    })
+    parts = split.selectExpr(
+        "*",
+        "transform(get(lines, 0), name -> lower(name)) AS header",
+        "slice(lines, 2, array_size(lines)) AS records",
+    )
+    return parts.withColumn("status", _status()).selectExpr(
+        "file_id", "target", "status",
+        f"if(status = '{OK}', size(records), 0L) AS row_count",
+        f"if(status = '{OK}', NULL, content) AS rejected_content",
+        "header", "records",
+    )
+
+
+def verdicts(parsed: DataFrame) -> DataFrame:
+    return parsed.select("file_id", "target", "status", "row_count")
+
+
+def rejected_files(parsed: DataFrame) -> DataFrame:
+    """The files that must not be loaded, with the reason and their content for repair."""
+    rejected = parsed.where(F.col("status") != OK)
+    return rejected.selectExpr("file_id", "target", "status AS reason", "rejected_content AS content")
+
+
+def typed_records(parsed: DataFrame, table: str, *extra: str) -> DataFrame:
+    """The records of the accepted files for ``table`` in its column types, matched by header name.
+
+    ``extra`` expressions come first; they may use the file's columns and ``record_no``, from 1.
+    """
+    columns = schemas.data_columns(table)
+    places = {f"_{name}_at": F.expr(f"int(array_position(header, '{name}')) - 1") for name in columns}
+    records = (
+        parsed.where((F.col("status") == OK) & (F.col("target") == table))
+        .withColumns(places)
+        .selectExpr("*", "posexplode(records) AS (_index, _fields)")
+        .withColumn("record_no", F.col("_index") + 1)
+        .selectExpr(*extra, *(f"get(_fields, _{name}_at) AS {name}" for name in columns))
+    )
+    known = {name: F.expr(f"if({name} IN {MISSING_WORDS}, NULL, {name})") for name in columns}
+    typed = {name: _PARSERS[kind](F.col(name)) for name, kind in columns.items()}
+    return records.withColumns(known).withColumns(typed)
+
+
+def first_ids(parsed: DataFrame) -> DataFrame:
+    """For each accepted file, how many records the earlier files bring to its target.
+
+    Ids follow from these counts, so the records themselves are never sorted.
+    """
+    sizes = parsed.where("row_count > 0").select("target", "file_id", "row_count")
+    series = Series.of(sizes, ["target"], ["file_id"], weight="row_count")
+    counted = series.with_columns(records_before=f"{series.position()} - row_count")
+    return counted.finish().select("file_id", "records_before")
+
+
+def numbered_records(parsed: DataFrame, offsets: DataFrame, table: str, after: int = 0) -> DataFrame:
+    """The new rows of ``table``, with ids from ``after + 1`` by file, then record."""
+    placed = parsed.join(offsets, "file_id")
+    return typed_records(placed, table, f"{after}L + records_before + record_no AS id")
+
+
+def _fields(line: Column) -> Column:
+    def unquote(field: Column) -> Column:
+        inside = F.replace(F.regexp_extract(field, _QUOTED_PART, 1), F.lit('""'), F.lit('"'))
+        rest = F.regexp_replace(field, _QUOTED_PART, "")
+        return F.when(field.startswith('"'), F.concat(inside, rest)).otherwise(field)
+
+    quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
+    return F.when(line.contains('"'), F.transform(quoted, unquote)).otherwise(F.split(line, ","))
+
+
+def _status() -> Column:
+    names = {table: list(schemas.data_columns(table)) for table in schemas.DATED_TABLES}
+    allowed = F.try_element_at(constant(names, "map<string,array<string>>"), "target")
+    header_fits = F.array_size(F.array_intersect("header", allowed)) == F.array_size("header")
+    overlong = F.exists("records", lambda fields: F.size(fields) > F.size("header"))
+    date_at = F.array_position("header", "date").cast("int") - 1
+    undated = F.exists("records", lambda fields: leading_day(F.get(fields, date_at)).isNull())
+    return (
+        F.when(F.col("records").isNull(), "missing")
+        .when(~header_fits.eqNullSafe(True), "bad_header")
+        .when(~F.col("closed") | overlong, "malformed")
+        .when(F.col("target").isin(*schemas.BAR_TABLES) & undated, "bad_date")
+        .otherwise(OK)
+    )
