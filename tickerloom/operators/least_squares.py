@@ -33,8 +33,8 @@ LOCAL_CELLS = 8_000_000
 TASK_CELLS = 2_000_000
 MERGE_BRANCHES = 256
 QR_BLOCK_ROWS = 1024
-# Directions this much weaker than the strongest are rounding noise: the design is singular there.
-RANK_TOLERANCE = 1e-11
+# Variation this small beside a column's size is rounding noise: the design is singular there.
+RANK_TOLERANCE = 1e-12
 
 # A matrix row is its group, the intercept's column, and the values with NaN for the missing ones.
 _GROUP, _ONE, _FIRST_VALUE = 0, 1, 2
@@ -125,11 +125,15 @@ def solve(matrix: np.ndarray) -> tuple[float, np.ndarray]:
         return 0.0, np.zeros(matrix.shape[1] - 2)
     factor = _triangular_factor(matrix)
     means, centred = factor[0, 1:] / factor[0, 0], factor[1:, 1:]
-    spread = np.linalg.norm(centred[:, :-1], axis=0)
-    varying = spread > RANK_TOLERANCE * np.linalg.norm(factor[:, 1:-1], axis=0)
-    standardised = centred[:, :-1][:, varying] / spread[varying]
+    size, spread = (np.linalg.norm(part, axis=0) for part in (factor[:, 1:-1], centred[:, :-1]))
+    varying = np.flatnonzero(spread > RANK_TOLERANCE * size)
+
+    # Rounding errors go with a column's size, not its spread, so the rank is judged on that scale.
+    strengths = np.linalg.svd(centred[:, varying] / size[varying], compute_uv=False)
+    rank = np.count_nonzero(strengths > RANK_TOLERANCE)
+    left, singular, right = np.linalg.svd(centred[:, varying] / spread[varying], full_matrices=False)
     weights = np.zeros(len(spread))
-    weights[varying] = np.linalg.lstsq(standardised, centred[:, -1], RANK_TOLERANCE)[0] / spread[varying]
+    weights[varying] = (centred[:, -1] @ left[:, :rank] / singular[:rank]) @ right[:rank] / spread[varying]
     return float(means[-1] - means[:-1] @ weights), weights
 
 
@@ -176,12 +180,21 @@ def _condense(matrix: np.ndarray) -> np.ndarray:
 
 
 def _triangular_factor(matrix: np.ndarray) -> np.ndarray:
-    """The R of a QR decomposition, worked out in blocks that fit a processor's cache."""
+    """The R of a QR decomposition, worked out in blocks that fit a processor's cache.
+
+    The first column is the intercept's. Taking the means out beforehand keeps the digits of
+    columns such as the year, which vary little beside their size.
+    """
+    ones = matrix[:, 0]
+    means = np.r_[0.0, ones @ matrix[:, 1:] / (ones @ ones or 1.0)]
+    matrix = matrix - np.outer(ones, means)
     block = max(QR_BLOCK_ROWS, 4 * matrix.shape[1])
     while len(matrix) > block:
         starts = range(0, len(matrix), block)
         matrix = np.vstack([np.linalg.qr(matrix[i : i + block], mode="r") for i in starts])
-    return np.linalg.qr(matrix, mode="r")
+    factor = np.linalg.qr(matrix, mode="r")
+    factor[0] += factor[0, 0] * means
+    return factor
 
 
 def _design(matrix: np.ndarray, columns: list[int], fills: list, groups_below: float) -> np.ndarray:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tickerloom import schemas
 from tickerloom.defaults import FILTER_KEYWORDS, REPORT_KEYWORDS, START_DATE
-from tickerloom.functions.text import fingerprint
+from tickerloom.functions.text import fingerprint, or_empty
 from tickerloom.operators import articles, deliveries
 from tickerloom.operators.columns import with_finite_numbers
 from tickerloom.operators.joins import last_per_key, lookup
@@ -95,7 +95,9 @@ def stream_daily_news_counts(spark: SparkSession, data_dir: str, store_dir: str
     counts = StreamTable(store, "daily_news_counts", {"date": "date"} | dict.fromkeys(counters, "bigint"), add_up)
 
     def count(batch: DataFrame, batch_id: int) -> None:
-        values = F.create_map(F.lit(True), "source", F.lit(False), fingerprint())
+        # The link's length tells apart stories whose fingerprints meet at a bar in their text.
+        story = F.concat(fingerprint(), F.length(or_empty("url")))
+        values = F.create_map(F.lit(True), "source", F.lit(False), story)
         marks = batch.select("date", F.explode(values).alias("is_source", "value")).dropna().distinct()
         with cached(marks.join(seen.near(batch), marks.columns, "left_anti")) as new:
             firsts = new.selectExpr("date", "0", "int(is_source)", "int(NOT is_source)")
@@ -123,7 +125,13 @@ def stream_keyword_trends(
         .groupBy(*key)
         .agg(*articles.keyword_totals())
     )
-    run_stream(store, trends.name, windows, trends.add, output_mode="update")
+
+    def upsert(changed: DataFrame, batch_id: int) -> None:
+        if not trends.add(changed, batch_id):
+            # The state store commits a batch only once it has been read, also on a replay.
+            changed.write.format("noop").mode("append").save()
+
+    run_stream(store, trends.name, windows, upsert, output_mode="update")
     return trends.read()
 
 

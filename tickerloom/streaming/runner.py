@@ -52,14 +52,15 @@ class StreamTable:
     columns: dict[str, str]
     merge: Callable[[DataFrame], DataFrame] | None = None
 
-    def add(self, rows: DataFrame, batch_id: int) -> None:
-        """Write a batch's rows, one per key, unless an earlier attempt did."""
+    def add(self, rows: DataFrame, batch_id: int) -> bool:
+        """Write a batch's rows, one per key. Returns False if an earlier attempt already did."""
         label = f"batch{batch_id}"
         if self.store.has_write(self.name, label):
-            return
+            return False
         if batch_id % COMPACTION_INTERVAL == 0 and self._has_grown():
             self.store.replace(self.name, self.read())
         self.store.publish(self.name, rows.select(*self.columns).write.format("parquet"), label)
+        return True
 
     def changes(self) -> DataFrame:
         """All rows written so far, unmerged."""
