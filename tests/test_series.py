@@ -68,10 +68,10 @@ def test_interpolation_bridges_slices_without_a_value(rows, long_series):
 
 
 def test_no_window_partition_holds_much_of_a_hot_series(spark):
-    rows = spark.range(300_000).selectExpr("id", "DATE '2020-01-01' AS date", "if(id % 3 = 0, -1, id % 500) AS key")
+    rows = spark.range(1_200_000).selectExpr("id", "DATE '2020-01-01' AS date", "if(id % 3 = 0, -1, id % 500) AS key")
     sizes = Series.of(rows, ["key"], lookback=30).rows.groupBy("key", "_slice").count().toPandas()
 
-    assert sizes["count"].max() < 50_000
+    assert sizes["count"].max() < rows.count() / 12
     assert sizes[sizes.key >= 0].key.is_unique
 
 

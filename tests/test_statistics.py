@@ -8,7 +8,7 @@ import pytest
 from tests.brute_force.fitting import least_squares
 from tests.support import records_of, to_records
 from tickerloom.operators import sketches
-from tickerloom.operators.least_squares import LOCAL_CELLS, CondensedTable
+from tickerloom.operators.least_squares import ONE_TASK_CELLS, Regression, fit_all
 from tickerloom.operators.quantiles import BUCKET_BUDGET, exact_quantiles
 from tickerloom.plans import reports
 
@@ -36,20 +36,21 @@ def test_quantiles_are_exact(spark, budget):
     }
 
 
-@pytest.mark.parametrize("local_cells", [LOCAL_CELLS, 0], ids=["fetched", "distributed"])
-def test_a_chain_of_fits_on_a_singular_design(spark, local_cells):
+@pytest.mark.parametrize("cells", [ONE_TASK_CELLS, 600, 0], ids=["one task", "merged first", "across tasks"])
+def test_a_chain_of_fits_on_a_singular_design(spark, cells):
     rng, count = np.random.default_rng(9), 30_000
     level, flag = rng.normal(100, 30, count), rng.integers(0, 2, count)
     table = pd.DataFrame({"a": level + rng.normal(size=count), "b": level, "volume": rng.random(count) * 1e10})
     table = table.mask(rng.random(table.shape) < 0.1).assign(flag=flag, other_flag=1 - flag, year=2020 + flag, same=7)
-    condensed = CondensedTable(spark.createDataFrame(pa.Table.from_pandas(table)), list(table), local_cells=local_cells)
+    regressions = [Regression(target, list(table.columns.drop(target))) for target in ("a", "b", "volume")]
+    rows = spark.createDataFrame(pa.Table.from_pandas(table))
 
-    fills = []
-    for target in ("a", "b", "volume"):
-        inputs = list(table.columns.drop(target))
-        fills.append(condensed.fit(target, inputs, fills))
+    models = fit_all(rows, regressions, chained=True, one_task_cells=cells)
+
+    for regression, model in zip(regressions, models, strict=True):
+        target, inputs = regression.target, regression.predictors
         expected = least_squares(table.dropna(subset=target), inputs, target)(table)
-        predicted = fills[-1].intercept + table[inputs].fillna(0) @ pd.Series(fills[-1].weights)
+        predicted = model.intercept + table[inputs].fillna(0) @ pd.Series(model.weights)
         np.testing.assert_allclose(predicted, expected, rtol=1e-11)
         table[target] = table[target].fillna(expected)
 

@@ -9,6 +9,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _SPACE = r"\p{IsWhite_Space}"
+_UNTIDY_SPACE = rf"(?=[^!-~])(?: {_SPACE}|(?! ){_SPACE}){_SPACE}*+"
 # U+10000 is a letter anyway. Naming it makes Java look behind by code point, not by UTF-16 unit.
 WORD_CHARACTER = "[\\p{L}\\p{N}_\U00010000]"
 
@@ -28,7 +29,7 @@ def without_tags(text: Column | str) -> Column:
 
 def clean_text(text: Column | str) -> Column:
     """Plain one-line text: tags deleted, white space collapsed and trimmed, null as ''."""
-    return F.trim(F.regexp_replace(without_tags(or_empty(text)), f"{_SPACE}+", " "))
+    return F.trim(F.regexp_replace(without_tags(or_empty(text)), _UNTIDY_SPACE, " "))
 
 
 def normalize_ticker(ticker: Column | str) -> Column:

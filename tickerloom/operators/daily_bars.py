@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickerloom.functions.numbers import finite
-from tickerloom.operators.joins import as_of, latest_on, lookup
+from tickerloom.operators.joins import as_of, cluster_by, latest_on, lookup
 from tickerloom.operators.reports import value_counts
 from tickerloom.runtime import constant
 
@@ -26,7 +26,7 @@ def by_date(key: str = "ticker") -> WindowSpec:
 def daily_closes(bars: DataFrame, key: str = "ticker") -> DataFrame:
     """The last loaded finite, positive close of each symbol and date."""
     usable = bars.where(F.col(key).isNotNull() & F.expr("close > 0 AND close < double('inf')"))
-    return usable.groupBy(key, "date").agg(F.max_by("close", "id").alias("close"))
+    return cluster_by(usable, key).groupBy(key, "date").agg(F.max_by("close", "id").alias("close"))
 
 
 def with_returns(closes: DataFrame, key: str = "ticker") -> DataFrame:

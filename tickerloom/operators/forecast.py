@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import datetime
 from collections.abc import Sequence
-from functools import partial
 from itertools import accumulate
 
 import numpy as np
@@ -16,8 +15,8 @@ from pyspark.sql import functions as F
 
 from tickerloom.defaults import RETURN_LAGS
 from tickerloom.operators.daily_bars import by_date, with_returns
-from tickerloom.operators.least_squares import CondensedTable, LinearModel, solve
-from tickerloom.runtime import in_parallel, ship_by_value, small_table
+from tickerloom.operators.least_squares import LinearModel, Regression, fit_all, solve
+from tickerloom.runtime import ship_by_value, small_table
 
 ship_by_value(__name__)
 
@@ -35,11 +34,6 @@ def examples(closes: DataFrame, **inputs: Column) -> DataFrame:
     return with_returns(closes).withColumns(inputs).where(F.col(TARGET).isNotNull()).fillna(0, list(inputs))
 
 
-def fit_return_model(train: DataFrame, inputs: Sequence[str]) -> LinearModel:
-    """Least squares over all stocks together."""
-    return CondensedTable(train, [*inputs, TARGET]).fit(TARGET, inputs)
-
-
 def error_measures(actual: str, predicted: str) -> list[Column]:
     """Aggregates: a forecast's errors, beside that of always predicting no change."""
     return [
@@ -88,17 +82,14 @@ def walk_forward(rows: DataFrame, inputs: Sequence[str] = LAGGED_RETURNS) -> Dat
     """
     spark = rows.sparkSession
     rows = rows.withColumn("quarter", F.unix_date(F.trunc("date", "quarter")))
-    sizes, condensed = in_parallel(
-        spark,
-        lambda: sorted(rows.groupBy("quarter").count().collect()),
-        partial(CondensedTable, rows, [*inputs, TARGET], group="quarter"),
-    )
-    models = []
-    for (quarter, _), earlier in zip(sizes, accumulate((size for _, size in sizes), initial=0)):
-        if earlier >= MIN_TRAIN_EXAMPLES:
-            model = condensed.fit(TARGET, inputs, groups_below=quarter)
-            weights = [model.intercept, *model.weights.values()]
-            models.append({"quarter": quarter, "train_rows": earlier, "weights": weights})
+    sizes = dict(sorted(rows.groupBy("quarter").count().collect()))
+    earlier = dict(zip(sizes, accumulate(sizes.values(), initial=0)))
+    quarters = [quarter for quarter, count in earlier.items() if count >= MIN_TRAIN_EXAMPLES]
+    fitted = fit_all(rows, [Regression(TARGET, inputs, quarter) for quarter in quarters], group="quarter")
+    models = [
+        {"quarter": quarter, "train_rows": earlier[quarter], "weights": [model.intercept, *model.weights.values()]}
+        for quarter, model in zip(quarters, fitted)
+    ]
 
     per_quarter = small_table(spark, models, "quarter int, train_rows bigint, weights array<double>")
     predicted = " + ".join(f"weights[{i}] * {term}" for i, term in enumerate(["1", *inputs]))
@@ -113,7 +104,7 @@ def walk_forward(rows: DataFrame, inputs: Sequence[str] = LAGGED_RETURNS) -> Dat
 def _fit_ticker(table: pa.Table, inputs: Sequence[str]) -> pa.Table:
     matrix = np.column_stack([np.ones(len(table)), *(table[name] for name in (*inputs, TARGET))])
     is_train = table["is_train"].to_numpy()
-    intercept, weights = solve(matrix[is_train])
+    intercept, *weights = solve(matrix[is_train])
     actual = matrix[:, -1]
     errors = actual - intercept - matrix[:, 1:-1] @ weights
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tickerloom.functions.names import quoted
 from tickerloom.operators.interpolate import interpolate
-from tickerloom.operators.least_squares import CondensedTable, LinearModel
+from tickerloom.operators.least_squares import LinearModel, Regression, fit_all
 from tickerloom.runtime import constant, materialize
 
 # A column is dropped if more than this share of its train values is null.
@@ -88,22 +88,28 @@ class Imputer:
             train = materialize(interpolate(train, interpolated[-1:], series_keys))
             known |= NullProfile.of(train, interpolated[-1:]).known
 
-        models: list[LinearModel] = []
-        condensed = CondensedTable(train, list(known)) if targets else None
+        regressions = []
         for target in targets:
-            models.append(condensed.fit(target, select_predictors(known, target), fills=models))
+            regressions.append(Regression(target, select_predictors(known, target)))
             known[target] = profile.rows
+        models = fit_all(train, regressions, chained=True)
         return cls(profile, tuple(series_keys), tuple(interpolated), tuple(models))
 
     @property
     def dropped(self) -> list[str]:
         return self.profile.sparse
 
-    def transform(self, rows: DataFrame) -> DataFrame:
+    def transform(self, rows: DataFrame, for_reuse: bool = False) -> DataFrame:
+        """Drop and fill. With ``for_reuse``, the few rows that change are computed once and kept."""
         rows = rows.drop(*self.dropped)
         if self.interpolated:
             rows = interpolate(rows, self.interpolated, self.series_keys)
-        return fill_by_regression(rows, self.models) if self.models else rows
+        if not self.models:
+            return rows
+        if not for_reuse:
+            return fill_by_regression(rows, self.models)
+        filled = materialize(fill_by_regression(rows.where(_any_missing(self.models)), self.models))
+        return rows.where(f"NOT ({_any_missing(self.models)})").unionByName(filled)
 
     def report(self) -> list[dict]:
         """One line per column with train nulls."""
@@ -141,7 +147,6 @@ def fill_by_regression(rows: DataFrame, models: Sequence[LinearModel]) -> DataFr
         for model in models
     ]
     step_type = "array<struct<target: int, intercept: double, weights: array<double>>>"
-    incomplete = " OR ".join(f"{quoted(model.target)} IS NULL" for model in models)
     chain = _CHAIN.format(values=", ".join(f"double({quoted(name)})" for name in columns))
     filled = {
         model.target: F.expr(f"coalesce(double({quoted(model.target)}), _filled[{step['target']}])")
@@ -149,7 +154,11 @@ def fill_by_regression(rows: DataFrame, models: Sequence[LinearModel]) -> DataFr
     }
     return (
         rows.withColumn("_steps", constant(steps, step_type))
-        .withColumn("_filled", F.expr(f"CASE WHEN {incomplete} THEN {chain} END"))
+        .withColumn("_filled", F.expr(f"CASE WHEN {_any_missing(models)} THEN {chain} END"))
         .withColumns(filled)
         .drop("_steps", "_filled")
     )
+
+
+def _any_missing(models: Sequence[LinearModel]) -> str:
+    return " OR ".join(f"{quoted(model.target)} IS NULL" for model in models)

@@ -2,51 +2,49 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tickerloom.functions.names import quoted
-from tickerloom.operators.series import Series
+from tickerloom.operators.columns import keep_columns
+from tickerloom.operators.merge import update_by_key
+from tickerloom.operators.series import BY_DATE, Series
+from tickerloom.runtime import materialize
 
 
 def interpolate(rows: DataFrame, columns: Sequence[str], keys: Sequence[str]) -> DataFrame:
     """Fill nulls on the line between the nearest known values of their series, by date, then id.
 
     At either end of a series the nearest value is repeated. A series without any value stays null,
-    and so do rows with a null key.
-    """
-    estimates = {f"{column}_estimate": column for column in columns}
-    in_series = " AND ".join(["true", *(f"{quoted(key)} IS NOT NULL" for key in keys)])
-    filled = {
-        column: F.expr(f"coalesce(double({quoted(column)}), if({in_series}, {quoted(estimate)}, NULL))")
-        for estimate, column in estimates.items()
-    }
-    estimated = estimate_from_neighbours(rows, estimates, keys, extend_ends=True)
-    return estimated.withColumns(filled).drop(*estimates)
-
-
-def estimate_from_neighbours(
-    rows: DataFrame, estimates: Mapping[str, str], keys: Sequence[str], extend_ends: bool = False
-) -> DataFrame:
-    """Add what interpolation would give each row if its own value were missing.
-
-    ``estimates`` maps each new column to the column that it estimates.
+    and so do rows with a null key. Only the named columns are sorted, and only the rows in and next
+    to gaps are searched; the fills then join the table by id.
     """
+    series = Series.of(keep_columns(rows.dropna(subset=list(keys)), [*keys, *BY_DATE, *columns]), keys)
+    series = series.with_columns(in_gap=" OR ".join(f"{name} IS NULL" for name in columns))
+    around = series.over("ROWS BETWEEN 1 PRECEDING AND 1 FOLLOWING")
+    series = series.with_columns(_position=series.position(), _near_gap=f"bool_or(in_gap) {around}")
+    series = _with_neighbours(series.where("_near_gap"), columns).with_columns(**{
+        name: f"coalesce({name}, {_on_line(name)}, _{name}_before.y, _{name}_after.y)" for name in columns
+    })
+    fills = materialize(series.finish().where("in_gap").select("id", *columns))
+    return update_by_key(rows, fills, ["id"], columns).drop("changed")
+
+
+def estimate_from_neighbours(rows: DataFrame, column: str, keys: Sequence[str], name: str) -> DataFrame:
+    """Add what interpolation would give each row if its own value were missing; null at the ends."""
     series = Series.of(rows, keys)
-    points = [
-        f"if({value} IS NULL, NULL, named_struct('x', _position, 'y', double({value})))"
-        for value in map(quoted, estimates.values())
-    ]
-    series = series.with_columns(_position=series.position()).with_nearest(
-        before={f"_before_{i}": point for i, point in enumerate(points)},
-        after={f"_after_{i}": point for i, point in enumerate(points)},
+    series = _with_neighbours(series.with_columns(_position=series.position()), [column])
+    return series.with_columns(**{name: _on_line(column)}).finish()
+
+
+def _with_neighbours(series: Series, columns: Sequence[str]) -> Series:
+    points = {c: f"if({c} IS NULL, NULL, named_struct('x', _position, 'y', double({c})))" for c in columns}
+    return series.with_nearest(
+        before={f"_{name}_before": point for name, point in points.items()},
+        after={f"_{name}_after": point for name, point in points.items()},
     )
 
-    def on_line(a: str, b: str) -> str:
-        between = f"{a}.y + ({b}.y - {a}.y) * (_position - {a}.x) / ({b}.x - {a}.x)"
-        return f"coalesce({between}, {a}.y, {b}.y)" if extend_ends else between
 
-    lines = {name: on_line(f"_before_{i}", f"_after_{i}") for i, name in enumerate(estimates)}
-    return series.with_columns(**lines).finish()
+def _on_line(column: str) -> str:
+    a, b = f"_{column}_before", f"_{column}_after"
+    return f"{a}.y + ({b}.y - {a}.y) * (_position - {a}.x) / ({b}.x - {a}.x)"

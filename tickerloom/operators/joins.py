@@ -33,6 +33,14 @@ def lookup(
     return facts.where(~is_hot).join(table, keys, how).unionByName(hot)
 
 
+def cluster_by(rows: DataFrame, key: str) -> DataFrame:
+    """Shuffle once by ``key``, for all the aggregates and windows that follow, unless a key is hot.
+
+    Then nothing is done, so that aggregates reduce that key's rows before any task gathers them.
+    """
+    return rows if _hot_keys(rows, [key]) else rows.repartition(key)
+
+
 def first_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], *totals: Column
 ) -> DataFrame:

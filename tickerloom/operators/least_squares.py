@@ -13,12 +13,14 @@ collinear as open, high, low and close.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+import math
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from numpy.typing import ArrayLike
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,9 +30,9 @@ from tickerloom.runtime import cached, materialize, ship_by_value, small_table
 
 ship_by_value(__name__)
 
-# A condensed table up to this many values is fetched; a larger one stays on the executors.
-LOCAL_CELLS = 8_000_000
-TASK_CELLS = 2_000_000
+# One task solves a condensed table of up to this many values. A larger one takes a job per fit.
+ONE_TASK_CELLS = 8_000_000
+BUFFER_CELLS = 2_000_000
 MERGE_BRANCHES = 256
 QR_BLOCK_ROWS = 1024
 # Variation this small beside a column's size is rounding noise: the design is singular there.
@@ -39,6 +41,8 @@ RANK_TOLERANCE = 1e-12
 # A matrix row is its group, the intercept's column, and the values with NaN for the missing ones.
 _GROUP, _ONE, _FIRST_VALUE = 0, 1, 2
 _ROW_SCHEMA = "row array<double>"
+# A fit's places in a matrix row, predictors first and target last, and its bound on the group.
+_Fit = tuple[list[int], float]
 
 
 @dataclass(frozen=True)
@@ -63,66 +67,59 @@ class LinearModel:
         return cls(**table.first().asDict())
 
 
-class CondensedTable:
-    """What least squares needs to know about some numeric columns of a table."""
-
-    def __init__(
-        self, rows: DataFrame, columns: Sequence[str], group: str = "0", local_cells: int = LOCAL_CELLS
-    ):
-        """``group`` is a whole-number expression with few values, to fit on parts of the table."""
-        self._index = {name: _FIRST_VALUE + i for i, name in enumerate(columns)}
-        self._width = _FIRST_VALUE + len(columns)
-        values = ", ".join(f"coalesce(double({quoted(c)}), double('nan'))" for c in columns)
-        matrix = rows.selectExpr(f"array(double({group}), 1D, {values}) AS row")
-
-        with cached(matrix.mapInArrow(_condense_batches, _ROW_SCHEMA)) as per_task:
-            self._rows = per_task
-            small = per_task.count() * self._width <= local_cells
-            if not small:
-                self._rows = materialize(_merge_tasks(per_task))
-                small = self._rows.count() * self._width <= local_cells
-            self._local = _condense(self._fetch(self._rows, self._width)) if small else None
-
-    def fit(
-        self,
-        target: str,
-        predictors: Sequence[str],
-        fills: Sequence[LinearModel] = (),
-        groups_below: float = np.inf,
-    ) -> LinearModel:
-        """Fit on the rows with a known target, after applying ``fills`` to the missing values.
-
-        Where several fits are equally good, the one with the smallest standardised weights wins.
-        """
-        design = partial(
-            _design,
-            columns=[self._index[name] for name in (*predictors, target)],
-            fills=[(self._index[fill.target], self._as_row(fill)) for fill in fills],
-            groups_below=groups_below,
-        )
-        if self._local is not None:
-            matrix = design(self._local)
-        else:
-            parts = self._rows.mapInArrow(partial(_condense_batches, prepare=design), _ROW_SCHEMA)
-            matrix = self._fetch(_merge_tasks(parts), _FIRST_VALUE + len(predictors) + 1)
-        intercept, weights = solve(matrix[:, _ONE:])
-        return LinearModel(target, intercept, dict(zip(predictors, weights.tolist())))
-
-    def _as_row(self, model: LinearModel) -> np.ndarray:
-        row = np.zeros(self._width)
-        row[_ONE] = model.intercept
-        row[[self._index[name] for name in model.weights]] = list(model.weights.values())
-        return row
-
-    @staticmethod
-    def _fetch(rows: DataFrame, width: int) -> np.ndarray:
-        return rows.toArrow().column(0).combine_chunks().flatten().to_numpy().reshape(-1, width)
-
-
-def solve(matrix: np.ndarray) -> tuple[float, np.ndarray]:
-    """Intercept and weights from rows, or their factor, laid out as: ones, predictors, target."""
+@dataclass(frozen=True)
+class Regression:
+    """A fit to be made, on the rows that have a known target and a group below ``groups_below``."""
+
+    target: str
+    predictors: Sequence[str]
+    groups_below: float = math.inf
+
+
+def fit_linear(rows: DataFrame, target: str, predictors: Sequence[str]) -> LinearModel:
+    return fit_all(rows, [Regression(target, predictors)])[0]
+
+
+def fit_all(
+    rows: DataFrame,
+    regressions: Sequence[Regression],
+    chained: bool = False,
+    group: str = "0",
+    one_task_cells: int = ONE_TASK_CELLS,
+) -> list[LinearModel]:
+    """Ordinary least squares with intercept, for each regression in turn.
+
+    If ``chained``, each model fills its target's missing values for the fits after it. ``group`` is
+    a whole-number expression with few values. Where several fits are equally good, the one with
+    the smallest standardised weights wins.
+    """
+    if not regressions:
+        return []
+    columns = list(dict.fromkeys(name for r in regressions for name in (*r.predictors, r.target)))
+    fits = [
+        ([_FIRST_VALUE + columns.index(name) for name in (*r.predictors, r.target)], r.groups_below)
+        for r in regressions
+    ]
+    values = ", ".join(f"coalesce(double({quoted(name)}), double('nan'))" for name in columns)
+    matrix = rows.selectExpr(f"array(double({group}), 1D, {values}) AS row")
+    most_rows = one_task_cells // (_FIRST_VALUE + len(columns))
+
+    with cached(matrix.mapInArrow(_condense_batches, _ROW_SCHEMA)) as condensed:
+        size = condensed.count()
+        if size > most_rows:
+            condensed = materialize(_merge_tasks(condensed))
+            size = condensed.count()
+        solutions = (_fit_in_one_task if size <= most_rows else _fit_across_tasks)(condensed, fits, chained)
+    return [
+        LinearModel(r.target, solution[0], dict(zip(r.predictors, solution[1:])))
+        for r, solution in zip(regressions, solutions)
+    ]
+
+
+def solve(matrix: np.ndarray) -> list[float]:
+    """The intercept, then the weights, from rows, or their factor, laid out as: ones, predictors, target."""
     if not len(matrix):
-        return 0.0, np.zeros(matrix.shape[1] - 2)
+        return [0.0] * (matrix.shape[1] - 1)
     factor = _triangular_factor(matrix)
     means, centred = factor[0, 1:] / factor[0, 0], factor[1:, 1:]
     size, spread = (np.linalg.norm(part, axis=0) for part in (factor[:, 1:-1], centred[:, :-1]))
@@ -134,7 +131,35 @@ def solve(matrix: np.ndarray) -> tuple[float, np.ndarray]:
     left, singular, right = np.linalg.svd(centred[:, varying] / spread[varying], full_matrices=False)
     weights = np.zeros(len(spread))
     weights[varying] = (centred[:, -1] @ left[:, :rank] / singular[:rank]) @ right[:rank] / spread[varying]
-    return float(means[-1] - means[:-1] @ weights), weights
+    return [float(means[-1] - means[:-1] @ weights), *weights.tolist()]
+
+
+def _solve_in_turn(fits: list[_Fit], chained: bool, rows_for: Callable[[Callable], ArrayLike]) -> list[list[float]]:
+    """``rows_for`` applies a fit's choice of rows and columns to the condensed table."""
+    solutions: list[list[float]] = []
+    for columns, groups_below in fits:
+        fills = [(fit[0], solution) for fit, solution in zip(fits, solutions)] if chained else []
+        matrix = rows_for(partial(_design, columns=columns, fills=fills, groups_below=groups_below))
+        solutions.append(solve(np.reshape(matrix, (-1, _FIRST_VALUE + len(columns)))[:, _ONE:]))
+    return solutions
+
+
+def _fit_in_one_task(condensed: DataFrame, fits: list[_Fit], chained: bool) -> list[list[float]]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if parts := [_as_matrix(batch) for batch in batches if len(batch)]:
+            matrix = _condense(np.vstack(parts))
+            yield pa.record_batch({"row": _solve_in_turn(fits, chained, lambda design: design(matrix))})
+
+    solutions = [solution for (solution,) in condensed.repartition(1).mapInArrow(run, _ROW_SCHEMA).collect()]
+    return solutions or _solve_in_turn(fits, chained, lambda design: [])
+
+
+def _fit_across_tasks(condensed: DataFrame, fits: list[_Fit], chained: bool) -> list[list[float]]:
+    def factor_for(design: Callable) -> list:
+        parts = condensed.mapInArrow(partial(_condense_batches, prepare=design), _ROW_SCHEMA)
+        return [row for (row,) in _merge_tasks(parts).collect()]
+
+    return _solve_in_turn(fits, chained, factor_for)
 
 
 def _merge_tasks(rows: DataFrame) -> DataFrame:
@@ -146,19 +171,22 @@ def _merge_tasks(rows: DataFrame) -> DataFrame:
     return by_pattern.mapInArrow(_condense_batches, _ROW_SCHEMA)
 
 
-def _condense_batches(batches: Iterator[pa.RecordBatch], prepare=None) -> Iterator[pa.RecordBatch]:
+def _condense_batches(batches: Iterator[pa.RecordBatch], prepare: Callable = np.asarray) -> Iterator[pa.RecordBatch]:
     held: list[np.ndarray] = []
     for batch in filter(len, batches):
-        matrix = batch.column(0).flatten().to_numpy().reshape(len(batch), -1)
-        held.append(prepare(matrix) if prepare else matrix)
-        if sum(part.size for part in held) > TASK_CELLS:
+        held.append(prepare(_as_matrix(batch)))
+        if sum(part.size for part in held) > BUFFER_CELLS:
             held = [_condense(np.vstack(held))]
-            if held[0].size > TASK_CELLS // 2:
+            if held[0].size > BUFFER_CELLS // 2:
                 yield _as_batch(held.pop())
     if held:
         yield _as_batch(_condense(np.vstack(held)))
 
 
+def _as_matrix(batch: pa.RecordBatch) -> np.ndarray:
+    return batch.column(0).flatten().to_numpy().reshape(len(batch), -1)
+
+
 def _as_batch(matrix: np.ndarray) -> pa.RecordBatch:
     offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
     return pa.record_batch({"row": pa.ListArray.from_arrays(offsets, matrix.ravel())})
@@ -202,6 +230,7 @@ def _design(matrix: np.ndarray, columns: list[int], fills: list, groups_below: f
     matrix = matrix[(matrix[:, _GROUP] < groups_below) & ~np.isnan(matrix[:, columns[-1]])]
     missing = np.isnan(matrix)
     matrix[missing] = 0.0
-    for column, weights in fills:
-        matrix[missing[:, column], column] = matrix[missing[:, column]] @ weights
+    for (*predictors, target), solution in fills:
+        gaps = missing[:, target]
+        matrix[gaps, target] = matrix[gaps][:, [_ONE, *predictors]] @ solution
     return matrix[:, [_GROUP, _ONE, *columns]]

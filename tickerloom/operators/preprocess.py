@@ -33,14 +33,14 @@ class Preprocessor:
     ) -> tuple[Preprocessor, DataFrame]:
         """Fit on the rows through ``cutoff`` and apply to all dated rows, labelled by ``split``.
 
-        Fitting takes several passes over a few columns each, so the table is materialized before
-        and after filling. Without ``series_key``, interpolation runs across the whole table.
+        Fitting takes several passes over a few columns each, so the table is materialized first.
+        Without ``series_key``, interpolation runs across the whole table.
         """
         labelled = materialize(with_split(with_finite_numbers(rows), cutoff))
         keys = ["split", series_key] if series_key else ["split"]
         imputer = Imputer.fit(train_rows(labelled, cutoff), numeric_columns(rows), keys)
 
-        filled = materialize(imputer.transform(labelled))
+        filled = imputer.transform(labelled, for_reuse=True)
         train = train_rows(filled, cutoff)
         robust, standard = in_parallel(
             rows.sparkSession,

@@ -30,8 +30,11 @@ from tickerloom.functions.names import quoted
 from tickerloom.runtime import constant, hot_key_rows, parallelism
 
 BY_DATE = ("date", "id")
-SLICES_PER_TASK = 2
-SAMPLES_PER_SLICE = 8
+SLICES_PER_TASK = 8
+MOST_SLICES = 2**14
+SAMPLES_PER_SLICE = 4
+# Slices are this many lookbacks long at least, so that the copied rows stay a small share.
+LOOKBACKS_PER_SLICE = 2
 
 
 @dataclass(frozen=True)
@@ -66,12 +69,13 @@ class Series:
         """
         spark = rows.sparkSession
         lengths = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
-        total, longest = lengths.selectExpr("sum(_rows)", "max(_rows)").first()
-        share = math.ceil((total or 0) / (SLICES_PER_TASK * parallelism(spark)))
-        size = max(share, lookback, hot_key_rows(spark) if keys else 1)
+        total, longest = lengths.selectExpr("coalesce(sum(_rows), 0)", "coalesce(max(_rows), 0)").first()
+        series = cls(rows, tuple(keys), tuple(order), longest, tuple(rows.columns), weight)
 
-        series = cls(rows, tuple(keys), tuple(order), longest or 0, tuple(rows.columns), weight)
-        cuts = _choose_cuts(series, size) if series.longest > size else []
+        task_share = total / min(parallelism(spark), MOST_SLICES / SLICES_PER_TASK)
+        task_rows = max(task_share, hot_key_rows(spark) if keys else min(hot_key_rows(spark), total - 1))
+        size = max(math.ceil(task_rows / SLICES_PER_TASK), LOOKBACKS_PER_SLICE * lookback)
+        cuts = _choose_cuts(series, size) if longest > max(task_rows, size) else []
         if cuts:
             return _slice(series, cuts, lookback)
         return series.with_columns(_slice="0", _offset="0L", _overlap="false")
@@ -99,6 +103,10 @@ class Series:
         built = {n: F.expr(value) if isinstance(value, str) else value for n, value in columns.items()}
         return replace(self, rows=self.rows.withColumns(built))
 
+    def where(self, condition: str) -> Series:
+        """Leave rows out of all later windows. Positions must have been taken before."""
+        return replace(self, rows=self.rows.where(condition))
+
     def with_nearest(
         self, before: Mapping[str, str], after: Mapping[str, str] | None = None
     ) -> Series:
@@ -174,16 +182,17 @@ class _Places:
         place_type = series.rows.select(*series.keys, *series.order).schema
         self.column = constant(places, ArrayType(place_type))
 
-    def passed(self) -> Column:
-        """How many places lie at or before the row, by binary search."""
-        here = F.struct(*self.series.keys, *self.series.order)
-        strides = [2**bit for bit in reversed(range(len(self.places).bit_length()))]
-
-        def advance(count: Column, stride: Column) -> Column:
-            further = count + stride
-            return F.when(F.try_element_at(self.column, further) <= here, further).otherwise(count)
+    def rank(self, rows: DataFrame, among: Column) -> DataFrame:
+        """Add ``_slice``: how many places lie at or before the row, or 0 if it is not ``among`` those asked.
 
-        return F.aggregate(constant(strides, "array<int>"), F.lit(0), advance)
+        This is a binary search with one projection per step, which Spark compiles.
+        """
+        here = F.struct(*self.series.keys, *self.series.order)
+        ranked = rows.withColumns({"_here": F.when(among, here), "_slice": F.lit(0)})
+        for bit in reversed(range(len(self.places).bit_length())):
+            passed = F.get(self.column, F.expr(f"_slice + {2**bit - 1}")) <= F.col("_here")
+            ranked = ranked.withColumn("_slice", F.col("_slice") + F.when(passed, 2**bit).otherwise(0))
+        return ranked.drop("_here")
 
     def in_series_of(self, index: Column) -> Column:
         """Whether the place with this 0-based index exists and lies in the row's series."""
@@ -211,8 +220,8 @@ def _choose_cuts(series: Series, size: int) -> list[_Cut]:
     places = json.loads(sample.selectExpr("to_json(sort_array(collect_list(place)))").first()[0])
     proposed = _Places(series, places)
     pieces = (
-        series.rows.withColumn("_next", proposed.passed())
-        .groupBy(F.when(proposed.in_series_of(F.col("_next")), F.col("_next")))
+        proposed.rank(series.rows, among=F.lit(True))
+        .groupBy(F.when(proposed.in_series_of(F.col("_slice")), F.col("_slice")))
         .agg(F.count("*"), F.expr(f"sum({series.weight})"))
     )
     leading_up_to = {index: (count, weight) for index, count, weight in pieces.collect()}
@@ -233,14 +242,13 @@ def _slice(series: Series, cuts: list[_Cut], lookback: int) -> Series:
     starts = _Places(series, [cut.place for cut in cuts])
     in_cut_series = starts.in_any_series()
     number = F.col("_slice")
-    rows = series.rows.withColumns(
-        {"_slice": F.when(in_cut_series, starts.passed()).otherwise(0), "_overlap": F.lit(False)}
-    )
+    rows = starts.rank(series.rows, among=in_cut_series).withColumn("_overlap", F.lit(False))
     if lookback:
+        # The tail of a series' last slice lands in a slice of its own, where nothing reads it.
         tails = (
             rows.where(in_cut_series)
             .withColumn("_from_end", F.expr(f"row_number() {series.over(descending=True)}"))
-            .where((F.col("_from_end") <= lookback) & starts.in_series_of(number))
+            .where(F.col("_from_end") <= lookback)
             .drop("_from_end")
         )
         rows = rows.unionByName(tails.withColumns({"_slice": number + 1, "_overlap": F.lit(True)}))

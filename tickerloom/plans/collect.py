@@ -13,7 +13,7 @@ from tickerloom.defaults import FILTER_KEYWORDS, START_DATE
 from tickerloom.operators import deliveries
 from tickerloom.operators.articles import deduplicate, is_relevant
 from tickerloom.operators.reports import summarize, value_counts
-from tickerloom.runtime import cached, in_parallel, materialize, spread
+from tickerloom.runtime import in_parallel, materialize, spread
 from tickerloom.sources import payloads
 from tickerloom.sources.csv_export import export_csv
 from tickerloom.sources.payloads import ARTICLE_COLUMNS
@@ -56,15 +56,17 @@ def filter_news_archive(
     """Cut an archive delivery down to listed companies since ``start``, and export it newest first."""
     store = Store(spark, data_dir, store_dir)
     delivery, watchlist = store.read_present("raw_archive"), store.read("watchlist")
-    kept = deliveries.wanted_headlines(delivery, watchlist, start)
-    with cached(kept):
-        filters, summary, *_ = in_parallel(
-            spark,
-            deliveries.filter_counts(delivery, watchlist, start).first,
-            summarize(kept, "source").withColumnRenamed("distinct_labels", "distinct_sources").first,
-            lambda: export_csv(store, EXPORTS["archive_news"], kept, [*_newest_first(), "ticker"]),
-            lambda: store.replace("archive_rows_per_ticker", value_counts(kept, "ticker", "row_count")),
-        )
+    kept, filters = in_parallel(
+        spark,
+        lambda: materialize(deliveries.wanted_headlines(delivery, watchlist, start)),
+        lambda: deliveries.filter_counts(delivery, watchlist, start).first(),
+    )
+    summary, *_ = in_parallel(
+        spark,
+        summarize(kept, "source").withColumnRenamed("distinct_labels", "distinct_sources").first,
+        lambda: export_csv(store, EXPORTS["archive_news"], kept, [*_newest_first(), "ticker"]),
+        lambda: store.replace("archive_rows_per_ticker", value_counts(kept, "ticker", "row_count")),
+    )
     log.info("Archive rows: %s; kept: %s", filters.asDict(), summary.asDict())
     return kept
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tickerloom.operators import daily_bars, forecast
 from tickerloom.operators.forecast import LAGGED_RETURNS, TARGET
-from tickerloom.operators.least_squares import LinearModel
+from tickerloom.operators.least_squares import LinearModel, fit_linear
 from tickerloom.operators.split import cutoff_date, held_out_rows, train_rows
 from tickerloom.runtime import in_parallel, materialize
 from tickerloom.sources.store import Store, read_table
@@ -29,7 +29,7 @@ def next_return_forecast(spark: SparkSession, data_dir: str, store_dir: str | No
     news_volume = F.log1p(F.lag("headline_count").over(daily_bars.by_date()))
     rows, cutoff = _settle(forecast.examples(closes, news_volume=news_volume), bars)
 
-    model = forecast.fit_return_model(train_rows(rows, cutoff), [*LAGGED_RETURNS, "news_volume"])
+    model = fit_linear(train_rows(rows, cutoff), TARGET, [*LAGGED_RETURNS, "news_volume"])
     scored = held_out_rows(rows, cutoff).select(
         "ticker", "date", F.col(TARGET).alias("actual"), model.prediction().alias("predicted")
     )

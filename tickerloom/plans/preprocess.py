@@ -20,7 +20,7 @@ from tickerloom.operators import impute
 from tickerloom.operators.columns import numeric_columns, union_all, with_finite_numbers
 from tickerloom.operators.encoding import Vocabulary, one_hot
 from tickerloom.operators.interpolate import estimate_from_neighbours, interpolate
-from tickerloom.operators.least_squares import CondensedTable, LinearModel
+from tickerloom.operators.least_squares import LinearModel, fit_linear
 from tickerloom.operators.preprocess import Preprocessor
 from tickerloom.operators.price_features import add_price_features
 from tickerloom.operators.scaling import Scale, Scaler, approximate_quartiles
@@ -34,7 +34,7 @@ from tickerloom.operators.split import (
     with_split,
 )
 from tickerloom.plans.features import ADD_FEATURES
-from tickerloom.runtime import in_parallel, materialize, small_table
+from tickerloom.runtime import in_parallel, materialize, small_table, tuned_for_wide_rows
 from tickerloom.schemas import BAR_VALUES
 from tickerloom.sources.store import Store, read_table
 
@@ -211,7 +211,7 @@ def imputation_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     model, estimated = in_parallel(
         spark,
         lambda: _close_model(train_rows(bars, cutoff), min_targets=1),
-        lambda: estimate_from_neighbours(held_out, {"interpolated": "close"}, ["ticker"]),
+        lambda: estimate_from_neighbours(held_out, "close", ["ticker"], "interpolated"),
     )
     predicted = model.prediction() if model else F.lit(None).cast("double")
     return estimated.dropna(subset=["close", "interpolated"]).groupBy("ticker").agg(
@@ -293,9 +293,9 @@ def _preprocess(store: Store, train_share: float, *names: str) -> list[SplitTabl
         lambda: required_cutoff_date(store.read("stock_prices"), train_share),
         *(partial(add_features, name) for name in names),
     )
-    return in_parallel(
-        store.spark, *(partial(write_split_tables, store, n, t, cutoff) for n, t in zip(names, tables))
-    )
+    writes = (partial(write_split_tables, store, name, rows, cutoff) for name, rows in zip(names, tables))
+    with tuned_for_wide_rows(store.spark):
+        return in_parallel(store.spark, *writes)
 
 
 def _split_bars(stock_prices: DataFrame) -> tuple[DataFrame, datetime.date | None]:
@@ -305,6 +305,6 @@ def _split_bars(stock_prices: DataFrame) -> tuple[DataFrame, datetime.date | Non
 
 def _close_model(train: DataFrame, min_targets: int) -> LinearModel | None:
     known = train.where("close IS NOT NULL")
-    count, condensed = in_parallel(train.sparkSession, known.count, lambda: CondensedTable(known, BAR_VALUES))
     predictors = [name for name in BAR_VALUES if name != "close"]
-    return condensed.fit("close", predictors) if count >= min_targets else None
+    count, model = in_parallel(train.sparkSession, known.count, lambda: fit_linear(known, "close", predictors))
+    return model if count >= min_targets else None

@@ -17,7 +17,7 @@ from tickerloom.plans import collect
 from tickerloom.plans.features import ADD_FEATURES
 from tickerloom.plans.load import describe_load, load_delivery
 from tickerloom.plans.preprocess import write_split_tables
-from tickerloom.runtime import in_parallel, spread
+from tickerloom.runtime import in_parallel, spread, tuned_for_wide_rows
 from tickerloom.sources.csv_files import read_delivery
 from tickerloom.sources.store import Store
 
@@ -50,11 +50,11 @@ def full_rebuild(
     def widen(name: str) -> DataFrame:
         return store.replace(name, ADD_FEATURES[name](tables[name]))
 
-    with _stage("features"):
+    with _stage("features"), tuned_for_wide_rows(spark):
         widened = in_parallel(spark, *(partial(widen, name) for name in schemas.DATED_TABLES))
         tables |= zip(schemas.DATED_TABLES, widened)
 
-    with _stage("preprocessing"):
+    with _stage("preprocessing"), tuned_for_wide_rows(spark):
         cutoff = required_cutoff_date(tables["stock_prices"], train_share)
         writes = (partial(write_split_tables, store, n, tables[n], cutoff) for n in schemas.DATED_TABLES)
         for result in in_parallel(spark, *writes):

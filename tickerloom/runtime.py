@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 HOT_KEY_ROWS_SETTING = "spark.tickerloom.hotKeyRows"
-DEFAULT_HOT_KEY_ROWS = 25_000
+DEFAULT_HOT_KEY_ROWS = 200_000
+MOST_FUSED_COLUMNS = 30
 SMALL_INPUT_BYTES_PER_CORE = 32 * 2**20
 
 
@@ -78,6 +79,23 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def tuned_for_wide_rows(spark: SparkSession) -> Iterator[None]:
+    """Inside the block, compile wide rows operator by operator, unless the user has chosen a limit.
+
+    Fused into one method, the stock table's eighty columns pass the size that the JVM optimises.
+    """
+    setting = "spark.sql.codegen.maxFields"
+    is_chosen = spark.conf.get(setting, None) is not None
+    if not is_chosen:
+        spark.conf.set(setting, MOST_FUSED_COLUMNS)
+    try:
+        yield
+    finally:
+        if not is_chosen:
+            spark.conf.unset(setting)
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Give every core a share of a few small files before costly text work.
 
