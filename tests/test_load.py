@@ -8,6 +8,7 @@ from tests.support import assert_same_rows, land, records_of, run_sql, to_record
 from tickerloom import schemas
 from tickerloom.plans import collect_sql, load, rebuild
 from tickerloom.plans.common_sql import CUTOFF
+from tickerloom.sources.csv_storage import read_csv_table
 from tickerloom.sources.store import Store
 
 
@@ -50,6 +51,7 @@ def test_load_tables_writes_and_describes_five_tables(spark, data_dir, tmp_path)
     companies = listed.sort_values("entry_id").drop_duplicates("ticker")[["ticker", "name", "sector"]]
     assert_same_rows(store.read("companies"), companies.assign(id=range(1, len(companies) + 1)))
     assert described["companies"]["null_cells"] == companies.sector.isna().sum()
+    assert described["companies"]["files_loaded"] == described["companies"]["files_skipped"] == 0
 
 
 def test_empty_deliveries_give_empty_tables_with_their_schemas(spark, tmp_path):
@@ -104,4 +106,24 @@ def test_what_the_collectors_export_loads_without_loss(spark, sample_data, tmp_p
     assert_same_rows(articles, feeds.stories(source).query("relevant")[articles.columns].replace({"": None}))
     assert stocks.orderBy("id").toPandas().date.is_monotonic_increasing
     assert described["archive_news"].row_count == len(run_sql(source, collect_sql.FILTERED_ARCHIVE))
-    assert {row.files_skipped for row in described.values()} == {0}
+
+
+@pytest.mark.parametrize("multi_line", [True, False])
+def test_a_file_on_storage_is_read_by_header_name_and_in_order(spark, tmp_path, configure, multi_line):
+    configure("spark.sql.files.maxPartitionBytes", 1000)
+    content = "\ufeffVolume,Company,DATE\r\n" + "".join(f'{i}.0,"A ""b"", c",2021-01-04\r\n' for i in range(200))
+    (tmp_path / "bars.csv").write_text(content + "NA,,2021-01-05\r\n", encoding="utf-8", newline="")
+
+    rows = read_csv_table(spark, str(tmp_path / "bars.csv"), "stock_prices", multi_line)
+
+    _, records = csv_load.judge("stock_prices", content + "NA,,2021-01-05")
+    assert_same_rows(rows, [{"id": number, **record} for number, record in enumerate(records, start=1)])
+
+
+@pytest.mark.parametrize(
+    ("content", "complaint"), [("Date,Dividends\n", "lacks: dividends"), ("Date\nsoon\n", "without a readable date")]
+)
+def test_a_bad_file_on_storage_is_refused(spark, tmp_path, content, complaint):
+    (tmp_path / "bars.csv").write_text(content)
+    with pytest.raises(ValueError, match=complaint):
+        read_csv_table(spark, str(tmp_path / "bars.csv"), "stock_prices")

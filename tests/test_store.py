@@ -1,5 +1,7 @@
 """Tables are replaced whole or not at all, and jobs that maintain them can be repeated."""
 
+from types import SimpleNamespace
+
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -26,10 +28,19 @@ def test_a_failed_write_leaves_the_earlier_table(spark, tmp_path):
     assert column(read_table(spark, store.data_dir, "companies"), "id") == [1]
 
 
-def test_scratch_tables_go_to_the_configured_shared_folder(spark):
-    scratch = runtime.materialize(spark.range(3))
-    shared = runtime.shared_folder(spark).removeprefix("file:")
-    assert all(shared in file for file in scratch.inputFiles())
+def test_scratch_tables_lie_in_the_shared_folder_until_their_scope_ends(spark):
+    outer = runtime.materialize(spark.range(3)).inputFiles()[0]
+    with runtime.scratch_scope():
+        (inner,) = runtime.in_parallel(spark, lambda: runtime.materialize(spark.range(3)).inputFiles()[0])
+
+    assert runtime.shared_folder(spark).removeprefix("file:") in inner
+    assert runtime.path_exists(spark, outer) and not runtime.path_exists(spark, inner)
+
+
+def test_a_cluster_without_a_shared_folder_is_refused():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        runtime.shared_folder(SimpleNamespace(conf={}, sparkContext=context))
 
 
 @pytest.mark.parametrize(

@@ -78,6 +78,28 @@ def test_a_single_batch_gives_the_batch_result(spark, data_dir, job):
     assert_same_rows(job(spark, data_dir), STREAMS[job][2](data_dir))
 
 
+def test_timely_bars_need_only_the_tail_and_very_late_ones_the_history(spark, tmp_path):
+    rng = random.Random(2)
+    series = [
+        {"id": i, "date": day("2010-01-01", i), "ticker": "A", "close": None if 300 < i < 6000 else rng.uniform(9, 11)}
+        for i in range(6100)
+    ]
+    young = [bar | {"id": -bar["id"], "ticker": "B"} for bar in series[1:30]]
+    deliveries = [
+        series[:5] + series[6:44] + series[45:101] + young[10:],
+        series[44:45] + series[101:110] + young[:10],
+        series[110:5990],
+        series[5990:],
+    ]
+    store = Store(spark, tmp_path, tmp_path / "store")
+    for delivery in deliveries:
+        features = bars.stream_stock_features(spark, land(tmp_path, stock_prices=delivery), store.root)
+    assert_same_rows(features, run_sql(tmp_path, bars_sql.LIVE_FEATURES), tolerance=1e-13)
+
+    features = bars.stream_stock_features(spark, land(tmp_path, stock_prices=series[5:6]), store.root)
+    assert_same_rows(features, run_sql(tmp_path, bars_sql.LIVE_FEATURES), tolerance=1e-13)
+
+
 def test_a_file_delivered_again_loads_once(spark, tmp_path):
     file = {"file_id": 1, "target": "market_indicators", "content": "Date\n2021-01-04\n"}
     for files in ([file, file], [file, file | {"file_id": 2}]):

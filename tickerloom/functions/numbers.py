@@ -14,7 +14,7 @@ _DECIMAL_NUMBER = r"^\s*[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\s*$"
 def finite(column: str) -> Column:
     """The column's value, or null for NaN and infinities. Spark sorts NaN above infinity."""
     name = quoted(column)
-    return F.expr(f"CASE WHEN abs({name}) < double('inf') THEN {name} END")
+    return F.expr(f"CASE WHEN {name} > double('-inf') AND {name} < double('inf') THEN {name} END")
 
 
 def sql_double(value: float) -> str:

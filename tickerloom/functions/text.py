@@ -24,7 +24,8 @@ def or_empty(text: Column | str) -> Column:
 
 
 def without_tags(text: Column | str) -> Column:
-    return F.regexp_replace(text, "<[^>]++>", "")
+    """Delete all that stands in angle brackets. An unclosed rest is kept, and scanned only once."""
+    return F.regexp_replace(text, r"<[^>]++>|(<[^>]*+\z)", "$1")
 
 
 def clean_text(text: Column | str) -> Column:

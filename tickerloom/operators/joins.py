@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerloom.functions.names import quoted
-from tickerloom.runtime import hot_key_rows, parallelism
+from tickerloom.runtime import fits_broadcast, hot_key_rows, parallelism
 
 SAMPLES_PER_HOT_KEY = 50
 
@@ -24,7 +24,7 @@ def lookup(
     otherwise adaptive execution measures that part and decides.
     """
     keys = list(keys)
-    hot_keys = [] if _fits_broadcast(table) else _hot_keys(facts, keys)
+    hot_keys = [] if fits_broadcast(table) else _hot_keys(facts, keys)
     if not hot_keys:
         return facts.join(table, keys, how)
     is_hot = F.xxhash64(*keys).isin(hot_keys)
@@ -91,12 +91,6 @@ def _one_per_key(rows, keys, order, choose, totals) -> DataFrame:
     return grouped.selectExpr(*columns, *grouped.columns[len(keys) + 1 :])
 
 
-def _fits_broadcast(table: DataFrame) -> bool:
-    """Whether Spark's own size estimate lets it broadcast ``table``."""
-    threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
-
-
 def _hot_keys(facts: DataFrame, keys: list[str]) -> list[int]:
     """Hashes of the heaviest keys. Any key left out holds less than one task's share of the rows."""
     spark = facts.sparkSession

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from tickerloom.functions.names import quoted
 from tickerloom.functions.numbers import sql_double
-from tickerloom.runtime import cached, materialize, ship_by_value, small_table
+from tickerloom.runtime import materialize, scratch_scope, ship_by_value, small_table
 
 ship_by_value(__name__)
 
@@ -104,7 +104,8 @@ def fit_all(
     matrix = rows.selectExpr(f"array(double({group}), 1D, {values}) AS row")
     most_rows = one_task_cells // (_FIRST_VALUE + len(columns))
 
-    with cached(matrix.mapInArrow(_condense_batches, _ROW_SCHEMA)) as condensed:
+    with scratch_scope():
+        condensed = materialize(matrix.mapInArrow(_condense_batches, _ROW_SCHEMA))
         size = condensed.count()
         if size > most_rows:
             condensed = materialize(_merge_tasks(condensed))

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from tickerloom.functions.names import quoted
-from tickerloom.runtime import constant, hot_key_rows, parallelism
+from tickerloom.runtime import hot_key_rows, long_constant, parallelism
 
 BY_DATE = ("date", "id")
 SLICES_PER_TASK = 8
@@ -180,7 +180,7 @@ class _Places:
     def __init__(self, series: Series, places: list[dict]):
         self.series, self.places = series, places
         place_type = series.rows.select(*series.keys, *series.order).schema
-        self.column = constant(places, ArrayType(place_type))
+        self.column = long_constant(series.rows.sparkSession, places, ArrayType(place_type))
 
     def rank(self, rows: DataFrame, among: Column) -> DataFrame:
         """Add ``_slice``: how many places lie at or before the row, or 0 if it is not ``among`` those asked.
@@ -252,6 +252,6 @@ def _slice(series: Series, cuts: list[_Cut], lookback: int) -> Series:
             .drop("_from_end")
         )
         rows = rows.unionByName(tails.withColumns({"_slice": number + 1, "_overlap": F.lit(True)}))
-    offsets = constant([cut.offset for cut in cuts], "array<bigint>")
+    offsets = long_constant(rows.sparkSession, [cut.offset for cut in cuts], "array<bigint>")
     offset = F.when(starts.in_series_of(number - 1), F.get(offsets, number - 1)).otherwise(0)
     return replace(series, rows=rows.withColumn("_offset", offset), in_cut_series=in_cut_series)

@@ -25,18 +25,21 @@ def memory(spans: Iterable[float]) -> int:
 
 
 def with_weighted_means(
-    series: Series, value: str, spans: Mapping[str, float], include_current: bool = False
+    series: Series, value: str, spans: Mapping[str, float], include_current: bool = False, weight: str = "1"
 ) -> Series:
     """Add one column per entry of ``spans``: the weighted mean of all earlier values of a column.
 
     Null values add nothing but still age the others. The mean is null until a value has been seen.
+    ``weight`` is how many values a row stands for.
     """
-    if series.in_cut_series is None and series.longest <= _safe_rows(min(spans.values())):
-        return _in_one_block(series, value, spans, include_current)
-    if memory(spans.values()) <= _safe_rows(min(spans.values())):
-        return _in_blocks(series, value, spans, include_current)
+    series = series.with_columns(_value=f"coalesce({value}, 0)", _count=f"if({value} IS NULL, 0, {weight})")
+    safe_rows = int(math.log(LARGEST_WEIGHT) / _growth(min(spans.values())))
+    if series.in_cut_series is None and series.longest <= safe_rows:
+        return _in_one_block(series, spans, include_current)
+    if memory(spans.values()) <= safe_rows:
+        return _in_blocks(series, spans, include_current)
     for name, span in spans.items():
-        series = _in_blocks(series, value, {name: span}, include_current)
+        series = _in_blocks(series, {name: span}, include_current)
     return series
 
 
@@ -47,29 +50,21 @@ def _growth(span: float) -> float:
     return math.log((span + 1) / (span - 1))
 
 
-def _safe_rows(span: float) -> int:
-    return int(math.log(LARGEST_WEIGHT) / _growth(span))
+def _running_sums(span: float, over: str) -> tuple[str, str]:
+    weight = f"_count * exp({_growth(span)!r}D * _step)"
+    return f"sum(_value * {weight}) {over}", f"sum({weight}) {over}"
 
 
-def _running_sums(value: str, span: float, over: str) -> tuple[str, str]:
-    weight = f"if({value} IS NULL, 0, exp({_growth(span)!r}D * _step))"
-    return f"sum(coalesce({value}, 0) * {weight}) {over}", f"sum({weight}) {over}"
-
-
-def _in_one_block(
-    series: Series, value: str, spans: Mapping[str, float], include_current: bool
-) -> Series:
+def _in_one_block(series: Series, spans: Mapping[str, float], include_current: bool) -> Series:
     end = "CURRENT ROW" if include_current else "1 PRECEDING"
     over = series.over(f"ROWS BETWEEN UNBOUNDED PRECEDING AND {end}")
     return series.with_columns(_step=series.position()).with_columns(**{
-        name: "try_divide({}, {})".format(*_running_sums(value, span, over))
+        name: "try_divide({}, {})".format(*_running_sums(span, over))
         for name, span in spans.items()
     })
 
 
-def _in_blocks(
-    series: Series, value: str, spans: Mapping[str, float], include_current: bool
-) -> Series:
+def _in_blocks(series: Series, spans: Mapping[str, float], include_current: bool) -> Series:
     """Work out the mean at each known value, then carry it over the nulls that follow.
 
     Next to a known value, all that lies before the previous block has vanished, so two blocks give
@@ -82,12 +77,12 @@ def _in_blocks(
     in_block = series.over("ROWS UNBOUNDED PRECEDING", within=["_block"])
     sums, means = {}, {}
     for name, span in spans.items():
-        sums[f"_sum_{name}"], sums[f"_weight_{name}"] = _running_sums(value, span, in_block)
+        sums[f"_sum_{name}"], sums[f"_weight_{name}"] = _running_sums(span, in_block)
         total, weight = (
             f"{column} + coalesce({column}_before, 0) * {math.exp(-_growth(span) * length)!r}D"
             for column in (f"_sum_{name}", f"_weight_{name}")
         )
-        means[f"_mean_{name}"] = f"if({value} IS NULL, NULL, ({total}) / ({weight}))"
+        means[f"_mean_{name}"] = f"if(_count = 0, NULL, ({total}) / ({weight}))"
 
     # Ordering by block first changes no order, and lets the next windows share the blocks' sort.
     series = replace(series.with_columns(**sums), order=("_block", *order))

@@ -15,7 +15,7 @@ from tickerloom.operators.articles import deduplicate, is_relevant
 from tickerloom.operators.reports import summarize, value_counts
 from tickerloom.runtime import in_parallel, materialize, spread
 from tickerloom.sources import payloads
-from tickerloom.sources.csv_export import export_csv
+from tickerloom.sources.csv_storage import export_csv
 from tickerloom.sources.payloads import ARTICLE_COLUMNS
 from tickerloom.sources.salvage import salvage
 from tickerloom.sources.store import Store, read_table

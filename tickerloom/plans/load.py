@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,9 +13,9 @@ from tickerloom import schemas
 from tickerloom.operators.columns import union_all
 from tickerloom.operators.deliveries import COMPANY_KINDS, first_entries
 from tickerloom.operators.merge import absent_keys, highest_id, with_new_ids
-from tickerloom.runtime import in_parallel, materialize, small_table, spread
-from tickerloom.sources import csv_files
-from tickerloom.sources.csv_export import export_csv, read_export, with_positions
+from tickerloom.runtime import in_parallel, materialize, path_exists, scratch_scope, small_table, spread
+from tickerloom.sources import csv_delivery
+from tickerloom.sources.csv_storage import export_csv, read_csv_table, read_export, with_positions
 from tickerloom.sources.store import Store
 
 log = logging.getLogger(__name__)
@@ -23,9 +24,9 @@ log = logging.getLogger(__name__)
 def validate_csv_files(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Say for each waiting file whether it may be loaded, and quarantine those that may not."""
     store = Store(spark, data_dir, store_dir)
-    judged = materialize(csv_files.parse_files(spread(store.read("csv_files"))).drop("header", "records"))
-    store.replace("rejected_files", csv_files.rejected_files(judged))
-    return csv_files.verdicts(judged)
+    judged = materialize(csv_delivery.parse_files(spread(store.read("csv_files"))).drop("header", "records"))
+    store.replace("rejected_files", csv_delivery.rejected_files(judged))
+    return csv_delivery.verdicts(judged)
 
 
 def load_tables(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -33,8 +34,15 @@ def load_tables(spark: SparkSession, data_dir: str, store_dir: str | None = None
 
     Returns one row per table, counted from what was written.
     """
-    store = Store(spark, data_dir, store_dir)
-    return describe_load(*load_delivery(store, spread(store.read("csv_files"))))
+    tables, verdicts = load_waiting_files(Store(spark, data_dir, store_dir))
+    accepted = F.col("status") == csv_delivery.OK
+    files = (
+        verdicts.where(F.col("target").isin(*schemas.DATED_TABLES))
+        .groupBy(F.col("target").alias("table_name"))
+        .agg(F.count_if(accepted).alias("files_loaded"), F.count_if(~accepted).alias("files_skipped"))
+    )
+    contents = describe_tables(tables)
+    return contents.join(files, "table_name", "left").fillna(0).select(*files.columns, *contents.columns[1:])
 
 
 def append_bar_files(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -64,48 +72,51 @@ def export_news_csv(spark: SparkSession, data_dir: str, store_dir: str | None =
     return with_positions(read_export(spark, folder, columns))
 
 
+@scratch_scope()
 def append_files(store: Store, table: str) -> DataFrame:
     """Append the accepted files for ``table`` in one write. Nothing is deduplicated."""
     files = store.read("csv_files").where(F.col("target") == table)
     parsed, after = in_parallel(
         store.spark,
-        lambda: materialize(csv_files.parse_files(spread(files))),
+        lambda: materialize(csv_delivery.parse_files(spread(files))),
         lambda: highest_id(store.take_over(table)),
     )
+    rows = csv_delivery.numbered_records(parsed, csv_delivery.record_offsets(parsed), table, after)
     appended, _ = in_parallel(
         store.spark,
-        lambda: store.append(table, csv_files.numbered_records(parsed, csv_files.first_ids(parsed), table, after)),
-        lambda: store.replace(f"rejected_{table}_files", csv_files.rejected_files(parsed)),
+        lambda: store.append(table, rows),
+        lambda: store.replace(f"rejected_{table}_files", csv_delivery.rejected_files(parsed)),
     )
     return appended
 
 
-def load_delivery(store: Store, files: DataFrame) -> tuple[dict[str, DataFrame], DataFrame]:
-    """Replace the five stored tables. Returns them as written, and the verdict on each file."""
-
-    def load_companies() -> DataFrame:
-        none_yet = small_table(store.spark, [], schemas.ddl(schemas.TABLES["companies"]))
-        return store.replace("companies", _new_companies(store.read("watchlist"), none_yet))
+def load_waiting_files(store: Store) -> tuple[dict[str, DataFrame], DataFrame]:
+    """Replace the five stored tables from ``csv_files``. Returns them, and the verdict on each file."""
+    parsed = materialize(csv_delivery.parse_files(spread(store.read("csv_files"))))
+    offsets = csv_delivery.record_offsets(parsed)
+    tables, _ = in_parallel(
+        store.spark,
+        lambda: _replace_tables(store, partial(csv_delivery.numbered_records, parsed, offsets)),
+        lambda: store.replace("rejected_files", csv_delivery.rejected_files(parsed)),
+    )
+    return tables, csv_delivery.verdicts(parsed)
 
-    def parse() -> tuple[DataFrame, DataFrame]:
-        parsed = materialize(csv_files.parse_files(files))
-        return parsed, csv_files.first_ids(parsed)
 
-    companies, (parsed, offsets) = in_parallel(store.spark, load_companies, parse)
+@scratch_scope()
+def load_csv_locations(store: Store, locations: Mapping[str, str]) -> dict[str, DataFrame]:
+    """Replace the five stored tables from a CSV file or folder each. One that is missing stays empty."""
 
-    def load(table: str) -> DataFrame:
-        return store.replace(table, csv_files.numbered_records(parsed, offsets, table))
+    def rows_for(table: str) -> DataFrame:
+        if table in locations and path_exists(store.spark, locations[table]):
+            return read_csv_table(store.spark, locations[table], table)
+        log.warning("There is no CSV file for %s", table)
+        return _empty(store.spark, table)
 
-    *tables, _ = in_parallel(
-        store.spark,
-        *(partial(load, table) for table in schemas.DATED_TABLES),
-        lambda: store.replace("rejected_files", csv_files.rejected_files(parsed)),
-    )
-    return {"companies": companies, **dict(zip(schemas.DATED_TABLES, tables))}, csv_files.verdicts(parsed)
+    return _replace_tables(store, rows_for)
 
 
-def describe_load(tables: dict[str, DataFrame], verdicts: DataFrame) -> DataFrame:
-    """Per table: files loaded and skipped, rows, null cells and date range."""
+def describe_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Per table: its rows, null cells and date range."""
 
     def describe(name: str, rows: DataFrame) -> DataFrame:
         date = "date" if "date" in rows.columns else "date(NULL)"
@@ -118,13 +129,21 @@ def describe_load(tables: dict[str, DataFrame], verdicts: DataFrame) -> DataFram
             f"max({date}) AS last_date",
         )
 
-    accepted = F.col("status") == csv_files.OK
-    files = verdicts.groupBy(F.col("target").alias("table_name")).agg(
-        F.count_if(accepted).alias("files_loaded"), F.count_if(~accepted).alias("files_skipped")
-    )
-    contents = union_all(describe(name, rows) for name, rows in tables.items())
-    described = contents.join(files, "table_name", "left").fillna(0)
-    return described.select(*files.columns, *contents.columns[1:])
+    return union_all(describe(name, rows) for name, rows in tables.items())
+
+
+def _replace_tables(store: Store, rows_for: Callable[[str], DataFrame]) -> dict[str, DataFrame]:
+    def write(table: str) -> DataFrame:
+        if table == "companies":
+            return store.replace(table, _new_companies(store.read("watchlist"), _empty(store.spark, table)))
+        return store.replace(table, rows_for(table))
+
+    names = ("companies", *schemas.DATED_TABLES)
+    return dict(zip(names, in_parallel(store.spark, *(partial(write, name) for name in names))))
+
+
+def _empty(spark: SparkSession, table: str) -> DataFrame:
+    return small_table(spark, [], schemas.ddl(schemas.TABLES[table]))
 
 
 def _new_companies(watchlist: DataFrame, stored: DataFrame) -> DataFrame:

@@ -34,7 +34,7 @@ from tickerloom.operators.split import (
     with_split,
 )
 from tickerloom.plans.features import ADD_FEATURES
-from tickerloom.runtime import in_parallel, materialize, small_table, tuned_for_wide_rows
+from tickerloom.runtime import in_parallel, materialize, scratch_scope, small_table, tuned_for_wide_rows
 from tickerloom.schemas import BAR_VALUES
 from tickerloom.sources.store import Store, read_table
 
@@ -65,6 +65,7 @@ class SplitTables:
         return {f"{split}_{self.name}": rows for split, rows in self.halves.items()}
 
 
+@scratch_scope()
 def write_split_tables(store: Store, name: str, featured: DataFrame, cutoff: datetime.date) -> SplitTables:
     """Replace ``train_<name>`` and ``test_<name>``, and ``fit_<name>`` with a report on each column."""
     if name == "stock_prices":

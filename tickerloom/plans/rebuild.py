@@ -15,10 +15,9 @@ from tickerloom.operators.columns import add_missing_columns, union_all
 from tickerloom.operators.split import required_cutoff_date
 from tickerloom.plans import collect
 from tickerloom.plans.features import ADD_FEATURES
-from tickerloom.plans.load import describe_load, load_delivery
+from tickerloom.plans.load import describe_tables, load_csv_locations, load_waiting_files
 from tickerloom.plans.preprocess import write_split_tables
-from tickerloom.runtime import in_parallel, spread, tuned_for_wide_rows
-from tickerloom.sources.csv_files import read_delivery
+from tickerloom.runtime import in_parallel, tuned_for_wide_rows
 from tickerloom.sources.store import Store
 
 log = logging.getLogger(__name__)
@@ -44,8 +43,7 @@ def full_rebuild(
     store = Store(spark, data_dir, store_dir)
 
     with _stage("load"):
-        files = read_delivery(spark, csv_locations) if csv_locations else spread(store.read("csv_files"))
-        tables, _ = load_delivery(store, files)
+        tables = load_csv_locations(store, csv_locations) if csv_locations else load_waiting_files(store)[0]
 
     def widen(name: str) -> DataFrame:
         return store.replace(name, ADD_FEATURES[name](tables[name]))
@@ -90,8 +88,7 @@ def collect_and_load(spark: SparkSession, data_dir: str, store_dir: str | None =
         in_parallel(spark, *(partial(job, spark, data_dir, store.root) for job in collectors))
     with _stage("load"):
         exports = {table: folder for table, name in collect.EXPORTS.items() for folder in store.folders(name)}
-        loaded = describe_load(*load_delivery(store, read_delivery(spark, exports)))
-    return loaded.drop("files_loaded")
+        return describe_tables(load_csv_locations(store, exports))
 
 
 @contextmanager

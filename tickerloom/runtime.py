@@ -8,9 +8,11 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, ExitStack, contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any
 
+import pyarrow as pa
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +21,9 @@ from pyspark.sql.types import DataType
 HOT_KEY_ROWS_SETTING = "spark.tickerloom.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 200_000
 MOST_FUSED_COLUMNS = 30
-SMALL_INPUT_BYTES_PER_CORE = 32 * 2**20
+SMALL_INPUT_BYTES_PER_CORE = 8 * 2**20
+
+_SCRATCH_SCOPE: ContextVar[ExitStack] = ContextVar("scratch_scope")
 
 
 def parallelism(spark: SparkSession) -> int:
@@ -56,65 +60,83 @@ def hadoop_path(spark: SparkSession, location: str) -> tuple[Any, Any]:
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
+def path_exists(spark: SparkSession, location: str) -> bool:
+    file_system, path = hadoop_path(spark, location)
+    return file_system.exists(path)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once, into a scratch table that is removed when the application ends.
+    """Compute ``rows`` once, into a new scratch table in the shared folder.
 
     Unlike a cache, the table survives lost executors; unlike a checkpoint, later steps can prune
-    its columns and know its size.
+    its columns and know its size. It lasts until its :func:`scratch_scope` or the application ends.
     """
     spark = rows.sparkSession
     folder = new_folder(spark, "scratch")
     rows.write.parquet(folder)
     file_system, path = hadoop_path(spark, folder)
-    file_system.deleteOnExit(path)
+    if scope := _SCRATCH_SCOPE.get(None):
+        scope.callback(file_system.delete, path, True)
+    else:
+        file_system.deleteOnExit(path)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` cached inside the block. Spark recomputes what a lost executor held."""
+def scratch_scope() -> Iterator[None]:
+    """Remove, on leaving the block, the scratch tables that were made inside it."""
+    with ExitStack() as scope:
+        scope.callback(_SCRATCH_SCOPE.reset, _SCRATCH_SCOPE.set(scope))
+        yield
+
+
+@contextmanager
+def session_setting(spark: SparkSession, name: str, value: int | str) -> Iterator[None]:
+    """Change a setting inside the block only."""
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, value)
     try:
-        yield rows.persist()
+        yield
     finally:
-        rows.unpersist()
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
 
 
-@contextmanager
-def tuned_for_wide_rows(spark: SparkSession) -> Iterator[None]:
+def tuned_for_wide_rows(spark: SparkSession) -> AbstractContextManager[None]:
     """Inside the block, compile wide rows operator by operator, unless the user has chosen a limit.
 
     Fused into one method, the stock table's eighty columns pass the size that the JVM optimises.
     """
-    setting = "spark.sql.codegen.maxFields"
-    is_chosen = spark.conf.get(setting, None) is not None
-    if not is_chosen:
-        spark.conf.set(setting, MOST_FUSED_COLUMNS)
-    try:
-        yield
-    finally:
-        if not is_chosen:
-            spark.conf.unset(setting)
+    name = "spark.sql.codegen.maxFields"
+    return session_setting(spark, name, spark.conf.get(name, None) or MOST_FUSED_COLUMNS)
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Give every core a share of a few small files before costly text work.
+    """Give every core a share of a small input before costly text work.
 
     Larger inputs already arrive in enough splits and are not shuffled.
     """
-    spark = rows.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    files = rows.inputFiles()
-    if not 0 < len(files) < cores:
-        return rows
-    paths = (hadoop_path(spark, spark._jvm.java.net.URI(file)) for file in files)
-    size = sum(file_system.getFileStatus(path).getLen() for file_system, path in paths)
-    return rows.repartition(cores) if size < cores * SMALL_INPUT_BYTES_PER_CORE else rows
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if estimated_bytes(rows) < cores * SMALL_INPUT_BYTES_PER_CORE else rows
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size that Spark's optimizer expects, without running anything."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether ``rows`` is within the session's broadcast threshold."""
+    settings = rows.sparkSession._jsparkSession.sessionState().conf()
+    return estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold()
 
 
 def in_parallel(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]
 
 
@@ -130,6 +152,14 @@ def constant(value: Any, data_type: DataType | str) -> Column:
 
 def small_table(spark: SparkSession, records: list[dict], schema: str) -> DataFrame:
     """A table of a few fitted values or report lines, built without a Python worker."""
-    rows = constant(records, f"array<struct<{schema}>>")
-    table = spark.range(1, numPartitions=1).select(F.inline(rows))
-    return table if records else table.limit(0)
+    return _parsed(spark, records, schema).select("value.*")
+
+
+def long_constant(spark: SparkSession, values: list, data_type: DataType | str) -> Column:
+    """Like :func:`constant`, for thousands of values. As a subquery they stay out of the plan's text."""
+    return _parsed(spark, [values], data_type).scalar()
+
+
+def _parsed(spark: SparkSession, values: list, data_type: DataType | str) -> DataFrame:
+    texts = pa.array([json.dumps(value, default=str) for value in values], pa.string())
+    return spark.createDataFrame(pa.table({"text": texts})).select(F.from_json("text", data_type).alias("value"))

@@ -7,16 +7,13 @@ so files are taken apart with column expressions.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom import schemas
 from tickerloom.functions.dates import leading_day
 from tickerloom.functions.numbers import parse_double, parse_whole
-from tickerloom.operators.columns import union_all
-from tickerloom.operators.series import Series, number_rows
+from tickerloom.operators.series import Series
 from tickerloom.runtime import constant
 
 OK = "ok"
@@ -32,17 +29,7 @@ _RECORD = rf"(?=[^\r\n]){_FIELD}(?:,{_FIELD})*+"
 _CLOSED_RECORD = rf"\A{_CLOSED_FIELD}(?:,{_CLOSED_FIELD})*+\z"
 _QUOTED_PART = rf'\A"({_INSIDE_QUOTES})"?'
 
-_PARSERS = {"date": leading_day, "double": parse_double, "bigint": parse_whole, "string": lambda text: text}
-
-
-def read_delivery(spark: SparkSession, locations: Mapping[str, str]) -> DataFrame:
-    """A delivery from CSV files or folders, given by target table. Files are numbered by path."""
-    files = union_all(
-        spark.read.format("binaryFile").load(location).withColumn("target", F.lit(target))
-        for target, location in locations.items()
-    )
-    ids = number_rows(files.select("target", "path"), ["target", "path"], "file_id")
-    return files.join(ids, ["target", "path"]).selectExpr("file_id", "target", "string(content)")
+_PARSERS = {"date": leading_day, "double": parse_double, "bigint": parse_whole}
 
 
 def parse_files(files: DataFrame) -> DataFrame:
@@ -93,12 +80,18 @@ def typed_records(parsed: DataFrame, table: str, *extra: str) -> DataFrame:
         .withColumn("record_no", F.col("_index") + 1)
         .selectExpr(*extra, *(f"get(_fields, _{name}_at) AS {name}" for name in columns))
     )
+    return with_declared_types(records, table)
+
+
+def with_declared_types(fields: DataFrame, table: str) -> DataFrame:
+    """Turn the text in ``table``'s columns into their types. What is missing or unreadable is null."""
+    columns = schemas.data_columns(table)
     known = {name: F.expr(f"if({name} IN {MISSING_WORDS}, NULL, {name})") for name in columns}
-    typed = {name: _PARSERS[kind](F.col(name)) for name, kind in columns.items()}
-    return records.withColumns(known).withColumns(typed)
+    typed = {name: _PARSERS[kind](F.col(name)) for name, kind in columns.items() if kind != "string"}
+    return fields.withColumns(known).withColumns(typed)
 
 
-def first_ids(parsed: DataFrame) -> DataFrame:
+def record_offsets(parsed: DataFrame) -> DataFrame:
     """For each accepted file, how many records the earlier files bring to its target.
 
     Ids follow from these counts, so the records themselves are never sorted.

@@ -43,9 +43,10 @@ _CDATA_OR_ENTITY = re.compile(rf"<!\[CDATA\[.*?(?:\]\]>|\Z)|{_HTML_ONLY_ENTITY.p
 
 _QUOTED = r""""[^"]*+"|'[^']*+'"""
 _HIDDEN = r"(?is)<!--.*?(?:-->|\z)|<script\b.*?(?:</script\s*>|\z)"
+_IN_TAG = rf"(?:=\s*+(?:{_QUOTED})|[^<>])"
 _ANCHOR_START = (
-    rf"""(?i)<a(?=\s)(?:{_QUOTED}|[^<>"'\s]++|\s(?!href\s*=))*+"""
-    rf"""\shref\s*=\s*({_QUOTED}|[^\s>"']*+)(?:{_QUOTED}|[^>"']++)*+>"""
+    rf"(?i)<a(?=\s)(?:(?!\shref\s*=){_IN_TAG})*+"
+    rf"""\shref\s*=\s*+({_QUOTED}|(?!["'])[^\s>]*+){_IN_TAG}*+>"""
 )
 _ANCHOR_TEXT = r"(?:[^<]++|<(?!/?a[\s>]))*+"
 _LINE_OF_TEXT = r"(?:[^<]++|<(?!/?(?:a|li|ul|ol|div|td|body)[\s>])[^<>]*+>)*+"
@@ -70,7 +71,7 @@ def find_anchors(page: Column, pattern: str = CLOSED_ANCHOR) -> Column:
 
 def anchor_links(anchors: Column) -> Column:
     def href(anchor: Column) -> Column:
-        return F.regexp_replace(F.regexp_extract(anchor, _ANCHOR_START, 1), r"""\A["']|["']\z""", "")
+        return F.regexp_replace(F.regexp_extract(anchor, _ANCHOR_START, 1), r"""(?s)\A["'](.*).\z""", "$1")
 
     return decode_entities(F.transform(anchors, href))
 

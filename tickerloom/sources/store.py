@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from tickerloom import schemas
-from tickerloom.runtime import hadoop_path, new_folder
+from tickerloom.runtime import hadoop_path, new_folder, path_exists
 
 log = logging.getLogger(__name__)
 
@@ -51,8 +51,7 @@ class Store:
         return [w.folder for w in self._complete_writes(name) if w.folder not in current]
 
     def exists(self, name: str) -> bool:
-        file_system, path = hadoop_path(self.spark, self.input_path(name))
-        return bool(self.folders(name)) or file_system.exists(path)
+        return bool(self.folders(name)) or path_exists(self.spark, self.input_path(name))
 
     def read(self, name: str) -> DataFrame:
         """The declared columns of a table."""

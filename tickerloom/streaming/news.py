@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,15 +12,17 @@ from tickerloom.defaults import FILTER_KEYWORDS, REPORT_KEYWORDS, START_DATE
 from tickerloom.functions.text import fingerprint, or_empty
 from tickerloom.operators import articles, deliveries
 from tickerloom.operators.columns import with_finite_numbers
-from tickerloom.operators.joins import last_per_key, lookup
+from tickerloom.operators.joins import lookup
 from tickerloom.operators.price_features import guarded_ratio
 from tickerloom.plans.collect import best_copies
-from tickerloom.runtime import cached, in_parallel
+from tickerloom.runtime import in_parallel, materialize, session_setting, spread
 from tickerloom.sources import payloads
 from tickerloom.sources.store import Store
-from tickerloom.streaming.runner import StreamTable, read_stream, run_stream
+from tickerloom.streaming.runner import StreamTable, newest_revision, read_stream, run_stream
 
 WINDOW_DAYS = 7
+# The state is one row per keyword and day, however many articles there are.
+TREND_STATE_PARTITIONS = 8
 DAYS_AFTER_HEADLINE = 3
 
 
@@ -41,21 +42,24 @@ def stream_collect_news(
         store,
         "live_news",
         {"fingerprint": "string", **article, "relevant": "boolean", "revision": "bigint"},
-        merge=partial(last_per_key, keys=["fingerprint"], order=["revision"]),
+        merge=newest_revision("fingerprint"),
     )
     # Copies compete if they have one link or one fingerprint. Either way their links end alike.
     link_end = F.xxhash64(F.substring_index("url", "|", -1)).alias("link_end")
 
     def collect(fetched: DataFrame, batch_id: int) -> None:
-        with cached(payloads.extract(fetched, store.read("news_sources"))) as extracted:
-            new = extracted.where("usable")
-            in_parallel(
-                spark, lambda: copies.add(new, batch_id), lambda: rejects.add(payloads.rejected(extracted), batch_id)
-            )
-            rivals = lookup(copies.read().select("*", link_end), new.select(link_end).distinct(), ["link_end"], "left_semi")
-            contested = rivals.select(fingerprint().alias("fingerprint")).distinct()
-            judged = contested.join(best_copies(rivals, keywords), "fingerprint", "left")
-            stories.add(judged.withColumn("revision", F.lit(batch_id).cast("bigint")), batch_id)
+        extracted = materialize(payloads.extract(spread(fetched), store.read("news_sources")))
+        new = extracted.where("usable")
+        in_parallel(
+            spark,
+            lambda: copies.add(new, batch_id),
+            lambda: rejects.add(payloads.rejected(extracted), batch_id),
+        )
+        touched = new.select(link_end).distinct()
+        rivals = lookup(copies.read().select("*", link_end), touched, ["link_end"], "left_semi")
+        contested = rivals.select(fingerprint().alias("fingerprint")).distinct()
+        judged = contested.join(best_copies(rivals, keywords), "fingerprint", "left")
+        stories.add(judged.withColumn("revision", F.lit(batch_id)), batch_id)
 
     run_stream(store, stories.name, read_stream(store, "feed_payloads"), collect)
     return stories.read().where("relevant").drop("relevant", "revision")
@@ -70,12 +74,12 @@ def stream_archive_filter(spark: SparkSession, data_dir: str, store_dir: str | N
 
     def sort_out(delivery: DataFrame, batch_id: int) -> None:
         rows = deliveries.conform_archive(delivery)
-        with cached(deliveries.only_listed(rows, store.read("watchlist"), deliveries.COMPANY_KINDS)) as listed:
-            in_parallel(
-                spark,
-                lambda: accepted.add(listed.where(F.col("date") >= F.lit(START_DATE)), batch_id),
-                lambda: quarantined.add(listed.where("date IS NULL"), batch_id),
-            )
+        listed = deliveries.only_listed(rows, store.read("watchlist"), deliveries.COMPANY_KINDS)
+        in_parallel(
+            spark,
+            lambda: accepted.add(listed.where(F.col("date") >= F.lit(START_DATE)), batch_id),
+            lambda: quarantined.add(listed.where("date IS NULL"), batch_id),
+        )
 
     run_stream(store, accepted.name, read_stream(store, "raw_archive"), sort_out)
     return accepted.read().withColumn("status", F.lit("accepted")).unionByName(
@@ -99,12 +103,12 @@ def stream_daily_news_counts(spark: SparkSession, data_dir: str, store_dir: str
         story = F.concat(fingerprint(), F.length(or_empty("url")))
         values = F.create_map(F.lit(True), "source", F.lit(False), story)
         marks = batch.select("date", F.explode(values).alias("is_source", "value")).dropna().distinct()
-        with cached(marks.join(seen.near(batch), marks.columns, "left_anti")) as new:
-            firsts = new.selectExpr("date", "0", "int(is_source)", "int(NOT is_source)")
-            increments = batch.selectExpr("date", "1", "0", "0").union(firsts).toDF(*counts.columns)
-            # Counts go first: once the values are marked as seen, a replay would find nothing new.
-            counts.add(add_up(increments), batch_id)
-            seen.add(new, batch_id)
+        new = materialize(marks.join(seen.near(batch), marks.columns, "left_anti"))
+        firsts = new.selectExpr("date", "0", "int(is_source)", "int(NOT is_source)")
+        increments = batch.selectExpr("date", "1", "0", "0").union(firsts).toDF(*counts.columns)
+        # Counts go first: once the values are marked as seen, a replay would find nothing new.
+        counts.add(add_up(increments), batch_id)
+        seen.add(new, batch_id)
 
     dated = read_stream(store, "news_articles").where("date IS NOT NULL")
     run_stream(store, counts.name, dated.select("date", "headline", "url", "source"), count)
@@ -117,8 +121,8 @@ def stream_keyword_trends(
     """Keep each keyword's totals over sliding seven-day windows, one starting on every day."""
     store = Store(spark, data_dir, store_dir)
     key = {"window_start": "date", "keyword": "string"}
-    newest = partial(last_per_key, keys=list(key), order=["occurrences"])
-    trends = StreamTable(store, "keyword_trends", key | {"occurrences": "bigint", "article_count": "bigint"}, newest)
+    columns = key | dict.fromkeys(("occurrences", "article_count", "revision"), "bigint")
+    trends = StreamTable(store, "keyword_trends", columns, merge=newest_revision(*key))
     windows = (
         articles.keyword_hits(read_stream(store, "news_articles"), keywords)
         .withColumn("window_start", F.expr(f"explode(sequence(date - {WINDOW_DAYS - 1}, date))"))
@@ -127,12 +131,13 @@ def stream_keyword_trends(
     )
 
     def upsert(changed: DataFrame, batch_id: int) -> None:
-        if not trends.add(changed, batch_id):
+        if not trends.add(changed.withColumn("revision", F.lit(batch_id)), batch_id):
             # The state store commits a batch only once it has been read, also on a replay.
             changed.write.format("noop").mode("append").save()
 
-    run_stream(store, trends.name, windows, upsert, output_mode="update")
-    return trends.read()
+    with session_setting(spark, "spark.sql.shuffle.partitions", TREND_STATE_PARTITIONS):
+        run_stream(store, trends.name, windows, upsert, output_mode="update")
+    return trends.read().drop("revision")
 
 
 def stream_headline_bar_join(

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom import schemas
-from tickerloom.runtime import hadoop_path, small_table
+from tickerloom.operators.joins import last_per_key
+from tickerloom.runtime import hadoop_path, scratch_scope, small_table
 from tickerloom.sources.store import Store
 
 FILES_PER_BATCH_SETTING = "spark.tickerloom.filesPerBatch"
@@ -34,11 +36,16 @@ def run_stream(
     output_mode: str = "append",
 ) -> None:
     """Handle all that has landed since the stream ``name`` last ran on this store."""
-    writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle_batch)
+    writer = stream.writeStream.outputMode(output_mode).foreachBatch(scratch_scope()(handle_batch))
     writer = writer.option("checkpointLocation", f"{store.root}/_progress/{name}")
     writer.trigger(availableNow=True).start().awaitTermination()
 
 
+def newest_revision(*keys: str) -> Callable[[DataFrame], DataFrame]:
+    """The merge for tables whose rows carry, in ``revision``, the batch that wrote them."""
+    return partial(last_per_key, keys=keys, order=["revision"])
+
+
 @dataclass(frozen=True)
 class StreamTable:
     """A table that a stream adds to, one folder per batch.
@@ -59,7 +66,8 @@ class StreamTable:
             return False
         if batch_id % COMPACTION_INTERVAL == 0 and self._has_grown():
             self.store.replace(self.name, self.read())
-        self.store.publish(self.name, rows.select(*self.columns).write.format("parquet"), label)
+        typed = rows.selectExpr(*(f"CAST({name} AS {kind})" for name, kind in self.columns.items()))
+        self.store.publish(self.name, typed.write.format("parquet"), label)
         return True
 
     def changes(self) -> DataFrame:
