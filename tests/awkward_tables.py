@@ -25,7 +25,8 @@ TIMES = [
 
 def build() -> dict[str, list[dict]]:
     rng = random.Random(7)
-    stocks = _bars(rng, 900, "ticker", TICKERS[:-1]) + [{"id": 5, "date": day("2021-01-04"), "close": 1.0, "ticker": "ONE"}]
+    stocks = _bars(rng, 900, "ticker", TICKERS[:-1])
+    stocks.append({"id": 5, "date": day("2021-01-04"), "close": 1.0, "ticker": "ONE"})
     indicators = ["Fear_Gauge", "Bond_Yield_10Y", "Coin_Price", "fear_gauge", "Zinc"]
     return {
         "stock_prices": stocks,
@@ -128,16 +129,19 @@ def _archives(rng):
          "stock": _skewed(rng, ["hot", "\u00a0AAA\t", "éé", "news ", "NOPE", "", None])}
         for _ in range(150)
     ]
-    again = [row | {"publisher": row["source"], "date": str(row["date"]), "stock": row["ticker"]} for row in stored[:50]]
+    again = [
+        row | {"publisher": row["source"], "date": str(row["date"]), "stock": row["ticker"]} for row in stored[:50]
+    ]
     copies = [{"headline": "again", "date": "2021-01-29", "stock": "HOT"}] * 100
     return {"archive_news": stored, "raw_archive": delivered + again + copies}
 
 
 def _lists():
     listed = [
-        ("HOT", "stock", "Hot, Inc."), ("AAA", "news", "Early Name"), ("AAA", "stock", "Acme"), ("HOT", "stock", "Hot 2"),
-        ("ÉÉ", "stock", "Über"), ("NEW", "stock", "Newcomer"), ("NEWS", "news", "News Only"), ("MUTE", "stock", "Mute"),
-        ("^IDX", "indicator", "Index"), ("NEW", "news", "Second Entry"), ("B.B", "indicator", "Fund"),
+        ("HOT", "stock", "Hot, Inc."), ("AAA", "news", "Early Name"), ("AAA", "stock", "Acme"),
+        ("HOT", "stock", "Hot 2"), ("ÉÉ", "stock", "Über"), ("NEW", "stock", "Newcomer"),
+        ("NEWS", "news", "News Only"), ("MUTE", "stock", "Mute"), ("^IDX", "indicator", "Index"),
+        ("NEW", "news", "Second Entry"), ("B.B", "indicator", "Fund"),
     ]
     names = {"HOT": "Acme & Sons", "AAA": "acme", "aaa": "ACME", "ÉÉ": "über chip", "LA": "La-La", "X": "&", "Y": None}
     return {
@@ -184,8 +188,10 @@ def _feeds(rng):
 
     def entry():
         parts = [element("title", titles), element("published", TIMES), element("updated", TIMES)]
-        parts += [element("summary", ["", "grid"]), '<content type="xhtml"><div>in <b>bo</b>ld&nbsp;&euro;</div></content>']
-        parts += [f'<link rel="self" href="self"/><link href="{escape(rng.choice(links).strip())}"/><category term="T"/>']
+        parts += [element("summary", ["", "grid"])]
+        parts += ['<content type="xhtml"><div>in <b>bo</b>ld&nbsp;&euro;</div></content>']
+        parts += [f'<link rel="self" href="self"/><link href="{escape(rng.choice(links).strip())}"/>']
+        parts += ['<category term="T"/>']
         return f"<entry>{''.join(parts)}</entry>"
 
     def anchor():
@@ -227,11 +233,12 @@ def _csv_files():
     ]
     files += [
         ("stock_prices", None), ("stock_prices", ""), ("stock_prices", "\ufeff\n"), ("stock_prices", "Close\n1\n"),
-        ("stock_prices", "Close\n"), ("stock_prices", "\n\nTICKER,\"date\"\nA,2021-01-04"), ("companies", "ticker\nA\n"),
+        ("stock_prices", "Close\n"), ("stock_prices", "\n\nTICKER,\"date\"\nA,2021-01-04"),
+        ("companies", "ticker\nA\n"),
         ("stock_prices", "date,Date\n"), ("stock_prices", "id,date\n1,2021-01-04\n"), ("stock_prices", "date,\n"),
         ("archive_news", '\ufeffurl,headline,date\n,,\n""\nu,"a,b",2021-01-04\nu,five,2021-03-30\n'),
         ("news_articles", 'date,headline,summary\nnever," two\r\n\n""lines"" ",back\\\n2021-01-04,5" disk,"a"b"c\n'),
         ("news_articles", 'headline,tags\n"' + 'long ""text"", ' * 20000 + '",😀\n'),
         ("news_articles", 'headline\n"ends in a doubled quote""'),
     ]
-    return [{"file_id": 1000 - 3 * i, "target": target, "content": content} for i, (target, content) in enumerate(files)]
+    return [{"file_id": 1000 - 3 * i, "target": table, "content": text} for i, (table, text) in enumerate(files)]

@@ -1,4 +1,4 @@
-"""Judging and loading CSV files with Python's ``csv`` module."""
+"""Checking and loading CSV files with Python's ``csv`` module."""
 
 import csv
 import datetime
@@ -14,7 +14,7 @@ _END = "end of the file"
 csv.field_size_limit(10**8)
 
 
-def judge(target: str, content: str | None) -> tuple[str, list[dict]]:
+def check(target: str, content: str | None) -> tuple[str, list[dict]]:
     """A file's status, and its typed records if it is accepted."""
     if content is None:
         return "missing", []
@@ -35,7 +35,7 @@ def judge(target: str, content: str | None) -> tuple[str, list[dict]]:
 
 def files(folder) -> list[dict]:
     waiting = sorted(records_of(folder, "csv_files"), key=lambda file: file["file_id"])
-    return [file | dict(zip(("status", "records"), judge(file["target"], file["content"]))) for file in waiting]
+    return [file | dict(zip(("status", "records"), check(file["target"], file["content"]))) for file in waiting]
 
 
 def loaded(folder, table: str, after: int = 0) -> list[dict]:

@@ -129,7 +129,8 @@ class _Links(HTMLParser):
 
 
 def _page_articles(body: str, source: dict):
-    story_path = re.compile(r"/en/(news|features|analysis)/(.*/)?((?!(?i:channel|category|tag|author|page))[^/]){10,}/*")
+    slug = r"((?!(?i:channel|category|tag|author|page))[^/]){10,}"
+    story_path = re.compile(rf"/en/(news|features|analysis)/(.*/)?{slug}/*")
     for position, (href, headline) in enumerate(_Links(body).closed):
         url = re.sub("^(?!http)/*", re.sub("/*$", "/", source["url"], count=1), href)
         address = urlsplit(url)

@@ -104,15 +104,18 @@ def test_salvage_takes_only_what_strict_extraction_loses(spark, tmp_path):
     # Deliberately cut-off documents, made up for the test.
     item = "<item><title>{}</title><link>https://site.example/?a=1&copy=2</link>"
     anchor = '<li><a href="/a-long-enough-slug-{0}">The {0} headline of this listing'
+    whole_item = item.format("R&D is <![CDATA[<b>up</b> &amp;]]> on") + "</item>"
     bodies = [
-        (1, "<rss><channel>" + item.format("R&D is <![CDATA[<b>up</b> &amp;]]> on") + "</item>" + item.format("Lost its end")),
+        (1, "<rss><channel>" + whole_item + item.format("Lost its end")),
         (1, "<rss><channel>" + item.format("Lost half of its link")[:-12]),
         (1, "<rss><channel><item><title>Nothing to rescue</title><link>x</link></item></channel></rss>"),
         (2, anchor.format("open") + "</li>Menu" + anchor.format("closed") + "</a>" + anchor.format("last") + "<sp"),
     ]
     folder = land(
         tmp_path,
-        feed_payloads=[FETCH | {"payload_rank": i, "source_rank": rank, "body": body} for i, (rank, body) in enumerate(bodies)],
+        feed_payloads=[
+            FETCH | {"payload_rank": i, "source_rank": rank, "body": body} for i, (rank, body) in enumerate(bodies)
+        ],
         news_sources=[SOURCE | {"source_rank": 1, "kind": "rss"}, SOURCE | {"source_rank": 2, "kind": "html"}],
     )
 
@@ -134,7 +137,8 @@ def test_stock_export_is_sorted_and_silent_symbols_are_reported(spark, awkward_d
     store = Store(spark, awkward_data, tmp_path)
     records = exported(store, "stock_bars_csv")
     assert list(records[0]) == ["Date", "Open", "High", "Low", "Close", "Volume", "Company", "Ticker"]
-    assert [(r["Date"], r["Company"]) for r in records] == sorted((str(b["date"]), b["company"]) for b in to_records(bars))
+    expected = sorted((str(bar["date"]), bar["company"]) for bar in to_records(bars))
+    assert [(record["Date"], record["Company"]) for record in records] == expected
     assert [row.ticker for row in store.read_whole("stock_bar_counts").where("row_count = 0").collect()] == ["MUTE"]
 
 

@@ -26,7 +26,8 @@ def check(request, spark, configure):
 
 def test_clean_text(check):
     check(text.clean_text, {
-        None: "", "<p>one</p><p>two</p>": "onetwo", "\u00a0 a\t\u2003\nb ": "a b", "1 <> 2 < 3": "1 <> 2 < 3", "&amp;": "&amp;",
+        None: "", "<p>one</p><p>two</p>": "onetwo", "\u00a0 a\t\u2003\nb ": "a b",
+        "1 <> 2 < 3": "1 <> 2 < 3", "&amp;": "&amp;",
     })
 
 

@@ -1,4 +1,4 @@
-"""Judging CSV files, loading them, and the end-to-end runs."""
+"""Checking CSV files, loading them, and the end-to-end runs."""
 
 import pandas as pd
 import pytest
@@ -12,11 +12,11 @@ from tickerloom.sources.csv_storage import read_csv_table
 from tickerloom.sources.store import Store
 
 
-def test_files_are_judged_and_rejects_kept_with_their_content(spark, data_dir, tmp_path):
-    verdicts = load.validate_csv_files(spark, data_dir, tmp_path)
+def test_files_are_checked_and_rejects_kept_with_their_content(spark, data_dir, tmp_path):
+    statuses = load.validate_csv_files(spark, data_dir, tmp_path)
 
     files = pd.DataFrame(csv_load.files(data_dir))
-    assert_same_rows(verdicts, files.assign(row_count=files.records.map(len))[verdicts.columns])
+    assert_same_rows(statuses, files.assign(row_count=files.records.map(len))[statuses.columns])
     rejects = files.query("status != 'ok'").rename(columns={"status": "reason"}).drop(columns="records")
     assert_same_rows(Store(spark, data_dir, tmp_path).read_whole("rejected_files"), rejects)
 
@@ -116,7 +116,7 @@ def test_a_file_on_storage_is_read_by_header_name_and_in_order(spark, tmp_path,
 
     rows = read_csv_table(spark, str(tmp_path / "bars.csv"), "stock_prices", multi_line)
 
-    _, records = csv_load.judge("stock_prices", content + "NA,,2021-01-05")
+    _, records = csv_load.check("stock_prices", content + "NA,,2021-01-05")
     assert_same_rows(rows, [{"id": number, **record} for number, record in enumerate(records, start=1)])
 
 

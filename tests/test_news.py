@@ -46,7 +46,8 @@ def test_the_written_encoding_has_its_one_at_the_hot_index(spark, awkward_data,
     width, places = indexed.first().width, column(indexed, "hot_index")
     written = Store(spark, awkward_data, tmp_path).read_whole("encoded_articles").toArrow().to_pandas()
     assert None in places
-    assert written.sort_values("id").iloc[:, -width:].values.tolist() == [[int(i == p) for i in range(width)] for p in places]
+    expected = [[int(i == place) for i in range(width)] for place in places]
+    assert written.sort_values("id").iloc[:, -width:].values.tolist() == expected
 
 
 def test_too_many_sources_for_columns_are_written_in_long_form(spark, awkward_data, tmp_path, configure):

@@ -32,7 +32,8 @@ def test_price_features_take_one_shuffle_one_sort_and_no_python(spark, folder, j
 
 
 def test_copies_are_reduced_before_the_shuffle(spark, folder):
-    assert re.search(r"Exchange hashpartitioning\(fingerprint.*\n.*partial_min_by", plan_of(news.dedup_articles(spark, folder)))
+    plan = plan_of(news.dedup_articles(spark, folder))
+    assert re.search(r"Exchange hashpartitioning\(fingerprint.*\n.*partial_min_by", plan)
 
 
 def test_labelling_headlines_does_not_read_their_text(spark, folder):

@@ -115,7 +115,10 @@ def test_the_test_period_never_shapes_the_fit(spark):
     rows = to_spark(spark, random_table(300, open=9, high=0, close=9, gap=9).drop(columns="split"))
     cutoff = day("2020-01-01", 249)
     in_train = F.col("date") <= F.lit(cutoff)
-    tampered = rows.withColumns({"close": F.when(in_train, F.col("close")).otherwise(1e9), "high": F.when(in_train, F.col("high"))})
+    tampered = rows.withColumns({
+        "close": F.when(in_train, F.col("close")).otherwise(1e9),
+        "high": F.when(in_train, F.col("high")),
+    })
 
     fitted, ready = Preprocessor.fit_transform(rows, cutoff)
     _, other = Preprocessor.fit_transform(tampered, cutoff)
@@ -167,4 +170,5 @@ def test_approximate_quartiles_are_within_their_rank_error(spark, data_dir, tmp_
             assert (values <= line[name]).sum() >= (level - 0.001) * len(values) - 1
         bars[line["column_name"]] = (bars[line["column_name"]] - line["median"]) / line["divisor"]
     for split, rows in bars.groupby("split"):
-        assert_same_rows(Store(spark, data_dir, tmp_path).read_whole(f"{split}_scaled_bars"), rows.drop(columns="split"))
+        written = Store(spark, data_dir, tmp_path).read_whole(f"{split}_scaled_bars")
+        assert_same_rows(written, rows.drop(columns="split"))

@@ -73,8 +73,8 @@ def assert_dominant(found, headlines: pd.DataFrame):
     known = headlines.dropna(subset=["date", "ticker"])
     for year, rows in known.groupby(pd.to_datetime(known.date).dt.year):
         counts, reported = rows.ticker.value_counts(), [row for row in found if row.year == year]
-        tickers = {row.ticker for row in reported}
-        assert set(counts.index[counts >= 0.01 * len(rows)]) <= tickers <= set(counts.index[counts >= 0.008 * len(rows)])
+        required, allowed = (set(counts.index[counts >= share * len(rows)]) for share in (0.01, 0.008))
+        assert required <= {row.ticker for row in reported} <= allowed
         for row in reported:
             assert row.year_rows == len(rows)
             assert abs(row.approx_count - counts[row.ticker]) <= 0.002 * len(rows)

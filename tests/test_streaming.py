@@ -43,7 +43,9 @@ STREAMS = {
 
 
 @pytest.mark.parametrize("job", STREAMS, ids=lambda job: job.__name__)
-def test_shuffled_batches_a_crash_and_compaction_change_nothing(spark, awkward_data, tmp_path, configure, monkeypatch, job):
+def test_shuffled_batches_a_crash_and_compaction_change_nothing(
+    spark, awkward_data, tmp_path, configure, monkeypatch, job
+):
     streamed, static, expected = STREAMS[job]
     configure(runner.FILES_PER_BATCH_SETTING, 1)
     monkeypatch.setattr(runner, "COMPACTION_INTERVAL", 2)
@@ -110,12 +112,13 @@ def test_a_file_delivered_again_loads_once(spark, tmp_path):
 
 def test_a_late_better_copy_takes_a_story_out_and_its_fall_brings_it_back(spark, tmp_path):
     source = {"name": "Wire", "url": "u", "site_host": "site.example", "categories": []}
-    land(tmp_path, news_sources=[source | {"source_rank": 1, "kind": "aggregator"}, source | {"source_rank": 2, "kind": "rss"}])
+    kinds = {1: "aggregator", 2: "rss"}
+    land(tmp_path, news_sources=[source | {"source_rank": rank, "kind": kind} for rank, kind in kinds.items()])
 
     def poll(source_rank, payload_rank, title, summary=""):
         item = f"<item><title>{title}</title><link>one-link</link><description>{summary}</description></item>"
-        payload = {"source_rank": source_rank, "payload_rank": payload_rank, "fetched_on": day("2021-01-01"), "status": 200}
-        land(tmp_path, feed_payloads=[payload | {"body": f"<rss><channel>{item}</channel></rss>"}])
+        payload = {"source_rank": source_rank, "payload_rank": payload_rank, "fetched_on": day("2021-01-01")}
+        land(tmp_path, feed_payloads=[payload | {"status": 200, "body": f"<rss><channel>{item}</channel></rss>"}])
         return [row.payload_rank for row in news.stream_collect_news(spark, tmp_path, tmp_path / "store").collect()]
 
     assert poll(2, 30, "Council meets on Monday", "about a GPU") == [30]

@@ -11,7 +11,7 @@ from tickerloom.defaults import FILTER_KEYWORDS, REPORT_KEYWORDS
 from tickerloom.functions import text
 from tickerloom.operators.columns import keep_columns
 from tickerloom.operators.joins import first_per_key
-from tickerloom.runtime import constant
+from tickerloom.runtime import constant, small_table
 
 ARCHIVE_FEATURES = ("headline_len", "daily_article_count")
 ARTICLE_FEATURES = (*ARCHIVE_FEATURES, "daily_source_count")
@@ -37,20 +37,21 @@ def is_relevant(keywords: Sequence[str] = FILTER_KEYWORDS, whole_word: bool = Fa
 
 def audit_keywords(articles: DataFrame, keywords: Sequence[str] = FILTER_KEYWORDS) -> DataFrame:
     """Per keyword: the articles that contain it, that have it as a word, and that have no other."""
-    rules = [{"keyword": k.lower(), "word": text.any_of([k], whole_word=True)} for k in keywords]
-    searched = articles.select(text.search_text(*FILTER_FIELDS).alias("text"))
-    wanted = constant([rule["keyword"] for rule in rules], "array<string>")
-    hits = searched.withColumn("found", F.filter(wanted, lambda k: F.col("text").contains(k)))
-    hits = hits.select("text", F.size("found").alias("matches"), F.explode_outer("found").alias("keyword"))
-    as_word = F.coalesce(*(
-        F.when(F.col("keyword") == rule["keyword"], F.col("text").rlike(rule["word"])) for rule in rules
-    ), F.lit(False))
+    keywords = list(dict.fromkeys(keyword.lower() for keyword in keywords))
+    wanted, searched = constant(keywords, "array<string>"), F.col("text")
+    hits = (
+        articles.select(text.search_text(*FILTER_FIELDS).alias("text"))
+        .withColumn("found", F.filter(wanted, lambda keyword: searched.contains(keyword)))
+        .select("text", F.size("found").alias("matches"), F.explode_outer("found").alias("keyword"))
+    )
+    # One branch per keyword, so that each pattern is compiled once and not for every row.
+    as_word = (F.when(F.col("keyword") == k, searched.rlike(text.any_of([k], whole_word=True))) for k in keywords)
     counts = hits.groupBy("keyword").agg(
         F.count("*").alias("substring_articles"),
-        F.count_if(as_word).alias("whole_word_articles"),
+        F.count_if(F.coalesce(*as_word, F.lit(False))).alias("whole_word_articles"),
         F.count_if(F.col("matches") == 1).alias("sole_articles"),
     )
-    every_keyword = articles.sparkSession.range(1).select(F.explode(wanted).alias("keyword"))
+    every_keyword = small_table(articles.sparkSession, [{"keyword": k} for k in keywords], "keyword string")
     return every_keyword.join(counts, "keyword", "left").fillna(0)
 
 

@@ -9,11 +9,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerloom.functions import calendar
-from tickerloom.functions.names import distinct_names
+from tickerloom.functions.names import distinct_names, quoted
 from tickerloom.operators.columns import keep_columns
 from tickerloom.operators.joins import lookup
 from tickerloom.operators.series import number_rows
-from tickerloom.runtime import materialize
+from tickerloom.runtime import constant, materialize
 
 UNKNOWN = "unknown"
 
@@ -53,12 +53,12 @@ def category(column: str) -> Column:
 
 def one_hot(rows: DataFrame, vocabulary: Mapping[str, Sequence]) -> DataFrame:
     """Add a 0/1 column per column and listed value. An unlisted value gives all zeros."""
-    flags = {}
     for column, values in vocabulary.items():
-        text = category(column)
-        names = distinct_names((hot_name(column, value) for value in values), [*rows.columns, *flags])
-        flags |= {name: (text == str(value)).cast("int") for name, value in zip(names, values)}
-    return rows.withColumns(flags)
+        place = F.array_position(constant([str(value) for value in values], "array<string>"), category(column))
+        names = distinct_names((hot_name(column, value) for value in values), rows.columns)
+        flags = (f"int(_hot = {i}) AS {quoted(name)}" for i, name in enumerate(names, start=1))
+        rows = rows.withColumn("_hot", place).selectExpr("*", *flags).drop("_hot")
+    return rows
 
 
 def category_values(rows: DataFrame, columns: Sequence[str]) -> dict[str, list]:

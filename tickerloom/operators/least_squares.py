@@ -126,7 +126,7 @@ def solve(matrix: np.ndarray) -> list[float]:
     size, spread = (np.linalg.norm(part, axis=0) for part in (factor[:, 1:-1], centred[:, :-1]))
     varying = np.flatnonzero(spread > RANK_TOLERANCE * size)
 
-    # Rounding errors go with a column's size, not its spread, so the rank is judged on that scale.
+    # Rounding errors go with a column's size, not its spread, so the rank is read on that scale.
     strengths = np.linalg.svd(centred[:, varying] / size[varying], compute_uv=False)
     rank = np.count_nonzero(strengths > RANK_TOLERANCE)
     left, singular, right = np.linalg.svd(centred[:, varying] / spread[varying], full_matrices=False)

@@ -11,7 +11,7 @@ from tickerloom.operators.columns import numeric_columns, with_finite_numbers
 from tickerloom.operators.impute import Imputer
 from tickerloom.operators.scaling import ROBUST_COLUMNS, STANDARD_COLUMNS, Scaler
 from tickerloom.operators.split import train_rows, with_split
-from tickerloom.runtime import in_parallel, materialize, small_table
+from tickerloom.runtime import in_parallel, small_table
 
 _REPORT_SCHEMA = (
     "column_name string, train_rows bigint, null_count bigint, null_share double, route string,"
@@ -33,10 +33,10 @@ class Preprocessor:
     ) -> tuple[Preprocessor, DataFrame]:
         """Fit on the rows through ``cutoff`` and apply to all dated rows, labelled by ``split``.
 
-        Fitting takes several passes over a few columns each, so the table is materialized first.
+        Fitting takes several passes over a few columns each, so ``rows`` should be a stored table.
         Without ``series_key``, interpolation runs across the whole table.
         """
-        labelled = materialize(with_split(with_finite_numbers(rows), cutoff))
+        labelled = with_split(with_finite_numbers(rows), cutoff)
         keys = ["split", series_key] if series_key else ["split"]
         imputer = Imputer.fit(train_rows(labelled, cutoff), numeric_columns(rows), keys)
 

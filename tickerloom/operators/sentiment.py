@@ -39,7 +39,10 @@ _BAD_VERBS = (
     "tumble", "warn", "weaken",
 )
 _GOOD_OTHER = ("approval", "bullish", "grew", "growth", "profit", "rally", "record", "rose", "strong", "won")
-_BAD_OTHER = ("bankruptcy", "bearish", "fell", "fraud", "lawsuit", "layoffs", "loss", "losses", "lost", "outage", "shortage", "weak")
+_BAD_OTHER = (
+    "bankruptcy", "bearish", "fell", "fraud", "lawsuit", "layoffs", "loss", "losses", "lost",
+    "outage", "shortage", "weak",
+)
 NEGATIONS = ("never", "no", "not", "without")
 
 

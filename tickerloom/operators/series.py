@@ -33,7 +33,7 @@ BY_DATE = ("date", "id")
 SLICES_PER_TASK = 8
 MOST_SLICES = 2**14
 SAMPLES_PER_SLICE = 4
-# Slices are this many lookbacks long at least, so that the copied rows stay a small share.
+# Slices are this many lookbacks long at least, so the rows to copy always lie in a single slice.
 LOOKBACKS_PER_SLICE = 2
 
 
@@ -67,15 +67,11 @@ class Series:
         ``order`` must be unique within a key. Without keys the whole table is one series, and is
         always cut. ``weight`` is what each row adds to :meth:`position`.
         """
-        spark = rows.sparkSession
         lengths = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
         total, longest = lengths.selectExpr("coalesce(sum(_rows), 0)", "coalesce(max(_rows), 0)").first()
         series = cls(rows, tuple(keys), tuple(order), longest, tuple(rows.columns), weight)
-
-        task_share = total / min(parallelism(spark), MOST_SLICES / SLICES_PER_TASK)
-        task_rows = max(task_share, hot_key_rows(spark) if keys else min(hot_key_rows(spark), total - 1))
-        size = max(math.ceil(task_rows / SLICES_PER_TASK), LOOKBACKS_PER_SLICE * lookback)
-        cuts = _choose_cuts(series, size) if longest > max(task_rows, size) else []
+        size = _slice_rows(series, total, lookback)
+        cuts = _choose_cuts(series, size) if size < longest else []
         if cuts:
             return _slice(series, cuts, lookback)
         return series.with_columns(_slice="0", _offset="0L", _overlap="false")
@@ -210,10 +206,21 @@ class _Places:
         return condition
 
 
+def _slice_rows(series: Series, total: int, lookback: int) -> int:
+    """How many rows a slice should hold. A series within one task's share of the table stays whole."""
+    spark = series.rows.sparkSession
+    tasks = min(parallelism(spark), MOST_SLICES // SLICES_PER_TASK)
+    task_rows = max(total / tasks, hot_key_rows(spark))
+    if series.keys and series.longest <= task_rows:
+        return series.longest
+    return max(math.ceil(min(task_rows, total) / SLICES_PER_TASK), LOOKBACKS_PER_SLICE * lookback)
+
+
 def _choose_cuts(series: Series, size: int) -> list[_Cut]:
     """Cuts that leave at least ``size`` rows in every slice but a series' last.
 
-    A sample only proposes places. The rows between them are then counted exactly.
+    A sample only proposes places, some ``SAMPLES_PER_SLICE * MOST_SLICES`` at most. The rows between
+    them are then counted exactly.
     """
     sample = series.rows.select(F.struct(*series.keys, *series.order).alias("place"))
     sample = sample.sample(min(1.0, SAMPLES_PER_SLICE / size), seed=1)

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from tickerloom.defaults import FILTER_KEYWORDS, START_DATE
 from tickerloom.operators import deliveries
-from tickerloom.operators.articles import deduplicate, is_relevant
 from tickerloom.operators.reports import summarize, value_counts
 from tickerloom.runtime import in_parallel, materialize, spread
 from tickerloom.sources import payloads
@@ -110,7 +109,7 @@ def collect_news(
     """
     store = Store(spark, data_dir, store_dir)
     extracted = _extract(store)
-    stories = materialize(best_copies(extracted, keywords))
+    stories = materialize(payloads.best_copies(extracted, keywords))
 
     def export(name: str, rows: DataFrame) -> str:
         return export_csv(store, name, rows, _newest_first(), ARTICLE_COLUMNS)
@@ -134,29 +133,28 @@ def collection_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per source: fetches, failures, and the articles left after each step of collecting."""
     store = Store(spark, data_dir, data_dir)
     extracted = _extract(store)
-    return _funnel(store, extracted, best_copies(extracted))
-
-
-def best_copies(extracted: DataFrame, keywords: Sequence[str] = FILTER_KEYWORDS) -> DataFrame:
-    """One row per story. Only the surviving copy's text decides whether it is ``relevant``."""
-    survivors = deduplicate(payloads.candidates(extracted), payloads.RANKS)
-    return survivors.withColumn("relevant", is_relevant(keywords))
+    return _funnel(store, extracted, payloads.best_copies(extracted))
 
 
 def _collect_bars(store: Store, kind: str, table: str, label: str, start: datetime.date) -> DataFrame:
     entries = deliveries.listed(store.read("watchlist"), [kind])
-    finished = deliveries.finished_bars(store.read("raw_bars"), start)
-    bars = deliveries.label_bars(finished, entries, label)
-
-    counts = entries.join(value_counts(finished, "ticker", "row_count"), "ticker", "left")
-    counts = store.replace(f"{kind}_bar_counts", counts.select("ticker", "name", "row_count").fillna(0))
-    total, silent = counts.selectExpr("coalesce(sum(row_count), 0)", "count_if(row_count = 0)").first()
-    log.info("%d %s bars collected; see %s_bar_counts for each symbol", total, kind, kind)
-    if silent:
-        log.warning("%d listed symbols have no bars; they have 0 rows in %s_bar_counts", silent, kind)
-    if total:
-        headings = [name.capitalize() for name in bars.columns]
-        export_csv(store, EXPORTS[table], bars, ["date", label, "ticker"], headings)
+    bars = materialize(deliveries.label_bars(deliveries.finished_bars(store.read("raw_bars"), start), entries, label))
+
+    def export() -> None:
+        if not bars.isEmpty():
+            headings = [name.capitalize() for name in bars.columns]
+            export_csv(store, EXPORTS[table], bars, ["date", label, "ticker"], headings)
+
+    def report() -> None:
+        symbols = entries.select("ticker", F.col("name").alias(label)).distinct()
+        counts = bars.groupBy(*symbols.columns).agg(F.count("*").alias("row_count"))
+        written = store.replace(f"{kind}_bar_counts", symbols.join(counts, symbols.columns, "left").fillna(0))
+        total, silent = written.selectExpr("coalesce(sum(row_count), 0)", "count_if(row_count = 0)").first()
+        log.info("%d %s bars collected; see %s_bar_counts for each symbol", total, kind, kind)
+        if silent:
+            log.warning("%d listed symbols have no bars; they have 0 rows in %s_bar_counts", silent, kind)
+
+    in_parallel(store.spark, export, report)
     return bars
 
 

@@ -11,6 +11,7 @@ from tickerloom.defaults import RETURN_LAGS
 from tickerloom.operators import articles, encoding, price_features
 from tickerloom.operators.columns import add_missing_columns, keep_columns, with_finite_numbers
 from tickerloom.operators.price_features import SPANS, WINDOWS
+from tickerloom.runtime import tuned_for_wide_rows
 from tickerloom.sources.store import Store, read_table
 
 log = logging.getLogger(__name__)
@@ -29,7 +30,8 @@ def stock_features(spark: SparkSession, data_dir: str, store_dir: str | None = N
 
     Rows without a ticker stay in the table, with date features only, and are not returned.
     """
-    written = _widen(Store(spark, data_dir, store_dir), "stock_prices")
+    with tuned_for_wide_rows(spark):
+        written = _widen(Store(spark, data_dir, store_dir), "stock_prices")
     return keep_columns(written.where("ticker IS NOT NULL"), [*_BAR, *price_features.STOCK_FEATURES])
 
 

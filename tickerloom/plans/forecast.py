@@ -1,4 +1,4 @@
-"""Baseline forecasts, trained through the cutoff and judged after it.
+"""Baseline forecasts, trained through the cutoff and scored after it.
 
 Models are saved as tables; ``LinearModel.from_table`` loads one to score later bars.
 """

@@ -13,7 +13,7 @@ from tickerloom import schemas
 from tickerloom.operators.columns import union_all
 from tickerloom.operators.deliveries import COMPANY_KINDS, first_entries
 from tickerloom.operators.merge import absent_keys, highest_id, with_new_ids
-from tickerloom.runtime import in_parallel, materialize, path_exists, scratch_scope, small_table, spread
+from tickerloom.runtime import for_each, in_parallel, materialize, path_exists, scratch_scope, small_table, spread
 from tickerloom.sources import csv_delivery
 from tickerloom.sources.csv_storage import export_csv, read_csv_table, read_export, with_positions
 from tickerloom.sources.store import Store
@@ -24,9 +24,9 @@ log = logging.getLogger(__name__)
 def validate_csv_files(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Say for each waiting file whether it may be loaded, and quarantine those that may not."""
     store = Store(spark, data_dir, store_dir)
-    judged = materialize(csv_delivery.parse_files(spread(store.read("csv_files"))).drop("header", "records"))
-    store.replace("rejected_files", csv_delivery.rejected_files(judged))
-    return csv_delivery.verdicts(judged)
+    checked = materialize(csv_delivery.parse_files(spread(store.read("csv_files"))).drop("header", "records"))
+    store.replace("rejected_files", csv_delivery.rejected_files(checked))
+    return csv_delivery.statuses(checked)
 
 
 def load_tables(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -34,10 +34,10 @@ def load_tables(spark: SparkSession, data_dir: str, store_dir: str | None = None
 
     Returns one row per table, counted from what was written.
     """
-    tables, verdicts = load_waiting_files(Store(spark, data_dir, store_dir))
+    tables, statuses = load_waiting_files(Store(spark, data_dir, store_dir))
     accepted = F.col("status") == csv_delivery.OK
     files = (
-        verdicts.where(F.col("target").isin(*schemas.DATED_TABLES))
+        statuses.where(F.col("target").isin(*schemas.DATED_TABLES))
         .groupBy(F.col("target").alias("table_name"))
         .agg(F.count_if(accepted).alias("files_loaded"), F.count_if(~accepted).alias("files_skipped"))
     )
@@ -91,15 +91,20 @@ def append_files(store: Store, table: str) -> DataFrame:
 
 
 def load_waiting_files(store: Store) -> tuple[dict[str, DataFrame], DataFrame]:
-    """Replace the five stored tables from ``csv_files``. Returns them, and the verdict on each file."""
-    parsed = materialize(csv_delivery.parse_files(spread(store.read("csv_files"))))
-    offsets = csv_delivery.record_offsets(parsed)
-    tables, _ = in_parallel(
-        store.spark,
-        lambda: _replace_tables(store, partial(csv_delivery.numbered_records, parsed, offsets)),
-        lambda: store.replace("rejected_files", csv_delivery.rejected_files(parsed)),
-    )
-    return tables, csv_delivery.verdicts(parsed)
+    """Replace the five stored tables from ``csv_files``. Returns them, and the status of each file."""
+
+    def load_files() -> tuple[dict[str, DataFrame], DataFrame]:
+        parsed = materialize(csv_delivery.parse_files(spread(store.read("csv_files"))))
+        rows_for = partial(csv_delivery.numbered_records, parsed, csv_delivery.record_offsets(parsed))
+        tables, _ = in_parallel(
+            store.spark,
+            lambda: _replace_dated_tables(store, rows_for),
+            lambda: store.replace("rejected_files", csv_delivery.rejected_files(parsed)),
+        )
+        return tables, csv_delivery.statuses(parsed)
+
+    companies, (tables, statuses) = in_parallel(store.spark, lambda: _replace_companies(store), load_files)
+    return {"companies": companies, **tables}, statuses
 
 
 @scratch_scope()
@@ -112,7 +117,10 @@ def load_csv_locations(store: Store, locations: Mapping[str, str]) -> dict[str,
         log.warning("There is no CSV file for %s", table)
         return _empty(store.spark, table)
 
-    return _replace_tables(store, rows_for)
+    companies, tables = in_parallel(
+        store.spark, lambda: _replace_companies(store), lambda: _replace_dated_tables(store, rows_for)
+    )
+    return {"companies": companies, **tables}
 
 
 def describe_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -132,14 +140,12 @@ def describe_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
     return union_all(describe(name, rows) for name, rows in tables.items())
 
 
-def _replace_tables(store: Store, rows_for: Callable[[str], DataFrame]) -> dict[str, DataFrame]:
-    def write(table: str) -> DataFrame:
-        if table == "companies":
-            return store.replace(table, _new_companies(store.read("watchlist"), _empty(store.spark, table)))
-        return store.replace(table, rows_for(table))
+def _replace_dated_tables(store: Store, rows_for: Callable[[str], DataFrame]) -> dict[str, DataFrame]:
+    return for_each(store.spark, schemas.DATED_TABLES, lambda table: store.replace(table, rows_for(table)))
+
 
-    names = ("companies", *schemas.DATED_TABLES)
-    return dict(zip(names, in_parallel(store.spark, *(partial(write, name) for name in names))))
+def _replace_companies(store: Store) -> DataFrame:
+    return store.replace("companies", _new_companies(store.read("watchlist"), _empty(store.spark, "companies")))
 
 
 def _empty(spark: SparkSession, table: str) -> DataFrame:

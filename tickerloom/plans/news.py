@@ -18,8 +18,8 @@ from tickerloom.sources.store import read_table
 
 def dedup_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first loaded article of each headline and link, with the number of its copies."""
-    first = articles.deduplicate(read_table(spark, data_dir, "news_articles").drop("summary", "source_categories", "tags"))
-    return first.select("fingerprint", "id", "date", "headline", "url", "source", "copies")
+    stored = read_table(spark, data_dir, "news_articles").select("id", "date", "headline", "url", "source")
+    return articles.deduplicate(stored).select("fingerprint", *stored.columns, "copies")
 
 
 def keyword_filter(

@@ -34,7 +34,7 @@ from tickerloom.operators.split import (
     with_split,
 )
 from tickerloom.plans.features import ADD_FEATURES
-from tickerloom.runtime import in_parallel, materialize, scratch_scope, small_table, tuned_for_wide_rows
+from tickerloom.runtime import for_each, in_parallel, materialize, scratch_scope, small_table, tuned_for_wide_rows
 from tickerloom.schemas import BAR_VALUES
 from tickerloom.sources.store import Store, read_table
 
@@ -285,18 +285,15 @@ def one_hot_fitted(spark: SparkSession, data_dir: str, store_dir: str | None = N
     return indexed.select("id", "split", "hot_index", "hot_column", "width")
 
 
+@scratch_scope()
 def _preprocess(store: Store, train_share: float, *names: str) -> list[SplitTables]:
-    def add_features(name: str) -> DataFrame:
-        return ADD_FEATURES[name](store.read(name))
+    cutoff = required_cutoff_date(store.read("stock_prices"), train_share)
+
+    def prepare(name: str) -> SplitTables:
+        return write_split_tables(store, name, materialize(ADD_FEATURES[name](store.read(name))), cutoff)
 
-    cutoff, *tables = in_parallel(
-        store.spark,
-        lambda: required_cutoff_date(store.read("stock_prices"), train_share),
-        *(partial(add_features, name) for name in names),
-    )
-    writes = (partial(write_split_tables, store, name, rows, cutoff) for name, rows in zip(names, tables))
     with tuned_for_wide_rows(store.spark):
-        return in_parallel(store.spark, *writes)
+        return list(for_each(store.spark, names, prepare).values())
 
 
 def _split_bars(stock_prices: DataFrame) -> tuple[DataFrame, datetime.date | None]:

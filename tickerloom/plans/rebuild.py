@@ -9,7 +9,6 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickerloom import schemas
 from tickerloom.defaults import TRAIN_SHARE
 from tickerloom.operators.columns import add_missing_columns, union_all
 from tickerloom.operators.split import required_cutoff_date
@@ -17,7 +16,8 @@ from tickerloom.plans import collect
 from tickerloom.plans.features import ADD_FEATURES
 from tickerloom.plans.load import describe_tables, load_csv_locations, load_waiting_files
 from tickerloom.plans.preprocess import write_split_tables
-from tickerloom.runtime import in_parallel, tuned_for_wide_rows
+from tickerloom.runtime import for_each, in_parallel, tuned_for_wide_rows
+from tickerloom.schemas import DATED_TABLES
 from tickerloom.sources.store import Store
 
 log = logging.getLogger(__name__)
@@ -49,14 +49,13 @@ def full_rebuild(
         return store.replace(name, ADD_FEATURES[name](tables[name]))
 
     with _stage("features"), tuned_for_wide_rows(spark):
-        widened = in_parallel(spark, *(partial(widen, name) for name in schemas.DATED_TABLES))
-        tables |= zip(schemas.DATED_TABLES, widened)
+        tables |= for_each(spark, DATED_TABLES, widen)
 
     with _stage("preprocessing"), tuned_for_wide_rows(spark):
         cutoff = required_cutoff_date(tables["stock_prices"], train_share)
-        writes = (partial(write_split_tables, store, n, tables[n], cutoff) for n in schemas.DATED_TABLES)
-        for result in in_parallel(spark, *writes):
-            tables |= result.by_name()
+        splits = for_each(spark, DATED_TABLES, lambda name: write_split_tables(store, name, tables[name], cutoff))
+        for split in splits.values():
+            tables |= split.by_name()
 
     def describe(name: str, rows: DataFrame) -> DataFrame:
         value = "close" if "close" in rows.columns else "headline_len"

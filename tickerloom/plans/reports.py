@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import logging
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +10,7 @@ from pyspark.sql import functions as F
 from tickerloom.operators import reports, sketches
 from tickerloom.operators.columns import union_all
 from tickerloom.operators.series import number_rows
-from tickerloom.runtime import in_parallel, materialize, small_table, spread
+from tickerloom.runtime import for_each, materialize, small_table, spread
 from tickerloom.sources.store import Store, read_table
 
 log = logging.getLogger(__name__)
@@ -23,6 +22,14 @@ LABELS = {
     "news_articles": "source",
     "archive_news": "source",
 }
+# What each news report shows as item, detail and count when all are stacked.
+STACKED_COLUMNS = {
+    "daily": ("date", "''", "article_count"),
+    "source": ("source", "''", "article_count"),
+    "timeline": ("source", "date", "article_count"),
+    "keyword": ("keyword", "''", "occurrences"),
+    "length": ("source", "bin", "article_count"),
+}
 
 
 def news_reports(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -36,19 +43,21 @@ def news_reports(spark: SparkSession, data_dir: str, store_dir: str | None = Non
         log.warning("There are no dated articles to report on")
         return small_table(spark, [], "report string, item string, detail string, n bigint")
 
-    def write(report: str, build, item: str, detail: str = "''", count: str = "article_count") -> DataFrame:
-        return store.replace(f"news_report_{report}", build()).selectExpr(
+    tables = {
+        "daily": reports.value_counts(dated, "date").orderBy("date"),
+        "source": reports.value_counts(dated, "source").orderBy(F.desc("article_count"), "source"),
+        "timeline": reports.timeline(reports.source_day_counts(dated)),
+        "keyword": reports.keyword_frequency(spread(dated)),
+        "length": reports.length_histogram(dated),
+    }
+
+    def write(report: str) -> DataFrame:
+        item, detail, count = STACKED_COLUMNS[report]
+        return store.replace(f"news_report_{report}", tables[report]).selectExpr(
             f"'{report}' AS report", f"string({item}) AS item", f"string({detail}) AS detail", f"{count} AS n"
         )
 
-    return union_all(in_parallel(
-        spark,
-        partial(write, "daily", lambda: reports.value_counts(dated, "date"), "date"),
-        partial(write, "source", lambda: reports.value_counts(dated, "source"), "source"),
-        partial(write, "timeline", lambda: reports.timeline(reports.source_day_counts(dated)), "source", "date"),
-        partial(write, "keyword", lambda: reports.keyword_frequency(spread(dated)), "keyword", count="occurrences"),
-        partial(write, "length", lambda: reports.length_histogram(dated), "source", "bin"),
-    ))
+    return union_all(for_each(spark, list(tables), write).values())
 
 
 def source_timeline(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:

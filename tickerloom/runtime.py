@@ -6,10 +6,11 @@ import json
 import sys
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager, ExitStack, contextmanager
 from contextvars import ContextVar, copy_context
+from functools import partial
 from typing import Any
 
 import pyarrow as pa
@@ -140,6 +141,11 @@ def in_parallel(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     return [future.result() for future in futures]
 
 
+def for_each(spark: SparkSession, names: Sequence[str], action: Callable[[str], Any]) -> dict[str, Any]:
+    """Run one action for several tables side by side, and return its results by table."""
+    return dict(zip(names, in_parallel(spark, *(partial(action, name) for name in names))))
+
+
 def ship_by_value(module_name: str) -> None:
     """Send a module's task functions with the tasks, so executors need not install this package."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])

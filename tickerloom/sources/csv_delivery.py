@@ -33,7 +33,7 @@ _PARSERS = {"date": leading_day, "double": parse_double, "bigint": parse_whole}
 
 
 def parse_files(files: DataFrame) -> DataFrame:
-    """Split each file into ``header`` and ``records``, and judge it.
+    """Split each file into ``header`` and ``records``, and check it.
 
     ``status`` is the first that applies of missing, bad_header, malformed, bad_date and ok.
     ``row_count`` is the number of records that the file will add.
@@ -56,7 +56,7 @@ def parse_files(files: DataFrame) -> DataFrame:
     )
 
 
-def verdicts(parsed: DataFrame) -> DataFrame:
+def statuses(parsed: DataFrame) -> DataFrame:
     return parsed.select("file_id", "target", "status", "row_count")
 
 

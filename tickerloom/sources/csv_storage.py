@@ -73,5 +73,9 @@ def read_csv_table(spark: SparkSession, location: str, table: str, multi_line: b
 
 def with_positions(records: DataFrame, name: str = "position") -> DataFrame:
     """Number records that come straight from files from 1, taking the files in name order."""
-    place = {"_file": F.input_file_name(), "_split": F.input_file_block_start(), "_row": F.monotonically_increasing_id()}
+    place = {
+        "_file": F.input_file_name(),
+        "_split": F.input_file_block_start(),
+        "_row": F.monotonically_increasing_id(),
+    }
     return number_rows(materialize(records.withColumns(place)), list(place), name).select(name, *records.columns)

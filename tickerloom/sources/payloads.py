@@ -7,8 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickerloom.defaults import FILTER_KEYWORDS
 from tickerloom.functions import text, urls
 from tickerloom.functions.dates import first_utc_day
+from tickerloom.operators.articles import deduplicate, is_relevant
 from tickerloom.operators.joins import first_per_key, lookup
 from tickerloom.schemas import data_columns
 from tickerloom.sources import markup
@@ -130,6 +132,11 @@ def candidates(extracted: DataFrame) -> DataFrame:
     return usable.where(~repeats_links).unionByName(first_links).select(*RANKS, *ARTICLE_COLUMNS)
 
 
+def best_copies(extracted: DataFrame, keywords: Sequence[str] = FILTER_KEYWORDS) -> DataFrame:
+    """One row per story. Only the surviving copy's text decides whether it is ``relevant``."""
+    return deduplicate(candidates(extracted), RANKS).withColumn("relevant", is_relevant(keywords))
+
+
 def rejected(extracted: DataFrame) -> DataFrame:
     """The payloads that were set aside, with the reason."""
     failed = extracted.where("problem IS NOT NULL")

@@ -14,7 +14,6 @@ from tickerloom.operators import articles, deliveries
 from tickerloom.operators.columns import with_finite_numbers
 from tickerloom.operators.joins import lookup
 from tickerloom.operators.price_features import guarded_ratio
-from tickerloom.plans.collect import best_copies
 from tickerloom.runtime import in_parallel, materialize, session_setting, spread
 from tickerloom.sources import payloads
 from tickerloom.sources.store import Store
@@ -32,11 +31,12 @@ def stream_collect_news(
     """Keep the table of relevant stories current as polled feeds and pages land.
 
     A better-ranked copy that arrives late replaces the held one, and can take the story out of the
-    table. So all copies are kept, and each batch judges again the stories that share its links.
+    table. So all copies are kept, and each batch decides anew on the stories that share its links.
     """
     store = Store(spark, data_dir, store_dir)
     article = {"source_rank": "bigint", "payload_rank": "bigint"} | schemas.data_columns("news_articles")
-    copies = StreamTable(store, "live_news_copies", article | {"entry_pos": "int", "kind": "string", "usable": "boolean"})
+    entry = {"entry_pos": "int", "kind": "string", "usable": "boolean"}
+    copies = StreamTable(store, "live_news_copies", article | entry)
     rejects = StreamTable(store, "live_news_rejects", payloads.REJECT_COLUMNS)
     stories = StreamTable(
         store,
@@ -58,8 +58,9 @@ def stream_collect_news(
         touched = new.select(link_end).distinct()
         rivals = lookup(copies.read().select("*", link_end), touched, ["link_end"], "left_semi")
         contested = rivals.select(fingerprint().alias("fingerprint")).distinct()
-        judged = contested.join(best_copies(rivals, keywords), "fingerprint", "left")
-        stories.add(judged.withColumn("revision", F.lit(batch_id)), batch_id)
+        # A story left without any copy gets a row of nulls, which takes it out of the table.
+        decided = contested.join(payloads.best_copies(rivals, keywords), "fingerprint", "left")
+        stories.add(decided.withColumn("revision", F.lit(batch_id)), batch_id)
 
     run_stream(store, stories.name, read_stream(store, "feed_payloads"), collect)
     return stories.read().where("relevant").drop("relevant", "revision")
@@ -99,7 +100,7 @@ def stream_daily_news_counts(spark: SparkSession, data_dir: str, store_dir: str
     counts = StreamTable(store, "daily_news_counts", {"date": "date"} | dict.fromkeys(counters, "bigint"), add_up)
 
     def count(batch: DataFrame, batch_id: int) -> None:
-        # The link's length tells apart stories whose fingerprints meet at a bar in their text.
+        # The link's length tells apart stories whose fingerprints coincide because of a "|" in their text.
         story = F.concat(fingerprint(), F.length(or_empty("url")))
         values = F.create_map(F.lit(True), "source", F.lit(False), story)
         marks = batch.select("date", F.explode(values).alias("is_source", "value")).dropna().distinct()
