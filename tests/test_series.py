@@ -67,6 +67,16 @@ def test_interpolation_bridges_slices_without_a_value(rows, long_series):
     assert_same_rows(interpolate(rows, ["x"], ["key"]), long_series.assign(x=long_series.x.fillna(filled)))
 
 
+@pytest.mark.parametrize("null_share", [0.1, 0.5, 0.95])
+def test_interpolation_of_gaps_that_touch_a_cut(spark, as_if_large, null_share):
+    rng = np.random.default_rng(4)
+    values = pd.DataFrame(rng.normal(size=(1000, 2)), columns=["x", "y"]).mask(rng.random((1000, 2)) < null_share)
+    labels = {"id": range(1000), "date": day("2020-01-01")}
+    rows = spark.createDataFrame(pa.Table.from_pandas(values.assign(**labels)))
+
+    assert_same_rows(interpolate(rows, ["x", "y"], []), values.interpolate(limit_direction="both").assign(**labels))
+
+
 def test_no_window_partition_holds_much_of_a_hot_series(spark):
     rows = spark.range(1_200_000).selectExpr("id", "DATE '2020-01-01' AS date", "if(id % 3 = 0, -1, id % 500) AS key")
     sizes = Series.of(rows, ["key"], lookback=30).rows.groupBy("key", "_slice").count().toPandas()

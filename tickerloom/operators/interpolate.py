@@ -22,7 +22,9 @@ def interpolate(rows: DataFrame, columns: Sequence[str], keys: Sequence[str]) ->
     series = Series.of(keep_columns(rows.dropna(subset=list(keys)), [*keys, *BY_DATE, *columns]), keys)
     series = series.with_columns(in_gap=" OR ".join(f"{name} IS NULL" for name in columns))
     around = series.over("ROWS BETWEEN 1 PRECEDING AND 1 FOLLOWING")
-    series = series.with_columns(_position=series.position(), _near_gap=f"bool_or(in_gap) {around}")
+    # A slice's first and last rows stay too, since a gap may begin just across the cut.
+    near_gap = f"bool_or(in_gap) {around} OR count(*) {around} < 3"
+    series = series.with_columns(_position=series.position(), _near_gap=near_gap)
     series = _with_neighbours(series.where("_near_gap"), columns).with_columns(**{
         name: f"coalesce({name}, {_on_line(name)}, _{name}_before.y, _{name}_after.y)" for name in columns
     })
