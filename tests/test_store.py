@@ -77,11 +77,17 @@ def test_widening_keeps_every_stored_row_and_value(spark, awkward_data, tmp_path
 
 
 def test_refreshed_features_equal_a_full_recomputation(spark, data_dir, tmp_path):
-    maintain.refresh_features_after_updates(spark, data_dir, tmp_path)
+    store = Store(spark, data_dir, tmp_path)
 
-    table = Store(spark, data_dir, tmp_path).read_whole(maintain.FEATURE_TABLE)
-    corrected = maintain.apply_price_updates(spark, data_dir).where("ticker IS NOT NULL")
-    assert_same_rows(table, add_price_features(runtime.materialize(corrected), maintain.CLOSE_FEATURES)[table.columns])
+    def refresh_and_compare():
+        maintain.refresh_features_after_updates(spark, data_dir, tmp_path)
+        maintain.apply_price_updates(spark, data_dir, tmp_path)
+        table, corrected = store.read_whole(maintain.FEATURE_TABLE), store.read("stock_prices").dropna(subset="ticker")
+        assert_same_rows(table, add_price_features(corrected, maintain.CLOSE_FEATURES)[table.columns])
+
+    refresh_and_compare()
+    maintain.upsert_fetched_bars(spark, data_dir, tmp_path)
+    refresh_and_compare()
 
 
 def test_old_flags_give_way_to_columns_for_observed_values(spark, tmp_path):

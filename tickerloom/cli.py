@@ -41,7 +41,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tickerloom").setLevel(logging.INFO)
 
-    result = jobs()[name](SparkSession.builder.appName(f"tickerloom {name}").getOrCreate(), **options)
+    session = SparkSession.builder.appName(f"tickerloom {name}").config("spark.ui.enabled", options.pop("ui"))
+    result = jobs()[name](session.getOrCreate(), **options)
     if output:
         result.write.parquet(output)
     else:
@@ -60,6 +61,7 @@ def _parser() -> argparse.ArgumentParser:
             command.add_argument(flag, default=parameter.default, help="default: %(default)s", **_reading(parameter))
         command.add_argument("--show", type=int, default=20, metavar="ROWS", help="result rows to print")
         command.add_argument("--output", help="write the result to this new Parquet folder instead")
+        command.add_argument("--ui", action="store_true", help="serve Spark's web page while the job runs")
     return parser
 
 

@@ -20,7 +20,7 @@ COMPANY_KINDS = ("stock", "news")
 
 
 def listed(watchlist: DataFrame, kinds: Sequence[str]) -> DataFrame:
-    return watchlist.where(F.col("kind").isin(*kinds))
+    return watchlist.where(F.col("kind").isin(*kinds) & F.col("ticker").isNotNull())
 
 
 def first_entries(watchlist: DataFrame, kinds: Sequence[str]) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -83,7 +83,9 @@ def latest_on(days: DataFrame, observations: DataFrame, key: str) -> DataFrame:
     )
 
 
-def _one_per_key(rows, keys, order, choose, totals) -> DataFrame:
+def _one_per_key(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], choose: Callable, totals: Sequence[Column]
+) -> DataFrame:
     others = [quoted(name) for name in rows.columns if name not in keys]
     chosen = choose(F.struct(*others), F.struct(*order)).alias("_chosen")
     grouped = rows.groupBy(*keys).agg(chosen, *totals)

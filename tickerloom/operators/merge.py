@@ -61,6 +61,12 @@ def update_by_key(
     return keep_columns(updated, [*stored.columns, "changed"])
 
 
+def flag_differences(rows: DataFrame, earlier: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Flag as ``changed`` the rows whose id ``earlier`` lacks, or holds with other values."""
+    joined = rows.join(earlier.select("id", F.struct(*columns).alias("_earlier")), "id", "left")
+    return joined.withColumn("changed", ~F.struct(*columns).eqNullSafe(F.col("_earlier"))).drop("_earlier")
+
+
 def replace_by_id(stored: DataFrame, rows: DataFrame) -> DataFrame:
     """The stored table with ``rows`` in place of those that have their ids."""
     return stored.join(rows, "id", "left_anti").unionByName(rows)

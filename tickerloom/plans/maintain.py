@@ -5,6 +5,8 @@ Every job here can be repeated: running it again on the same store changes nothi
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from tickerloom.operators import deliveries, merge
 from tickerloom.operators.columns import with_finite_numbers
 from tickerloom.operators.joins import lookup
 from tickerloom.operators.price_features import add_price_features
-from tickerloom.runtime import in_parallel, materialize
+from tickerloom.runtime import in_parallel, materialize, scratch_scope
 from tickerloom.schemas import BAR_VALUES
 from tickerloom.sources.store import Store
 
@@ -49,6 +51,7 @@ def upsert_fetched_bars(spark: SparkSession, data_dir: str, store_dir: str | Non
     return merged.select(*schemas.TABLES["stock_prices"], "action")
 
 
+@scratch_scope()
 def merge_archive_delivery(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Append the headlines of a delivery that the archive does not hold yet, and return them."""
     store = Store(spark, data_dir, store_dir)
@@ -66,21 +69,25 @@ def merge_archive_delivery(spark: SparkSession, data_dir: str, store_dir: str |
 def refresh_features_after_updates(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
-    """Bring the table of close features up to date with corrected closes; return the renewed rows.
+    """Bring the table of close features up to date with corrections and new bars; return the renewed rows.
 
-    Only series with a correction are recomputed, and only the rows that it reaches are replaced.
+    Only series with a change are recomputed, and only the rows that it reaches are replaced.
     The first run builds the table from the stored bars.
     """
     store = Store(spark, data_dir, store_dir)
-    is_built = store.exists(FEATURE_TABLE)
-    source = store.read_whole(FEATURE_TABLE) if is_built else store.read("stock_prices")
-    closes = with_finite_numbers(source.select("id", "date", "ticker", "close")).where("ticker IS NOT NULL")
+    stored = store.read("stock_prices").where("ticker IS NOT NULL")
+    closes = with_finite_numbers(stored.select("id", "date", "ticker", "close"))
+    corrected = merge.update_by_key(closes, _corrections(store, ["close"]), ["id"], ["close"])
+    existing = store.read_whole(FEATURE_TABLE) if store.exists(FEATURE_TABLE) else None
+    if existing is not None:
+        corrected = materialize(merge.flag_differences(corrected, existing, ["close"]))
 
     def current_table() -> DataFrame:
-        return source if is_built else store.replace(FEATURE_TABLE, add_price_features(closes, CLOSE_FEATURES))
+        if existing is not None:
+            return existing
+        return store.replace(FEATURE_TABLE, add_price_features(closes, CLOSE_FEATURES))
 
     def recompute() -> DataFrame:
-        corrected = merge.update_by_key(closes, _corrections(store, ["close"]), ["id"], ["close"])
         tickers = corrected.where("changed").select("ticker").distinct()
         affected = lookup(corrected, materialize(tickers), ["ticker"], "left_semi")
         renewed = add_price_features(affected, CLOSE_FEATURES, reached_by="changed")
@@ -91,6 +98,6 @@ def refresh_features_after_updates(
     return renewed
 
 
-def _corrections(store: Store, columns) -> DataFrame:
+def _corrections(store: Store, columns: Sequence[str]) -> DataFrame:
     updates = with_finite_numbers(store.read("price_updates")).withColumnRenamed("bar_id", "id")
     return merge.latest_values(updates, "id", "update_id", columns)

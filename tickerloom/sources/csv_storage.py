@@ -17,11 +17,12 @@ from tickerloom.sources.store import Store
 # A file with quoted line breaks cannot be split between tasks, so none may grow large.
 RECORDS_PER_FILE = 200_000
 
-# RFC 4180 quoting. Spark's defaults would escape with backslashes and trim white space.
+# RFC 4180 quoting. Spark's defaults would escape with backslashes, trim white space and lose NULs.
 _DIALECT = {
     "header": True,
     "encoding": "UTF-8",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
