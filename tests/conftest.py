@@ -57,8 +57,9 @@ def configure(spark):
 
 @pytest.fixture
 def as_if_large(configure):
-    """Makes small tables take the paths of large ones: series are cut, and nothing fits a broadcast."""
+    """Makes small tables take the paths of large ones: many tasks, cut series, and no room to broadcast."""
     configure(HOT_KEY_ROWS_SETTING, 10)
+    configure("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1kb")
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
 
 

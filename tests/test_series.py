@@ -8,7 +8,8 @@ import pytest
 from tests.support import as_frame, assert_same_rows, column, day
 from tickerloom.operators import price_features
 from tickerloom.operators.interpolate import interpolate
-from tickerloom.operators.series import Series, number_rows
+from tickerloom.operators.numbering import number_rows
+from tickerloom.operators.series import Series
 from tickerloom.operators.weighted_mean import memory, with_weighted_means
 from tickerloom.runtime import materialize
 
@@ -86,7 +87,7 @@ def test_no_window_partition_holds_much_of_a_hot_series(spark):
 
 
 @pytest.mark.parametrize("count", [0, 1, 2, 500])
-def test_a_whole_table_is_numbered_without_gaps(spark, count):
+def test_a_whole_table_is_numbered_without_gaps(spark, as_if_large, count):
     rows = spark.range(count).selectExpr("id AS key", "array(NULL, '', 'é', 'z', '😀', 'ｚ')[int(id % 6)] AS name")
     numbered = sorted(number_rows(rows, ["name", "key"], after=2**40).collect(), key=lambda row: row.id)
 

@@ -12,7 +12,7 @@ from tickerloom.functions import calendar
 from tickerloom.functions.names import distinct_names, quoted
 from tickerloom.operators.columns import keep_columns
 from tickerloom.operators.joins import lookup
-from tickerloom.operators.series import number_rows
+from tickerloom.operators.numbering import number_rows
 from tickerloom.runtime import constant, materialize
 
 UNKNOWN = "unknown"
@@ -118,12 +118,13 @@ class Vocabulary:
 
     @classmethod
     def fit(cls, train: DataFrame, column: str) -> Vocabulary:
-        categories = materialize(train.select(category(column).alias("category")).distinct())
+        categories = train.select(category(column).alias("category")).distinct()
         name = F.lower(F.concat(F.lit(f"{column}_"), "category"))
         entries = number_rows(categories, ["category"], "hot_index", after=-1).withColumns(
             {"hot_index": F.col("hot_index").cast("int"), "hot_column": F.translate(name, " ", "_")}
         )
-        return cls(column, materialize(entries), categories.count())
+        entries = materialize(entries)
+        return cls(column, entries, entries.count())
 
     def index(self, rows: DataFrame) -> DataFrame:
         """Add the sparse encoding: which column is hot, of how many. Null for a new category."""

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from tickerloom.operators.columns import keep_columns
 from tickerloom.operators.joins import lookup
-from tickerloom.operators.series import number_rows
-from tickerloom.runtime import in_parallel, materialize
+from tickerloom.operators.numbering import number_rows
+from tickerloom.runtime import materialize
 
 
 def highest_id(stored: DataFrame) -> int:
@@ -19,10 +19,7 @@ def highest_id(stored: DataFrame) -> int:
 
 def with_new_ids(rows: DataFrame, stored: DataFrame, order: Sequence[str]) -> DataFrame:
     """Give ``rows`` the ids that follow the highest stored one, without gaps, in a unique order."""
-    settled, after = in_parallel(
-        rows.sparkSession, lambda: materialize(rows), lambda: highest_id(stored)
-    )
-    return keep_columns(number_rows(settled, order, after=after), ["id", *rows.columns])
+    return number_rows(rows, order, after=highest_id(stored))
 
 
 def absent_keys(candidates: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:

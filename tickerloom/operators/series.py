@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from tickerloom.functions.names import quoted
-from tickerloom.runtime import hot_key_rows, long_constant, parallelism
+from tickerloom.runtime import hot_key_rows, long_constant, parallelism, spread
 
 BY_DATE = ("date", "id")
 SLICES_PER_TASK = 8
@@ -74,6 +74,7 @@ class Series:
         cuts = _choose_cuts(series, size) if size < longest else []
         if cuts:
             return _slice(series, cuts, lookback)
+        series = replace(series, rows=spread(rows, *keys)) if keys else series
         return series.with_columns(_slice="0", _offset="0L", _overlap="false")
 
     def over(self, frame: str = "", descending: bool = False, within: Sequence[str] = ()) -> str:
@@ -151,17 +152,6 @@ class Series:
         return slices.select(in_slice, F.struct(*carried).alias("_carried"))
 
 
-def number_rows(
-    rows: DataFrame, order: Sequence[str], name: str = "id", after: int = 0
-) -> DataFrame:
-    """Number a whole table consecutively from ``after + 1``, in parallel.
-
-    ``rows`` is read several times, so materialize it first if it is costly.
-    """
-    series = Series.of(rows, (), order)
-    return series.with_columns(**{name: f"{after}L + {series.position()}"}).finish()
-
-
 @dataclass(frozen=True)
 class _Cut:
     """Where a slice starts, and the total weight of its series' rows before that place."""

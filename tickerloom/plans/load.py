@@ -13,9 +13,10 @@ from tickerloom import schemas
 from tickerloom.operators.columns import union_all
 from tickerloom.operators.deliveries import COMPANY_KINDS, first_entries
 from tickerloom.operators.merge import absent_keys, highest_id, with_new_ids
+from tickerloom.operators.numbering import number_records
 from tickerloom.runtime import for_each, in_parallel, materialize, path_exists, scratch_scope, small_table, spread
 from tickerloom.sources import csv_delivery
-from tickerloom.sources.csv_storage import export_csv, read_csv_table, read_export, with_positions
+from tickerloom.sources.csv_storage import export_csv, read_csv_table, read_export
 from tickerloom.sources.store import Store
 
 log = logging.getLogger(__name__)
@@ -69,7 +70,7 @@ def export_news_csv(spark: SparkSession, data_dir: str, store_dir: str | None =
     columns = schemas.data_columns("news_articles")
     order = [F.desc_nulls_last("date"), "id"]
     folder = export_csv(store, "news_articles_csv", store.read("news_articles"), order, list(columns))
-    return with_positions(read_export(spark, folder, columns))
+    return number_records(read_export(spark, folder, columns), "position")
 
 
 @scratch_scope()

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from tickerloom.operators import reports, sketches
 from tickerloom.operators.columns import union_all
-from tickerloom.operators.series import number_rows
-from tickerloom.runtime import for_each, materialize, small_table, spread
+from tickerloom.operators.numbering import number_rows
+from tickerloom.runtime import for_each, small_table, spread
 from tickerloom.sources.store import Store, read_table
 
 log = logging.getLogger(__name__)
@@ -93,8 +93,8 @@ def bar_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def archive_ticker_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """All tickers ranked by their archive headlines, with company, publishers and date range."""
-    coverage = materialize(reports.ticker_coverage(read_table(spark, data_dir, "archive_news")))
-    ranked = number_rows(coverage.withColumn("rarity", -F.col("headline_count")), ["rarity", "ticker"], "position")
+    coverage = reports.ticker_coverage(read_table(spark, data_dir, "archive_news"))
+    ranked = number_rows(coverage, [F.desc("headline_count"), "ticker"], "position")
     named = ranked.join(read_table(spark, data_dir, "companies"), "ticker", "left")
     return named.select("ticker", "name", "sector", *coverage.columns[1:], "position")
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 HOT_KEY_ROWS_SETTING = "spark.tickerloom.hotKeyRows"
-DEFAULT_HOT_KEY_ROWS = 200_000
+DEFAULT_HOT_KEY_ROWS = 100_000
 MOST_FUSED_COLUMNS = 30
 SMALL_INPUT_BYTES_PER_CORE = 8 * 2**20
 
@@ -114,13 +114,13 @@ def tuned_for_wide_rows(spark: SparkSession) -> AbstractContextManager[None]:
     return session_setting(spark, name, spark.conf.get(name, None) or MOST_FUSED_COLUMNS)
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Give every core a share of a small input before costly text work.
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Give every core a share of a small input before costly work, keeping equal ``keys`` together.
 
-    Larger inputs already arrive in enough splits and are not shuffled.
+    Spark sizes tasks by bytes, so it would use only one or two. Larger inputs are left as they are.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if estimated_bytes(rows) < cores * SMALL_INPUT_BYTES_PER_CORE else rows
+    return rows.repartition(cores, *keys) if estimated_bytes(rows) < cores * SMALL_INPUT_BYTES_PER_CORE else rows
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -158,7 +158,7 @@ def constant(value: Any, data_type: DataType | str) -> Column:
 
 def small_table(spark: SparkSession, records: list[dict], schema: str) -> DataFrame:
     """A table of a few fitted values or report lines, built without a Python worker."""
-    return _parsed(spark, records, schema).select("value.*")
+    return _parsed(spark, records, schema).select("value.*").coalesce(1)
 
 
 def long_constant(spark: SparkSession, values: list, data_type: DataType | str) -> Column:

@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 
 from tickerloom import schemas
 from tickerloom.operators.columns import add_missing_columns
-from tickerloom.operators.series import number_rows
-from tickerloom.runtime import materialize
+from tickerloom.operators.numbering import number_records
 from tickerloom.sources.csv_delivery import with_declared_types
 from tickerloom.sources.store import Store
 
@@ -37,11 +36,11 @@ def export_csv(
 ) -> str:
     """Replace the export ``name`` and return its folder. In name order, its files are in ``order``.
 
-    ``columns`` are the headings, which pick columns regardless of case. Ties are broken by the
+    ``columns`` are the headings, each the name of a column in any case. Ties are broken by the
     partition that a row came from, so that even identical rows spread over several tasks.
     """
     ordered = rows.withColumn("_origin", F.spark_partition_id()).orderBy(*order, "_origin")
-    headed = ordered.select(*(F.col(heading).alias(heading) for heading in columns or rows.columns))
+    headed = ordered.select(*(F.col(heading.lower()).alias(heading) for heading in columns or rows.columns))
     options = {**_DIALECT, "emptyValue": "", "maxRecordsPerFile": RECORDS_PER_FILE}
     return store.publish(name, headed.write.format("csv").options(**options))
 
@@ -66,17 +65,7 @@ def read_csv_table(spark: SparkSession, location: str, table: str, multi_line: b
         raise ValueError(f"{location} has columns that {table} lacks: {', '.join(unknown)}")
 
     typed = with_declared_types(add_missing_columns(fields, dict.fromkeys(columns, "string")), table)
-    rows = with_positions(typed, "id").select("id", *columns)
-    if table in schemas.BAR_TABLES and not typed.where("date IS NULL").isEmpty():
+    rows = number_records(typed, "id").select("id", *columns)
+    if table in schemas.BAR_TABLES and not rows.where("date IS NULL").isEmpty():
         raise ValueError(f"{location} has a bar without a readable date.")
     return rows
-
-
-def with_positions(records: DataFrame, name: str = "position") -> DataFrame:
-    """Number records that come straight from files from 1, taking the files in name order."""
-    place = {
-        "_file": F.input_file_name(),
-        "_split": F.input_file_block_start(),
-        "_row": F.monotonically_increasing_id(),
-    }
-    return number_rows(materialize(records.withColumns(place)), list(place), name).select(name, *records.columns)
