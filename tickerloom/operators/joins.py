@@ -18,19 +18,24 @@ def lookup(
 ) -> DataFrame:
     """Join ``facts`` to a table that describes their keys.
 
-    A table under Spark's broadcast threshold is left for Spark to broadcast. Beyond it, facts with
-    a hot key are joined apart from the rest, so that no shuffle partition receives them all. If
-    the table is ``unique`` by key, its hot part has one row per task at most and is broadcast;
-    otherwise adaptive execution measures that part and decides.
+    A table under Spark's broadcast threshold is left for Spark to broadcast. Beyond it, no shuffle
+    partition may receive all facts of a hot key. If the table is ``unique`` by key, its hot part
+    has one row per task at most and is broadcast. Otherwise hot facts are dealt out by a hash of
+    their row, and the table's rows for them are sent to every share. Finding hot keys takes a pass
+    over the keys of ``facts``, so materialize facts that are costly to compute.
     """
     keys = list(keys)
     hot_keys = [] if fits_broadcast(table) else _hot_keys(facts, keys)
     if not hot_keys:
         return facts.join(table, keys, how)
     is_hot = F.xxhash64(*keys).isin(hot_keys)
-    hot_part = F.broadcast(table.where(is_hot)) if unique else table.where(is_hot)
-    hot = facts.where(is_hot).join(hot_part, keys, how)
-    return facts.where(~is_hot).join(table, keys, how).unionByName(hot)
+    if unique:
+        hot = facts.where(is_hot).join(F.broadcast(table.where(is_hot)), keys, how)
+        return facts.where(~is_hot).join(table, keys, how).unionByName(hot)
+    shares = F.when(is_hot, parallelism(facts.sparkSession)).otherwise(1)
+    dealt = facts.withColumn("_share", F.pmod(F.hash(*map(quoted, facts.columns)), shares))
+    copied = table.withColumn("_share", F.explode(F.sequence(F.lit(0), shares - 1)))
+    return dealt.join(copied, [*keys, "_share"], how).drop("_share")
 
 
 def cluster_by(rows: DataFrame, key: str) -> DataFrame:
