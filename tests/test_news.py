@@ -31,7 +31,8 @@ def test_no_articles_means_no_reports(spark, tmp_path, tables):
     assert not (tmp_path / "store").exists()
 
 
-def test_the_written_timeline_has_a_column_per_source(spark, awkward_data, tmp_path):
+def test_the_written_timeline_has_a_column_per_source_however_many(spark, awkward_data, tmp_path, configure):
+    configure("spark.sql.pivotMaxValues", 3)
     grid = reports.source_timeline(spark, awkward_data, tmp_path).toPandas()
 
     wide = Store(spark, awkward_data, tmp_path).read_whole("source_timeline").toArrow().to_pandas()
@@ -40,7 +41,8 @@ def test_the_written_timeline_has_a_column_per_source(spark, awkward_data, tmp_p
     np.testing.assert_array_equal(wide.set_index("date").sort_index(), expected)
 
 
-def test_the_written_encoding_has_its_one_at_the_hot_index(spark, awkward_data, tmp_path):
+def test_the_written_encoding_has_its_one_at_the_hot_index(spark, awkward_data, tmp_path, configure):
+    configure("spark.sql.pivotMaxValues", 3)
     indexed = preprocess.one_hot_fitted(spark, awkward_data, tmp_path)
 
     width, places = indexed.first().width, column(indexed, "hot_index")
@@ -48,15 +50,9 @@ def test_the_written_encoding_has_its_one_at_the_hot_index(spark, awkward_data,
     assert None in places
     expected = [[int(i == place) for i in range(width)] for place in places]
     assert written.sort_values("id").iloc[:, -width:].values.tolist() == expected
-
-
-def test_too_many_sources_for_columns_are_written_in_long_form(spark, awkward_data, tmp_path, configure):
-    configure("spark.sql.pivotMaxValues", 3)
-    store = Store(spark, awkward_data, tmp_path)
-
-    assert_same_rows(reports.source_timeline(spark, awkward_data, tmp_path), store.read_whole("source_timeline"))
-    indexed = preprocess.one_hot_fitted(spark, awkward_data, tmp_path)
-    assert_same_rows(indexed, store.read_whole("encoded_articles")[indexed.columns])
+    vocabulary = Store(spark, awkward_data, tmp_path).read_whole("source_vocabulary")
+    seen = written[written.split == "train"].source.fillna("unknown")
+    assert column(vocabulary, "category", "hot_index") == sorted(set(seen))
 
 
 def test_word_list_sentiment(spark, tmp_path):

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.functions import calendar
@@ -42,11 +42,6 @@ LEGACY_FLAGS = (
 )
 
 
-def widest_table(spark: SparkSession) -> int:
-    """The most columns that values may turn into: Spark's own limit for a pivot."""
-    return int(spark.conf.get("spark.sql.pivotMaxValues"))
-
-
 def category(column: str) -> Column:
     return F.coalesce(F.col(column).cast("string"), F.lit(UNKNOWN))
 
@@ -132,8 +127,6 @@ class Vocabulary:
         found = lookup(rows.withColumn("_category", category(self.column)), entries, ["_category"])
         return found.drop("_category").withColumn("width", F.lit(self.width))
 
-    def values(self) -> list[str] | None:
-        """The categories in order, or None if a table could not hold a column for each."""
-        if self.width > widest_table(self.entries.sparkSession):
-            return None
+    def values(self) -> list[str]:
+        """The categories in order, for naming a column after each."""
         return sorted(row.category for row in self.entries.select("category").collect())

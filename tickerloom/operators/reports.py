@@ -11,7 +11,6 @@ from tickerloom.defaults import REPORT_KEYWORDS
 from tickerloom.functions.names import distinct_names, quoted
 from tickerloom.operators.articles import keyword_hits
 from tickerloom.operators.columns import with_finite_numbers
-from tickerloom.operators.encoding import widest_table
 from tickerloom.runtime import constant
 from tickerloom.schemas import BAR_VALUES, PRICES
 
@@ -44,14 +43,8 @@ def timeline(counts: DataFrame) -> DataFrame:
 
 
 def wide_timeline(counts: DataFrame) -> DataFrame:
-    """:func:`source_day_counts` with a row per date and a column per source.
-
-    With more sources than a table can have columns, the long :func:`timeline` is returned instead.
-    """
-    limit = widest_table(counts.sparkSession)
-    sources = [row.source for row in counts.select("source").distinct().orderBy("source").take(limit + 1)]
-    if len(sources) > limit:
-        return timeline(counts)
+    """:func:`source_day_counts` with a row per date and a column per source."""
+    sources = sorted(row.source for row in counts.select("source").distinct().collect())
     numbered = counts.withColumn("source", F.array_position(constant(sources, "array<string>"), F.col("source")))
     names = dict(enumerate(distinct_names(sources, ["date"]), start=1))
     grid = numbered.groupBy("date").pivot("source", list(names)).sum("article_count")

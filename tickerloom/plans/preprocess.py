@@ -267,22 +267,20 @@ def standard_scale(spark: SparkSession, data_dir: str) -> DataFrame:
 def one_hot_fitted(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """One-hot encode each article's source with the train vocabulary; later sources are all zeros.
 
-    The written table has a column per source, or the sparse form if there are too many for that.
+    The written table has a 0/1 column per source; the result is the same in sparse form.
     """
     store = Store(spark, data_dir, store_dir)
     cutoff = required_cutoff_date(store.read("stock_prices"))
     articles = with_split(store.read("news_articles"), cutoff)
     vocabulary = Vocabulary.fit(train_rows(articles, cutoff), "source")
-    indexed, values = vocabulary.index(articles), vocabulary.values()
-    log.info("%d sources in the vocabulary: %s", vocabulary.width, values or "see source_vocabulary")
+    values = vocabulary.values()
+    log.info("%d sources in the vocabulary: %s", vocabulary.width, values)
     in_parallel(
         spark,
         lambda: store.replace("source_vocabulary", vocabulary.entries),
-        lambda: store.replace(
-            "encoded_articles", indexed if values is None else one_hot(articles, {"source": values})
-        ),
+        lambda: store.replace("encoded_articles", one_hot(articles, {"source": values})),
     )
-    return indexed.select("id", "split", "hot_index", "hot_column", "width")
+    return vocabulary.index(articles).select("id", "split", "hot_index", "hot_column", "width")
 
 
 @scratch_scope()
