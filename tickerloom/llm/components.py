@@ -30,7 +30,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     labels = passes.pop() if passes else edges.toDF("node", "label")
     while passes:
         labels = materialize(relabel(passes.pop(), "label", labels))
-    return labels
+    return labels.select("node", "label")
 
 
 def relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:

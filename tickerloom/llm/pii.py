@@ -61,7 +61,7 @@ def sanitize(
     return found.select(
         "doc_id",
         _rewrite(text, F.col("spans")).alias("text"),
-        F.transform("spans", lambda span: span.dropFields("value")).alias("spans"),
+        F.transform("spans", lambda span: F.struct(*(span[n].alias(n) for n in ("kind", "start", "end")))).alias("spans"),
     )
 
 
