@@ -23,3 +23,11 @@ def one_row_per_id(rows: DataFrame, key: str = "doc_id", content: str = "text")
 
 def id_and_text(documents: DataFrame) -> DataFrame:
     return documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+
+
+def join_decisions(documents: DataFrame, decisions: DataFrame, how: str) -> DataFrame:
+    """Join what was decided for a large share of the documents back to them.
+
+    Such a table grows with the corpus, so it is never broadcast. A hash join spares sorting the texts.
+    """
+    return documents.join(decisions.hint("shuffle_hash"), "doc_id", how)

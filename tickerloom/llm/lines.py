@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.llm.arrays import indexes, let
-from tickerloom.llm.documents import id_and_text, one_row_per_id
+from tickerloom.llm.documents import id_and_text, join_decisions, one_row_per_id
 from tickerloom.operators.joins import lookup
 from tickerloom.runtime import materialize
 
@@ -38,7 +38,7 @@ def remove_repeated_lines(documents: DataFrame, min_run: int = 3) -> DataFrame:
     covered = F.array_distinct(F.flatten(F.collect_list(F.sequence("first_line", "last_line"))))
     deletions = materialize(later.groupBy("doc_id").agg(covered.alias("deleted")))
 
-    paired = documents.select("doc_id", F.struct("*").alias("row")).join(deletions, "doc_id", "left")
+    paired = join_decisions(documents.select("doc_id", F.struct("*").alias("row")), deletions, "left")
     text, deleted = F.col("row.text").cast("string"), F.col("deleted")
     row = F.col("row").withField("text", F.when(deleted.isNull(), text).otherwise(_without_lines(text, deleted)))
     row = row.withField("n_removed_lines", F.coalesce(F.array_size(deleted), F.lit(0)))
