@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickerloom.llm.documents import one_row_per_id
+from tickerloom.llm.documents import join_decisions, one_row_per_id
 from tickerloom.operators.joins import lookup
 from tickerloom.operators.numbering import number_rows
 from tickerloom.runtime import materialize
@@ -66,7 +66,7 @@ def mix_sources(
     """The mix that :func:`plan_mix` decides: each document once per copy, numbered from 1 in ``copy``."""
     taken = plan_mix(documents, weights, budget, max_epochs, seed).where("copies > 0")
     copies = taken.select("doc_id", F.explode(F.sequence(F.lit(1), "copies")).alias("copy"))
-    return one_row_per_id(documents).drop("copy").join(copies, "doc_id")
+    return join_decisions(one_row_per_id(documents).drop("copy"), copies, "inner")
 
 
 def _source_key() -> Column:

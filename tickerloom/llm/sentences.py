@@ -13,7 +13,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickerloom.llm.documents import id_and_text, one_row_per_id
+from tickerloom.llm.documents import id_and_text, join_decisions, one_row_per_id
 from tickerloom.llm.words import ranges, scramble, text_slices
 from tickerloom.operators.joins import lookup
 from tickerloom.runtime import materialize, ship_by_value
@@ -63,7 +63,7 @@ def remove_repeated_spans(documents: DataFrame, rule: SpanRule = SpanRule()) ->
     later = lookup(copies, earliest, key, "inner").where(place > F.col("earliest"))
     covered = F.collect_list(F.sequence("first", F.col("first") + F.col("count") - 1))
     removals = materialize(later.groupBy("doc_id").agg(F.array_distinct(F.flatten(covered)).alias("removed")))
-    return texts.join(removals, "doc_id", "left").mapInArrow(
+    return join_decisions(texts, removals, "left").mapInArrow(
         _remove, "doc_id long, text string, n_removed_sentences long, n_removed_chars long"
     )
 
