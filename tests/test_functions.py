@@ -55,6 +55,13 @@ def test_feed_times_become_utc_days(check):
         "2025-06-03T23:30-01": day("2025-06-04"),
         "2025-06-03 23:30:00": day("2025-06-03"),
         "2025-06-03": day("2025-06-03"),
+        "Mon, 04 Jan 2021 23:00:00 -0500 (EST)": day("2021-01-05"),
+        "Mon, 04 Jan 2021 23:00:00 EST\u2028": day("2021-01-05"),
+        "\u00a0Mon, 04 Jan 2021\u00a023:00:00 -0500\u0085": day("2021-01-05"),
+        "20210104T100000Z": day("2021-01-04"),
+        "20210104T2330-0100": day("2021-01-05"),
+        "2021-01-04T23-01:00": day("2021-01-05"),
+        **dict.fromkeys(["Mon, 04 Jan 2021 23:00:00 EST05", "0001-01-01T00:00+01", "9999-12-31T23:30-01"]),
         **dict.fromkeys(["2025-06-31T00:00:00Z", "2025-06-03T25:00:00Z", "3 Foo 2025 10:00 GMT", "", None]),
     })
 

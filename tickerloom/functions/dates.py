@@ -15,9 +15,16 @@ _ZONES = {
 }
 
 _CLOCK = r"([01]?\d|2[0-3]):([0-5]\d)(?::(?:[0-5]\d|60)(?:[.,]\d+)?)?"
-_ZONE = rf"\s*(?:z|utc?|gmt|([+-](?:[01]\d|2[0-3])|{'|'.join(_ZONES)})(?::?([0-5]\d))?)?\s*$"
-_RFC_822 = rf"^\s*(?:[a-z]+,?\s*)?(\d\d?)\s+([a-z]{{3}})[a-z]*\s+(\d{{4}}|\d\d)(?:\s+{_CLOCK})?{_ZONE}"
-_ISO_8601 = rf"^\s*(\d{{4}})-(\d\d)-(\d\d)(?:[t ]{_CLOCK})?{_ZONE}"
+_ZONE = rf" ?(?:z|utc?|gmt|({'|'.join(_ZONES)})|([+-](?:[01]\d|2[0-3]))(?::?([0-5]\d))?)?\z"
+_RFC_822 = rf"\A(?:[a-z]++ ?,? ?)?(\d\d?) ([a-z]{{3}})[a-z]*+ (\d{{4}}|\d\d)(?: {_CLOCK})?{_ZONE}"
+_ISO_8601 = rf"\A(\d{{4}})-(\d\d)-(\d\d)(?:[t ]{_CLOCK})?{_ZONE}"
+# Comments and white space become one space, and ISO's basic and hour-only forms its extended one.
+_REWRITES = {
+    r"(?:\p{IsWhite_Space}|\([^()]*+\))++": " ",
+    r"\A ?(\d{4})(\d\d)(\d\d)(?!\d)": "$1-$2-$3",
+    r"(?<=\dt)(\d\d)(\d\d)(?:(?:[0-5]\d|60)(?:[.,]\d++)?)?": "$1:$2",
+    r"(?<=\dt)(\d\d)(?![\d:])": "$1:00",
+}
 _MINUTES_PER_DAY = 24 * 60
 
 
@@ -35,26 +42,33 @@ def first_utc_day(times: Column) -> Column:
 
     Feeds write times as RFC 822 or ISO 8601. A time without a zone is taken as UTC.
     """
-    texts = F.transform(F.array_compact(times), lambda text: F.lower(text))
+    texts = F.transform(F.array_compact(times), _tidied)
     days = F.transform(F.transform(texts, _time_parts), _utc_day)
-    return F.get(F.array_compact(days), 0)
+    return F.get(F.filter(days, lambda day: F.year(day).between(1, 9999)), 0)
+
+
+def _tidied(text: Column) -> Column:
+    text = F.lower(text)
+    for pattern, replacement in _REWRITES.items():
+        text = F.regexp_replace(text, pattern, replacement)
+    return F.trim(text)
 
 
 def _time_parts(text: Column) -> Column:
     """Year, month, day, hour, minute and zone as texts; null if ``text`` is in neither format."""
-    parts = F.when(text.rlike(_ISO_8601), F.regexp_replace(text, _ISO_8601, "$1,$2,$3,0$4,0$5,$6$7"))
-    parts = parts.when(text.rlike(_RFC_822), F.regexp_replace(text, _RFC_822, "$3,$2,$1,0$4,0$5,$6$7"))
+    parts = F.when(text.rlike(_ISO_8601), F.regexp_replace(text, _ISO_8601, "$1,$2,$3,0$4,0$5,$6$7$8"))
+    parts = parts.when(text.rlike(_RFC_822), F.regexp_replace(text, _RFC_822, "$3,$2,$1,0$4,0$5,$6$7$8"))
     return F.split(parts, ",")
 
 
 def _utc_day(parts: Column) -> Column:
-    year, day, hour, minute = (parts[i].cast("int") for i in (0, 2, 3, 4))
+    year, day, hour, minute = (parts[i].try_cast("int") for i in (0, 2, 3, 4))
     century = F.when(F.length(parts[0]) == 4, 0).when(year < 69, 2000).otherwise(1900)
     named_month = F.find_in_set(parts[1], F.lit(_MONTHS))
-    month = F.when(F.length(parts[1]) == 3, named_month).otherwise(parts[1].cast("int"))
+    month = F.when(F.length(parts[1]) == 3, named_month).otherwise(parts[1].try_cast("int"))
     local_day = F.format_string("%04d-%02d-%02d", century + year, month, day).try_cast("date")
 
     named_zone = F.try_element_at(constant(_ZONES, "map<string,string>"), parts[5])
-    zone = F.rpad(F.coalesce(named_zone, parts[5]), 5, "0").cast("int")
+    zone = F.rpad(F.coalesce(named_zone, parts[5]), 5, "0").try_cast("int")
     utc_minute = (hour - (zone / 100).cast("int")) * 60 + minute - zone % 100
     return F.date_add(local_day, F.floor(utc_minute / _MINUTES_PER_DAY).cast("int"))

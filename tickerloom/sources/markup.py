@@ -39,6 +39,8 @@ _ARROW_FEED = pa.struct([("problem", pa.string()), ("entries", pa.list_(_ARROW_E
 
 _ENTRY_PATHS = {"rss": "{*}channel/{*}item", "feed": "{*}entry", "RDF": "{*}item"}
 _HTML_ONLY_ENTITY = re.compile(r"&(?!(?:amp|lt|gt|quot|apos);)(\w+;)")
+# Python refuses to read thousands of digits. Eight are already beyond Unicode, and decode as U+FFFD.
+_LONG_ENTITY = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _CDATA_OR_ENTITY = re.compile(rf"<!\[CDATA\[.*?(?:\]\]>|\Z)|{_HTML_ONLY_ENTITY.pattern}", re.DOTALL)
 
 _QUOTED = r""""[^"]*+"|'[^']*+'"""
@@ -91,10 +93,14 @@ def as_entries(titles: Column, links: Column) -> Column:
 
 
 def _decode_lists(lists: pa.Array) -> pa.Array:
-    decoded = [texts and [text and html.unescape(text) for text in texts] for texts in lists.to_pylist()]
+    decoded = [texts and [text and _decode(text) for text in texts] for texts in lists.to_pylist()]
     return pa.array(decoded, pa.list_(pa.string()))
 
 
+def _decode(text: str) -> str:
+    return html.unescape(_LONG_ENTITY.sub(r"&#\1", text))
+
+
 def _parse_feeds(bodies: pa.Array) -> pa.Array:
     return pa.array([None if body is None else _parse(body) for body in bodies.to_pylist()], _ARROW_FEED)
 
