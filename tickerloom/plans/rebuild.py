@@ -37,10 +37,14 @@ def full_rebuild(
     """Load the waiting files, add features, and write the eight model-ready tables.
 
     The files come from the ``csv_files`` table, or from ``csv_locations``, which maps each target
-    table to a CSV file or folder. No stage reads what an earlier run left, and each replaces its
-    tables whole, so a stopped run is simply started again. Returns one row per written table.
+    table to a CSV file or folder. The tables of an earlier run are discarded first, so the store
+    never mixes two runs, and a stopped run is simply started again. Returns one row per written table.
     """
     store = Store(spark, data_dir, store_dir)
+    for prefix in ("train_", "test_", "fit_", ""):
+        for name in DATED_TABLES:
+            store.discard(prefix + name)
+    store.discard("companies")
 
     with _stage("load"):
         tables = load_csv_locations(store, csv_locations) if csv_locations else load_waiting_files(store)[0]

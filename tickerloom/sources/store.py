@@ -12,7 +12,7 @@ from tickerloom.runtime import hadoop_path, new_folder, path_exists
 
 log = logging.getLogger(__name__)
 
-FULL = "full"
+FULL, DISCARDED = "full", "discarded"
 
 
 class _Write(NamedTuple):
@@ -24,11 +24,12 @@ class _Write(NamedTuple):
 class Store:
     """Input tables in ``data_dir``, overlaid by the tables that jobs wrote to ``store_dir``.
 
-    An input is ``<data_dir>/<name>.parquet`` and is never changed. Every write goes to a new
-    folder ``<store_dir>/<name>/<number>-<label>`` and counts once Spark has marked it complete.
-    A table is its last full write plus the appends after it. So a job can replace the table that
-    it is reading, and a stop midway leaves the earlier table whole. One job writes a table at a
-    time. Without ``store_dir``, results go to a new folder under ``spark.checkpoint.dir``.
+    An input is ``<data_dir>/<name>.parquet``, or a written table if ``data_dir`` is itself a store,
+    and is never changed. Every write goes to a new folder ``<store_dir>/<name>/<number>-<label>``
+    and counts once Spark has marked it complete. A table is its last full write plus the appends
+    after it. So a job can replace the table that it is reading, and a stop midway leaves the
+    earlier table whole. One job writes a table at a time. Without ``store_dir``, results go to a
+    new folder under ``spark.checkpoint.dir``.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, store_dir: str | None = None):
@@ -42,21 +43,28 @@ class Store:
     def folders(self, name: str) -> list[str]:
         """The folders that make up the written table, oldest first; none if it was not written."""
         writes = self._complete_writes(name)
-        start = max((i for i, write in enumerate(writes) if write.label == FULL), default=0)
-        return [write.folder for write in writes[start:]]
+        start = max((i for i, write in enumerate(writes) if write.label in (FULL, DISCARDED)), default=0)
+        return [write.folder for write in writes[start:] if write.label != DISCARDED]
 
     def superseded(self, name: str) -> list[str]:
-        """Folders that a later full write replaced. A retention policy may remove them."""
+        """Folders that were replaced or discarded. A retention policy may remove them."""
         current = set(self.folders(name))
         return [w.folder for w in self._complete_writes(name) if w.folder not in current]
 
     def exists(self, name: str) -> bool:
-        return bool(self.folders(name)) or path_exists(self.spark, self.input_path(name))
+        return path_exists(self.spark, self._paths(name)[0])
 
     def read(self, name: str) -> DataFrame:
         """The declared columns of a table."""
         return self.spark.read.schema(schemas.ddl(schemas.TABLES[name])).parquet(*self._paths(name))
 
+    def read_given(self, name: str) -> DataFrame:
+        """A table as it was delivered, whatever jobs have written since; else its current content."""
+        if not path_exists(self.spark, self.input_path(name)):
+            given = Store(self.spark, self.data_dir, self.data_dir)
+            return (given if given.exists(name) else self).read(name)
+        return self.spark.read.schema(schemas.ddl(schemas.TABLES[name])).parquet(self.input_path(name))
+
     def read_present(self, name: str) -> DataFrame:
         """The declared columns that a table has, where :meth:`read` would give nulls for the rest."""
         present = self.read_whole(name).columns
@@ -76,6 +84,12 @@ class Store:
         self.take_over(name)
         return self._save_parquet(name, rows, "append")
 
+    def discard(self, name: str) -> None:
+        """Stop serving what was written under ``name``. Its folders stay, as superseded ones."""
+        if self.folders(name):
+            file_system, marker = hadoop_path(self.spark, f"{self._next_folder(name, DISCARDED)}/_SUCCESS")
+            file_system.create(marker).close()
+
     def take_over(self, name: str) -> DataFrame:
         """Copy an input table into the store, unless it is there, so that it can be appended to."""
         if not self.folders(name):
@@ -88,8 +102,7 @@ class Store:
 
     def publish(self, name: str, writer: DataFrameWriter, label: str = FULL) -> str:
         """Run a writer of any format into the next folder of ``name``, and return that folder."""
-        number = max((write.number for write in self._writes(name, "")), default=0) + 1
-        folder = f"{self.root}/{name}/{number:06d}-{label}"
+        folder = self._next_folder(name, label)
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).save(folder)
         log.info("%s written to %s", name, folder)
         return folder
@@ -99,7 +112,12 @@ class Store:
         return self.spark.read.schema(rows.schema).parquet(folder)
 
     def _paths(self, name: str) -> list[str]:
-        return self.folders(name) or [self.input_path(name)]
+        written = self.folders(name) or Store(self.spark, self.data_dir, self.data_dir).folders(name)
+        return written or [self.input_path(name)]
+
+    def _next_folder(self, name: str, label: str) -> str:
+        number = max((write.number for write in self._writes(name, "")), default=0) + 1
+        return f"{self.root}/{name}/{number:06d}-{label}"
 
     def _complete_writes(self, name: str) -> list[_Write]:
         return self._writes(name, "/_SUCCESS")
