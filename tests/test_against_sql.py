@@ -75,6 +75,7 @@ RESTATED = {
     research.news_return_lag_correlation: research_sql.NEWS_RETURN_CORRELATION,
     research.keyword_sector_lag_correlation: research_sql.KEYWORD_SECTOR_CORRELATION,
     research.indicator_sensitivity: research_sql.INDICATOR_SENSITIVITY,
+    research.news_event_study: research_sql.EVENT_STUDY,
     bar_streams.stream_latest_bars: bar_streams_sql.LATEST_BARS,
     bar_streams.stream_stock_features: bar_streams_sql.LIVE_FEATURES,
     bar_streams.stream_scale_new_bars: bar_streams_sql.SCALED_NEW_BARS,

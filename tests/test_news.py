@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 
 from tests.support import as_frame, assert_same_rows, column, day, land, run_sql, to_records
-from tickerloom.operators.sentiment import add_sentiment
+from tickerloom.operators.sentiment import add_model_sentiment, add_word_sentiment
 from tickerloom.plans import news, preprocess, reports, research
 from tickerloom.plans.common_sql import daily_bars
 from tickerloom.sources.store import Store
@@ -59,15 +59,41 @@ def test_word_list_sentiment(spark, tmp_path):
     articles = headlines("Acme BEATS forecasts, shares soar", "Acme does not win", "Acme meets", "", None)
     folder = land(tmp_path, news_articles=articles, archive_news=[{"id": 9, "headline": "Gains, then losses"}])
 
-    scored = news.headline_sentiment(spark, folder)
+    scored = news.headline_word_sentiment(spark, folder)
 
     assert column(scored, "sentiment") == pytest.approx([2 / 3, -0.5, 0, 0, None, 0])
     assert column(scored, "label") == ["positive", "negative", "neutral", "neutral", None, "neutral"]
-    assert set(column(scored, "scorer")) == {"word_list"}
+
+
+def test_word_list_agrees_with_labels_given_by_hand(spark):
+    # Headlines made up for the test.
+    labelled = {
+        "positive": [
+            "Acme shares rallied", "Acme stock rising", "Acme winning new orders", "Acme narrows its loss",
+            "Acme cuts costs", "Acme didn’t miss its target", "Acme soars as costs fall", "Record profit at Acme",
+        ],
+        "negative": [
+            "Acme shares dropped 20%", "Acme stock plunging", "Acme doesn't beat forecasts", "Acme profit slips",
+            "Acme losses double to a record", "Acme posts record loss", "Acme cancelled its plant",
+            "Acme fails to win the order", "Acme sinks on higher debt", "Acme won't be able to; talks halted",
+        ],
+        "neutral": ["Acme names a director", "Acme won't comment", "Acme rises but Beta falls"],
+    }
+    rows = as_frame(spark, "news_articles", headlines(*(text for texts in labelled.values() for text in texts)))
+
+    found = {row.headline: row.label for row in add_word_sentiment(rows).collect()}
+
+    assert found == {text: label for label, texts in labelled.items() for text in texts}
+
+
+def test_model_sentiment_refuses_to_run_without_a_model(spark, awkward_data):
+    with pytest.raises(ValueError, match="pretrained classifier"):
+        news.headline_sentiment(spark, awkward_data)
 
 
 def test_sentiment_meets_the_returns_of_the_next_bars(spark, data_dir):
-    scored = pd.DataFrame(to_records(news.headline_sentiment(spark, data_dir))).dropna(subset=["date", "sentiment"])
+    scored = pd.DataFrame(to_records(news.headline_word_sentiment(spark, data_dir)))
+    scored = scored.dropna(subset=["date", "sentiment"])
     expected = []
     for ticker, bars in run_sql(data_dir, f"FROM {daily_bars()} ORDER BY date").to_pandas().groupby("ticker"):
         bars = bars.reset_index()
@@ -75,7 +101,7 @@ def test_sentiment_meets_the_returns_of_the_next_bars(spark, data_dir):
         mood = own.groupby(bars.date.searchsorted(own.date)).sentiment.mean()
         for lag in (0, 1, 2, 3, 5, 10):
             pairs = pd.DataFrame({"x": mood, "y": bars.daily_return.shift(-lag)}).dropna()
-            row = {"ticker": ticker, "lag_bars": lag, "pair_count": len(pairs)}
+            row = {"ticker": ticker, "lag_bars": lag, "pair_count": len(pairs), "scorer": "word_list"}
             for name, y in (("return_corr", pairs.y), ("abs_return_corr", pairs.y.abs())):
                 row[name] = pairs.x.corr(y) if len(pairs) >= 3 and min(pairs.x.nunique(), y.nunique()) > 1 else None
             expected.append(row)
@@ -128,7 +154,7 @@ def model_dir(tmp_path):
 def test_a_pretrained_model_reads_whole_headlines(spark, model_dir):
     rows = as_frame(spark, "news_articles", headlines("up", "way down", "flat", "a b c d e f g down", "up", "", None))
 
-    scored = add_sentiment(rows, model_dir)
+    scored = add_model_sentiment(rows, model_dir)
 
     assert column(scored, "sentiment") == pytest.approx([1, -1, 0, -0.5, 1, 0, None], abs=1e-6)
-    assert set(column(scored, "scorer")) == {"model"}
+    assert column(scored, "label")[:3] == ["positive", "negative", "neutral"]

@@ -4,11 +4,14 @@ import re
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, day, land
+from tickerloom.operators.articles import keyword_days
 from tickerloom.operators.joins import lookup
 from tickerloom.operators.series import Series
 from tickerloom.plans import features, news, research
+from tickerloom.sources.store import read_table
 
 
 def plan_of(rows: DataFrame) -> str:
@@ -51,6 +54,33 @@ def test_a_hot_key_bypasses_the_shuffle_of_a_large_join(spark, configure, as_if_
     assert_same_rows(joined, facts.join(table, "key", how))
 
 
+@pytest.mark.parametrize("how", ["left", "inner", "left_semi"])
+def test_a_key_that_is_hot_on_both_sides_spreads_over_several_tasks(spark, configure, as_if_large, how):
+    configure("spark.sql.adaptive.enabled", False)
+    facts = spark.range(3000).selectExpr("id", "if(id % 3 = 0, id, 7) AS key")
+    table = spark.range(100).selectExpr("if(id < 20, 7, id) AS key", "id AS value")
+
+    joined = lookup(facts, table, ["key"], how, unique=False)
+
+    assert_same_rows(joined, facts.join(table, "key", how))
+    tasks = joined.withColumn("task", F.spark_partition_id()).toPandas().query("key == 7").task
+    assert tasks.value_counts(normalize=True).max() < 0.5
+
+
+def test_a_stray_far_date_fills_neither_one_task_nor_a_broadcast(spark, tmp_path):
+    articles = [{"id": i, "date": day("2021-01-01", i), "headline": "gpu " * i} for i in range(5)]
+    bars = [{"id": i, "date": day("2021-01-01", i), "ticker": "A", "close": 1.0 + i * i} for i in range(8)]
+    folder = land(tmp_path, news_articles=[*articles, {"date": day("9999-12-31")}], stock_prices=bars, companies=[])
+
+    correlations = research.keyword_sector_lag_correlation(spark, folder, ["gpu"])
+    assert "sequence" not in plan_of(correlations)
+    assert correlations.where("lag_days = 0").first().pair_count == 7
+
+    grid = keyword_days(read_table(spark, folder, "news_articles"), ["gpu"])
+    sizes = [row["count"] for row in grid.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == (day("9999-12-31") - day("2020-12-31")).days and max(sizes) < sum(sizes) / 4
+
+
 def test_thousands_of_cuts_leave_the_plan_small(spark, configure, as_if_large):
     configure("spark.sql.shuffle.partitions", 500)
     series = Series.of(spark.range(100_000), (), ["id"])

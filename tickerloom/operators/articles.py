@@ -11,7 +11,7 @@ from tickerloom.defaults import FILTER_KEYWORDS, REPORT_KEYWORDS
 from tickerloom.functions import text
 from tickerloom.operators.columns import keep_columns
 from tickerloom.operators.joins import first_per_key
-from tickerloom.runtime import constant, small_table
+from tickerloom.runtime import constant, parallelism, small_table
 
 ARCHIVE_FEATURES = ("headline_len", "daily_article_count")
 ARTICLE_FEATURES = (*ARCHIVE_FEATURES, "daily_source_count")
@@ -70,10 +70,23 @@ def keyword_totals() -> list[Column]:
     return [F.sum("hits").alias("occurrences"), F.count("*").alias("article_count")]
 
 
+def keyword_counts(articles: DataFrame, keywords: Sequence[str] = REPORT_KEYWORDS) -> DataFrame:
+    """Each keyword's totals on the days that it occurs."""
+    return keyword_hits(articles, keywords).groupBy("keyword", "date").agg(*keyword_totals())
+
+
 def keyword_days(articles: DataFrame, keywords: Sequence[str] = REPORT_KEYWORDS) -> DataFrame:
-    """Each keyword's totals on every calendar day from the first to the last article."""
-    counts = keyword_hits(articles, keywords).groupBy("keyword", "date").agg(*keyword_totals())
-    days = articles.selectExpr("explode(sequence(min(date), max(date))) AS date")
+    """Each keyword's totals on every calendar day from the first to the last article.
+
+    One stray date can make that millions of days, so each year is spelled out in a task of its own.
+    """
+    counts = keyword_counts(articles, keywords)
+    years = articles.selectExpr("min(date) AS first", "max(date) AS last").selectExpr(
+        "explode(sequence(first, last, INTERVAL 365 DAYS)) AS first", "last"
+    )
+    days = years.repartition(parallelism(articles.sparkSession)).selectExpr(
+        "explode(sequence(first, least(first + 364, last))) AS date"
+    )
     grid = days.select(F.explode(constant(list(keywords), "array<string>")).alias("keyword"), "date")
     return grid.join(counts, ["keyword", "date"], "left").fillna(0)
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.functions.numbers import correlation, varies
+from tickerloom.operators.articles import keyword_counts
 from tickerloom.operators.daily_bars import by_date, daily_returns
 from tickerloom.runtime import constant
 
@@ -38,19 +39,22 @@ def signal_return_correlation(bars: DataFrame, signal: str, lags: Sequence[int]
 
 
 def topic_sector_correlation(
-    keyword_days: DataFrame, sector_days: DataFrame, keywords: Sequence[str], lags: Sequence[int] = LAGS
+    articles: DataFrame, sector_days: DataFrame, keywords: Sequence[str], lags: Sequence[int] = LAGS
 ) -> DataFrame:
     """Per keyword, sector and lag: its occurrences against the sector's return so many days later.
 
-    ``keyword_days`` has a row per listed keyword and calendar day, so it is broadcast.
+    Only the days on which a keyword occurs are joined. Other days within the span of the news count as 0.
     """
+    first_day, last_day = (articles.select(edge("date")).scalar() for edge in (F.min, F.max))
     wanted = (
         sector_days.withColumn("lag_days", F.explode(constant(list(lags), "array<int>")))
         .withColumn("keyword", F.explode(constant(list(keywords), "array<string>")))
         .withColumn("date", F.date_sub("date", "lag_days"))
     )
-    pairs = wanted.join(F.broadcast(keyword_days), ["keyword", "date"], "left").selectExpr(
-        "keyword", "sector", "lag_days", "occurrences AS x", "nvl2(occurrences, mean_return, NULL) AS y"
+    pairs = (
+        wanted.join(keyword_counts(articles, keywords), ["keyword", "date"], "left")
+        .withColumn("x", F.when(F.col("date").between(first_day, last_day), F.coalesce("occurrences", F.lit(0))))
+        .withColumn("y", F.expr("nvl2(x, mean_return, NULL)"))
     )
     return pairs.groupBy("keyword", "sector", "lag_days").agg(
         F.count("y").alias("pair_count"), correlation("x", "y", MIN_PAIRS).alias("correlation")

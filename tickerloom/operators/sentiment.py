@@ -1,12 +1,13 @@
 """The financial sentiment of headlines, from -1 (bad news) to 1 (good news).
 
-A pretrained classifier does the scoring where one is given. None ships with this package, so a
-short word list stands in by default. The ``scorer`` column says which was used.
+There are two scorers: a pretrained classifier that the caller supplies, and a word list, which needs
+no model but knows only plain business wording.
 """
 
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Iterator
 from functools import partial
 from pathlib import Path
@@ -27,47 +28,84 @@ MODEL_DIR_SETTING = "spark.tickerloom.sentimentModelDir"
 NEUTRAL_BAND = 0.2
 WINDOWS_PER_CALL = 64
 
-# Verbs that signal good or bad business news; their regular forms are derived.
+# Events that are good or bad whatever they befall.
 _GOOD_VERBS = (
-    "approve", "beat", "boost", "climb", "double", "expand", "fund", "gain", "grow", "improve",
-    "jump", "launch", "outperform", "raise", "rebound", "recover", "reopen", "rise", "soar",
-    "surge", "unveil", "upgrade", "win",
+    "approve", "beat", "fund", "improve", "launch", "outperform", "recover", "reopen", "unveil", "upgrade", "win",
 )
 _BAD_VERBS = (
-    "cancel", "cut", "decline", "delay", "downgrade", "drop", "fail", "fall", "halt", "lose",
-    "lower", "miss", "plunge", "recall", "shelve", "sink", "slide", "slump", "sue", "suspend",
-    "tumble", "warn", "weaken",
+    "cancel", "delay", "downgrade", "fail", "halt", "lose", "miss", "recall", "shelve", "sue", "suspend", "warn",
 )
-_GOOD_OTHER = ("approval", "bullish", "grew", "growth", "profit", "rally", "record", "rose", "strong", "won")
-_BAD_OTHER = (
-    "bankruptcy", "bearish", "fell", "fraud", "lawsuit", "layoffs", "loss", "losses", "lost",
-    "outage", "shortage", "weak",
+_GOOD_OTHER = ("approval", "bullish", "won")
+_BAD_OTHER = ("bankruptcy", "bearish", "fraud", "lawsuit", "lost")
+# Up is good and down is bad, unless the clause speaks of a burden.
+_UP_VERBS = (
+    "boost", "climb", "double", "expand", "gain", "grow", "jump", "raise", "rally", "rebound", "rise", "soar",
+    "surge", "widen",
 )
-NEGATIONS = ("never", "no", "not", "without")
+_DOWN_VERBS = (
+    "cut", "decline", "drop", "fall", "lower", "narrow", "plunge", "shrink", "sink", "slide", "slip", "slump",
+    "tumble", "weaken",
+)
+_UP_OTHER = ("grew", "grown", "growth", "higher", "risen", "rose", "strong")
+_DOWN_OTHER = ("fallen", "fell", "sank", "shrank", "slid", "weak")
+BURDENS = ("cost", "costs", "debt", "deficit", "layoffs", "loss", "losses", "outage", "shortage")
+BENEFITS = ("profit", "profits", "record")
+NEGATIONS = ("cannot", "never", "no", "not", "without")
+NEGATION_REACH = 3
+_CLAUSE_BREAK = r"[,;:.!?](?!\S)|\b(?:after|amid|and|as|but|despite|on|while)\b"
 
 
-def _forms(verbs: tuple[str, ...]) -> tuple[str, ...]:
-    return tuple(
-        form
-        for verb in verbs
-        for form in (verb, verb + ("es" if verb.endswith(("s", "ch")) else "s"), verb.rstrip("e") + "ed")
-    )
+def inflections(verbs: tuple[str, ...]) -> tuple[str, ...]:
+    """The regular forms of each verb. Where spelling varies, as in "canceled" and "cancelled", both."""
+    forms = []
+    for verb in verbs:
+        stem = verb[:-1] + "i" if re.search("[^aeiou]y$", verb) else verb.removesuffix("e")
+        forms += [verb, verb + "s", stem + "es", stem + "ed", verb.removesuffix("e") + "ing"]
+        if re.search("[^aeiou][aeiou][^aeiouwy]$", verb):
+            forms += [verb + verb[-1] + "ed", verb + verb[-1] + "ing"]
+    return tuple(dict.fromkeys(forms))
 
 
-GOOD_WORDS = (*_forms(_GOOD_VERBS), *_GOOD_OTHER)
-BAD_WORDS = (*_forms(_BAD_VERBS), *_BAD_OTHER)
+GOOD_WORDS = (*inflections(_GOOD_VERBS), *_GOOD_OTHER)
+BAD_WORDS = (*inflections(_BAD_VERBS), *_BAD_OTHER)
+UP_WORDS = (*inflections(_UP_VERBS), *_UP_OTHER)
+DOWN_WORDS = (*inflections(_DOWN_VERBS), *_DOWN_OTHER)
 
 
-def add_sentiment(rows: DataFrame, model_dir: str | None = None) -> DataFrame:
-    """Add ``sentiment``, ``label`` and ``scorer``. The first two are null without a headline.
+def add_model_sentiment(rows: DataFrame, model_dir: str | None = None) -> DataFrame:
+    """Add ``sentiment`` and ``label`` from a pretrained classifier. Both are null without a headline.
 
     ``model_dir``, or the session setting, names a folder that every executor can open, holding an
     exported sequence classifier: ``model.onnx``, ``tokenizer.json`` and ``config.json``.
     """
     model_dir = model_dir or rows.sparkSession.conf.get(MODEL_DIR_SETTING, None)
-    scored = _score_by_model(rows, str(model_dir)) if model_dir else _score_by_word_list(rows)
-    scorer = F.lit("model" if model_dir else "word_list")
-    return scored.select(*rows.columns, "sentiment", _label().alias("label"), scorer.alias("scorer"))
+    if not model_dir:
+        raise ValueError(f"A pretrained classifier is needed: pass model_dir or set {MODEL_DIR_SETTING}.")
+    return _score_by_model(rows, str(model_dir)).select(*rows.columns, "sentiment", _label().alias("label"))
+
+
+def add_word_sentiment(rows: DataFrame) -> DataFrame:
+    """Add ``sentiment`` and ``label`` from the word list. Both are null without a headline.
+
+    The score is good signs minus bad ones, over their number plus one. Within a clause, a negation
+    flips the next few words, and a burden or benefit is a sign of its own only if nothing moves it.
+    """
+    negated = f"arrays_overlap(slice(words, greatest(i - {NEGATION_REACH}, 0) + 1, least(i, {NEGATION_REACH})), array{NEGATIONS})"
+    upwards = f"if(arrays_overlap(words, array{BURDENS}), -1, 1)"
+    is_still = f"NOT arrays_overlap(words, array{UP_WORDS + DOWN_WORDS})"
+    signs = f"""array_compact(flatten(transform(_clauses, words -> transform(words, (word, i) -> CASE
+        WHEN word IN {GOOD_WORDS} THEN 1
+        WHEN word IN {BAD_WORDS} THEN -1
+        WHEN word IN {UP_WORDS} THEN {upwards}
+        WHEN word IN {DOWN_WORDS} THEN -{upwards}
+        WHEN word IN {BENEFITS} AND {is_still} THEN {upwards}
+        WHEN word IN {BURDENS} AND {is_still} THEN -1
+    END * if({negated}, -1, 1)))))"""
+    score = "aggregate(_signs, 0, (total, sign) -> total + sign) / (array_size(_signs) + 1)"
+    spelled_out = F.regexp_replace(F.lower("headline"), r"n['’]t\b|\bfail(?:s|ed|ing)? to\b", " not")
+    clauses = F.transform(F.split(spelled_out, _CLAUSE_BREAK), lambda clause: words(clause))
+    scored = rows.withColumn("_clauses", clauses).withColumn("_signs", F.expr(signs)).withColumn("sentiment", F.expr(score))
+    return scored.select(*rows.columns, "sentiment", _label().alias("label"))
 
 
 def _label() -> Column:
@@ -76,16 +114,6 @@ def _label() -> Column:
     return label.when(score.isNotNull(), "neutral")
 
 
-def _score_by_word_list(rows: DataFrame) -> DataFrame:
-    """Good words minus bad ones, over their number plus one. A negation flips the next word."""
-    signs = f"""filter(transform(_words, (word, i) ->
-        CASE WHEN word IN {GOOD_WORDS} THEN 1 WHEN word IN {BAD_WORDS} THEN -1 END
-        * if(get(_words, i - 1) IN {NEGATIONS}, -1, 1)), sign -> sign IS NOT NULL)"""
-    score = "aggregate(_signs, 0, (total, sign) -> total + sign) / (array_size(_signs) + 1)"
-    signed = rows.withColumn("_words", words("headline")).withColumn("_signs", F.expr(signs))
-    return signed.withColumn("sentiment", F.expr(score))
-
-
 def _score_by_model(rows: DataFrame, model_dir: str) -> DataFrame:
     """Inference costs far more than a shuffle, so each distinct headline is scored once."""
     texts = rows.select("headline").dropna().distinct().repartition(parallelism(rows.sparkSession))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tickerloom.defaults import FILTER_KEYWORDS, REPORT_KEYWORDS
 from tickerloom.operators import articles
 from tickerloom.operators.columns import union_all
-from tickerloom.operators.sentiment import add_sentiment
+from tickerloom.operators.sentiment import add_model_sentiment, add_word_sentiment
 from tickerloom.operators.split import required_cutoff_date, train_rows, with_split
 from tickerloom.operators.terms import TfIdf, find_mentions
 from tickerloom.runtime import spread
@@ -56,17 +56,22 @@ def company_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def headline_sentiment(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
-    """The sentiment of every article and archive headline.
+    """The sentiment of every article and archive headline, by a pretrained classifier that you supply."""
+    return add_model_sentiment(_headlines(spark, data_dir), model_dir)
 
-    Scored by the pretrained classifier in ``model_dir``, or by a word list without one.
-    """
-    headlines = union_all(
+
+def headline_word_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sentiment of every article and archive headline, by a list of good and bad business words."""
+    return add_word_sentiment(spread(_headlines(spark, data_dir)))
+
+
+def _headlines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return union_all(
         read_table(spark, data_dir, name).selectExpr(
             f"'{name}' AS table_name", "id", "date", f"{ticker} AS ticker", "headline"
         )
         for name, ticker in (("news_articles", "string(NULL)"), ("archive_news", "ticker"))
     )
-    return add_sentiment(spread(headlines), model_dir)
 
 
 def _articles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,9 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerloom.defaults import MAIN_INDICATORS, REPORT_KEYWORDS
-from tickerloom.operators import correlations, daily_bars
-from tickerloom.operators.articles import keyword_days
-from tickerloom.operators.sentiment import add_sentiment
+from tickerloom.operators import correlations, daily_bars, events
+from tickerloom.operators.sentiment import add_model_sentiment, add_word_sentiment
 from tickerloom.runtime import spread
 from tickerloom.sources.store import Store, read_table
 
@@ -58,22 +57,25 @@ def sentiment_return_correlation(spark: SparkSession, data_dir: str, model_dir:
     """Per stock, whether the mean sentiment of its headlines leads its returns or their size.
 
     A headline counts for the first bar on or after its date, so weekend news meets Monday's return.
-    Bars without headlines are left out, and only headlines that reach a bar are scored.
+    Bars without headlines are left out, and only headlines that reach a bar are scored: by the word
+    list, or by the classifier in ``model_dir``. The ``scorer`` column says which.
     """
     closes = daily_bars.daily_closes(read_table(spark, data_dir, "stock_prices"))
     headlines = read_table(spark, data_dir, "archive_news").select("ticker", "date", "headline")
-    scored = add_sentiment(daily_bars.on_covering_bar(spread(headlines), closes), model_dir)
+    covered = daily_bars.on_covering_bar(spread(headlines), closes)
+    scored = add_model_sentiment(covered, model_dir) if model_dir else add_word_sentiment(covered)
     moods = scored.groupBy("ticker", "date").agg(F.avg("sentiment").alias("sentiment"))
     bars = daily_bars.with_returns(closes.join(moods, ["ticker", "date"], "left"))
-    return correlations.signal_return_correlation(bars, "sentiment")
+    scorer = F.lit("model" if model_dir else "word_list")
+    return correlations.signal_return_correlation(bars, "sentiment").withColumn("scorer", scorer)
 
 
 def keyword_sector_lag_correlation(
     spark: SparkSession, data_dir: str, keywords: Sequence[str] = REPORT_KEYWORDS
 ) -> DataFrame:
     """Whether topics in the news come before the returns of each sector."""
-    topics = keyword_days(spread(read_table(spark, data_dir, "news_articles")), keywords)
-    return correlations.topic_sector_correlation(topics, sector_daily_returns(spark, data_dir), keywords)
+    articles = spread(read_table(spark, data_dir, "news_articles"))
+    return correlations.topic_sector_correlation(articles, sector_daily_returns(spark, data_dir), keywords)
 
 
 def indicator_sensitivity(
@@ -82,3 +84,13 @@ def indicator_sensitivity(
     """Correlation and beta of each stock's daily returns against the main indicators."""
     stocks, market = (read_table(spark, data_dir, name) for name in ("stock_prices", "market_indicators"))
     return correlations.indicator_betas(stocks, market, indicators)
+
+
+def news_event_study(
+    spark: SparkSession, data_dir: str, benchmark: str = "Chip_Fund", before: int = 5, after: int = 10
+) -> DataFrame:
+    """Per sector, how stocks move against the benchmark fund in the bars around a burst of their headlines."""
+    stocks = read_table(spark, data_dir, "stock_prices")
+    bars = events.with_bursts(daily_bars.daily_closes(stocks), read_table(spark, data_dir, "archive_news"))
+    bars = events.with_abnormal_returns(bars, stocks, read_table(spark, data_dir, "market_indicators"), benchmark)
+    return events.sector_responses(bars, read_table(spark, data_dir, "companies"), before, after)

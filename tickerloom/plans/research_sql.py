@@ -78,3 +78,21 @@ JOIN (SELECT indicator, date, daily_return AS x FROM {daily_bars("market_indicat
 WHERE indicator IN {MAIN_INDICATORS} AND x IS NOT NULL AND y IS NOT NULL
 GROUP BY ALL HAVING pair_count >= 3
 """
+
+EVENT_STUDY = f"""
+WITH fund AS (SELECT date, close FROM {daily_bars("market_indicators", "indicator")} WHERE indicator = 'Chip_Fund'),
+levelled AS (SELECT p.*, fund.close AS level FROM ({TICKER_DAY_PANEL}) p ASOF LEFT JOIN fund ON p.date >= fund.date),
+bars AS (
+    SELECT ticker, coalesce(sector, 'unknown') AS sector, row_number() OVER series AS place, headline_count,
+        sum(headline_count) OVER (series ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING) AS earlier_headlines,
+        daily_return - (level / lag(level) OVER series - 1) AS abnormal
+    FROM levelled {_BY_DATE})
+SELECT *, sum(mean_abnormal) OVER (PARTITION BY sector ORDER BY offset_bars) AS cumulative_abnormal
+FROM (
+    SELECT event.sector, (bar.place - event.place)::INT AS offset_bars, count(*) AS event_count,
+        avg(bar.abnormal) AS mean_abnormal, stddev_samp(bar.abnormal) AS sd_abnormal
+    FROM bars event JOIN bars bar ON bar.ticker = event.ticker AND bar.place - event.place BETWEEN -5 AND 10
+    WHERE event.place > 7 AND 7 * event.headline_count >= 3 * (7 + event.earlier_headlines)
+        AND bar.abnormal IS NOT NULL
+    GROUP BY ALL)
+"""
