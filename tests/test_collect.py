@@ -1,6 +1,8 @@
 """Extracting articles from fetched documents, and what the collectors write."""
 
 import csv
+import logging
+from collections import Counter
 from pathlib import Path
 
 import pandas as pd
@@ -8,23 +10,29 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.brute_force import feeds
-from tests.support import as_arrow, assert_same_rows, day, land, records_of, to_records
-from tickerloom.plans import collect
+from tests.support import as_arrow, assert_same_rows, day, land, records_of, run_sql, to_records
+from tickerloom.plans import collect, collect_sql
+from tickerloom.plans.common_sql import LISTED_HEADLINES
 from tickerloom.sources.store import Store
+from tickerloom.streaming.news import stream_collect_news
 
 SOURCE = {"name": "Wire", "url": "https://site.example/en/news/", "site_host": "site.example", "categories": []}
 FETCH = {"fetched_on": day("2021-05-01"), "status": 200}
 
 
-def exported(store: Store, name: str) -> list[dict]:
-    (folder,) = store.folders(name)
+def read_folder(folder: Path) -> list[dict]:
     records = []
-    for file in sorted(Path(folder.removeprefix("file:")).glob("*.csv")):
+    for file in sorted(folder.glob("*.csv")):
         with file.open(newline="", encoding="utf-8") as lines:
             records += csv.DictReader(lines)
     return records
 
 
+def exported(store: Store, name: str) -> list[dict]:
+    (folder,) = store.folders(name)
+    return read_folder(Path(folder.removeprefix("file:")))
+
+
 @pytest.mark.parametrize(
     ("job", "kinds"),
     [
@@ -86,6 +94,16 @@ def test_every_kind_of_failure_is_set_aside_with_its_reason(spark, tmp_path):
     reasons = {row.payload_rank: row.reason for row in collect.rejected_payloads(spark, folder).collect()}
     assert reasons == {i: reason for i, reason in enumerate(fetches) if reason}
 
+    store = Store(spark, folder, tmp_path / "store")
+    for job, table, left_out in (
+        (collect.collect_news, "rejected_payloads", None),
+        (stream_collect_news, "live_news_rejects", None),
+        (collect.feed_entries, "rejected_rss_forum_payloads", "unknown_source"),
+    ):
+        job(spark, folder, store.root)
+        written = {row.payload_rank: row.reason for row in store.read_whole(table).collect()}
+        assert written == {rank: reason for rank, reason in reasons.items() if reason != left_out}
+
 
 def test_salvage_recovers_all_articles_of_feeds_that_lost_their_end(spark, sample_data, tmp_path):
     intact = sample_data / "sf0.01"
@@ -142,11 +160,79 @@ def test_stock_export_is_sorted_and_silent_symbols_are_reported(spark, awkward_d
     assert [row.ticker for row in store.read_whole("stock_bar_counts").where("row_count = 0").collect()] == ["MUTE"]
 
 
-def test_no_bars_means_no_export(spark, tmp_path):
+def test_the_first_ten_bars_are_reported(spark, awkward_data, caplog):
+    with caplog.at_level(logging.INFO, collect.__name__):
+        bars = to_records(collect.collect_stock_bars(spark, awkward_data))
+
+    shown = [(record.args["date"], record.args["company"]) for record in caplog.records if "date" in record.args]
+    assert shown == sorted((bar["date"], bar["company"]) for bar in bars)[:10]
+    assert f"{len(bars)} stock bars collected" in caplog.text
+
+
+def test_indicator_export_is_sorted(spark, sample_data, tmp_path):
+    bars = collect.collect_indicator_bars(spark, sample_data / "sf0.01", tmp_path)
+
+    records = exported(Store(spark, tmp_path, tmp_path), "indicator_bars_csv")
+    expected = sorted((str(bar["date"]), bar["indicator"]) for bar in to_records(bars))
+    assert [(record["Date"], record["Indicator"]) for record in records] == expected
+
+
+def test_the_archive_is_exported_newest_first_and_its_filters_are_counted(spark, awkward_data, tmp_path, caplog):
+    with caplog.at_level(logging.INFO, collect.__name__):
+        kept = to_records(collect.filter_news_archive(spark, awkward_data, tmp_path))
+
+    store = Store(spark, awkward_data, tmp_path)
+    dates = [record["date"] for record in exported(store, "archive_news_csv")]
+    assert dates == sorted((str(row["date"]) for row in kept), reverse=True)
+    assert dict(store.read_whole("archive_rows_per_ticker").collect()) == Counter(row["ticker"] for row in kept)
+    counts = {
+        "delivered": len(records_of(awkward_data, "raw_archive")),
+        "after_ticker_filter": len(run_sql(awkward_data, f"FROM {LISTED_HEADLINES}")),
+        "after_date_filter": len(kept),
+    }
+    assert str(counts) in caplog.text
+
+
+def test_no_bars_means_nothing_is_written(spark, tmp_path, caplog):
     folder = land(tmp_path, raw_bars=[], watchlist=[{"entry_id": 1, "ticker": "^X", "kind": "indicator", "name": "X"}])
 
-    assert collect.collect_indicator_bars(spark, folder, folder).isEmpty()
-    assert not Store(spark, folder, folder).exists("indicator_bars_csv")
+    assert collect.collect_indicator_bars(spark, folder, tmp_path / "store").isEmpty()
+    assert not (tmp_path / "store").exists() and "^X has no bars" in caplog.text
+
+
+def test_a_published_location_holds_the_latest_export_and_nothing_else(spark, sample_data, tmp_path):
+    source, published = sample_data / "sf0.01", tmp_path / "published"
+    stories = feeds.stories(source)
+    sizes = {
+        "stock_bars": len(run_sql(source, collect_sql.STOCK_BARS)),
+        "indicator_bars": len(run_sql(source, collect_sql.INDICATOR_BARS)),
+        "archive_news": len(run_sql(source, collect_sql.FILTERED_ARCHIVE)),
+        "all_news": len(stories),
+        "relevant_news": stories.relevant.sum(),
+    }
+    not_text = ("date", "open", "high", "low", "close", "volume")
+
+    described = collect.publish_datasets(spark, source, published).collect()
+
+    assert {row.dataset: row.row_count for row in described} == sizes
+    for row in described:
+        records = read_folder(published / row.location)
+        cells = [(name.lower(), value) for record in records for name, value in record.items()]
+        dates = [day(value) for name, value in cells if name == "date"]
+        assert {file.suffix for file in (published / row.location).iterdir()} == {".csv"}
+        assert dates == sorted(dates, reverse="news" in row.dataset)
+        assert row[2:] == (
+            len(records),
+            sum(value == "" for _, value in cells),
+            sum(len(value) for name, value in cells if name not in not_text),
+            dates[0],
+            dates[-1],
+        )
+
+    nothing = land(tmp_path / "in", raw_bars=[], raw_archive=[], feed_payloads=[], news_sources=[], watchlist=[])
+    assert {row[2:] for row in collect.publish_datasets(spark, nothing, published).collect()} == {(0, 0, 0, None, None)}
+    assert not (published / "stock_bars").exists() and read_folder(published / "all_news") == []
+    assert len(list((published / "_superseded").iterdir())) == 5
 
 
 def test_an_archive_without_links_gets_empty_ones(spark, tmp_path):

@@ -10,6 +10,9 @@ from tests.brute_force import csv_load, feeds
 from tests.support import assert_same_rows, day, land, run_sql
 from tickerloom.functions import urls
 from tickerloom.plans import collect, load, load_sql
+from tickerloom.sources import csv_folders
+from tickerloom.sources.store import read_table
+from tickerloom.streaming.news import stream_collect_news
 
 
 def jumbles(pieces: list[str], count: int, longest: int = 12) -> list[str]:
@@ -28,6 +31,20 @@ def test_csv_files_are_split_as_the_csv_module_splits_them(spark, tmp_path):
     assert_same_rows(load.append_news_files(spark, folder), csv_load.loaded(folder, "news_articles"))
 
 
+def test_csv_files_on_storage_may_be_cut_at_any_line(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_folders, "LINES_PER_CHUNK", 1)
+    bodies = jumbles(['"', '"', '""', ",", "\n", "\n", "\r\n", "\r", "a", "\ufeff"], 400, longest=16)
+    files = [{"file_id": i, "target": "news_articles", "content": "\nheadline,url,tags\n" + b} for i, b in enumerate(bodies)]
+    (tmp_path / "news_articles").mkdir()
+    for file in files:
+        (tmp_path / "news_articles" / f"{file['file_id']}.csv").write_bytes(file["content"].encode())
+
+    load.load_csv_folders(spark, tmp_path, tmp_path / "store")
+
+    expected = csv_load.loaded(land(tmp_path, csv_files=files), "news_articles")
+    assert_same_rows(read_table(spark, tmp_path / "store", "news_articles"), expected)
+
+
 def test_any_text_survives_an_export(spark, tmp_path):
     pieces = ['"', ",", "\n", "\r\n", "\r", " ", "\t", "\\", "#", "a", "null", "😀", "\u2028", "\x00", "\x1a", "\ufeff"]
     texts = jumbles(pieces, 9000, longest=6)
@@ -61,3 +78,27 @@ def test_links_are_found_as_an_html_tokenizer_finds_them(spark, tmp_path):
     folder = land(tmp_path, feed_payloads=pages, news_sources=[source | {"name": "S", "categories": []}])
 
     assert_same_rows(collect.listing_links(spark, folder), feeds.articles(folder).drop(columns="kind"))
+
+
+def test_no_time_or_entity_stops_collection(spark, tmp_path):
+    openings = ["Mon, 04 Jan 2021 23:00:00 ", "2021-01-04T23:00", "20210104T", "4 Jan 2021", "0000-01-01", ""]
+    pieces = ["EST", "Z", "+", "-", "05", "0", "99", ":", ",", ".", "(", ")", " ", "\n", "\u2028", "\x85", "٣", "$1"]
+    item = "<rss><channel><item><title>GPU story number {0}</title><link>x</link><pubDate>{1}</pubDate></item>"
+    times = [opening + rest for opening in openings for rest in jumbles(pieces, 300, longest=5)]
+    bodies = [(1, item.format(i, time) + "</channel></rss>") for i, time in enumerate(times)]
+    entities = jumbles(["&#", "&#x", "&", ";", "0" * 5000, "9" * 5000, "65", "d800", "amp"], 200, longest=6)
+    entities += [f"&#{'9' * 5000};", f"&#{'0' * 5000}65;"]
+    bodies += [(2, f"<a href='long-story-{i}'>GPU headline of a page {text}</a>") for i, text in enumerate(entities)]
+    fetch = {"fetched_on": day("2021-05-01"), "status": 200}
+    source = {"name": "S", "url": "https://s.example/en/news", "site_host": "s.example", "categories": []}
+    folder = land(
+        tmp_path,
+        feed_payloads=[fetch | {"payload_rank": i, "source_rank": n, "body": b} for i, (n, b) in enumerate(bodies)],
+        news_sources=[source | {"source_rank": 1, "kind": "rss"}, source | {"source_rank": 2, "kind": "html"}],
+    )
+
+    for job in (collect.collect_news, stream_collect_news):
+        stories = job(spark, folder).collect()
+        assert len(stories) == len(bodies)
+        assert {story.date for story in stories} <= {day("2021-05-01"), *(day("2021-01-04", n) for n in (-1, 0, 1))}
+        assert {"GPU headline of a page \ufffd", "GPU headline of a page A"} < {story.headline for story in stories}

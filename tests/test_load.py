@@ -1,14 +1,16 @@
 """Checking CSV files, loading them, and the end-to-end runs."""
 
+from urllib.parse import unquote
+
 import pandas as pd
 import pytest
 
 from tests.brute_force import csv_load, feeds, fitting
-from tests.support import assert_same_rows, land, records_of, run_sql, to_records
+from tests.support import assert_same_rows, day, land, records_of, run_sql, to_records
 from tickerloom import schemas
 from tickerloom.plans import collect_sql, load, rebuild
 from tickerloom.plans.common_sql import CUTOFF
-from tickerloom.sources.csv_storage import read_csv_table
+from tickerloom.sources import csv_folders
 from tickerloom.sources.store import Store
 
 
@@ -31,6 +33,9 @@ def test_appended_rows_continue_the_stored_ids(spark, data_dir, tmp_path, job, t
     assert_same_rows(job(spark, data_dir, tmp_path), expected)
     written = to_records(Store(spark, data_dir, tmp_path).read(table).select("id"))
     assert sorted(row["id"] for row in written) == sorted(stored_ids) + [row["id"] for row in expected]
+    rejects = Store(spark, data_dir, tmp_path).read_whole(f"rejected_{table}_files").select("file_id", "reason")
+    own_files = [file for file in csv_load.files(data_dir) if file["target"] == table]
+    assert dict(rejects.collect()) == {file["file_id"]: file["status"] for file in own_files if file["status"] != "ok"}
 
 
 def test_load_tables_writes_and_describes_five_tables(spark, data_dir, tmp_path):
@@ -84,16 +89,19 @@ def test_full_rebuild_matches_the_stages_done_by_hand_whatever_the_store_held(sp
             assert described[name].mean_abs_value == (pytest.approx(values.mean(), rel=1e-8) if len(values) else None)
 
 
-def test_a_failed_stage_is_named_and_ends_the_run(spark, tmp_path):
+def test_a_failed_stage_is_named_and_leaves_no_table_of_an_earlier_run(spark, tmp_path):
     (tmp_path / "news.csv").write_text("date,headline\n2021-01-04,No prices go with this\n")
     folder = land(tmp_path, watchlist=[])
+    earlier = [f"{prefix}_{table}" for prefix in ("train", "test", "fit") for table in schemas.DATED_TABLES]
+    for table in earlier:
+        Store(spark, folder, folder).replace(table, spark.range(1))
 
     with pytest.raises(rebuild.StageFailed, match="preprocessing stage failed: The stock table has no dates"):
         rebuild.full_rebuild(spark, folder, folder, csv_locations={"news_articles": f"{folder}/news.csv"})
 
     store = Store(spark, folder, folder)
     assert [row.headline_len for row in store.read_whole("news_articles").collect()] == [22]
-    assert not store.exists("train_news_articles")
+    assert not any(map(store.exists, earlier))
 
 
 def test_what_the_collectors_export_loads_without_loss(spark, sample_data, tmp_path):
@@ -108,22 +116,45 @@ def test_what_the_collectors_export_loads_without_loss(spark, sample_data, tmp_p
     assert described["archive_news"].row_count == len(run_sql(source, collect_sql.FILTERED_ARCHIVE))
 
 
-@pytest.mark.parametrize("multi_line", [True, False])
-def test_a_file_on_storage_is_read_by_header_name_and_in_order(spark, tmp_path, configure, multi_line):
+def test_a_large_file_on_storage_is_read_in_blocks_by_header_name_and_in_order(spark, tmp_path, configure, monkeypatch):
     configure("spark.sql.files.maxPartitionBytes", 1000)
-    content = "\ufeffVolume,Company,DATE\r\n" + "".join(f'{i}.0,"A ""b"", c",2021-01-04\r\n' for i in range(200))
-    (tmp_path / "bars.csv").write_text(content + "NA,,2021-01-05\r\n", encoding="utf-8", newline="")
+    monkeypatch.setattr(csv_folders, "LINES_PER_CHUNK", 4)
+    content = "\ufeffVolume,Company,DATE\r\n" + "".join(f'{i}.0,"A ""b"",\r\n\nc",2021-01-04\r\n' for i in range(200))
+    (tmp_path / "bars.csv").write_text(content + " \t\r\nNA,,2021-01-05", encoding="utf-8", newline="")
+    locations = {"stock_prices": str(tmp_path / "bars.csv")}
 
-    rows = read_csv_table(spark, str(tmp_path / "bars.csv"), "stock_prices", multi_line)
+    load.load_csv_folders(spark, tmp_path, tmp_path / "store", locations)
 
     _, records = csv_load.check("stock_prices", content + "NA,,2021-01-05")
+    rows = Store(spark, tmp_path, tmp_path / "store").read("stock_prices")
     assert_same_rows(rows, [{"id": number, **record} for number, record in enumerate(records, start=1)])
-
-
-@pytest.mark.parametrize(
-    ("content", "complaint"), [("Date,Dividends\n", "lacks: dividends"), ("Date\nsoon\n", "without a readable date")]
-)
-def test_a_bad_file_on_storage_is_refused(spark, tmp_path, content, complaint):
-    (tmp_path / "bars.csv").write_text(content)
-    with pytest.raises(ValueError, match=complaint):
-        read_csv_table(spark, str(tmp_path / "bars.csv"), "stock_prices")
+    assert csv_folders.parse_folders(spark, locations).blocks.count() > 20
+
+
+def test_a_folder_loads_its_good_files_and_quarantines_the_bad_ones(spark, tmp_path):
+    # Deliberately faulty files, made up for the test.
+    files = {
+        "9 short.csv": ("ok", "Date,Close,Ticker\n2021-01-04,-2\n"),
+        "10 reordered.csv": ("ok", "TICKER,date\nAB,2021-01-05\nC,2021-01-06\n"),
+        "empty.csv": ("bad_header", ""),
+        "unknown.csv": ("bad_header", "Date,Dividends\n"),
+        "unclosed.csv": ("malformed", 'Date,Ticker\n2021-01-04,A\n2021-01-05,"B\n'),
+        "undated.csv": ("bad_date", "Date\n2021-01-04\nsoon\n"),
+    }
+    for table in ("stock_prices", "archive_news"):
+        (tmp_path / table).mkdir()
+    for name, (_, content) in files.items():
+        (tmp_path / "stock_prices" / name).write_text(content)
+
+    report = load.load_csv_folders(spark, tmp_path, tmp_path / "store").collect()
+
+    by_name = {unquote(row.path.rsplit("/", 1)[1]): row for row in report}
+    assert {name: row.status for name, row in by_name.items()} == {name: file[0] for name, file in files.items()}
+    assert by_name["9 short.csv"][3:] == (1, 1, day("2021-01-04"), None, 6, 0, 2.0)
+    assert by_name["10 reordered.csv"][3:] == (2, 2, day("2021-01-05"), "AB", 12, 3, 0.0)
+    assert by_name["undated.csv"][3:] == (0, None, None, None, 0, 0, 0.0)
+    store = Store(spark, tmp_path, tmp_path / "store")
+    quarantined = {(row.reason, row.content or "") for row in store.read_whole("rejected_files").collect()}
+    assert quarantined == {file for file in files.values() if file[0] != "ok"}
+    for table in schemas.DATED_TABLES:
+        assert store.read_whole(table).dtypes == list(schemas.TABLES[table].items())

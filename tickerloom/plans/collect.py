@@ -6,15 +6,17 @@ import datetime
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
+from tickerloom import schemas
 from tickerloom.defaults import FILTER_KEYWORDS, START_DATE
 from tickerloom.operators import deliveries
+from tickerloom.operators.columns import union_all
 from tickerloom.operators.reports import summarize, value_counts
-from tickerloom.runtime import in_parallel, materialize, spread
+from tickerloom.runtime import for_each, in_parallel, materialize, new_folder, path_exists, small_table, spread
 from tickerloom.sources import payloads
-from tickerloom.sources.csv_storage import export_csv
+from tickerloom.sources.csv_storage import csv_writer, publish_at, read_export
 from tickerloom.sources.payloads import ARTICLE_COLUMNS
 from tickerloom.sources.salvage import salvage
 from tickerloom.sources.store import Store, read_table
@@ -29,6 +31,14 @@ EXPORTS = {
     "news_articles": "relevant_news_csv",
     "archive_news": "archive_news_csv",
 }
+# The published datasets, and the stored table whose columns each has.
+DATASETS = {
+    "stock_bars": "stock_prices",
+    "indicator_bars": "market_indicators",
+    "archive_news": "archive_news",
+    "all_news": "news_articles",
+    "relevant_news": "news_articles",
+}
 
 
 def collect_stock_bars(
@@ -63,7 +73,7 @@ def filter_news_archive(
     summary, *_ = in_parallel(
         spark,
         summarize(kept, "source").withColumnRenamed("distinct_labels", "distinct_sources").first,
-        lambda: export_csv(store, EXPORTS["archive_news"], kept, [*_newest_first(), "ticker"]),
+        lambda: store.publish(EXPORTS["archive_news"], _archive_writer(kept)),
         lambda: store.replace("archive_rows_per_ticker", value_counts(kept, "ticker", "row_count")),
     )
     log.info("Archive rows: %s; kept: %s", filters.asDict(), summary.asDict())
@@ -111,9 +121,6 @@ def collect_news(
     extracted = _extract(store)
     stories = materialize(payloads.best_copies(extracted, keywords))
 
-    def export(name: str, rows: DataFrame) -> str:
-        return export_csv(store, name, rows, _newest_first(), ARTICLE_COLUMNS)
-
     def report() -> None:
         funnel = store.replace("collection_funnel", _funnel(store, extracted, stories))
         totals = funnel.groupBy().sum("extracted", "deduplicated", "relevant").first()
@@ -121,8 +128,8 @@ def collect_news(
 
     in_parallel(
         spark,
-        lambda: export("all_news_csv", stories),
-        lambda: export(EXPORTS["news_articles"], stories.where("relevant")),
+        lambda: store.publish("all_news_csv", _news_writer(stories)),
+        lambda: store.publish(EXPORTS["news_articles"], _news_writer(stories.where("relevant"))),
         lambda: store.replace("rejected_payloads", payloads.rejected(extracted)),
         report,
     )
@@ -136,17 +143,64 @@ def collection_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     return _funnel(store, extracted, payloads.best_copies(extracted))
 
 
-def _collect_bars(store: Store, kind: str, table: str, label: str, start: datetime.date) -> DataFrame:
+def publish_datasets(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Publish the collectors' five CSV datasets in fixed folders under ``output_dir``, for any CSV reader.
+
+    Each folder is replaced whole, and a bar dataset without rows is withdrawn. Returns one row per
+    dataset, read back from its files.
+    """
+    store = Store(spark, data_dir, data_dir)
+    folder = str(output_dir or new_folder(spark, "datasets")).rstrip("/")
+    stocks, indicators, archive, stories = in_parallel(
+        spark,
+        lambda: _labelled_bars(store, "stock", "company", START_DATE),
+        lambda: _labelled_bars(store, "indicator", "indicator", START_DATE),
+        lambda: materialize(deliveries.wanted_headlines(store.read_present("raw_archive"), store.read("watchlist"))),
+        lambda: materialize(payloads.best_copies(_extract(store))),
+    )
+    writers = {
+        "stock_bars": _bars_writer(stocks, "company"),
+        "indicator_bars": _bars_writer(indicators, "indicator"),
+        "archive_news": _archive_writer(archive),
+        "all_news": _news_writer(stories),
+        "relevant_news": _news_writer(stories.where("relevant")),
+    }
+    for_each(spark, list(writers), lambda name: publish_at(spark, folder, name, writers[name]))
+    log.info("Datasets published under %s", folder)
+    return union_all(_describe_dataset(spark, folder, name) for name in DATASETS)
+
+
+def _describe_dataset(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    columns, location = schemas.data_columns(DATASETS[name]), f"{folder}/{name}"
+    exists = path_exists(spark, location)
+    records = read_export(spark, location, columns) if exists else small_table(spark, [], schemas.ddl(columns))
+    nulls = " + ".join(f"int({column} IS NULL)" for column in columns)
+    lengths = " + ".join(f"coalesce(length({column}), 0)" for column, kind in columns.items() if kind == "string")
+    return records.withColumn("place", F.struct(F.input_file_name(), F.monotonically_increasing_id())).selectExpr(
+        f"'{name}' AS dataset",
+        f"'{name}' AS location",
+        "count(*) AS row_count",
+        f"coalesce(sum({nulls}), 0) AS empty_cells",
+        f"coalesce(sum({lengths}), 0) AS text_length",
+        "min_by(date, place) AS top_date",
+        "max_by(date, place) AS bottom_date",
+    )
+
+
+def _labelled_bars(store: Store, kind: str, label: str, start: datetime.date) -> DataFrame:
     entries = deliveries.listed(store.read("watchlist"), [kind])
-    bars = materialize(deliveries.label_bars(deliveries.finished_bars(store.read("raw_bars"), start), entries, label))
+    return materialize(deliveries.label_bars(deliveries.finished_bars(store.read("raw_bars"), start), entries, label))
 
-    def export() -> None:
-        if not bars.isEmpty():
-            headings = [name.capitalize() for name in bars.columns]
-            export_csv(store, EXPORTS[table], bars, ["date", label, "ticker"], headings)
+
+def _collect_bars(store: Store, kind: str, table: str, label: str, start: datetime.date) -> DataFrame:
+    bars = _labelled_bars(store, kind, label, start)
+    symbols = deliveries.listed(store.read("watchlist"), [kind]).select("ticker", F.col("name").alias(label)).distinct()
+    if not (writer := _bars_writer(bars, label)):
+        for symbol in symbols.toLocalIterator():
+            log.warning("%s has no bars", symbol.ticker)
+        return bars
 
     def report() -> None:
-        symbols = entries.select("ticker", F.col("name").alias(label)).distinct()
         counts = bars.groupBy(*symbols.columns).agg(F.count("*").alias("row_count"))
         written = store.replace(f"{kind}_bar_counts", symbols.join(counts, symbols.columns, "left").fillna(0))
         total, silent = written.selectExpr("coalesce(sum(row_count), 0)", "count_if(row_count = 0)").first()
@@ -154,12 +208,21 @@ def _collect_bars(store: Store, kind: str, table: str, label: str, start: dateti
         if silent:
             log.warning("%d listed symbols have no bars; they have 0 rows in %s_bar_counts", silent, kind)
 
-    in_parallel(store.spark, export, report)
+    in_parallel(store.spark, lambda: store.publish(EXPORTS[table], writer), report)
     return bars
 
 
-def _newest_first() -> list:
-    return [F.desc("date"), "url", "headline"]
+def _bars_writer(bars: DataFrame, label: str) -> DataFrameWriter | None:
+    headings = [name.capitalize() for name in bars.columns]
+    return None if bars.isEmpty() else csv_writer(bars, ["date", label, "ticker"], headings)
+
+
+def _archive_writer(headlines: DataFrame) -> DataFrameWriter:
+    return csv_writer(headlines, [F.desc("date"), "url", "headline", "ticker"])
+
+
+def _news_writer(stories: DataFrame) -> DataFrameWriter:
+    return csv_writer(stories, [F.desc("date"), "url", "headline"], ARTICLE_COLUMNS)
 
 
 def _extract(store: Store, *kinds: str) -> DataFrame:
@@ -174,13 +237,6 @@ def _entries(store: Store, *kinds: str) -> DataFrame:
 
 
 def _funnel(store: Store, extracted: DataFrame, stories: DataFrame) -> DataFrame:
-    failed = "count_if(NOT status <=> 200 OR body IS NULL) AS failed_fetches"
-    steps = (
-        (store.read("feed_payloads"), ["count(*) AS payloads", failed]),
-        (payloads.candidates(extracted), ["count(*) AS extracted"]),
-        (stories, ["count(*) AS deduplicated", "count_if(relevant) AS relevant"]),
-    )
-    funnel = store.read("news_sources").select("source_rank", "name", "kind")
-    for rows, counts in steps:
-        funnel = funnel.join(rows.groupBy("source_rank").agg(*map(F.expr, counts)), "source_rank", "left")
-    return funnel.fillna(0)
+    kept = stories.groupBy("source_rank").agg(F.count("*").alias("deduplicated"), F.count_if("relevant").alias("relevant"))
+    sources = store.read("news_sources").select("source_rank", "name", "kind")
+    return sources.join(payloads.source_counts(extracted), "source_rank", "left").join(kept, "source_rank", "left").fillna(0)

@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import logging
-from collections.abc import Callable, Mapping
-from functools import partial
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,13 +12,12 @@ from tickerloom.operators.columns import union_all
 from tickerloom.operators.deliveries import COMPANY_KINDS, first_entries
 from tickerloom.operators.merge import absent_keys, highest_id, with_new_ids
 from tickerloom.operators.numbering import number_records
-from tickerloom.runtime import for_each, in_parallel, materialize, path_exists, scratch_scope, small_table, spread
+from tickerloom.runtime import for_each, in_parallel, materialize, scratch_scope, small_table, spread
 from tickerloom.sources import csv_delivery
-from tickerloom.sources.csv_storage import export_csv, read_csv_table, read_export
+from tickerloom.sources.csv_folders import ParsedFolders, parse_folders
+from tickerloom.sources.csv_storage import csv_writer, read_export
 from tickerloom.sources.store import Store
 
-log = logging.getLogger(__name__)
-
 
 def validate_csv_files(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Say for each waiting file whether it may be loaded, and quarantine those that may not."""
@@ -46,6 +43,43 @@ def load_tables(spark: SparkSession, data_dir: str, store_dir: str | None = None
     return contents.join(files, "table_name", "left").fillna(0).select(*files.columns, *contents.columns[1:])
 
 
+def load_csv_folders(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, csv_locations: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Replace the four dated tables from your own CSV files, quarantining each bad one.
+
+    A table's files lie in the folder of its name under ``data_dir``, or where ``csv_locations`` says.
+    Returns one row per file: its status, and what was written from it.
+    """
+    store = Store(spark, data_dir, store_dir)
+    parsed = parse_folders(spark, csv_locations or {name: f"{store.data_dir}/{name}" for name in schemas.DATED_TABLES})
+    offsets = csv_delivery.record_offsets(parsed.blocks)
+    origins = parsed.blocks.join(offsets, "file_id").selectExpr(
+        "target", "path", "explode(sequence(records_before + 1, records_before + row_count)) AS id"
+    )
+
+    def measure(table: str, rows: DataFrame) -> DataFrame:
+        columns = schemas.TABLES[table]
+        lengths = (f"coalesce(length({name}), 0)" for name, kind in columns.items() if kind == "string")
+        return rows.selectExpr(
+            f"'{table}' AS target", "id", "date",
+            f"{'ticker' if 'ticker' in columns else 'headline'} AS label",
+            " + ".join(f"int({name} IS NULL)" for name in columns) + " AS null_cells",
+            " + ".join(lengths) + " AS text_length",
+            f"{'abs(close)' if 'close' in columns else '0D'} AS close_sum",
+        )
+
+    totals = ["null_cells", "text_length", "close_sum"]
+    written = union_all(measure(table, rows) for table, rows in _load_folders(store, parsed, offsets).items())
+    per_file = written.join(origins, ["target", "id"]).groupBy("target", "path").agg(
+        F.count("*").alias("row_count"),
+        F.min("id").alias("first_id"),
+        *(F.min_by(name, "id").alias(f"first_{name}") for name in ("date", "label")),
+        *(F.sum(name).alias(name) for name in totals),
+    )
+    return parsed.files.join(per_file, ["target", "path"], "left").fillna(0, ["row_count", *totals])
+
+
 def append_bar_files(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Append the waiting stock files to the stock table, and return the new rows."""
     return append_files(Store(spark, data_dir, store_dir), "stock_prices")
@@ -69,7 +103,7 @@ def export_news_csv(spark: SparkSession, data_dir: str, store_dir: str | None =
     store = Store(spark, data_dir, store_dir)
     columns = schemas.data_columns("news_articles")
     order = [F.desc_nulls_last("date"), "id"]
-    folder = export_csv(store, "news_articles_csv", store.read("news_articles"), order, list(columns))
+    folder = store.publish("news_articles_csv", csv_writer(store.read("news_articles"), order, list(columns)))
     return number_records(read_export(spark, folder, columns), "position")
 
 
@@ -95,13 +129,10 @@ def load_waiting_files(store: Store) -> tuple[dict[str, DataFrame], DataFrame]:
     """Replace the five stored tables from ``csv_files``. Returns them, and the status of each file."""
 
     def load_files() -> tuple[dict[str, DataFrame], DataFrame]:
-        parsed = materialize(csv_delivery.parse_files(spread(store.read("csv_files"))))
-        rows_for = partial(csv_delivery.numbered_records, parsed, csv_delivery.record_offsets(parsed))
-        tables, _ = in_parallel(
-            store.spark,
-            lambda: _replace_dated_tables(store, rows_for),
-            lambda: store.replace("rejected_files", csv_delivery.rejected_files(parsed)),
-        )
+        known_target = F.when(F.col("target").isin(*schemas.DATED_TABLES), F.col("target"))
+        parsed = csv_delivery.parse_files(spread(store.read("csv_files")))
+        parsed = materialize(parsed, files_by=known_target)
+        tables = _load_parsed(store, parsed, csv_delivery.record_offsets(parsed), csv_delivery.rejected_files(parsed))
         return tables, csv_delivery.statuses(parsed)
 
     companies, (tables, statuses) = in_parallel(store.spark, lambda: _replace_companies(store), load_files)
@@ -111,17 +142,10 @@ def load_waiting_files(store: Store) -> tuple[dict[str, DataFrame], DataFrame]:
 @scratch_scope()
 def load_csv_locations(store: Store, locations: Mapping[str, str]) -> dict[str, DataFrame]:
     """Replace the five stored tables from a CSV file or folder each. One that is missing stays empty."""
-
-    def rows_for(table: str) -> DataFrame:
-        if table in locations and path_exists(store.spark, locations[table]):
-            return read_csv_table(store.spark, locations[table], table)
-        log.warning("There is no CSV file for %s", table)
-        return _empty(store.spark, table)
-
-    companies, tables = in_parallel(
-        store.spark, lambda: _replace_companies(store), lambda: _replace_dated_tables(store, rows_for)
+    companies, parsed = in_parallel(
+        store.spark, lambda: _replace_companies(store), lambda: parse_folders(store.spark, locations)
     )
-    return {"companies": companies, **tables}
+    return {"companies": companies, **_load_folders(store, parsed, csv_delivery.record_offsets(parsed.blocks))}
 
 
 def describe_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -141,8 +165,20 @@ def describe_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
     return union_all(describe(name, rows) for name, rows in tables.items())
 
 
-def _replace_dated_tables(store: Store, rows_for: Callable[[str], DataFrame]) -> dict[str, DataFrame]:
-    return for_each(store.spark, schemas.DATED_TABLES, lambda table: store.replace(table, rows_for(table)))
+def _load_folders(store: Store, parsed: ParsedFolders, offsets: DataFrame) -> dict[str, DataFrame]:
+    return _load_parsed(store, parsed.blocks, offsets, parsed.rejected())
+
+
+def _load_parsed(store: Store, parsed: DataFrame, offsets: DataFrame, rejected: DataFrame) -> dict[str, DataFrame]:
+    def replace(table: str) -> DataFrame:
+        return store.replace(table, csv_delivery.numbered_records(parsed, offsets, table))
+
+    tables, _ = in_parallel(
+        store.spark,
+        lambda: for_each(store.spark, schemas.DATED_TABLES, replace),
+        lambda: store.replace("rejected_files", rejected),
+    )
+    return tables
 
 
 def _replace_companies(store: Store) -> DataFrame:

@@ -66,21 +66,23 @@ def path_exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, files_by: Column | None = None) -> DataFrame:
     """Compute ``rows`` once, into a new scratch table in the shared folder.
 
     Unlike a cache, the table survives lost executors; unlike a checkpoint, later steps can prune
     its columns and know its size. It lasts until its :func:`scratch_scope` or the application ends.
+    Rows that differ in ``files_by`` go to different files, which filters then skip by their statistics.
     """
     spark = rows.sparkSession
     folder = new_folder(spark, "scratch")
-    rows.write.parquet(folder)
+    writer = rows.write if files_by is None else rows.withColumn("_files", files_by).write.partitionBy("_files")
+    writer.parquet(folder)
     file_system, path = hadoop_path(spark, folder)
     if scope := _SCRATCH_SCOPE.get(None):
         scope.callback(file_system.delete, path, True)
     else:
         file_system.deleteOnExit(path)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder, recursiveFileLookup=True)
 
 
 @contextmanager

@@ -14,9 +14,11 @@ from tickerloom import schemas
 from tickerloom.functions.dates import leading_day
 from tickerloom.functions.numbers import parse_double, parse_whole
 from tickerloom.operators.series import Series
-from tickerloom.runtime import constant
+from tickerloom.runtime import constant, materialize
 
 OK = "ok"
+# A file's status is the first of these that applies.
+STATUSES = ("missing", "bad_header", "malformed", "bad_date", OK)
 REJECT_COLUMNS = {"file_id": "bigint", "target": "string", "reason": "string", "content": "string"}
 # Fields that mean "no value", quoted or not.
 MISSING_WORDS = ("", "NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "None")
@@ -32,13 +34,15 @@ _QUOTED_PART = rf'\A"({_INSIDE_QUOTES})"?'
 _PARSERS = {"date": leading_day, "double": parse_double, "bigint": parse_whole}
 
 
-def parse_files(files: DataFrame) -> DataFrame:
-    """Split each file into ``header`` and ``records``, and check it.
+def parse_files(files: DataFrame, skip_blank_lines: bool = False) -> DataFrame:
+    """Split each file into ``header`` and ``records``, and give it one of the ``STATUSES``.
 
-    ``status`` is the first that applies of missing, bad_header, malformed, bad_date and ok.
-    ``row_count`` is the number of records that the file will add.
+    ``row_count`` is the number of records that the file will add. Empty lines are no records, and
+    with ``skip_blank_lines`` nor are lines of spaces and tabs.
     """
     lines = F.regexp_extract_all(F.regexp_replace("content", "\\A\ufeff", ""), F.lit(_RECORD), 0)
+    if skip_blank_lines:
+        lines = F.filter(lines, lambda line: F.btrim(line, F.lit(" \t")) != "")
     split = files.withColumn("lines", lines).withColumns({
         "closed": F.try_element_at("lines", F.lit(-1)).rlike(_CLOSED_RECORD),
         "lines": F.transform("lines", _fields),
@@ -49,13 +53,23 @@ def parse_files(files: DataFrame) -> DataFrame:
         "slice(lines, 2, array_size(lines)) AS records",
     )
     return parts.withColumn("status", _status()).selectExpr(
-        "file_id", "target", "status",
+        *(name for name in files.columns if name != "content"), "status",
         f"if(status = '{OK}', size(records), 0L) AS row_count",
         f"if(status = '{OK}', NULL, content) AS rejected_content",
         "header", "records",
     )
 
 
+def first_record(content: Column) -> Column:
+    """The first record that is not blank, or '' if there is none."""
+    return F.regexp_extract(content, rf"\A(?:[ \t]*+[\r\n])*+({_RECORD})", 1)
+
+
+def ends_inside_quotes(lines: Column) -> Column:
+    """Whether a quoted field is still open after these lines, the last of which has its line break."""
+    return ~lines.rlike(rf"\A(?:{_CLOSED_FIELD}[,\r\n])*+\z")
+
+
 def statuses(parsed: DataFrame) -> DataFrame:
     return parsed.select("file_id", "target", "status", "row_count")
 
@@ -99,7 +113,7 @@ def record_offsets(parsed: DataFrame) -> DataFrame:
     sizes = parsed.where("row_count > 0").select("target", "file_id", "row_count")
     series = Series.of(sizes, ["target"], ["file_id"], weight="row_count")
     counted = series.with_columns(records_before=f"{series.position()} - row_count")
-    return counted.finish().select("file_id", "records_before")
+    return materialize(counted.finish().select("file_id", "records_before"))
 
 
 def numbered_records(parsed: DataFrame, offsets: DataFrame, table: str, after: int = 0) -> DataFrame:

@@ -1,17 +1,15 @@
-"""CSV files on storage, of any size: sorted exports that read back without loss, and imports."""
+"""Sorted CSV exports of any size that read back without loss."""
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from tickerloom import schemas
-from tickerloom.operators.columns import add_missing_columns
-from tickerloom.operators.numbering import number_records
-from tickerloom.sources.csv_delivery import with_declared_types
-from tickerloom.sources.store import Store
+from tickerloom.runtime import hadoop_path
 
 # A file with quoted line breaks cannot be split between tasks, so none may grow large.
 RECORDS_PER_FILE = 200_000
@@ -27,45 +25,43 @@ _DIALECT = {
 }
 
 
-def export_csv(
-    store: Store,
-    name: str,
-    rows: DataFrame,
-    order: Sequence[Column | str],
-    columns: Sequence[str] | None = None,
-) -> str:
-    """Replace the export ``name`` and return its folder. In name order, its files are in ``order``.
+def csv_writer(
+    rows: DataFrame, order: Sequence[Column | str], columns: Sequence[str] | None = None
+) -> DataFrameWriter:
+    """A writer whose files, taken in name order, hold ``rows`` in ``order``.
 
     ``columns`` are the headings, each the name of a column in any case. Ties are broken by the
     partition that a row came from, so that even identical rows spread over several tasks.
     """
     ordered = rows.withColumn("_origin", F.spark_partition_id()).orderBy(*order, "_origin")
     headed = ordered.select(*(F.col(heading.lower()).alias(heading) for heading in columns or rows.columns))
-    options = {**_DIALECT, "emptyValue": "", "maxRecordsPerFile": RECORDS_PER_FILE}
-    return store.publish(name, headed.write.format("csv").options(**options))
+    return headed.write.format("csv").options(**_DIALECT, emptyValue="", maxRecordsPerFile=RECORDS_PER_FILE)
+
+
+def publish_at(spark: SparkSession, folder: str, name: str, writer: DataFrameWriter | None) -> None:
+    """Make ``<folder>/<name>`` hold the writer's files and nothing else; without a writer, withdraw it.
+
+    The files are written aside and renamed into place once complete, so a failed write leaves the
+    earlier export. That one is kept under ``<folder>/_superseded`` for a retention policy.
+    """
+    version = f"{name}-{uuid.uuid4().hex}"
+    file_system, target = hadoop_path(spark, f"{folder}/{name}")
+    staged, kept = (hadoop_path(spark, f"{folder}/{side}/{version}")[1] for side in ("_staging", "_superseded"))
+    moves = [(target, kept)] if file_system.exists(target) else []
+    if writer:
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).save(staged.toString())
+        if file_system.getScheme() == "file":
+            disk = file_system.getRawFileSystem()
+            for checksum in disk.listStatus(staged):
+                if checksum.getPath().getName().endswith(".crc"):
+                    disk.delete(checksum.getPath(), False)
+        moves.append((staged, target))
+    for source, destination in moves:
+        if not (file_system.mkdirs(destination.getParent()) and file_system.rename(source, destination)):
+            raise OSError(f"Could not move {source} to {destination}")
 
 
 def read_export(spark: SparkSession, folder: str, columns: dict[str, str]) -> DataFrame:
     """Read an export with a declared schema. Any record that does not fit fails the job."""
     reader = spark.read.schema(schemas.ddl(columns)).options(**_DIALECT)
     return reader.csv(folder, multiLine=True, lineSep="\n", mode="FAILFAST")
-
-
-def read_csv_table(spark: SparkSession, location: str, table: str, multi_line: bool = True) -> DataFrame:
-    """The rows for ``table`` in a CSV file, or a folder of files with one header, with ids from 1.
-
-    Columns are matched by name, ignoring case. An unknown column, a record of the wrong length or
-    a bar without a date raises an error. If no field holds a line break, ``multi_line=False`` lets
-    several tasks share one large file.
-    """
-    columns = schemas.data_columns(table)
-    fields = spark.read.options(**_DIALECT).csv(location, multiLine=multi_line, enforceSchema=False, mode="FAILFAST")
-    fields = fields.toDF(*(name.lower() for name in fields.columns))
-    if unknown := [name for name in fields.columns if name not in columns]:
-        raise ValueError(f"{location} has columns that {table} lacks: {', '.join(unknown)}")
-
-    typed = with_declared_types(add_missing_columns(fields, dict.fromkeys(columns, "string")), table)
-    rows = number_records(typed, "id").select("id", *columns)
-    if table in schemas.BAR_TABLES and not rows.where("date IS NULL").isEmpty():
-        raise ValueError(f"{location} has a bar without a readable date.")
-    return rows

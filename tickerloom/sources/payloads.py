@@ -18,6 +18,7 @@ from tickerloom.sources import markup
 PUBLISHER, FORUM, AGGREGATOR, LISTING = "rss", "forum", "aggregator", "html"
 FEED_KINDS = (PUBLISHER, FORUM, AGGREGATOR)
 ALL_KINDS = (*FEED_KINDS, LISTING)
+LINK_REPEATING_KINDS = (AGGREGATOR, LISTING)
 
 # Among copies of a story, the lowest wins.
 RANKS = ("source_rank", "payload_rank", "entry_pos")
@@ -44,11 +45,11 @@ def with_sources(payloads: DataFrame, sources: DataFrame, kinds: Sequence[str] |
         catalogue = catalogue.where(F.col("kind").isin(*kinds))
     problem = F.expr(f"""CASE
         WHEN kind IS NULL THEN 'unknown_source'
-        WHEN kind NOT IN {ALL_KINDS} THEN 'unknown_kind'
         WHEN status IS NULL THEN 'timeout'
         WHEN status != 200 THEN concat('http_', status)
         WHEN body IS NULL THEN 'no_body'
         WHEN body = '' THEN 'empty_body'
+        WHEN kind NOT IN {ALL_KINDS} THEN 'unknown_kind'
     END""")
     joined = lookup(payloads, catalogue, ["source_rank"], "inner" if kinds else "left")
     return joined.withColumn("problem", problem)
@@ -124,12 +125,27 @@ def is_story_link(
     )
 
 
+def first_links(articles: DataFrame) -> DataFrame:
+    """Aggregators and listings repeat links, so keep only the first of each of theirs per source."""
+    repeats_links = F.col("kind").isin(*LINK_REPEATING_KINDS)
+    firsts = first_per_key(articles.where(repeats_links), ["source_rank", "url"], RANKS[1:])
+    return articles.where(~repeats_links).unionByName(firsts)
+
+
 def candidates(extracted: DataFrame) -> DataFrame:
-    """The extracted articles. Aggregators and listings repeat links, so theirs count once per source."""
-    usable = extracted.where("usable")
-    repeats_links = F.col("kind").isin(AGGREGATOR, LISTING)
-    first_links = first_per_key(usable.where(repeats_links), ["source_rank", "url"], RANKS[1:])
-    return usable.where(~repeats_links).unionByName(first_links).select(*RANKS, *ARTICLE_COLUMNS)
+    """The extracted articles, with repeated links counted once."""
+    return first_links(extracted.where("usable")).select(*RANKS, *ARTICLE_COLUMNS)
+
+
+def source_counts(extracted: DataFrame) -> DataFrame:
+    """Per source: its payloads, the fetches that brought no body, and its :func:`candidates`. No text is read."""
+    repeats_links = f"kind IN {LINK_REPEATING_KINDS}"
+    return extracted.groupBy("source_rank").agg(
+        F.expr("count_if(coalesce(entry_pos, 0) = 0) AS payloads"),
+        F.expr("count_if(problem IN ('timeout', 'no_body') OR startswith(problem, 'http_')) AS failed_fetches"),
+        F.expr(f"""count_if(usable AND NOT {repeats_links})
+            + count(DISTINCT if(usable AND {repeats_links}, url, NULL)) AS extracted"""),
+    )
 
 
 def best_copies(extracted: DataFrame, keywords: Sequence[str] = FILTER_KEYWORDS) -> DataFrame:
