@@ -6,11 +6,13 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, column, day, land, to_records
+from tests.brute_force import feeds
+from tests.support import assert_same_rows, column, day, land, records_of, run_sql, to_records
 from tickerloom import runtime
 from tickerloom.operators.columns import with_finite_numbers
-from tickerloom.operators.price_features import add_price_features
-from tickerloom.plans import features, load, maintain
+from tickerloom.operators.price_features import add_price_features, add_stock_features
+from tickerloom.plans import features, features_sql, load, maintain, maintain_sql, reports
+from tickerloom.plans.common_sql import FINGERPRINT
 from tickerloom.sources.store import Store, read_table
 
 
@@ -28,6 +30,17 @@ def test_a_failed_write_leaves_the_earlier_table(spark, tmp_path):
     assert column(read_table(spark, store.data_dir, "companies"), "id") == [1]
 
 
+@pytest.mark.parametrize("job", [reports.news_reports, features.stock_features], ids=lambda job: job.__name__)
+def test_a_store_can_be_read_as_data(spark, awkward_data, tmp_path, job):
+    for table in ("news_articles", "stock_prices"):
+        Store(spark, awkward_data, tmp_path).take_over(table)
+
+    from_store = job(spark, tmp_path)
+
+    assert not from_store.isEmpty()
+    assert_same_rows(from_store, job(spark, awkward_data))
+
+
 def test_scratch_tables_lie_in_the_shared_folder_until_their_scope_ends(spark):
     outer = runtime.materialize(spark.range(3)).inputFiles()[0]
     with runtime.scratch_scope():
@@ -90,6 +103,63 @@ def test_refreshed_features_equal_a_full_recomputation(spark, data_dir, tmp_path
     refresh_and_compare()
 
 
+def test_a_repeated_refresh_returns_the_rows_that_the_corrections_reach(spark, awkward_data, tmp_path):
+    for _ in range(2):
+        reached = maintain.refresh_features_after_updates(spark, awkward_data, tmp_path)
+
+    assert_same_rows(reached, run_sql(awkward_data, maintain_sql.REFRESHED_FEATURES))
+
+
+def test_updates_and_new_bars_leave_no_stale_feature_in_the_stock_table(spark, sample_data, tmp_path):
+    store = Store(spark, sample_data / "sf0.001", tmp_path)
+    features.stock_features(spark, store.data_dir, tmp_path)
+
+    for job in (maintain.apply_price_updates, maintain.upsert_fetched_bars):
+        job(spark, store.data_dir, tmp_path)
+        assert_same_rows(store.read_whole("stock_prices"), add_stock_features(store.read("stock_prices")))
+
+
+def test_the_daily_run_equals_its_steps_done_by_hand_and_can_be_repeated(spark, awkward_data, tmp_path):
+    upserted = land(
+        tmp_path / "upserted",
+        stock_prices=to_records(run_sql(awkward_data, maintain_sql.UPSERTED_BARS)),
+        price_updates=records_of(awkward_data, "price_updates"),
+    )
+    for_indicators = maintain_sql.UPSERTED_BARS.replace("stock_prices", "market_indicators")
+    for_indicators = for_indicators.replace("'stock'", "'indicator'").replace("company", "indicator")
+    articles, stories = records_of(awkward_data, "news_articles"), feeds.stories(awkward_data)
+    held = run_sql(awkward_data, f"SELECT {FINGERPRINT} FROM news_articles")[0].to_pylist()
+    new = to_records(stories[stories.relevant & ~stories.fingerprint.isin(held)].sort_values(["date", "fingerprint"]))
+    merged = land(
+        tmp_path / "merged",
+        stock_prices=to_records(run_sql(upserted, maintain_sql.CORRECTED_BARS)),
+        market_indicators=to_records(run_sql(awkward_data, for_indicators)),
+        news_articles=articles + [row | {"id": i} for i, row in enumerate(new, max(a["id"] for a in articles) + 1)],
+        archive_news=to_records(run_sql(awkward_data, f"FROM archive_news UNION ALL ({maintain_sql.NEW_ARCHIVE_ROWS})")),
+    )
+    by_hand = {
+        "stock_prices": (features_sql.STOCK_FEATURES, "close_ma_30", "ewm_return_26"),
+        "market_indicators": (features_sql.INDICATOR_FEATURES, "indicator_ma_30", "indicator_ewm_12"),
+        "news_articles": (features_sql.ARTICLE_FEATURES, "headline_len", "daily_article_count"),
+        "archive_news": (features_sql.ARCHIVE_FEATURES, "headline_len", "daily_article_count"),
+    }
+    store = Store(spark, awkward_data, tmp_path / "store")
+
+    for _ in range(2):
+        described = maintain.refresh_all_tables(spark, awkward_data, store.root)
+        for table, (sql, level, signal) in by_hand.items():
+            featured = run_sql(merged, sql)
+            written = store.read_whole(table).where("ticker IS NOT NULL" if table == "stock_prices" else "true")
+            assert_same_rows(written.select(*featured.schema.names), featured)
+            last_id = max(row["id"] for row in records_of(awkward_data, table))
+            assert_same_rows(described.where(F.col("table_name") == table), run_sql(merged, f"""
+                SELECT '{table}' AS table_name, t.date, count(*) AS row_count,
+                    count(*) FILTER (id > {last_id}) AS inserted_rows, avg({level}) AS mean_level,
+                    avg({signal}) AS mean_signal, count(*) - count({level}) AS null_levels
+                FROM {table} t LEFT JOIN ({sql}) USING (id) WHERE t.date IS NOT NULL GROUP BY ALL"""))
+    assert not store.read_whole("rejected_payloads").isEmpty()
+
+
 def test_old_flags_give_way_to_columns_for_observed_values(spark, tmp_path):
     store = Store(spark, land(tmp_path, stock_prices=[{"id": 1, "date": day("2021-07-05")}]), tmp_path)
     old = dict.fromkeys(["is_holiday", "is_monday", "is_july", "is_q3", "is_mine"], F.lit(7))

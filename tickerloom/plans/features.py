@@ -22,6 +22,12 @@ ADD_FEATURES = {
     "news_articles": articles.add_article_features,
     "archive_news": articles.add_archive_features,
 }
+FEATURE_COLUMNS = {
+    "stock_prices": price_features.STOCK_FEATURES,
+    "market_indicators": price_features.INDICATOR_FEATURES,
+    "news_articles": articles.ARTICLE_FEATURES,
+    "archive_news": articles.ARCHIVE_FEATURES,
+}
 _BAR = ("id", "date", "ticker")
 
 

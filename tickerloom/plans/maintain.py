@@ -12,42 +12,47 @@ from pyspark.sql import functions as F
 
 from tickerloom import schemas
 from tickerloom.defaults import START_DATE
+from tickerloom.functions.text import fingerprint
 from tickerloom.operators import deliveries, merge
-from tickerloom.operators.columns import with_finite_numbers
+from tickerloom.operators.columns import keep_columns, union_all, with_finite_numbers
 from tickerloom.operators.joins import lookup
-from tickerloom.operators.price_features import add_price_features
-from tickerloom.runtime import in_parallel, materialize, scratch_scope
+from tickerloom.operators.price_features import STOCK_FEATURES, add_price_features, add_stock_features
+from tickerloom.plans.features import ADD_FEATURES, FEATURE_COLUMNS
+from tickerloom.runtime import for_each, in_parallel, materialize, scratch_scope, spread, tuned_for_wide_rows
 from tickerloom.schemas import BAR_VALUES
+from tickerloom.sources import payloads
 from tickerloom.sources.store import Store
 
 FEATURE_TABLE = "close_features"
 CLOSE_FEATURES = ("daily_return", "close_ma_30", "volatility_30d")
+# The level and the signal by which the daily run describes each table.
+WATCHED_FEATURES = {
+    "stock_prices": ("close_ma_30", "ewm_return_26"),
+    "market_indicators": ("indicator_ma_30", "indicator_ewm_12"),
+    "news_articles": ("headline_len", "daily_article_count"),
+    "archive_news": ("headline_len", "daily_article_count"),
+}
 
 
 def apply_price_updates(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Apply partial corrections to stored bars by id. For each value the newest correction wins."""
+    """Apply partial corrections to stored bars by id. For each value the newest correction wins.
+
+    Features that the table has are renewed for the stocks that changed.
+    """
     store = Store(spark, data_dir, store_dir)
-    stored = with_finite_numbers(store.read_whole("stock_prices"))
-    updated = merge.update_by_key(stored, _corrections(store, BAR_VALUES), ["id"], BAR_VALUES)
-    store.replace("stock_prices", updated.drop("changed"))
+    updated = materialize(_corrected(store, with_finite_numbers(store.read_whole("stock_prices")), BAR_VALUES))
+    _replace_stocks(store, updated)
     return updated.select("id", "date", "ticker", *BAR_VALUES, "changed")
 
 
 def upsert_fetched_bars(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Merge a price fetch into the stock table: revise the days it knows and insert the others."""
-    store = Store(spark, data_dir, store_dir)
-    day = ["ticker", "date"]
-    stored = with_finite_numbers(store.read_whole("stock_prices"))
-    fetched = deliveries.latest_bars(deliveries.finished_bars(store.read("raw_bars")))
-    stocks = deliveries.first_entries(store.read("watchlist"), deliveries.STOCK_KINDS)
-    incoming = materialize(deliveries.label_bars(fetched, stocks, "company"))
+    """Merge a price fetch into the stock table: revise the days it knows and insert the others.
 
-    revised = merge.update_by_key(stored, incoming, day, BAR_VALUES)
-    new = merge.with_new_ids(merge.absent_keys(incoming, stored, day), stored, ["date", "company", "ticker"])
-    merged = revised.withColumn("action", F.expr("if(changed, 'updated', 'kept')")).unionByName(
-        new.withColumn("action", F.lit("inserted")), allowMissingColumns=True
-    )
-    store.replace("stock_prices", merged.drop("changed", "action"))
+    Features that the table has are renewed for the stocks that changed.
+    """
+    store = Store(spark, data_dir, store_dir)
+    merged = materialize(_upserted(store, store.read_whole("stock_prices"), "stock", "company"))
+    _replace_stocks(store, merged.withColumn("changed", F.col("action") != "kept").drop("action"))
     return merged.select(*schemas.TABLES["stock_prices"], "action")
 
 
@@ -56,48 +61,122 @@ def merge_archive_delivery(spark: SparkSession, data_dir: str, store_dir: str |
     """Append the headlines of a delivery that the archive does not hold yet, and return them."""
     store = Store(spark, data_dir, store_dir)
     stored = store.read("archive_news")
-
-    def find_new() -> DataFrame:
-        incoming = deliveries.wanted_headlines(store.read_present("raw_archive"), store.read("watchlist"))
-        new = merge.absent_rows(incoming, stored.where(F.col("date") >= F.lit(START_DATE)))
-        return merge.with_new_ids(new, stored, new.columns)
-
-    new, _ = in_parallel(spark, find_new, lambda: store.take_over("archive_news"))
+    new, _ = in_parallel(spark, lambda: _new_headlines(store, stored), lambda: store.take_over("archive_news"))
     return store.append("archive_news", new)
 
 
 def refresh_features_after_updates(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
-    """Bring the table of close features up to date with corrections and new bars; return the renewed rows.
+    """Recompute the close features that waiting corrections reach, and return those rows.
 
-    Only series with a change are recomputed, and only the rows that it reaches are replaced.
-    The first run builds the table from the stored bars.
+    They replace their rows in the table of close features, which the first run builds from the stored
+    bars. Later runs also renew there what new bars and applied corrections have changed since.
     """
     store = Store(spark, data_dir, store_dir)
     stored = store.read("stock_prices").where("ticker IS NOT NULL")
     closes = with_finite_numbers(stored.select("id", "date", "ticker", "close"))
-    corrected = merge.update_by_key(closes, _corrections(store, ["close"]), ["id"], ["close"])
-    existing = store.read_whole(FEATURE_TABLE) if store.exists(FEATURE_TABLE) else None
-    if existing is not None:
-        corrected = materialize(merge.flag_differences(corrected, existing, ["close"]))
-
-    def current_table() -> DataFrame:
-        if existing is not None:
-            return existing
-        return store.replace(FEATURE_TABLE, add_price_features(closes, CLOSE_FEATURES))
-
-    def recompute() -> DataFrame:
-        tickers = corrected.where("changed").select("ticker").distinct()
-        affected = lookup(corrected, materialize(tickers), ["ticker"], "left_semi")
+    corrected = _corrected(store, closes, ["close"])
+
+    def recompute(flagged: DataFrame) -> DataFrame:
+        affected = lookup(flagged, _changed_tickers(flagged), ["ticker"], "left_semi")
         renewed = add_price_features(affected, CLOSE_FEATURES, reached_by="changed")
         return materialize(renewed.select(*closes.columns, *CLOSE_FEATURES))
 
-    table, renewed = in_parallel(spark, current_table, recompute)
+    if store.exists(FEATURE_TABLE):
+        table = store.read_whole(FEATURE_TABLE)
+        outdated = materialize(merge.flag_differences(corrected, table, ["close"]))
+        reached, renewed = in_parallel(spark, lambda: recompute(corrected), lambda: recompute(outdated))
+    else:
+        reached, table = in_parallel(
+            spark,
+            lambda: recompute(corrected),
+            lambda: store.replace(FEATURE_TABLE, add_price_features(closes, CLOSE_FEATURES)),
+        )
+        renewed = reached
     store.replace(FEATURE_TABLE, merge.replace_by_id(table, renewed))
-    return renewed
+    return reached
+
+
+def refresh_all_tables(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """The daily run: merge bars, corrections, feeds and archive deliveries, and renew all features.
+
+    Each table is written once, with its features, so a stopped run is simply started again. Returns
+    a row per table and date, read back from the store; ``inserted_rows`` are those not in ``data_dir``.
+    """
+    store = Store(spark, data_dir, store_dir)
+
+    def merged(table: str, stored: DataFrame) -> DataFrame:
+        if table == "stock_prices":
+            return _corrected(store, _upserted(store, stored, "stock", "company"), BAR_VALUES)
+        if table == "market_indicators":
+            return _upserted(store, stored, "indicator", "indicator")
+        new = _new_articles(store, stored) if table == "news_articles" else _new_headlines(store, stored)
+        return stored.unionByName(new, allowMissingColumns=True)
+
+    @scratch_scope()
+    def refresh(table: str) -> DataFrame:
+        last_given_id = merge.highest_id(store.read_given(table))
+        stored = store.read_whole(table).drop(*FEATURE_COLUMNS[table])
+        rows = keep_columns(merged(table, stored), stored.columns)
+        written = store.replace(table, ADD_FEATURES[table](materialize(rows) if table in schemas.BAR_TABLES else rows))
+        level, signal = WATCHED_FEATURES[table]
+        return written.where("date IS NOT NULL").groupBy(F.lit(table).alias("table_name"), "date").agg(
+            F.count("*").alias("row_count"),
+            F.count_if(F.col("id") > last_given_id).alias("inserted_rows"),
+            F.avg(level).alias("mean_level"),
+            F.avg(signal).alias("mean_signal"),
+            F.count_if(F.isnull(level)).alias("null_levels"),
+        )
+
+    with tuned_for_wide_rows(spark):
+        return union_all(for_each(spark, schemas.DATED_TABLES, refresh).values())
+
+
+def _upserted(store: Store, stored: DataFrame, kind: str, label: str) -> DataFrame:
+    """The stored bars merged with the fetched ones of this kind, and the ``action`` taken on each."""
+    day, stored = ["ticker", "date"], with_finite_numbers(stored)
+    fetched = deliveries.latest_bars(deliveries.finished_bars(store.read("raw_bars")))
+    symbols = deliveries.first_entries(store.read("watchlist"), [kind])
+    incoming = materialize(deliveries.label_bars(fetched, symbols, label))
+    revised = merge.update_by_key(stored, incoming, day, BAR_VALUES)
+    new = merge.with_new_ids(merge.absent_keys(incoming, stored, day), stored, ["date", label, "ticker"])
+    return revised.withColumn("action", F.expr("if(changed, 'updated', 'kept')")).drop("changed").unionByName(
+        new.withColumn("action", F.lit("inserted")), allowMissingColumns=True
+    )
+
+
+def _new_headlines(store: Store, stored: DataFrame) -> DataFrame:
+    incoming = deliveries.wanted_headlines(store.read_present("raw_archive"), store.read("watchlist"))
+    new = merge.absent_rows(incoming, stored.where(F.col("date") >= F.lit(START_DATE)))
+    return merge.with_new_ids(new, stored, new.columns)
+
+
+def _new_articles(store: Store, stored: DataFrame) -> DataFrame:
+    """The relevant stories that no stored article repeats. Payloads that failed are set aside."""
+    extracted = materialize(payloads.extract(spread(store.read("feed_payloads")), store.read("news_sources")))
+    store.replace("rejected_payloads", payloads.rejected(extracted))
+    relevant = payloads.best_copies(extracted).where("relevant")
+    new = materialize(merge.absent_keys(relevant, stored.select(fingerprint().alias("fingerprint")), ["fingerprint"]))
+    return merge.with_new_ids(new, stored, ["date", "fingerprint"]).select(*schemas.TABLES["news_articles"])
+
+
+@scratch_scope()
+def _replace_stocks(store: Store, flagged: DataFrame) -> None:
+    """Write the stock table, after recomputing whatever features it has for the series with a ``changed`` bar."""
+    rows = flagged.drop("changed")
+    if set(STOCK_FEATURES) & set(rows.columns):
+        marked = lookup(rows, _changed_tickers(flagged).withColumn("_stale", F.lit(True)), ["ticker"])
+        parts = (add_stock_features(marked.where("_stale").drop("_stale")), marked.where("_stale IS NULL"))
+        rows = union_all(keep_columns(part, rows.columns) for part in parts)
+    with tuned_for_wide_rows(store.spark):
+        store.replace("stock_prices", rows)
+
+
+def _changed_tickers(flagged: DataFrame) -> DataFrame:
+    return materialize(flagged.where("changed").select("ticker").distinct())
 
 
-def _corrections(store: Store, columns: Sequence[str]) -> DataFrame:
+def _corrected(store: Store, bars: DataFrame, columns: Sequence[str]) -> DataFrame:
     updates = with_finite_numbers(store.read("price_updates")).withColumnRenamed("bar_id", "id")
-    return merge.latest_values(updates, "id", "update_id", columns)
+    return merge.update_by_key(bars, merge.latest_values(updates, "id", "update_id", columns), ["id"], columns)
