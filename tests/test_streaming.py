@@ -2,6 +2,7 @@
 
 import random
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -102,6 +103,53 @@ def test_timely_bars_need_only_the_tail_and_very_late_ones_the_history(spark, tm
     assert_same_rows(features, run_sql(tmp_path, bars_sql.LIVE_FEATURES), tolerance=1e-13)
 
 
+@pytest.mark.parametrize(("by", "wanted"), [("date", "DATE '2020-03-15'"), ("ticker", "'T7'")])
+def test_a_small_batch_reads_only_the_state_that_it_touches_also_after_compaction(
+    spark, tmp_path, monkeypatch, by, wanted
+):
+    monkeypatch.setattr(runner, "COMPACTION_INTERVAL", 2)
+    table = runner.StreamTable(Store(spark, tmp_path, tmp_path), "state", {"date": "date", "ticker": "string"}, by=by)
+    rows = spark.range(700).selectExpr("DATE '2020-01-01' + int(id) AS date", "concat('T', id) AS ticker")
+    for batch_id in range(3):
+        table.add(rows, batch_id)
+
+    near = table.near(spark.sql(f"SELECT {wanted} AS {by}"))
+
+    assert table.store.folders("state")[0].endswith("-full")
+    assert near.count() == 3 and len(near.inputFiles()) * 10 < len(table.changes().inputFiles())
+    assert table.near(rows).count() == table.read().count() == 2100
+
+
+def test_a_repeated_poll_adds_nothing_to_the_state(spark, awkward_data, tmp_path):
+    land(tmp_path, news_sources=records_of(awkward_data, "news_sources"))
+    for shift in (0, 10**6):
+        polls = [p | {"payload_rank": p["payload_rank"] + shift} for p in records_of(awkward_data, "feed_payloads")]
+        news.stream_collect_news(spark, land(tmp_path, feed_payloads=polls), tmp_path / "store")
+
+    for table in ("live_news_keys", "live_news_copies", "live_news"):
+        first, second = (tmp_path.glob(f"store/{table}/*-batch{n}/**/*.parquet") for n in (0, 1))
+        assert any(pq.read_metadata(file).num_rows for file in first)
+        assert not any(pq.read_metadata(file).num_rows for file in second)
+
+
+def test_streams_quarantine_what_they_cannot_use_as_it_was_delivered(spark, tmp_path):
+    folder = land(
+        tmp_path,
+        watchlist=[{"entry_id": 1, "ticker": "A", "kind": "news", "name": "A"}],
+        raw_archive=[{"stock": "a", "date": "last Tuesday"}, {"stock": "a", "date": "2021-01-04"}],
+        csv_files=[{"file_id": 1, "target": "market_indicators", "content": "Date\nsoon\n"}],
+    )
+    store = Store(spark, folder, tmp_path / "store")
+
+    news.stream_archive_filter(spark, folder, store.root)
+    bars.stream_csv_load(spark, folder, store.root)
+
+    assert [row.date_text for row in store.read_whole("quarantined_headlines").collect()] == ["last Tuesday"]
+    assert store.read_whole("streamed_market_indicators_rejects").collect() == [
+        (1, "market_indicators", "bad_date", "Date\nsoon\n")
+    ]
+
+
 def test_a_file_delivered_again_loads_once(spark, tmp_path):
     file = {"file_id": 1, "target": "market_indicators", "content": "Date\n2021-01-04\n"}
     for files in ([file, file], [file, file | {"file_id": 2}]):

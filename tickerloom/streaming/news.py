@@ -12,7 +12,7 @@ from tickerloom.defaults import FILTER_KEYWORDS, REPORT_KEYWORDS, START_DATE
 from tickerloom.functions.text import fingerprint, or_empty
 from tickerloom.operators import articles, deliveries
 from tickerloom.operators.columns import with_finite_numbers
-from tickerloom.operators.joins import lookup
+from tickerloom.operators.joins import first_per_key, lookup
 from tickerloom.operators.price_features import guarded_ratio
 from tickerloom.runtime import in_parallel, materialize, session_setting, spread
 from tickerloom.sources import payloads
@@ -31,36 +31,55 @@ def stream_collect_news(
     """Keep the table of relevant stories current as polled feeds and pages land.
 
     A better-ranked copy that arrives late replaces the held one, and can take the story out of the
-    table. So all copies are kept, and each batch decides anew on the stories that share its links.
+    table. So the copies that could still win are kept, and each batch decides anew on the stories
+    that share its links. It decides on a table of their keys, and reads an earlier copy's text only
+    if that copy comes back as the winner.
     """
     store = Store(spark, data_dir, store_dir)
-    article = {"source_rank": "bigint", "payload_rank": "bigint"} | schemas.data_columns("news_articles")
-    entry = {"entry_pos": "int", "kind": "string", "usable": "boolean"}
-    copies = StreamTable(store, "live_news_copies", article | entry)
+    ranks = list(payloads.RANKS)
+    identity = {"fingerprint": "string", "source_rank": "bigint", "payload_rank": "bigint"}
+    article = identity | schemas.data_columns("news_articles")
+    key = identity | {"entry_pos": "int", "date": "date", "kind": "string", "url": "string", "link_end": "bigint"}
+    keys = StreamTable(store, "live_news_keys", key, by="link_end")
+    copies = StreamTable(store, "live_news_copies", article | {"entry_pos": "int"}, by="date")
     rejects = StreamTable(store, "live_news_rejects", payloads.REJECT_COLUMNS)
-    stories = StreamTable(
-        store,
-        "live_news",
-        {"fingerprint": "string", **article, "relevant": "boolean", "revision": "bigint"},
-        merge=newest_revision("fingerprint"),
-    )
-    # Copies compete if they have one link or one fingerprint. Either way their links end alike.
-    link_end = F.xxhash64(F.substring_index("url", "|", -1)).alias("link_end")
+    story = article | {"relevant": "boolean", "revision": "bigint"}
+    stories = StreamTable(store, "live_news", story, merge=newest_revision("fingerprint"))
+
+    def could_win(rivals: DataFrame) -> DataFrame:
+        """A copy never wins while an earlier one has its source and link, or is its story from a plain feed."""
+        by_link = F.col("kind").isin(*payloads.LINK_REPEATING_KINDS)
+        claim = F.when(by_link, F.concat_ws(" ", "source_rank", "url")).otherwise(F.col("fingerprint"))
+        return first_per_key(rivals.withColumn("claim", claim), ["claim"], ranks).drop("claim")
+
+    def winners(rivals: DataFrame) -> DataFrame:
+        return first_per_key(payloads.first_links(rivals).select("fingerprint", "date", *ranks), ["fingerprint"], ranks)
 
     def collect(fetched: DataFrame, batch_id: int) -> None:
         extracted = materialize(payloads.extract(spread(fetched), store.read("news_sources")))
-        new = extracted.where("usable")
+        # Copies compete if they have one link or one fingerprint. Either way their links end alike.
+        marks = {"fingerprint": fingerprint(), "link_end": F.xxhash64(F.substring_index("url", "|", -1))}
+        new = materialize(could_win(extracted.where("usable").withColumns(marks)))
+        held = materialize(lookup(keys.near(new), new.select("link_end").distinct(), ["link_end"], "left_semi"))
+        rivals = materialize(could_win(held.unionByName(new.select(*key))))
+        kept = new.join(rivals, ranks, "left_semi").join(held, ranks, "left_anti")
+
+        before, after = winners(held), materialize(winners(rivals))
+        promoted = after.join(before, ranks, "left_anti")
+        texts = copies.near(promoted.join(held, ranks, "left_semi")).join(held, ranks, "left_semi")
+        texts = texts.unionByName(kept.select(*copies.columns)).join(promoted, ranks, "left_semi")
+        # A story left without any copy gets a row of nulls, which takes it out of the table.
+        decided = texts.withColumn("relevant", articles.is_relevant(keywords)).unionByName(
+            before.select("fingerprint").join(after, "fingerprint", "left_anti"), allowMissingColumns=True
+        )
         in_parallel(
             spark,
-            lambda: copies.add(new, batch_id),
+            lambda: stories.add(decided.withColumn("revision", F.lit(batch_id)), batch_id),
+            lambda: copies.add(kept, batch_id),
             lambda: rejects.add(payloads.rejected(extracted), batch_id),
         )
-        touched = new.select(link_end).distinct()
-        rivals = lookup(copies.read().select("*", link_end), touched, ["link_end"], "left_semi")
-        contested = rivals.select(fingerprint().alias("fingerprint")).distinct()
-        # A story left without any copy gets a row of nulls, which takes it out of the table.
-        decided = contested.join(payloads.best_copies(rivals, keywords), "fingerprint", "left")
-        stories.add(decided.withColumn("revision", F.lit(batch_id)), batch_id)
+        # Keys go last: a replay needs those from before the batch.
+        keys.add(kept, batch_id)
 
     run_stream(store, stories.name, read_stream(store, "feed_payloads"), collect)
     return stories.read().where("relevant").drop("relevant", "revision")
@@ -92,7 +111,8 @@ def stream_daily_news_counts(spark: SparkSession, data_dir: str, store_dir: str
     """Keep exact daily counts of articles, distinct sources and distinct stories."""
     store = Store(spark, data_dir, store_dir)
     counters = ("daily_article_count", "daily_source_count", "distinct_articles")
-    seen = StreamTable(store, "daily_news_seen", {"date": "date", "is_source": "boolean", "value": "string"})
+    mark = {"date": "date", "is_source": "boolean", "value": "string"}
+    seen = StreamTable(store, "daily_news_seen", mark, by="date")
 
     def add_up(increments: DataFrame) -> DataFrame:
         return increments.groupBy("date").agg(*(F.sum(name).alias(name) for name in counters))
@@ -147,9 +167,8 @@ def stream_headline_bar_join(
     """Pair each headline with its stock's bars of that day and the next ``days``, whichever lands first."""
     store = Store(spark, data_dir, store_dir)
     day = {"ticker": "string", "date": "date"}
-    held = StreamTable(
-        store, "headlines_and_bars", {"news_id": "bigint", "bar_id": "bigint", **day, "close_open_ratio": "double"}
-    )
+    event = {"news_id": "bigint", "bar_id": "bigint", **day, "close_open_ratio": "double"}
+    held = StreamTable(store, "headlines_and_bars", event, by="date")
     pairs = StreamTable(store, "headline_bar_pairs", {
         "news_id": "bigint", "bar_id": "bigint", "ticker": "string",
         "news_date": "date", "days_after": "int", "close_open_ratio": "double",
@@ -165,7 +184,7 @@ def stream_headline_bar_join(
         return lookup(headlines, bars, ["ticker", "news_date"], "inner", unique=False)
 
     def join(batch: DataFrame, batch_id: int) -> None:
-        earlier = held.near(batch, before=days, after=days)
+        earlier = held.near(batch, days)
         # Pairs go first: once the batch is held, a replay would pair it with itself.
         pairs.add(match(batch, earlier.unionByName(batch)).unionByName(match(earlier, batch)), batch_id)
         held.add(batch, batch_id)

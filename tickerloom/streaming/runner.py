@@ -6,23 +6,28 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom import schemas
 from tickerloom.operators.joins import last_per_key
-from tickerloom.runtime import hadoop_path, scratch_scope, small_table
-from tickerloom.sources.store import Store
+from tickerloom.runtime import hadoop_path, materialize, path_exists, scratch_scope, small_table
+from tickerloom.sources.store import FULL, Store
 
 FILES_PER_BATCH_SETTING = "spark.tickerloom.filesPerBatch"
 DEFAULT_FILES_PER_BATCH = 1000
 # Every so many batches a table is compacted, if it has grown by this share since the last time.
 COMPACTION_INTERVAL = 16
 COMPACTION_GROWTH = 0.25
+KEY_BUCKETS = 32
+# Up to so many keys of a batch are also handed to the scan, which skips row groups by them.
+MOST_LISTED_KEYS = 500
 
 
 def read_stream(store: Store, name: str) -> DataFrame:
     """The files of an input table as a stream. The pattern matches a folder or a single file."""
+    if store.exists(name) and not path_exists(store.spark, store.input_path(name)):
+        raise ValueError(f"A stream reads files that land in {store.input_path(name)}, not a table that jobs replace.")
     files = store.spark.conf.get(FILES_PER_BATCH_SETTING, str(DEFAULT_FILES_PER_BATCH))
     reader = store.spark.readStream.schema(schemas.ddl(schemas.TABLES[name]))
     return reader.option("maxFilesPerTrigger", files).parquet(f"{store.data_dir}/{{{name}.parquet}}")
@@ -52,12 +57,16 @@ class StreamTable:
 
     With ``merge``, which reduces all rows of a key to its current one, adding is an upsert: a
     batch writes only its own changes, and they are merged on reading and by occasional compaction.
+
+    With ``by``, batches and compactions alike are partitioned and sorted by that column: a date by
+    its month, and any other by a hash bucket. :meth:`near` then reads only what a batch touches.
     """
 
     store: Store
     name: str
     columns: dict[str, str]
     merge: Callable[[DataFrame], DataFrame] | None = None
+    by: str | None = None
 
     def add(self, rows: DataFrame, batch_id: int) -> bool:
         """Write a batch's rows, one per key. Returns False if an earlier attempt already did."""
@@ -65,31 +74,52 @@ class StreamTable:
         if self.store.has_write(self.name, label):
             return False
         if batch_id % COMPACTION_INTERVAL == 0 and self._has_grown():
-            self.store.replace(self.name, self.read())
-        typed = rows.selectExpr(*(f"CAST({name} AS {kind})" for name, kind in self.columns.items()))
-        self.store.publish(self.name, typed.write.format("parquet"), label)
+            self._write(self.read(), FULL)
+        self._write(rows.selectExpr(*(f"CAST({name} AS {kind})" for name, kind in self.columns.items())), label)
         return True
 
     def changes(self) -> DataFrame:
         """All rows written so far, unmerged."""
-        spark, schema, folders = self.store.spark, schemas.ddl(self.columns), self.store.folders(self.name)
-        return spark.read.schema(schema).parquet(*folders) if folders else small_table(spark, [], schema)
+        return self._read(self.store.folders(self.name))
 
     def read(self) -> DataFrame:
         if self.merge and len(self.store.folders(self.name)) > 1:
             return self.merge(self.changes()).select(*self.columns)
         return self.changes()
 
-    def near(self, batch: DataFrame, before: int = 0, after: int = 0) -> DataFrame:
-        """The rows dated on a day of ``batch``, or up to so many days before or after one.
-
-        The calendar bounds the list of days, and as a literal it lets the scan skip files.
-        """
-        if not self.store.folders(self.name):
-            return self.changes()
-        days = batch.select("date").distinct().selectExpr(f"explode(sequence(date - {before}, date + {after}))")
-        listed = ", ".join(f"DATE '{day}'" for (day,) in set(days.collect()))
-        return self.changes().where(F.expr(f"date IN ({listed})" if listed else "false"))
+    def near(self, batch: DataFrame, days: int = 0) -> DataFrame:
+        """Unmerged rows that include all with a ``by`` value of ``batch``, or dated within ``days`` of one."""
+        if not (folders := self.store.folders(self.name)):
+            return self._read([])
+        key = F.col(self.by)
+        keys = batch.select(F.explode(F.sequence(key - days, key + days)).alias(self.by) if days else key).distinct()
+        listed = keys.select(key, self._part()).take(MOST_LISTED_KEYS + 1)
+        is_complete = len(listed) <= MOST_LISTED_KEYS
+        # The calendar or the number of buckets bounds the parts.
+        parts = {f"part={row.part}" for row in (listed if is_complete else keys.select(self._part()).distinct().collect())}
+        rows = self._read([f"{folder}/{part}" for folder in folders for part in self._parts_in(folder) & parts])
+        return rows.where(key.isin([row[0] for row in listed])) if is_complete else rows
+
+    def _part(self) -> Column:
+        is_date = self.columns[self.by] == "date"
+        return (F.year(self.by) * 100 + F.month(self.by) if is_date else F.pmod(F.hash(self.by), KEY_BUCKETS)).alias("part")
+
+    def _parts_in(self, folder: str) -> set[str]:
+        file_system, path = hadoop_path(self.store.spark, folder)
+        return {status.getPath().getName() for status in file_system.listStatus(path)}
+
+    def _read(self, folders: list[str]) -> DataFrame:
+        spark, schema = self.store.spark, schemas.ddl(self.columns)
+        reader = spark.read.schema(schema).option("recursiveFileLookup", True)
+        return reader.parquet(*folders) if folders else small_table(spark, [], schema)
+
+    def _write(self, rows: DataFrame, label: str) -> None:
+        """Ranges that end in a hash of the row keep parts in few files, yet spread a hot key over tasks."""
+        writer = rows.write
+        if self.by:
+            parted = materialize(rows).select("*", self._part())
+            writer = parted.orderBy("part", self.by, F.hash(*self.columns)).write.partitionBy("part")
+        self.store.publish(self.name, writer.format("parquet"), label)
 
     def _has_grown(self) -> bool:
         paths = (hadoop_path(self.store.spark, folder) for folder in self.store.folders(self.name))
