@@ -4,10 +4,24 @@ import numpy as np
 import pandas as pd
 
 from tests.support import run_sql
-from tickerloom.operators.scaling import ROBUST_COLUMNS, STANDARD_COLUMNS
 from tickerloom.plans import features_sql
 from tickerloom.plans.common_sql import SPLIT
 
+# The columns that are scaled by median and quartiles, and by mean and deviation.
+ROBUST_COLUMNS = (
+    "open", "high", "low", "close", "volume",
+    "volatility_7d", "volatility_14d", "volatility_30d", "close_ma_7", "close_ma_14", "close_ma_30",
+    "volume_ma_7", "volume_ratio", "volume_change", "high_low_ratio", "close_open_ratio",
+    "indicator_vol_7d", "indicator_ma_7", "indicator_ma_30",
+)
+STANDARD_COLUMNS = (
+    "daily_return", "log_return", "price_range", "gap",
+    "close_ma_ratio_7", "close_ma_ratio_14", "close_ma_ratio_30", "ewm_return_12", "ewm_return_26",
+    "return_lag_1d", "return_lag_2d", "return_lag_3d", "return_lag_5d", "return_lag_10d",
+    "indicator_return", "indicator_log_return", "indicator_lag_1d", "indicator_lag_5d", "indicator_lag_10d",
+    "indicator_ma_ratio", "indicator_ewm_12", "headline_len", "daily_article_count", "daily_source_count",
+)
+
 _FEATURES = {
     "stock_prices": (features_sql.STOCK_FEATURES, "ticker"),
     "market_indicators": (features_sql.INDICATOR_FEATURES, "indicator"),

@@ -6,6 +6,7 @@ import pytest
 
 from tests.brute_force.fitting import least_squares
 from tests.support import assert_same_rows, day, land, run_sql
+from tickerloom.operators.forecast import probability
 from tickerloom.operators.least_squares import LinearModel
 from tickerloom.plans import forecast
 from tickerloom.plans.common_sql import SPLIT, daily_bars
@@ -49,18 +50,22 @@ def test_pooled_forecast_is_least_squares_and_its_saved_model_scores_alike(spark
     assert (measures.rmse, measures.zero_rmse) == pytest.approx((rms(test.actual - predict(test)), rms(test.actual)))
 
 
-def test_each_ticker_gets_its_own_fit(spark, data_dir, examples):
+def test_each_ticker_gets_its_own_saved_fit(spark, data_dir, examples, tmp_path):
+    errors = forecast.per_ticker_forecast(spark, data_dir, tmp_path)
+
+    saved = {row.ticker: row for row in Store(spark, data_dir, tmp_path).read_whole("ticker_models").collect()}
     expected = []
     for ticker, rows in examples.groupby("ticker"):
         train, test = rows.query("split == 'train'"), rows.query("split == 'test'")
         if len(train) >= 50 and len(test):
             predict = least_squares(train, LAGS, "actual")
+            np.testing.assert_allclose(saved[ticker].intercept + test[LAGS] @ saved[ticker].weights, predict(test), atol=1e-9)
             expected.append({
                 "ticker": ticker, "train_rows": len(train), "test_rows": len(test), "zero_rmse": rms(test.actual),
                 "train_rmse": rms(train.actual - predict(train)), "test_rmse": rms(test.actual - predict(test)),
             })
     assert expected
-    assert_same_rows(forecast.per_ticker_forecast(spark, data_dir), expected)
+    assert_same_rows(errors, expected)
 
 
 def test_each_quarter_is_predicted_from_all_earlier_ones(spark, data_dir, examples):
@@ -77,15 +82,18 @@ def test_each_quarter_is_predicted_from_all_earlier_ones(spark, data_dir, exampl
     assert_same_rows(forecast.walk_forward_backtest(spark, data_dir), expected)
 
 
-def test_direction_model_is_as_good_as_newtons_method(spark, data_dir, examples):
+def test_direction_model_is_as_good_as_newtons_method_and_is_saved(spark, data_dir, examples, tmp_path):
     x, y = examples[[*LAGS, "fear"]].assign(one=1).to_numpy(float), (examples.actual > 0).to_numpy(int)
     train, weights = (examples.split == "train").to_numpy(), np.zeros(7)
     for _ in range(25):
         p = 1 / (1 + np.exp(-x @ weights))
         weights += np.linalg.solve((x.T * p * (1 - p) * train) @ x, x.T @ ((y - p) * train))
 
-    scored = forecast.return_direction_model(spark, data_dir)
+    scored = forecast.return_direction_model(spark, data_dir, tmp_path)
     assert_same_rows(scored, examples.assign(went_up=y, probability=p)[~train][scored.columns], tolerance=1e-3)
+    model = LinearModel.from_table(Store(spark, data_dir, tmp_path).read_whole("direction_model"))
+    rescored = spark.createDataFrame(examples.assign(went_up=y)[~train]).withColumn("probability", probability(model))
+    assert_same_rows(rescored[scored.columns], scored)
 
 
 @pytest.mark.parametrize("first_day", [0, 17], ids=["only rises", "no train examples"])
