@@ -45,7 +45,8 @@ def test_sentences_end_at_stops_and_line_breaks():
 
 @pytest.mark.parametrize("rule", [SpanRule(3, 0, 999), SpanRule(3, 12, 20)], ids=["by count", "by length"])
 def test_spans_match_brute_force(spark, as_if_large, rule):
-    texts = jumbles(["A. ", "B! ", "B!\n", "C c. ", "C  c. ", "Dd dd d? ", "A long one at that. ", "E\n"], 200, longest=16)
+    pieces = ["A. ", "B! ", "B!\n", "C c. ", "C  c. ", "Dd dd d? ", "A long one at that. ", "E\n"]
+    texts = jumbles(pieces, 200, longest=16)
     sentences = {doc_id: split_sentences(text) for doc_id, text in texts.items()}
     removed = brute_force.repeated_sentences(sentences, *rule)
 
@@ -66,6 +67,16 @@ def test_long_passages_go_and_short_stock_phrases_stay(spark):
     assert found == [text.replace(passages[n % 60] + "\n", "") if n >= 60 else text for n, text in texts.items()]
 
 
+def test_passages_are_found_inside_sentences_and_in_text_without_stops(spark):
+    texts = {n: f"{prose(100 + n, 30)} {prose(n % 40, 55)} {prose(300 + n, 30)}" for n in range(80)}
+    texts |= {n: text.replace(".", "") for n, text in texts.items() if n % 2}
+
+    found = sorted(remove_repeated_spans(documents(spark, texts)).collect())
+
+    assert [row.n_removed_chars > 0 for row in found] == [False] * 40 + [True] * 40
+    assert all(row.text.split()[:30] == texts[row.doc_id].split()[:30] for row in found)
+
+
 def test_spans_of_odd_rows(spark):
     found = remove_repeated_spans(odd_documents(spark))
 

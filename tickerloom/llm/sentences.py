@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import re
+import zlib
 from collections.abc import Iterable, Iterator
 from functools import partial
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -20,11 +22,15 @@ from tickerloom.runtime import materialize, ship_by_value
 
 ship_by_value(__name__)
 
+RUN_ON_CHARS = 240
+_CUT_REACH = 3
+
 # A sentence with the white space after it. It ends at a line break, at an East Asian stop, or at
 # stops and closing marks that white space follows.
 _SENTENCE = re.compile(
     r"""(?=\S)(?:[^.!?\n。！？]++|[.!?]++(?!["'”’»)\]]*+(?:\s|\Z)))*+[.!?。！？]*+["'”’»)\]」』]*+\s*+"""
 )
+_WORD = re.compile(r"(\S+)(\s*)")
 _SPANS = "doc_id long, first int, count int, hash long, check int"
 
 
@@ -36,8 +42,8 @@ class SpanRule(NamedTuple):
     """
 
     sentences: int = 3
-    min_chars: int = 120
-    enough_chars: int = 180
+    min_chars: int = 100
+    enough_chars: int = 140
 
 
 def remove_repeated_spans(documents: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:
@@ -69,8 +75,24 @@ def remove_repeated_spans(documents: DataFrame, rule: SpanRule = SpanRule()) ->
 
 
 def split_sentences(text: str | None) -> list[str]:
-    """The sentences of a text. Put together again, they give all of it but its leading white space."""
-    return _SENTENCE.findall(text or "")
+    """The sentences of a text. Put together again, they give all of it but its leading white space.
+
+    A run-on of more than ``RUN_ON_CHARS`` counts as several, so that text without stops has spans too.
+    """
+    sentences = []
+    for sentence in _SENTENCE.findall(text or ""):
+        is_run_on = len(sentence) > RUN_ON_CHARS and len(" ".join(sentence.split())) > RUN_ON_CHARS
+        sentences += _cut_run_on(sentence) if is_run_on else [sentence]
+    return sentences
+
+
+def _cut_run_on(sentence: str) -> list[str]:
+    """Cut before each word whose hash is the smallest around it. Equal passages are thus cut alike."""
+    words = _WORD.findall(sentence)
+    hashes = [zlib.crc32(word.encode()) for word, _ in words]
+    inner = range(_CUT_REACH, len(words) - _CUT_REACH)
+    cuts = [i for i in inner if hashes[i] == min(hashes[i - _CUT_REACH : i + _CUT_REACH + 1])]
+    return ["".join(map("".join, words[start:end])) for start, end in pairwise([0, *cuts, len(words)])]
 
 
 def _hash_spans(batches: Iterable[pa.RecordBatch], rule: SpanRule) -> Iterator[pa.RecordBatch]:
