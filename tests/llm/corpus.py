@@ -54,7 +54,7 @@ ODD_TEXTS = {
     0: "",
     1: " \t\r\n\n",
     2: "12 + 3",
-    3: "İSTANBUL Straße 😀 \x00 ﻿ 日本語。",
+    3: "İSTANBUL Straße 😀 \x00 \ufeff 日本語。",
     4: "x" * 300_000 + " @ " + "1" * 100_000,
     5: prose(5, 60_000).replace(". ", ".\n"),
     6: prose(6, 80).replace(". ", ".\n"),

@@ -49,7 +49,7 @@ def test_pairs_match_brute_force(spark, texts, threshold, width):
 
 def test_the_threshold_is_inclusive_and_only_ascii_is_folded(spark):
     words = prose(1, 14).split()
-    texts = [" ".join(words), " ".join(words[:12]), " ".join(words[3:]), "Ab  cd", "aB\vcd", "É", "é", "a b", "a b"]
+    texts = [*map(" ".join, (words, words[:12], words[3:])), "Ab  cd", "aB\vcd", "É", "é", "a\u00a0b", "a b"]
 
     groups = near_duplicate_groups(documents(spark, dict(enumerate(texts))))
 
@@ -91,4 +91,5 @@ def test_components_of_chains_stars_and_random_edges(spark):
 
     assert len({label for _, label in labels}) == len(set(expected.values()))
     assert brute_force.smallest_reachable(expected, labels) == expected
-    assert dict(zip(*spanning_edges(*np.array(edges).T))) == {node: root for node, root in expected.items() if node != root}
+    roots = {node: root for node, root in expected.items() if node != root}
+    assert dict(zip(*spanning_edges(*np.array(edges).T))) == roots

@@ -80,7 +80,7 @@ def test_personal_data_is_listed_by_kind_and_start(spark, folder, corpus):
     for row in found.itertuples():
         listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end in brute_force.personal_data(row.text))
         assert row.base_sha256 == hashlib.sha256(listed.encode()).hexdigest() and row.spans.startswith(listed)
-        assert [row.n_email, row.n_ip, row.n_card, row.n_phone] == [*map(listed.count, ["email", "ip", "card", "phone"])]
+        assert all(getattr(row, f"n_{kind}") == listed.count(kind) for kind in ("email", "ip", "card", "phone"))
 
 
 def test_later_copies_lose_all_their_sentences(spark, folder, corpus):
@@ -93,7 +93,8 @@ def test_later_copies_lose_all_their_sentences(spark, folder, corpus):
 def test_the_mix_has_the_stated_targets(spark, folder, corpus):
     plan = jobs.source_mix(spark, folder).toPandas().groupby("source")
 
-    targets = brute_force.mix_targets(corpus.text.map(brute_force.words).map(len).groupby(corpus.source).sum().to_dict())
+    sizes = corpus.text.map(brute_force.words).map(len).groupby(corpus.source).sum()
+    targets = brute_force.mix_targets(sizes.to_dict())
     assert plan.target.first().to_dict() == pytest.approx({source: float(words) for source, words in targets.items()})
     assert ((plan.taken.sum() - plan.target.first()).abs() < plan["size"].max()).all()
 

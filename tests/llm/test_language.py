@@ -41,8 +41,9 @@ def test_unknown_scripts_and_mixtures_are_rejected_and_the_whole_text_counts(spa
 
 def test_a_rare_language_keeps_its_quota_and_neither_copies_nor_order_change_the_model(spark):
     records = [{"text": prose(n, 20), "lang": "en"} for n in range(500)] + [{"text": prose(1, 90, "es"), "lang": "es"}]
+    with_copies = records[::-1] + records[:9] * 99
 
-    fitted = [fit_language_model(table(spark, rows), max_rows=60) for rows in (records, records[::-1] + records[:9] * 99)]
+    fitted = [fit_language_model(table(spark, rows), max_rows=60) for rows in (records, with_copies)]
 
     assert fitted[0].languages == ["en", "es"]
     np.testing.assert_array_equal(fitted[0].embeddings, fitted[1].embeddings)

@@ -19,7 +19,7 @@ def test_form_does_not_matter_but_wording_does(spark):
     # The holders are made up for the test.
     mit, bsd = full_text("MIT"), full_text("BSD-3-Clause")
     commented = textwrap.indent(textwrap.fill(mit, 33), " * ").replace("sublicense", "sub-licence").upper()
-    relabelled = bsd.replace("\n1.", "\n(a)").replace("\n2.", "\n*").replace("HOLDER OR", "OWNER OR").replace(" and ", " & ")
+    relabelled = bsd.replace("\n1.", "\n(a)").replace("\n2.", "\n*").replace("HOLDER", "OWNER").replace(" and ", " & ")
     expected = {
         f"The MIT License\r\n\r\nCopyright (c) 2020 A. Nobody\r\n{mit}": (["MIT"], "permissive", True),
         f"/* © 2019-2021 Nobody Ltd.\n{commented}\n */": (["MIT"], "permissive", True),
@@ -27,7 +27,7 @@ def test_form_does_not_matter_but_wording_does(spark):
         bsd.replace("are permitted", "are not permitted"): ([], "none", False),
         "Copyright 2020 Nobody. All Rights Reserved": ([RESERVED], "proprietary", True),
         "It was never released under the MIT License.": ([], "none", False),
-        f"{prose(1, 50)}\nLicenced under the Apache Licence, v2.0\n{prose(2, 9)}": (["Apache-2.0"], "permissive", False),
+        f"{prose(1, 50)}\nLicenced under the Apache Licence, v2.0\nThe end": (["Apache-2.0"], "permissive", False),
         f"{prose(3, 50)}\n\n{full_text('MPL-2.0')}\n\n{prose(4, 9)}": (["MPL-2.0"], "copyleft", False),
         "# SPDX-License-Identifier: MIT\nLicensed under CC BY-NC 4.0.": (["CC-BY-NC-4.0", "MIT"], "restricted", False),
     }

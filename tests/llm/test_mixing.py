@@ -10,7 +10,7 @@ from tests.llm.corpus import ODD_TEXTS, documents, odd_documents, table
 from tests.support import assert_same_rows, to_records
 from tickerloom.llm.mixing import cycled_weights, mix_sources, plan_mix
 
-SOURCES = ["hot"] * 6 + ["Z", "a", "a", "é", "", "😀", "￿", None, None]
+SOURCES = ["hot"] * 6 + ["Z", "a", "a", "é", "", "😀", "\uffff", None, None]
 RECORDS = [{"doc_id": n, "source": SOURCES[n % len(SOURCES)], "text": "word\t" * (n % 47)} for n in range(3000)]
 
 
@@ -25,7 +25,8 @@ def test_each_source_comes_within_one_document_of_its_target(spark, as_if_large)
     for source, target in brute_force.mix_targets(sizes).items():
         own = [row for row in plan if row["source"] == source]
         expected = target / (sizes[source] or 1)
-        assert [(row["source_size"], row["target"]) for row in own] == [(sizes[source], pytest.approx(target))] * len(own)
+        assert {row["source_size"] for row in own} == {sizes[source]}
+        assert all(row["target"] == pytest.approx(target) for row in own)
         assert {row["copies"] for row in own} <= {math.floor(expected), math.ceil(expected)}
         assert abs(sum(row["copies"] for row in own) - expected * len(own)) < 1
         assert abs(sum(row["copies"] * row["size"] for row in own) - target) <= max(row["size"] for row in own)

@@ -9,7 +9,7 @@ from tickerloom.llm.pii import sanitize
 def test_entities_match_plain_patterns_on_jumbled_text(spark):
     pieces = [
         "a", "b@c.d", "@", "%", "_", "-", ".", ".", " ", "+", "(", ")", "1", "25", "256", "007", "1.2.3", "é", "😀",
-        "4111 1111 1111 1111", "4111-1111-1111-1112", "+1 (555) 010-", "\n", "﻿",
+        "4111 1111 1111 1111", "4111-1111-1111-1112", "+1 (555) 010-", "\n", "\ufeff",
     ]
     texts = jumbles(pieces, 4000, longest=14)
 

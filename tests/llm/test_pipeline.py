@@ -40,7 +40,8 @@ def test_each_planted_fault_is_removed_by_its_stage_and_clean_documents_stay(spa
     kept = [to_records(spark.read.parquet(f"{written}/{name}")) for name, _ in corpus_pipeline.STAGES[:-1]]
     gone = [sorted(set(rows) - {row["doc_id"] for row in stage}) for stage in kept]
     assert gone == [[100], [100, 103], [100, 103, 104, 105], [100, 103, 104, 105, 106]]
-    assert all(row["n_chars"] == len(row["text"]) and (FOOTER in row["text"]) == (row["doc_id"] == 101) for row in kept[-1])
+    assert all(row["n_chars"] == len(row["text"]) for row in kept[-1])
+    assert [row["doc_id"] for row in kept[-1] if FOOTER in row["text"]] == [101]
     assert all(row in kept[-1] for row in to_records(mixed.drop("copy")))
     assert mixed.count() == pytest.approx(1.5 * len(kept[-1]), abs=3)
 

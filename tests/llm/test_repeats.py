@@ -39,7 +39,7 @@ def test_lines_of_odd_rows(spark):
 def test_sentences_end_at_stops_and_line_breaks():
     text = ' Pi is 3.14, e.g.so. "Really?!" Yes\n\n第一句。第二句 ... end'
     assert split_sentences(text) == ["Pi is 3.14, e.g.so. ", '"Really?!" ', "Yes\n\n", "第一句。", "第二句 ... ", "end"]
-    for text in jumbles([*'.!?"」)。 \n \x1c', "a"], 3000, longest=12).values():
+    for text in jumbles([*'.!?"」)。 \n\u00a0\x1c', "a"], 3000, longest=12).values():
         assert "".join(split_sentences(text)) == text.lstrip()
 
 

@@ -21,9 +21,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = materialize(_simple(edges))
     passes = []
     while not edges.isEmpty():
-        a, b = F.col("a"), F.col("b")
-        favourite = F.least(*(F.struct(F.xxhash64(end, F.lit(len(passes))).alias("lot"), end.alias("id")) for end in (a, b)))
-        ends = edges.select(F.explode(F.array(a, b)).alias("node"), favourite.alias("favourite"))
+        lots = (F.struct(F.xxhash64(end, F.lit(len(passes))).alias("lot"), F.col(end).alias("id")) for end in "ab")
+        ends = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*lots).alias("favourite"))
         passes.append(materialize(ends.groupBy("node").agg(F.min("favourite")["id"].alias("label"))))
         edges = materialize(_simple(relabel(relabel(edges, "a", passes[-1]), "b", passes[-1])))
 

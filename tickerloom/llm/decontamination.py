@@ -110,7 +110,8 @@ def decontaminate(documents: DataFrame, benchmark: DataFrame, **options) -> Data
 def _cut_passages(benchmark: DataFrame, window_words: int | None) -> DataFrame:
     def windows(words: Column) -> Column:
         length = F.least(F.size(words), F.lit(window_words).cast("int"))
-        return F.transform(indexes(F.size(words) - length + 1), lambda i: F.array_join(F.slice(words, i + 1, length), " "))
+        starts = indexes(F.size(words) - length + 1)
+        return F.transform(starts, lambda i: F.array_join(F.slice(words, i + 1, length), " "))
 
     lowered = F.translate(F.coalesce(F.col("text"), F.lit("")), string.ascii_uppercase, string.ascii_lowercase)
     passage = F.explode(let(F.regexp_extract_all(lowered, F.lit(_WORD), 0), windows))
@@ -140,8 +141,8 @@ def _scan(texts: DataFrame, wanted: DataFrame) -> DataFrame:
     """
     shapes = wanted.groupBy("width").agg(F.max("places"), F.min("needed"), F.count("*")).collect()
     bits = min(1 << (FILTER_BITS_PER_SHINGLE * sum(shape[3] for shape in shapes) + 64).bit_length(), MAX_FILTER_BITS)
-    halves = F.array("shingle", F.shiftrightunsigned("shingle", 32))
-    set_bits = wanted.select(F.explode(halves).alias("half")).select(F.pmod("half", F.lit(bits)).cast("int").alias("bit"))
+    halves = wanted.select(F.explode(F.array("shingle", F.shiftrightunsigned("shingle", 32))).alias("half"))
+    set_bits = halves.select(F.pmod("half", F.lit(bits)).cast("int").alias("bit"))
     cells = set_bits.groupBy(F.shiftright("bit", 6)).agg(F.expr("bit_or(shiftleft(1L, bit % 64))")).toArrow()
     bloom = np.zeros(bits // 64, "<i8")
     bloom[cells[0].to_numpy()] = cells[1].to_numpy()
@@ -196,7 +197,8 @@ def _candidates(stretches: DataFrame, wanted: DataFrame) -> DataFrame:
     prefixes = with_remaining(wanted, ["passage_id"]).where("remaining >= needed AND frequency > 0")
     prefixes = materialize(prefixes.select("shingle", "passage_id", "needed"))
     joined = lookup(with_remaining(held, _STRETCH_KEY), prefixes, ["shingle"], "inner", unique=False)
-    return joined.where("length >= needed AND remaining >= needed").select(*_STRETCH_KEY, "passage_id", "needed").distinct()
+    within_bounds = joined.where("length >= needed AND remaining >= needed")
+    return within_bounds.select(*_STRETCH_KEY, "passage_id", "needed").distinct()
 
 
 def _verify(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -214,7 +216,8 @@ def _matches(doc_id: int, width: int, start: int, words: bytes, passages: list[d
         places[shingle].append(place)
     for passage in passages:
         sought = passage["text"].encode().split()
-        hits = sorted((place, n) for n, run in enumerate(set(_word_runs(sought, width))) for place in places.get(run, ()))
+        wanted = enumerate(set(_word_runs(sought, width)))
+        hits = sorted((place, number) for number, shingle in wanted for place in places.get(shingle, ()))
         inside, ahead = Counter(), 0
         for first, leaving in hits:
             while ahead < len(hits) and hits[ahead][0] + width <= first + len(sought):
@@ -241,8 +244,12 @@ def _word_runs(words: list[bytes], width: int) -> Iterator[tuple[bytes, ...]]:
 def _merge_spans(matches: DataFrame) -> DataFrame:
     in_order = Window.partitionBy("doc_id").orderBy("start", "end")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    opened = matches.withColumn("opens", F.when(F.col("start") <= reached, None).otherwise(F.col("start")))
-    spans = opened.withColumn("start", F.max("opens").over(in_order)).groupBy("doc_id", "start").agg(F.max("end").alias("end"))
+    spans = (
+        matches.withColumn("opens", F.when(F.col("start") <= reached, None).otherwise(F.col("start")))
+        .withColumn("start", F.max("opens").over(in_order))
+        .groupBy("doc_id", "start")
+        .agg(F.max("end").alias("end"))
+    )
     return spans.groupBy("doc_id").agg(
         F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"),
         F.sum(F.col("end") - F.col("start")).alias("n_hit"),

@@ -79,7 +79,7 @@ def near_duplicate_groups(documents: DataFrame, threshold: float = 0.8, shingle_
     )
     placed = led.join(followers.select(F.col("a").alias("doc_id"), "jaccard"), "doc_id", "left")
     placed = placed.withColumn("follows", is_leader | F.col("jaccard").isNotNull()).drop("jaccard")
-    placed = materialize(placed.withColumn("label", F.when(F.col("follows"), F.col("leader")).otherwise(F.col("doc_id"))))
+    placed = materialize(placed.withColumn("label", F.expr("if(follows, leader, doc_id)")))
 
     links = _links_between_cells(placed, partial(_connecting_links, ratio=ratio), "a long, b long")
     leaders = placed.select(F.col("leader").alias("doc_id")).distinct()
@@ -165,9 +165,8 @@ def _links_between_cells(placed: DataFrame, work: partial, schema: str) -> DataF
     """Send each document to the cells that hold enough of its prefix. Of two cells, only one visits the other."""
     placed = placed.withColumn("cell", F.struct("follows", "leader"))
     cells = _prefix_postings(placed, "cell", "matches").groupBy("token", "cell").agg(F.min("matches").alias("least"))
-    probes = placed.select(
-        "doc_id", "matches", F.col("cell").alias("home"), F.inline(F.slice(F.arrays_zip("token", "weight"), 1, F.col("prefix")))
-    )
+    prefix = F.slice(F.arrays_zip("token", "weight"), 1, F.col("prefix"))
+    probes = placed.select("doc_id", "matches", F.col("cell").alias("home"), F.inline(prefix))
     visits = (
         lookup(probes, materialize(cells), ["token"], "inner", unique=False)
         .where("home < cell OR (home = cell AND NOT cell.follows)")

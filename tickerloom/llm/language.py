@@ -30,6 +30,8 @@ _BATCH_ROWS = 32
 _MIN_STEPS = 1000
 _CALIBRATION_SHARE = 5
 _LOTS = 2**40
+_BY_LABEL = [("label", "ascending"), ("lot", "ascending")]
+_EVIDENCE = "label string, lot long, logits array<double>, letters double"
 _SLICE_BYTES = 2**18
 _ODD_FACTOR = np.uint32(0x9E3779B1)
 _SPACE = ord(" ")
@@ -62,7 +64,7 @@ def fit_language_model(
     """
     sample = _balanced_sample(examples, max_rows, seed)
     drawn = sample.mapInArrow(_draw_subwords, "label string, lot long, subwords array<int>")
-    drawn = drawn.orderBy("lot", "label").limit(max_rows).toArrow().sort_by([("label", "ascending"), ("lot", "ascending")])
+    drawn = drawn.orderBy("lot", "label").limit(max_rows).toArrow().sort_by(_BY_LABEL)
     names = np.array(drawn["label"].to_pylist(), object)
     languages, first_rows, labels = np.unique(names, return_index=True, return_inverse=True)
     aside = (np.arange(len(labels)) - first_rows[labels]) % _CALIBRATION_SHARE == _CALIBRATION_SHARE - 1
@@ -100,7 +102,8 @@ def _balanced_sample(examples: DataFrame, max_rows: int, seed: int) -> DataFrame
         raise ValueError(f"The examples have more than {MAX_LANGUAGES} languages")
     rate = max_rows / (F.col("texts") * max(languages, 1))
     drawn = rows.join(F.broadcast(sizes), "label").where(F.col("lot") < rate * _LOTS)
-    return materialize(drawn.drop("texts").distinct().repartition(examples.sparkSession.sparkContext.defaultParallelism))
+    cores = examples.sparkSession.sparkContext.defaultParallelism
+    return materialize(drawn.drop("texts").distinct().repartition(cores))
 
 
 def _prediction(model: LanguageModel, min_score: float) -> Column:
@@ -201,10 +204,10 @@ def _calibrate(model: LanguageModel, examples: DataFrame) -> LanguageModel:
     def evidence(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             logits, letters = _logits(batch["text"], model)
-            yield batch.select(["label", "lot"]).append_column("logits", list(logits)).append_column("letters", pa.array(letters))
+            yield batch.drop_columns("text").append_column("logits", list(logits)).append_column("letters", letters)
 
-    found = examples.mapInArrow(evidence, "label string, lot long, logits array<double>, letters double").toArrow()
-    found = found.sort_by([("label", "ascending"), ("lot", "ascending")])
+    found = examples.mapInArrow(evidence, _EVIDENCE).toArrow()
+    found = found.sort_by(_BY_LABEL)
     logits, letters = np.array(found["logits"].to_pylist()), found["letters"].to_numpy()
     doubt = 1 / (len(found) + 2)
     is_right = np.array([[label == language for language in model.languages] for label in found["label"].to_pylist()])

@@ -137,10 +137,13 @@ def search(index: VectorIndex, queries: DataFrame, k: int = 20, recall: float =
 
 def exact_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
     """Brute force in tiles, to measure recall. Both tables hold :func:`usable_vectors` of one length."""
+
+    def in_one_list(rows: DataFrame, tile_rows: int) -> DataFrame:
+        return rows.withColumns({"width": F.size("embedding"), "lists": F.lit([0]), "load": F.lit(1 / tile_rows)})
+
     best = apply_in_tiles(
-        queries.withColumns({"width": F.size("embedding"), "load": F.lit(1 / TILE_QUERIES), "lists": F.array(F.lit(0))}),
-        vectors.withColumns({"width": F.size("embedding"), "load": F.lit(1 / TILE_VECTORS), "lists": F.array(F.lit(0))}),
-        "width", "vec_id", partial(_search_lists, k=k), _BEST,
+        in_one_list(queries, TILE_QUERIES), in_one_list(vectors, TILE_VECTORS), "width", "vec_id",
+        partial(_search_lists, k=k), _BEST,
     )
     return _ranked(best, k)
 
@@ -204,7 +207,8 @@ def _search_lists(queries: pa.Table, vectors: pa.Table, k: int) -> pa.Table:
         lists = pc.list_flatten(rows["lists"]).to_numpy()
         order = np.argsort(lists)
         starts = run_starts(lists[order])
-        return dict(zip(lists[order[starts]], np.split(pc.list_parent_indices(rows["lists"]).to_numpy()[order], starts[1:])))
+        owners = pc.list_parent_indices(rows["lists"]).to_numpy()[order]
+        return dict(zip(lists[order[starts]], np.split(owners, starts[1:])))
 
     stored, stored_ids, holders = _matrix(vectors), vectors["vec_id"].to_numpy(), members(vectors)
     largest = np.abs(stored).max(initial=0)
@@ -239,4 +243,4 @@ def _ranked(best: DataFrame, k: int) -> DataFrame:
     for keys in (["query_id", F.pmod(F.hash("best"), F.lit(_MERGE_WAYS))], ["query_id"]):
         best = best.groupBy(*keys).agg(let(merged, first_distinct).alias("best"))
     hits = best.select("query_id", F.posexplode("best").alias("place", "hit"))
-    return hits.select("query_id", (F.col("place") + 1).alias("rank"), "hit.vec_id", (0.0 - F.col("hit.loss")).alias("score"))
+    return hits.selectExpr("query_id", "place + 1 AS rank", "hit.vec_id", "0D - hit.loss AS score")

@@ -34,7 +34,7 @@ _SPANS = "array<struct<start int, end int, kind string, value string>>"
 
 
 def sanitize(
-    documents: DataFrame, max_disclosure: float = 0.9, min_support: int = 3, context_chars: int = 100
+    documents: DataFrame, max_disclosure: float = 0.9, min_support: int = 2, context_chars: int = 100
 ) -> DataFrame:
     """Mask e-mail addresses, IP addresses, card and phone numbers, and the words that disclose them.
 
@@ -57,12 +57,12 @@ def sanitize(
         terms = _term_spans(text, entities, F.col("replacements"))
         return F.when(F.col("replacements").isNull(), masked).otherwise(F.concat(masked, terms))
 
+    def without_value(span: Column) -> Column:
+        return F.struct(*(span[name].alias(name) for name in ("kind", "start", "end")))
+
     found = texts.join(disclosing, "doc_id", "left").withColumn("spans", let(entity_spans(text), all_spans))
-    return found.select(
-        "doc_id",
-        _rewrite(text, F.col("spans")).alias("text"),
-        F.transform("spans", lambda span: F.struct(*(span[n].alias(n) for n in ("kind", "start", "end")))).alias("spans"),
-    )
+    spans = F.col("spans")
+    return found.select("doc_id", _rewrite(text, spans).alias("text"), F.transform(spans, without_value).alias("spans"))
 
 
 def entity_spans(text: Column) -> Column:

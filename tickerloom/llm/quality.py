@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import string
 from collections.abc import Iterable, Iterator
 from functools import partial
 from typing import NamedTuple
@@ -32,9 +33,11 @@ _SPARE_DIMENSIONS = 8
 _FITTING_TASKS = 16
 
 _KEEP_CASE = bytes.maketrans(b"\t\n\v\f\r", b"     ")
-_BYTE_KINDS = np.array(
-    [ord("a" if b > 127 or chr(b).islower() else "A" if chr(b).isupper() else "0" if chr(b).isdigit() else chr(b)) for b in range(256)]
-)
+# A word's shape keeps its punctuation, but only the kind of its letters and digits.
+_BYTE_KINDS = np.arange(256)
+_BYTE_KINDS[[*string.ascii_lowercase.encode(), *range(128, 256)]] = ord("a")
+_BYTE_KINDS[[*string.ascii_uppercase.encode()]] = ord("A")
+_BYTE_KINDS[[*string.digits.encode()]] = ord("0")
 
 
 class QualityModel(NamedTuple):
