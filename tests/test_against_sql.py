@@ -2,7 +2,7 @@
 
 import pytest
 
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, land, records_of, run_sql
 from tickerloom.plans import (
     collect,
     collect_sql,
@@ -75,7 +75,6 @@ RESTATED = {
     research.news_return_lag_correlation: research_sql.NEWS_RETURN_CORRELATION,
     research.keyword_sector_lag_correlation: research_sql.KEYWORD_SECTOR_CORRELATION,
     research.indicator_sensitivity: research_sql.INDICATOR_SENSITIVITY,
-    research.news_event_study: research_sql.EVENT_STUDY,
     bar_streams.stream_latest_bars: bar_streams_sql.LATEST_BARS,
     bar_streams.stream_stock_features: bar_streams_sql.LIVE_FEATURES,
     bar_streams.stream_scale_new_bars: bar_streams_sql.SCALED_NEW_BARS,
@@ -94,3 +93,21 @@ def test_job_matches_its_sql(spark, data_dir, job):
     assert len(expected) > 0
     assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
     assert_same_rows(actual, expected)
+
+
+def test_event_study_matches_its_sql(spark, sample_data):
+    expected = run_sql(sample_data / "sf0.01", research_sql.EVENT_STUDY)
+    actual = research.news_event_study(spark, sample_data / "sf0.01").toArrow()
+
+    assert len(expected) > 0 and actual.schema.types == expected.schema.types
+    assert_same_rows(actual, expected)
+
+
+def test_event_study_of_planted_bursts_against_another_benchmark(spark, awkward_data, as_if_large, tmp_path):
+    tables = {name: records_of(awkward_data, name) for name in ("stock_prices", "market_indicators", "companies")}
+    folder = land(tmp_path, **tables, archive_news=tables["stock_prices"][::40] * 3 + tables["stock_prices"][::70] * 9)
+
+    expected = run_sql(folder, research_sql.EVENT_STUDY.replace("Chip_Fund", "Coin_Price"))
+
+    assert len(expected) > 0 and research.news_event_study(spark, folder).isEmpty()
+    assert_same_rows(research.news_event_study(spark, folder, "Coin_Price"), expected)

@@ -59,7 +59,9 @@ def test_each_ticker_gets_its_own_saved_fit(spark, data_dir, examples, tmp_path)
         train, test = rows.query("split == 'train'"), rows.query("split == 'test'")
         if len(train) >= 50 and len(test):
             predict = least_squares(train, LAGS, "actual")
-            np.testing.assert_allclose(saved[ticker].intercept + test[LAGS] @ saved[ticker].weights, predict(test), atol=1e-9)
+            model = saved[ticker]
+            rescored = model.intercept + test[LAGS] @ pd.Series(model.weights)
+            np.testing.assert_allclose(rescored, predict(test), atol=1e-9)
             expected.append({
                 "ticker": ticker, "train_rows": len(train), "test_rows": len(test), "zero_rmse": rms(test.actual),
                 "train_rmse": rms(train.actual - predict(train)), "test_rmse": rms(test.actual - predict(test)),

@@ -50,6 +50,11 @@ def test_model_ready_tables_match_pandas(spark, data_dir, tmp_path, job, table):
     assert_same_rows(rows, expected[rows.columns], tolerance=1e-6)
     written = Store(spark, data_dir, tmp_path).read_whole(f"test_{table}")
     assert written.columns == list(expected.columns.drop(["split", *dropped]))
+    fit = {row.column_name: row for row in Store(spark, data_dir, tmp_path).read_whole(f"fit_{table}").collect()}
+    assert [name for name, row in fit.items() if row.route == "dropped"] == list(dropped)
+    assert {row.train_rows for row in fit.values()} == {(expected.split == "train").sum()}
+    scaled = {*fitting.ROBUST_COLUMNS, *fitting.STANDARD_COLUMNS} & set(written.columns)
+    assert {name for name, row in fit.items() if row.divisor} == scaled
 
 
 def test_all_tables_are_described_from_what_was_written(spark, awkward_data):

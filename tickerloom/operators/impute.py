@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tickerloom.functions.names import quoted
 from tickerloom.operators.interpolate import interpolate
 from tickerloom.operators.least_squares import LinearModel, Regression, fit_all
-from tickerloom.runtime import constant, materialize
+from tickerloom.operators.split import TRAIN
+from tickerloom.runtime import materialize
 
 # A column is dropped if more than this share of its train values is null.
 SPARSE_SHARE = 0.5
@@ -21,16 +25,6 @@ PREDICTOR_VALUES = 100
 MIN_PREDICTORS = 2
 MIN_TARGETS = 50
 
-# Runs the fitted regressions in order over one row's values, each filling its target if missing.
-_CHAIN = """
-    aggregate(_steps, array({values}), (known, step) -> CASE
-        WHEN known[step.target] IS NOT NULL THEN known
-        ELSE transform(known, (value, i) -> if(i != step.target, value, aggregate(
-            zip_with(known, step.weights, (x, weight) -> coalesce(x, 0) * weight),
-            step.intercept, (total, term) -> total + term)))
-    END)
-"""
-
 
 @dataclass(frozen=True)
 class NullProfile:
@@ -44,6 +38,15 @@ class NullProfile:
         rows, *known = table.selectExpr("count(*)", *(f"count({quoted(c)})" for c in columns)).first()
         return cls(rows, dict(zip(columns, known)))
 
+    @classmethod
+    def while_writing(cls, labelled: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, NullProfile]:
+        """Materialize rows that have a ``split``, and profile the train ones in the same pass."""
+        counts = (f"count_if(split = '{TRAIN}' AND {value} IS NOT NULL)" for value in ("1", *map(quoted, columns)))
+        observation = Observation()
+        written = materialize(labelled.observe(observation, F.expr(f"to_json(array({', '.join(counts)})) AS counts")))
+        rows, *known = json.loads(observation.get["counts"])
+        return written, cls(rows, dict(zip(columns, known)))
+
     @property
     def nulls(self) -> dict[str, int]:
         """Null counts of the columns that have any, in table order."""
@@ -72,9 +75,11 @@ class Imputer:
     models: tuple[LinearModel, ...]
 
     @classmethod
-    def fit(cls, train: DataFrame, columns: Sequence[str], series_keys: Sequence[str]) -> Imputer:
+    def fit(
+        cls, train: DataFrame, columns: Sequence[str], series_keys: Sequence[str], profile: NullProfile | None = None
+    ) -> Imputer:
         """``series_keys`` bound interpolation; include the split label to keep periods apart."""
-        profile = NullProfile.of(train, columns)
+        profile = profile or NullProfile.of(train, columns)
         known = {name: count for name, count in profile.known.items() if name not in profile.sparse}
         targets = [name for name in profile.nulls if name in known]
         if profile.rows <= PREDICTOR_VALUES or len(known) <= MIN_PREDICTORS:
@@ -134,30 +139,29 @@ class Imputer:
 def fill_by_regression(rows: DataFrame, models: Sequence[LinearModel]) -> DataFrame:
     """Fill each model's target in turn, so that later models see earlier fills.
 
-    Written out, thirty models of seventy terms would be too much code for the JVM to compile.
-    A fold over the models keeps the plan small, and complete rows skip it.
+    Written out, thirty models of seventy terms would be too much code for the JVM to compile, so
+    the incomplete rows go through one matrix product per model instead.
     """
     columns = list(dict.fromkeys(name for m in models for name in (m.target, *m.weights)))
-    steps = [
-        {
-            "target": columns.index(model.target),
-            "intercept": model.intercept,
-            "weights": [model.weights.get(name, 0.0) for name in columns],
-        }
-        for model in models
-    ]
-    step_type = "array<struct<target: int, intercept: double, weights: array<double>>>"
-    chain = _CHAIN.format(values=", ".join(f"double({quoted(name)})" for name in columns))
+    steps = [(columns.index(m.target), m.intercept, [m.weights.get(name, 0.0) for name in columns]) for m in models]
+
+    def fill(values: pa.Array) -> pa.Array:
+        matrix = values.flatten().to_numpy(zero_copy_only=False, writable=True).reshape(-1, len(columns))
+        missing = np.isnan(matrix)
+        matrix[missing] = 0.0
+        for target, intercept, weights in steps:
+            matrix[missing[:, target], target] = intercept + matrix[missing[:, target]] @ weights
+        ends = np.cumsum([0, *values.value_lengths().fill_null(0).to_numpy()], dtype=np.int32)
+        return pa.ListArray.from_arrays(ends, matrix.ravel())
+
+    values = ", ".join(f"double({quoted(name)})" for name in columns)
+    incomplete = F.expr(f"if({_any_missing(models)}, array({values}), NULL)")
     filled = {
-        model.target: F.expr(f"coalesce(double({quoted(model.target)}), _filled[{step['target']}])")
-        for model, step in zip(models, steps)
+        model.target: F.expr(f"coalesce(double({quoted(model.target)}), _filled[{columns.index(model.target)}])")
+        for model in models
     }
-    return (
-        rows.withColumn("_steps", constant(steps, step_type))
-        .withColumn("_filled", F.expr(f"CASE WHEN {_any_missing(models)} THEN {chain} END"))
-        .withColumns(filled)
-        .drop("_steps", "_filled")
-    )
+    completed = F.arrow_udf(fill, "array<double>")(incomplete)
+    return rows.withColumn("_filled", completed).withColumns(filled).drop("_filled")
 
 
 def _any_missing(models: Sequence[LinearModel]) -> str:

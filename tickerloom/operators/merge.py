@@ -51,7 +51,8 @@ def update_by_key(
 
     A missing new value keeps the old one, and changes to unknown keys are ignored.
     """
-    joined = lookup(stored, changes.select(*keys, F.struct(*columns).alias("_new")), keys)
+    new_values = changes.select(*keys, F.struct(*columns).alias("_new"))
+    joined = stored.join(new_values, "id", "left") if list(keys) == ["id"] else lookup(stored, new_values, keys)
     values = {name: F.coalesce(F.col("_new")[name], name) for name in columns}
     changed = " OR ".join(f"_new.{c} IS NOT NULL AND NOT _new.{c} <=> {c}" for c in columns)
     updated = joined.withColumns({**values, "changed": F.expr(changed)})

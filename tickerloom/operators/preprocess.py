@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from tickerloom.operators.columns import numeric_columns, with_finite_numbers
-from tickerloom.operators.impute import Imputer
+from tickerloom.operators.impute import Imputer, NullProfile
 from tickerloom.operators.scaling import ROBUST_COLUMNS, STANDARD_COLUMNS, Scaler
 from tickerloom.operators.split import train_rows, with_split
 from tickerloom.runtime import in_parallel, small_table
@@ -29,16 +29,20 @@ class Preprocessor:
 
     @classmethod
     def fit_transform(
-        cls, rows: DataFrame, cutoff: datetime.date, series_key: str | None = None
+        cls, rows: DataFrame, cutoff: datetime.date, series_key: str | None = None, is_stored: bool = False
     ) -> tuple[Preprocessor, DataFrame]:
         """Fit on the rows through ``cutoff`` and apply to all dated rows, labelled by ``split``.
 
-        Fitting takes several passes over a few columns each, so ``rows`` should be a stored table.
-        Without ``series_key``, interpolation runs across the whole table.
+        Fitting takes several passes over a few columns each, so ``rows`` is first written to a
+        scratch table unless it ``is_stored``. Without ``series_key``, interpolation runs across the
+        whole table.
         """
         labelled = with_split(with_finite_numbers(rows), cutoff)
+        columns, profile = numeric_columns(rows), None
+        if not is_stored:
+            labelled, profile = NullProfile.while_writing(labelled, columns)
         keys = ["split", series_key] if series_key else ["split"]
-        imputer = Imputer.fit(train_rows(labelled, cutoff), numeric_columns(rows), keys)
+        imputer = Imputer.fit(train_rows(labelled, cutoff), columns, keys, profile)
 
         filled = imputer.transform(labelled, for_reuse=True)
         train = train_rows(filled, cutoff)

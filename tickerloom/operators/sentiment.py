@@ -90,7 +90,8 @@ def add_word_sentiment(rows: DataFrame) -> DataFrame:
     The score is good signs minus bad ones, over their number plus one. Within a clause, a negation
     flips the next few words, and a burden or benefit is a sign of its own only if nothing moves it.
     """
-    negated = f"arrays_overlap(slice(words, greatest(i - {NEGATION_REACH}, 0) + 1, least(i, {NEGATION_REACH})), array{NEGATIONS})"
+    just_before = f"slice(words, greatest(i - {NEGATION_REACH}, 0) + 1, least(i, {NEGATION_REACH}))"
+    negated = f"arrays_overlap({just_before}, array{NEGATIONS})"
     upwards = f"if(arrays_overlap(words, array{BURDENS}), -1, 1)"
     is_still = f"NOT arrays_overlap(words, array{UP_WORDS + DOWN_WORDS})"
     signs = f"""array_compact(flatten(transform(_clauses, words -> transform(words, (word, i) -> CASE
@@ -104,8 +105,8 @@ def add_word_sentiment(rows: DataFrame) -> DataFrame:
     score = "aggregate(_signs, 0, (total, sign) -> total + sign) / (array_size(_signs) + 1)"
     spelled_out = F.regexp_replace(F.lower("headline"), r"n['’]t\b|\bfail(?:s|ed|ing)? to\b", " not")
     clauses = F.transform(F.split(spelled_out, _CLAUSE_BREAK), lambda clause: words(clause))
-    scored = rows.withColumn("_clauses", clauses).withColumn("_signs", F.expr(signs)).withColumn("sentiment", F.expr(score))
-    return scored.select(*rows.columns, "sentiment", _label().alias("label"))
+    signed = rows.withColumn("_clauses", clauses).withColumn("_signs", F.expr(signs))
+    return signed.withColumn("sentiment", F.expr(score)).select(*rows.columns, "sentiment", _label().alias("label"))
 
 
 def _label() -> Column:

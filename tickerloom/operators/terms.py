@@ -32,7 +32,8 @@ class TfIdf:
 
     def transform(self, documents: DataFrame, *kept: str) -> DataFrame:
         """One row per document ``id`` and known term. Each document's weights have length 1."""
-        terms = documents.select("id", *kept, F.explode(words(self.column, TERM)).alias("term"))
+        tokenised = materialize(documents.select("id", *kept, words(self.column, TERM).alias("terms")))
+        terms = tokenised.select("id", *kept, F.explode("terms").alias("term"))
         counts = (
             lookup(terms, self.frequencies, ["term"], "inner")
             .repartition("id")
@@ -64,7 +65,7 @@ def find_mentions(articles: DataFrame, companies: DataFrame) -> DataFrame:
         .selectExpr("id", "date", "field", "array_join(slice(words, at + 1, size), ' ') AS phrase")
     )
     return (
-        lookup(found, phrases, ["phrase"], "inner", unique=False)
+        lookup(materialize(found), phrases, ["phrase"], "inner", unique=False)
         .groupBy("id", "ticker", "date")
         .agg(F.count("*").alias("mentions"), F.expr("bool_or(field = 0) AS in_headline"))
     )

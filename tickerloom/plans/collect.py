@@ -237,6 +237,9 @@ def _entries(store: Store, *kinds: str) -> DataFrame:
 
 
 def _funnel(store: Store, extracted: DataFrame, stories: DataFrame) -> DataFrame:
-    kept = stories.groupBy("source_rank").agg(F.count("*").alias("deduplicated"), F.count_if("relevant").alias("relevant"))
+    kept = stories.groupBy("source_rank").agg(
+        F.count("*").alias("deduplicated"), F.count_if("relevant").alias("relevant")
+    )
+    counts = payloads.source_counts(extracted).join(kept, "source_rank", "left")
     sources = store.read("news_sources").select("source_rank", "name", "kind")
-    return sources.join(payloads.source_counts(extracted), "source_rank", "left").join(kept, "source_rank", "left").fillna(0)
+    return sources.join(counts, "source_rank", "left").fillna(0)

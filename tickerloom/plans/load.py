@@ -11,8 +11,8 @@ from tickerloom import schemas
 from tickerloom.operators.columns import union_all
 from tickerloom.operators.deliveries import COMPANY_KINDS, first_entries
 from tickerloom.operators.merge import absent_keys, highest_id, with_new_ids
-from tickerloom.operators.numbering import number_records
-from tickerloom.runtime import for_each, in_parallel, materialize, scratch_scope, small_table, spread
+from tickerloom.operators.numbering import number_records, number_rows
+from tickerloom.runtime import for_each, in_parallel, materialize, scratch_scope, spread
 from tickerloom.sources import csv_delivery
 from tickerloom.sources.csv_folders import ParsedFolders, parse_folders
 from tickerloom.sources.csv_storage import csv_writer, read_export
@@ -182,11 +182,8 @@ def _load_parsed(store: Store, parsed: DataFrame, offsets: DataFrame, rejected:
 
 
 def _replace_companies(store: Store) -> DataFrame:
-    return store.replace("companies", _new_companies(store.read("watchlist"), _empty(store.spark, "companies")))
-
-
-def _empty(spark: SparkSession, table: str) -> DataFrame:
-    return small_table(spark, [], schemas.ddl(schemas.TABLES[table]))
+    listed = number_rows(first_entries(store.read("watchlist"), COMPANY_KINDS), ["entry_id"])
+    return store.replace("companies", listed.select(*schemas.TABLES["companies"]))
 
 
 def _new_companies(watchlist: DataFrame, stored: DataFrame) -> DataFrame:

@@ -66,11 +66,13 @@ class SplitTables:
 
 
 @scratch_scope()
-def write_split_tables(store: Store, name: str, featured: DataFrame, cutoff: datetime.date) -> SplitTables:
+def write_split_tables(
+    store: Store, name: str, featured: DataFrame, cutoff: datetime.date, is_stored: bool = True
+) -> SplitTables:
     """Replace ``train_<name>`` and ``test_<name>``, and ``fit_<name>`` with a report on each column."""
     if name == "stock_prices":
         featured = featured.where("ticker IS NOT NULL")
-    fitted, ready = Preprocessor.fit_transform(featured, cutoff, SERIES_KEYS.get(name))
+    fitted, ready = Preprocessor.fit_transform(featured, cutoff, SERIES_KEYS.get(name), is_stored)
     for line in fitted.imputer.report():
         log.info("%s: %s", name, line)
     if not fitted.imputer.profile.rows:
@@ -283,12 +285,11 @@ def one_hot_fitted(spark: SparkSession, data_dir: str, store_dir: str | None = N
     return vocabulary.index(articles).select("id", "split", "hot_index", "hot_column", "width")
 
 
-@scratch_scope()
 def _preprocess(store: Store, train_share: float, *names: str) -> list[SplitTables]:
     cutoff = required_cutoff_date(store.read("stock_prices"), train_share)
 
     def prepare(name: str) -> SplitTables:
-        return write_split_tables(store, name, materialize(ADD_FEATURES[name](store.read(name))), cutoff)
+        return write_split_tables(store, name, ADD_FEATURES[name](store.read(name)), cutoff, is_stored=False)
 
     with tuned_for_wide_rows(store.spark):
         return list(for_each(store.spark, names, prepare).values())
