@@ -135,7 +135,7 @@ def test_the_daily_run_equals_its_steps_done_by_hand_and_can_be_repeated(spark,
         stock_prices=to_records(run_sql(upserted, maintain_sql.CORRECTED_BARS)),
         market_indicators=to_records(run_sql(awkward_data, for_indicators)),
         news_articles=articles + [row | {"id": i} for i, row in enumerate(new, max(a["id"] for a in articles) + 1)],
-        archive_news=to_records(run_sql(awkward_data, f"FROM archive_news UNION ALL ({maintain_sql.NEW_ARCHIVE_ROWS})")),
+        archive_news=to_records(run_sql(awkward_data, f"{maintain_sql.NEW_ARCHIVE_ROWS} UNION ALL FROM archive_news")),
     )
     by_hand = {
         "stock_prices": (features_sql.STOCK_FEATURES, "close_ma_30", "ewm_return_26"),

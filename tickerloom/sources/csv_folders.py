@@ -50,7 +50,8 @@ def parse_folders(spark: SparkSession, locations: Mapping[str, str]) -> ParsedFo
     lines = [small_table(spark, [], "target string, path string, start bigint, line bigint, value string")]
     listed = []
     for target, location in locations.items():
-        text = spark.read.text(location, lineSep="\n", recursiveFileLookup=True) if path_exists(spark, location) else None
+        reader = spark.read.options(lineSep="\n", recursiveFileLookup=True)
+        text = reader.text(location) if path_exists(spark, location) else None
         if text is None or not (paths := text.inputFiles()):
             log.warning("There is no CSV file for %s at %s", target, location)
             continue

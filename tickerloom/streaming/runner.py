@@ -96,13 +96,15 @@ class StreamTable:
         listed = keys.select(key, self._part()).take(MOST_LISTED_KEYS + 1)
         is_complete = len(listed) <= MOST_LISTED_KEYS
         # The calendar or the number of buckets bounds the parts.
-        parts = {f"part={row.part}" for row in (listed if is_complete else keys.select(self._part()).distinct().collect())}
+        touched = listed if is_complete else keys.select(self._part()).distinct().collect()
+        parts = {f"part={row.part}" for row in touched}
         rows = self._read([f"{folder}/{part}" for folder in folders for part in self._parts_in(folder) & parts])
         return rows.where(key.isin([row[0] for row in listed])) if is_complete else rows
 
     def _part(self) -> Column:
-        is_date = self.columns[self.by] == "date"
-        return (F.year(self.by) * 100 + F.month(self.by) if is_date else F.pmod(F.hash(self.by), KEY_BUCKETS)).alias("part")
+        if self.columns[self.by] == "date":
+            return (F.year(self.by) * 100 + F.month(self.by)).alias("part")
+        return F.pmod(F.hash(self.by), KEY_BUCKETS).alias("part")
 
     def _parts_in(self, folder: str) -> set[str]:
         file_system, path = hadoop_path(self.store.spark, folder)
