@@ -11,6 +11,7 @@ import string
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 from functools import partial
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +22,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tickerloom.llm.arrays import indexes, let
 from tickerloom.llm.documents import id_and_text, one_row_per_id
-from tickerloom.llm.words import ALPHANUMERIC, Words, shingle_sets, shingles, split_words, text_slices
+from tickerloom.llm.words import ALPHANUMERIC, SLICE_ROWS, Words, shingle_sets, shingles, split_words, text_slices
 from tickerloom.operators.joins import lookup
 from tickerloom.runtime import materialize, ship_by_value
 
@@ -203,10 +204,10 @@ def _candidates(stretches: DataFrame, wanted: DataFrame) -> DataFrame:
 
 def _verify(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Compare candidates on the words themselves, so that no hash collision can cause a match."""
-    for batch in batches:
-        for offset in range(0, len(batch), 256):
-            rows = [match for stretch in batch.slice(offset, 256).to_pylist() for match in _matches(**stretch)]
-            yield pa.RecordBatch.from_pylist(rows, _MATCHES)
+    stretches = (stretch.as_py() for batch in batches for stretch in batch.to_struct_array())
+    matches = (match for stretch in stretches for match in _matches(**stretch))
+    while rows := list(islice(matches, SLICE_ROWS)):
+        yield pa.RecordBatch.from_pylist(rows, _MATCHES)
 
 
 def _matches(doc_id: int, width: int, start: int, words: bytes, passages: list[dict]) -> Iterator[dict]:

@@ -32,7 +32,7 @@ _CALIBRATION_SHARE = 5
 _LOTS = 2**40
 _BY_LABEL = [("label", "ascending"), ("lot", "ascending")]
 _EVIDENCE = "label string, lot long, logits array<double>, letters double"
-_SLICE_BYTES = 2**18
+_PIECE_SIZE = 2**18
 _ODD_FACTOR = np.uint32(0x9E3779B1)
 _SPACE = ord(" ")
 
@@ -95,7 +95,7 @@ def identify_languages(documents: DataFrame, model: LanguageModel, min_score: fl
 def _balanced_sample(examples: DataFrame, max_rows: int, seed: int) -> DataFrame:
     """Distinct pairs of ``text`` and ``label``, drawn by a ``lot`` that is a hash of the text."""
     lot = F.pmod(F.xxhash64("text", F.lit(seed)), F.lit(_LOTS))
-    rows = examples.select("text", F.col("lang").cast("string").alias("label"), lot.alias("lot"))
+    rows = examples.select(F.col("text").cast("string"), F.col("lang").cast("string").alias("label"), lot.alias("lot"))
     rows = rows.where(F.col("label").isNotNull() & F.col("text").rlike(r"\p{L}"))
     sizes = materialize(rows.groupBy("label").agg(F.count_distinct("lot").alias("texts")))
     if (languages := sizes.count()) > MAX_LANGUAGES:
@@ -124,13 +124,25 @@ def _prediction(model: LanguageModel, min_score: float) -> Column:
     return F.arrow_udf(predict, "lang_pred string, score double, rejected boolean")(F.col("text").cast("string"))
 
 
+def _pieces(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """The :func:`_subwords` of a few texts at a time, after their row numbers. A long text comes in pieces."""
+    for batch in text_slices([pa.record_batch({"row": np.arange(len(texts)), "text": texts})]):
+        rows, pieces = zip(*(
+            (row, text[start : start + _PIECE_SIZE])
+            for row, text in zip(batch["row"].to_pylist(), batch["text"].fill_null("").to_pylist())
+            for start in range(0, len(text) + 1, _PIECE_SIZE)
+        ))
+        for part in text_slices([pa.record_batch({"row": rows, "text": pieces})], _PIECE_SIZE):
+            yield part["row"].to_numpy(), *_subwords(part["text"])
+
+
 def _subwords(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hash the character n-grams of each word, padded with a space on both sides.
 
     Returns a bucket per length and position, where 0 means no subword; each text's first position;
     and its number of letters.
     """
-    padded = [f" {text or ''} " for text in texts.to_pylist()]
+    padded = [f" {text} " for text in texts.to_pylist()]
     starts = np.cumsum([0, *map(len, padded)])
     points = np.frombuffer(("".join(padded) + " " * max(SUBWORD_LENGTHS)).encode("utf-32-le"), "<u4").astype(np.intp)
     present = np.flatnonzero(np.bincount(points))
@@ -156,25 +168,27 @@ def _logits(texts: pa.Array, model: LanguageModel) -> tuple[np.ndarray, np.ndarr
     if len(model.languages) < DIMENSIONS:
         table, output = output.T @ table, np.eye(len(model.languages))
     table = np.ascontiguousarray(table, np.float64)
-    means, letters = [np.zeros((0, len(table)))], [np.zeros(0)]
-    for batch in text_slices([pa.record_batch({"text": texts})], _SLICE_BYTES):
-        buckets, starts, counts = _subwords(batch["text"])
-        sums = np.array([np.add.reduceat(row[buckets], starts, axis=1).sum(axis=0) for row in table])
-        subwords = np.add.reduceat(np.count_nonzero(buckets, axis=0), starts)
-        means.append((sums.reshape(len(table), len(starts)) / np.maximum(subwords, 1)).T)
-        letters.append(counts)
-    return np.concatenate(means) @ output, np.concatenate(letters)
+    sums, (subwords, letters) = np.zeros((len(table), len(texts))), np.zeros((2, len(texts)))
+    for rows, buckets, starts, counts in _pieces(texts):
+        for total, values in zip(sums, table):
+            np.add.at(total, rows, np.add.reduceat(values[buckets], starts, axis=1).sum(axis=0))
+        np.add.at(subwords, rows, np.add.reduceat(np.count_nonzero(buckets, axis=0), starts))
+        np.add.at(letters, rows, counts)
+    return (sums / np.maximum(subwords, 1)).T @ output, letters
 
 
 def _draw_subwords(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in text_slices(batches, _SLICE_BYTES):
-        buckets, starts, _ = _subwords(batch["text"])
-        drawn = [
-            np.random.default_rng(lot).choice(own[own > 0] if own.any() else [0], _SUBWORDS_PER_EXAMPLE)
-            for own, lot in zip(np.split(buckets, starts[1:], axis=1), batch["lot"].to_pylist())
-        ]
-        subwords = pa.array(drawn).cast(pa.list_(pa.int32()))
-        yield pa.record_batch({"label": batch["label"], "lot": batch["lot"], "subwords": subwords})
+    """Draw evenly from each whole text: every piece replaces its share of what was drawn before it."""
+    for batch in text_slices(batches):
+        drawn, seen = np.zeros((len(batch), _SUBWORDS_PER_EXAMPLE), np.int32), np.zeros(len(batch))
+        randoms = [np.random.default_rng(lot) for lot in batch["lot"].to_pylist()]
+        for rows, buckets, starts, _ in _pieces(batch["text"]):
+            for row, piece in zip(rows, np.split(buckets, starts[1:], axis=1)):
+                found = piece[piece > 0]
+                seen[row] += len(found)
+                renewed = randoms[row].random(_SUBWORDS_PER_EXAMPLE) * seen[row] < len(found)
+                drawn[row, renewed] = randoms[row].choice(found, renewed.sum())
+        yield pa.record_batch({"label": batch["label"], "lot": batch["lot"], "subwords": list(drawn)})
 
 
 def _descend(

@@ -8,6 +8,7 @@ inner product in double precision. Ties go to the smaller id, and no query finds
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterable, Iterator
 from functools import partial
 from typing import NamedTuple
@@ -26,6 +27,7 @@ from tickerloom.llm.words import run_starts
 from tickerloom.runtime import materialize, ship_by_value, small_table, spread
 
 ship_by_value(__name__)
+log = logging.getLogger(__name__)
 
 TILE_VECTORS = 4096
 TILE_QUERIES = 1024
@@ -167,7 +169,10 @@ def _tuned_router(index: VectorIndex, queries: DataFrame, k: int, recall: float,
     asking = np.searchsorted(sample["vec_id"], truth["query_id"])
     needed = [ratio_of_list[query, lists].min() for query, lists in zip(asking, truth["lists"].to_pylist())]
     ratio = float(np.quantile(needed, recall, method="higher"))
-    return router._replace(ratio=ratio, beam=max(least, _INDEXING_BEAM, int((ratios <= ratio).sum(axis=1).max())))
+    probed = (ratios <= ratio).sum(axis=1)
+    reached = np.mean(np.array(needed) <= ratio)
+    log.info("Probing %.1f of %d lists gives recall %.3f on %d queries", probed.mean(), count, reached, len(sample))
+    return router._replace(ratio=ratio, beam=max(least, _INDEXING_BEAM, int(probed.max())))
 
 
 def _sample(vectors: DataFrame, count: int, rows: int, seed: int) -> pa.Table:

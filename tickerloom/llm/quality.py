@@ -58,7 +58,7 @@ def fit_quality_model(
     power steps on the executors. Null labels, ids and texts are skipped, and copies of a text count
     once, with the mean of their labels. ``max_rows`` and ``dimensions`` bound the model's size.
     """
-    counts = documents.select("text").mapInArrow(_document_frequencies, "term long, documents long")
+    counts = id_and_text(documents).mapInArrow(_document_frequencies, "term long, documents long")
     counts = counts.groupBy("term").agg(F.sum("documents")).toArrow()
     frequencies = np.bincount(counts[0].to_numpy(), counts[1].to_numpy(), TERMS + 1)
     rarity = 1 + np.log((1 + frequencies[TERMS]) / (1 + frequencies[:TERMS]))
