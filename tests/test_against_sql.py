@@ -105,7 +105,8 @@ def test_event_study_matches_its_sql(spark, sample_data):
 
 def test_event_study_of_planted_bursts_against_another_benchmark(spark, awkward_data, as_if_large, tmp_path):
     tables = {name: records_of(awkward_data, name) for name in ("stock_prices", "market_indicators", "companies")}
-    folder = land(tmp_path, **tables, archive_news=tables["stock_prices"][::40] * 3 + tables["stock_prices"][::70] * 9)
+    bursts = tables["stock_prices"][::40] * 3 + tables["stock_prices"][::70] * 9
+    folder = land(tmp_path, **tables, archive_news=bursts, news_articles=[])
 
     expected = run_sql(folder, research_sql.EVENT_STUDY.replace("Chip_Fund", "Coin_Price"))
 
