@@ -50,6 +50,13 @@ def test_scratch_tables_lie_in_the_shared_folder_until_their_scope_ends(spark):
     assert runtime.path_exists(spark, outer) and not runtime.path_exists(spark, inner)
 
 
+def test_a_result_can_outlive_the_scratch_tables_that_it_came_from(spark):
+    steps = []
+    result = runtime.materialize_alone(lambda: steps.append(runtime.materialize(spark.range(3))) or steps[0])
+
+    assert result.count() == 3 and not runtime.path_exists(spark, steps[0].inputFiles()[0])
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -93,6 +93,13 @@ def scratch_scope() -> Iterator[None]:
         yield
 
 
+def materialize_alone(build: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what ``build`` returns, and remove at once the scratch tables that it made on the way."""
+    outside = copy_context()
+    with scratch_scope():
+        return outside.run(materialize, build())
+
+
 @contextmanager
 def session_setting(spark: SparkSession, name: str, value: int | str) -> Iterator[None]:
     """Change a setting inside the block only."""
