@@ -18,12 +18,13 @@ from pyspark.sql import functions as F
 from tickerloom.llm.documents import id_and_text, join_decisions, one_row_per_id
 from tickerloom.llm.words import ranges, scramble, text_slices
 from tickerloom.operators.joins import lookup
-from tickerloom.runtime import materialize, ship_by_value
+from tickerloom.runtime import materialize, materialize_alone, ship_by_value
 
 ship_by_value(__name__)
 
 RUN_ON_CHARS = 240
 _CUT_REACH = 3
+_WORDS_BETWEEN_EQUAL_CUTS = 8
 
 # A sentence with the white space after it. It ends at a line break, at an East Asian stop, or at
 # stops and closing marks that white space follows.
@@ -60,18 +61,22 @@ def remove_repeated_spans(documents: DataFrame, rule: SpanRule = SpanRule()) ->
     if rule.sentences < 1 or rule.enough_chars < 1:
         raise ValueError("A passage needs at least one sentence and one character")
     texts = id_and_text(one_row_per_id(documents))
-    spans = materialize(texts.mapInArrow(partial(_hash_spans, rule=rule), _SPANS))
+    removals = materialize_alone(lambda: _later_sentences(texts, rule))
+    return join_decisions(texts, removals, "left").mapInArrow(
+        _remove, "doc_id long, text string, n_removed_sentences long, n_removed_chars long"
+    )
+
 
+def _later_sentences(texts: DataFrame, rule: SpanRule) -> DataFrame:
+    """Per document that has any, the numbers of the sentences to be ``removed``."""
+    spans = materialize(texts.mapInArrow(partial(_hash_spans, rule=rule), _SPANS))
     key, place = ["hash", "check"], F.struct("doc_id", "first")
     repeated = materialize(spans.groupBy("hash").agg(F.count("*").alias("copies")).where("copies > 1").select("hash"))
     copies = materialize(lookup(spans, repeated, ["hash"], "inner"))
     earliest = materialize(copies.groupBy(*key).agg(F.min(place).alias("earliest")))
     later = lookup(copies, earliest, key, "inner").where(place > F.col("earliest"))
     covered = F.collect_list(F.sequence("first", F.col("first") + F.col("count") - 1))
-    removals = materialize(later.groupBy("doc_id").agg(F.array_distinct(F.flatten(covered)).alias("removed")))
-    return join_decisions(texts, removals, "left").mapInArrow(
-        _remove, "doc_id long, text string, n_removed_sentences long, n_removed_chars long"
-    )
+    return later.groupBy("doc_id").agg(F.array_distinct(F.flatten(covered)).alias("removed"))
 
 
 def split_sentences(text: str | None) -> list[str]:
@@ -90,9 +95,12 @@ def _cut_run_on(sentence: str) -> list[str]:
     """Cut before each word whose hash is the smallest around it. Equal passages are thus cut alike."""
     words = _WORD.findall(sentence)
     hashes = [zlib.crc32(word.encode()) for word, _ in words]
-    inner = range(_CUT_REACH, len(words) - _CUT_REACH)
-    cuts = [i for i in inner if hashes[i] == min(hashes[i - _CUT_REACH : i + _CUT_REACH + 1])]
-    return ["".join(map("".join, words[start:end])) for start, end in pairwise([0, *cuts, len(words)])]
+    cuts = [0]
+    for i in range(_CUT_REACH, len(words) - _CUT_REACH):
+        repeats_last_cut = hashes[i] == hashes[cuts[-1]] and i - cuts[-1] < _WORDS_BETWEEN_EQUAL_CUTS
+        if not repeats_last_cut and hashes[i] == min(hashes[i - _CUT_REACH : i + _CUT_REACH + 1]):
+            cuts.append(i)
+    return ["".join(map("".join, words[start:end])) for start, end in pairwise([*cuts, len(words)])]
 
 
 def _hash_spans(batches: Iterable[pa.RecordBatch], rule: SpanRule) -> Iterator[pa.RecordBatch]:
