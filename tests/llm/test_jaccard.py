@@ -1,6 +1,7 @@
 """The Jaccard join loses no link and invents none."""
 
 import random
+from collections import Counter
 from fractions import Fraction
 
 import numpy as np
@@ -65,15 +66,22 @@ def test_prefixes_grow_beyond_the_shortest_where_that_is_cheaper(spark):
     assert len({row.matches for row in lengthened}) > 3
 
 
-def test_a_large_group_of_near_copies_is_not_compared_pair_by_pair(spark, monkeypatch):
-    probes, apply_in_tiles = [], jaccard.apply_in_tiles
-    monkeypatch.setattr(
-        jaccard, "apply_in_tiles", lambda rows, *rest: probes.append(rows.count()) or apply_in_tiles(rows, *rest)
-    )
-    texts = {n: edited(prose(1, 150), n, 1) for n in range(3000)}
+def test_neither_near_copies_nor_fillings_of_a_template_are_compared_pair_by_pair(spark, monkeypatch):
+    pairs, apply_in_tiles = [], jaccard.apply_in_tiles
 
-    assert set(column(near_duplicate_groups(documents(spark, texts)), "component_id", "doc_id")) == {0}
-    assert probes[0] < len(texts) and probes[1] < len(texts) / 100
+    def count_pairs(probes, indexed, key, *rest):
+        left, right = (Counter(row[0] for row in side.select(key).collect()) for side in (probes, indexed))
+        pairs.extend(count * right[value] for value, count in left.items())
+        return apply_in_tiles(probes, indexed, key, *rest)
+
+    monkeypatch.setattr(jaccard, "apply_in_tiles", count_pairs)
+    original, template = prose(1, 150), prose(2, 100)
+    texts = {n: edited(original, n, 1) if n < 3000 else f"{template} {prose(n, 18)}" for n in range(6000)}
+
+    groups = near_duplicate_groups(documents(spark, texts))
+
+    assert column(groups, "component_id", "doc_id") == [0] * 3000 + list(range(3000, 6000))
+    assert sum(pairs) < 2 * len(texts)
 
 
 def test_odd_rows(spark):

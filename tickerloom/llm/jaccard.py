@@ -35,6 +35,8 @@ ship_by_value(__name__)
 TILE_DOCUMENTS = 1000
 TILE_TOKENS = 500_000
 _TOKENS_PER_PRODUCT = 1024
+# Kinds of cells. Documents visit only cells that sort after their own.
+_LOOSE, _OTHERS, _FOLLOWERS = range(3)
 
 
 class SimilarPairs(NamedTuple):
@@ -118,7 +120,9 @@ def _prepare(documents: DataFrame, ratio: Fraction, width: int) -> tuple[DataFra
     tokens = materialize(_sharing_enough(tokens.join(distinct, "doc_id")))
     others = tokens.groupBy("token").agg((F.count("*") - 1).alias("others")).where("others > 0")
     tokens = _sharing_enough(lookup(tokens, materialize(others), ["token"], "inner"))
-    return members, materialize(_choose_prefixes(tokens))
+    # The smaller of two linked sets shares 2t / (1 + t) of itself, so two that share less never link.
+    is_loose = F.col("shared") * (ratio.numerator + ratio.denominator) < 2 * ratio.numerator * F.col("size")
+    return members, materialize(_choose_prefixes(tokens).withColumn("loose", is_loose))
 
 
 def _sharing_enough(tokens: DataFrame) -> DataFrame:
@@ -140,12 +144,14 @@ def _choose_prefixes(tokens: DataFrame) -> DataFrame:
     # No more documents than this can each take ``matches`` of the hits.
     candidates = F.least(F.col("postings"), F.floor(F.col("shingle_hits") / F.col("matches")))
     cost = F.col("postings") + candidates * F.col("length")
-    sets = options.groupBy("doc_id", "size").agg(
+    sets = options.groupBy("doc_id", "size", "shared").agg(
         F.min(F.when(F.col("matches") > 0, F.struct(cost, "prefix", "matches"))).alias("best"),
         F.sort_array(F.collect_list(F.struct("others", "token", "weight"))).alias("set"),
     )
     load = F.greatest(F.lit(1 / TILE_DOCUMENTS), F.size("set") / TILE_TOKENS)
-    return sets.select("doc_id", "size", "set.token", "set.weight", "best.prefix", "best.matches", load.alias("load"))
+    return sets.select(
+        "doc_id", "size", "shared", "set.token", "set.weight", "best.prefix", "best.matches", load.alias("load")
+    )
 
 
 def _prefix_postings(sets: DataFrame, *columns: Column | str) -> DataFrame:
@@ -154,27 +160,32 @@ def _prefix_postings(sets: DataFrame, *columns: Column | str) -> DataFrame:
 
 def _with_leaders(sets: DataFrame) -> DataFrame:
     """Of those that share a prefix token with a document, the one with the least of its own leads it."""
-    own_share = 1 - F.aggregate("weight", F.lit(0.0), lambda total, weight: total + weight) / F.col("size")
-    postings = _prefix_postings(sets.withColumn("own_share", own_share), "doc_id", "own_share")
+    postings = _prefix_postings(sets, "doc_id", F.expr("1 - shared / size AS own_share"))
     best = materialize(postings.groupBy("token").agg(F.min(F.struct("own_share", "doc_id")).alias("best")))
     leaders = lookup(postings, best, ["token"]).groupBy("doc_id").agg(F.min("best")["doc_id"].alias("leader"))
     return sets.join(leaders, "doc_id")
 
 
 def _links_between_cells(placed: DataFrame, work: partial, schema: str) -> DataFrame:
-    """Send each document to the cells that hold enough of its prefix. Of two cells, only one visits the other."""
-    placed = placed.withColumn("cell", F.struct("follows", "leader"))
-    cells = _prefix_postings(placed, "cell", "matches").groupBy("token", "cell").agg(F.min("matches").alias("least"))
+    """Send each document to the cells that hold enough of its prefix. Of two cells, only one visits the other.
+
+    A leader has up to three cells. Its followers need not meet each other, and loose documents need
+    not be visited, so only the cell of the others is compared with itself.
+    """
+    kind = F.when(F.col("follows"), _FOLLOWERS).when(F.col("loose"), _LOOSE).otherwise(_OTHERS)
+    placed = placed.withColumn("cell", F.struct(kind.alias("kind"), "leader"))
+    hosts = placed.where(F.col("cell.kind") != _LOOSE)
+    cells = _prefix_postings(hosts, "cell", "matches").groupBy("token", "cell").agg(F.min("matches").alias("least"))
     prefix = F.slice(F.arrays_zip("token", "weight"), 1, F.col("prefix"))
     probes = placed.select("doc_id", "matches", F.col("cell").alias("home"), F.inline(prefix))
     visits = (
         lookup(probes, materialize(cells), ["token"], "inner", unique=False)
-        .where("home < cell OR (home = cell AND NOT cell.follows)")
+        .where(f"home < cell OR (home = cell AND cell.kind = {_OTHERS})")
         .groupBy("doc_id", "cell")
         .agg((F.sum("weight") >= F.min(F.least("matches", "least"))).alias("promising"))
     )
     visitors = materialize(visits.where("promising").drop("promising")).join(placed.drop("cell"), "doc_id")
-    return apply_in_tiles(visitors, placed, "cell", "doc_id", work, schema)
+    return apply_in_tiles(visitors, hosts, "cell", "doc_id", work, schema)
 
 
 def _all_links(probes: pa.Table, indexed: pa.Table, ratio: Fraction) -> pa.Table:
