@@ -13,6 +13,8 @@ ship_by_value(__name__)
 NEAR_LINKS = 24
 FAR_LINKS = 4
 _SPLIT_STEPS = 6
+# A wide beam expands several centroids at once, so that it takes about this many steps.
+_STEPS_PER_BEAM = 16
 _BLOCK_ROWS = 512
 
 
@@ -31,7 +33,7 @@ class CentroidGraph(NamedTuple):
         entries = np.linspace(0, count - 1, max(beam, int(count**0.5))).round().astype(np.intp)
         reached = np.tile(entries, (len(points), 1))
         while True:
-            row, column = np.nonzero(~visited[rows, reached])
+            row, column = np.nonzero(~visited[rows, reached] & (np.diff(reached, prepend=-1) > 0))
             visited[rows, reached] = True
             measured = np.full(reached.shape, np.inf, np.float32)
             gaps = points[row] - self.centroids[reached[row, column]]
@@ -43,9 +45,9 @@ class CentroidGraph(NamedTuple):
             is_open = ~expanded[rows, found]
             if beam == count or not is_open.any():
                 return found, np.sqrt(distances)
-            nearest_open = found[rows, is_open.argmax(axis=1, keepdims=True)]
+            nearest_open = found[rows, np.argsort(~is_open, kind="stable")[:, : 1 + beam // _STEPS_PER_BEAM]]
             expanded[rows, nearest_open] = True
-            reached = self.links[nearest_open[:, 0]]
+            reached = np.sort(self.links[nearest_open].reshape(len(points), -1))
 
 
 def build_graph(points: np.ndarray, count: int, seed: int) -> CentroidGraph:
