@@ -35,7 +35,7 @@ def test_csv_files_on_storage_may_be_cut_at_any_line(spark, tmp_path, monkeypatc
     monkeypatch.setattr(csv_folders, "LINES_PER_CHUNK", 1)
     bodies = jumbles(['"', '"', '""', ",", "\n", "\n", "\r\n", "\r", "a", "\ufeff"], 400, longest=16)
     header = "\nheadline,url,tags\n"
-    files = [{"file_id": i, "target": "news_articles", "content": header + body} for i, body in enumerate(bodies)]
+    files = [{"file_id": i, "target": "news_articles", "content": header + b} for i, b in enumerate(bodies, -99)]
     (tmp_path / "news_articles").mkdir()
     for file in files:
         (tmp_path / "news_articles" / f"{file['file_id']}.csv").write_bytes(file["content"].encode())

@@ -7,6 +7,7 @@ parsed like a small delivered file, and the worst status among its blocks is the
 from __future__ import annotations
 
 import logging
+import string
 from collections.abc import Mapping
 from typing import NamedTuple
 
@@ -118,7 +119,10 @@ def _with_headers(blocks: DataFrame) -> DataFrame:
     )
 
 
-def _by_value(name: Column) -> Column:
-    """``name`` with its numbers padded to one width."""
-    padded = F.regexp_replace(name, r"\d++", "0" * _NUMBER_WIDTH + "$0")
-    return F.regexp_replace(padded, rf"0*(\d{{{_NUMBER_WIDTH},}}+)", "$1")
+def _by_value(path: Column) -> Column:
+    """``path`` with its numbers padded to one width, and inverted in a name that begins with a minus."""
+    widened = F.regexp_replace(path, r"\d++", "0" * _NUMBER_WIDTH + "$0")
+    padded = F.regexp_replace(widened, rf"0*(\d{{{_NUMBER_WIDTH},}}+)", "$1")
+    name = F.substring_index(padded, "/", -1)
+    name = F.when(name.startswith("-"), F.translate(name, string.digits, string.digits[::-1])).otherwise(name)
+    return F.concat(F.regexp_extract(padded, ".*/", 0), name)
