@@ -8,6 +8,7 @@ import inspect
 import json
 import logging
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,11 +23,11 @@ _MODULES = (
 _COMMON = ["spark", "data_dir"]
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
+def jobs(modules: Sequence[ModuleType] = _MODULES) -> dict[str, Callable[..., DataFrame]]:
     """Every public function of the job modules that takes a session and a data folder."""
     return {
         name: function
-        for module in _MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
@@ -35,24 +36,24 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = _MODULES) -> None:
+    options = vars(_parser(modules).parse_args(arguments))
     name, rows_shown, output = options.pop("job"), options.pop("show"), options.pop("output")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tickerloom").setLevel(logging.INFO)
 
     session = SparkSession.builder.appName(f"tickerloom {name}").config("spark.ui.enabled", options.pop("ui"))
-    result = jobs()[name](session.getOrCreate(), **options)
+    result = jobs(modules)[name](session.getOrCreate(), **options)
     if output:
         result.write.parquet(output)
     else:
         result.show(rows_shown)
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(modules: Sequence[ModuleType]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tickerloom", description="Turn prices and news into model-ready tables.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0].replace("%", "%%"), description=about)
         command.add_argument("data_dir", help="folder with the input tables, or a store")
