@@ -2,6 +2,7 @@
 
 import hashlib
 import re
+import runpy
 import zlib
 
 import numpy as np
@@ -114,3 +115,11 @@ def test_jobs_on_built_in_functions_run_no_python_on_executors(spark, sample_dat
 
     for plan in plans:
         assert not re.search("Python|InArrow|InPandas|Cartesian|NestedLoop", plan._jdf.queryExecution().toString())
+
+
+def test_a_job_runs_from_the_command_line(spark, folder, corpus, tmp_path, monkeypatch):
+    monkeypatch.setattr("sys.argv", ["llm", "line_dedup", folder, "--output", f"{tmp_path}/lines.parquet"])
+
+    runpy.run_module("tickerloom.llm", run_name="__main__")
+
+    assert len(records_of(tmp_path, "lines")) == len(corpus)

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerloom.llm.decontamination import find_contamination
+from tickerloom.llm.documents import read_input
 from tickerloom.llm.jaccard import near_duplicate_groups
 from tickerloom.llm.language import fit_language_model, identify_languages
 from tickerloom.llm.licenses import scan_licenses
@@ -24,10 +25,6 @@ QUERY_EVERY = 20
 MIN_QUALITY = 0.7
 
 
-def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{str(data_dir).rstrip('/')}/{name}.parquet")
-
-
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each document's words that lie in 13-word windows of benchmark items, and flag it from 5%."""
     found = find_contamination(read_input(spark, data_dir, "documents"), read_input(spark, data_dir, "benchmark"))
