@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerloom.llm.decontamination import decontaminate
+from tickerloom.llm.documents import read_input
 from tickerloom.llm.jaccard import drop_near_duplicates
-from tickerloom.llm.jobs import SOURCE_WEIGHTS, read_input
+from tickerloom.llm.jobs import SOURCE_WEIGHTS
 from tickerloom.llm.language import fit_language_model, identify_languages
 from tickerloom.llm.lines import remove_repeated_lines
 from tickerloom.llm.mixing import cycled_weights, mix_sources
