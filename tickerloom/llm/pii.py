@@ -14,9 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.llm.arrays import indexes, let, scan
-from tickerloom.llm.documents import id_and_text, one_row_per_id
+from tickerloom.llm.documents import id_and_text, join_decisions, one_row_per_id
 from tickerloom.operators.joins import lookup
-from tickerloom.runtime import materialize
+from tickerloom.runtime import materialize, materialize_alone
 
 ENTITY_KINDS = ("email", "ip", "card", "phone")
 TERM_KIND = "term"
@@ -42,15 +42,18 @@ def sanitize(
     discloses the entity if that happens in ``min_support`` different texts or more and it carries at
     least ``max_disclosure`` of the entity's information; at 1 it is never seen without the entity.
     In the documents where they meet, every use of the word is generalised to its first letters, or
-    removed if those disclose as much. Documents without an entity are never changed.
+    removed if those disclose as much. Documents without an entity are neither changed nor shuffled.
 
     Returns one row per id: doc_id, the sanitised ``text`` (null stays null), and ``spans`` of kind,
     start and end in code points of the original, by kind and then start. Spans of different kinds may
     overlap; in the text, the one that starts first and then the shorter one gives the mask.
     """
     texts = id_and_text(one_row_per_id(documents))
-    disclosing = materialize(_disclosing_terms(texts, max_disclosure, min_support, context_chars))
     text = F.col("text")
+    has_entities = F.size(entity_spans(text)) > 0
+    affected = materialize(texts.where(has_entities))
+    mentions = _mentions(affected, context_chars)
+    disclosing = materialize_alone(lambda: _disclosing_terms(texts, materialize(mentions), max_disclosure, min_support))
 
     def all_spans(entities: Column) -> Column:
         masked = F.transform(entities, lambda e: e.withField("value", F.format_string("[%s]", F.upper(e["kind"]))))
@@ -60,9 +63,11 @@ def sanitize(
     def without_value(span: Column) -> Column:
         return F.struct(*(span[name].alias(name) for name in ("kind", "start", "end")))
 
-    found = texts.join(disclosing, "doc_id", "left").withColumn("spans", let(entity_spans(text), all_spans))
-    spans = F.col("spans")
-    return found.select("doc_id", _rewrite(text, spans).alias("text"), F.transform(spans, without_value).alias("spans"))
+    found = join_decisions(affected, disclosing, "left").withColumn("spans", let(entity_spans(text), all_spans))
+    masked = found.select(
+        "doc_id", _rewrite(text, F.col("spans")).alias("text"), F.transform("spans", without_value).alias("spans")
+    )
+    return masked.unionByName(texts.where(~has_entities).withColumn("spans", F.array()))
 
 
 def entity_spans(text: Column) -> Column:
@@ -79,9 +84,8 @@ def entity_spans(text: Column) -> Column:
     )
 
 
-def _disclosing_terms(texts: DataFrame, max_disclosure: float, min_support: int, context_chars: int) -> DataFrame:
+def _disclosing_terms(texts: DataFrame, mentions: DataFrame, max_disclosure: float, min_support: int) -> DataFrame:
     """For each document that needs it, a map from its disclosing words to their ``replacements``."""
-    mentions = materialize(_mentions(texts, context_chars))
     counted = [F.count("*").alias("documents"), F.count_distinct("digest").alias("support")]
     supported = F.col("support") >= min_support
 
@@ -127,10 +131,10 @@ def _mentions(texts: DataFrame, reach: int) -> DataFrame:
             return F.struct(F.concat_ws(":", span["kind"], value).alias("entity"), _terms(whole_words).alias("terms"))
 
         padded = _fixed_width(F.concat(margin, text, margin))
-        return F.when(F.size(spans) > 0, let(padded, lambda wide: F.transform(spans, lambda s: mention(s, wide))))
+        return let(padded, lambda wide: F.transform(spans, lambda span: mention(span, wide)))
 
-    found = texts.select("doc_id", F.xxhash64(text).alias("digest"), let(entity_spans(text), describe).alias("found"))
-    mentions = found.select("doc_id", "digest", F.inline_outer("found")).where(F.col("entity").isNotNull())
+    digested = texts.withColumn("digest", F.xxhash64(text))
+    mentions = digested.select("doc_id", "digest", F.inline(let(entity_spans(text), describe)))
     terms = F.array_distinct(F.flatten(F.collect_list("terms")))
     return mentions.groupBy("doc_id", "digest", "entity").agg(terms.alias("terms"))
 
