@@ -30,7 +30,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete later runs of lines and recount ``n_chars``. A document goes only if that leaves it blank."""
+    """Delete later copies of lines and recount ``n_chars``. A document goes only if that leaves it blank."""
     cleaned = remove_repeated_lines(docs.select(COLUMNS))
     untouched = F.col("n_removed_lines") == 0
     n_chars = F.when(untouched, F.col("n_chars")).otherwise(F.length("text"))

@@ -88,11 +88,12 @@ def without_repeated_lines(texts: dict, min_run: int) -> list[dict]:
     for doc_id, text in sorted(texts.items()):
         lines, deleted = (text or "").split("\n"), set()
         filled = [(number, content) for number, line in enumerate(lines) if (content := line.strip(" \t\r\v\f"))]
-        for start in range(len(filled) - min_run + 1):
-            numbers, run = zip(*filled[start : start + min_run])
-            if run in seen:
-                deleted.update(range(numbers[0], numbers[-1] + 1))
-            seen.add(run)
+        for length in (min_run, min_run + 1):
+            for start in range(len(filled) - length + 1):
+                numbers, run = zip(*filled[start : start + length])
+                if run in seen:
+                    deleted.update(range(numbers[0], numbers[-1] + 1))
+                seen.add(run)
         left = "\n".join(line for number, line in enumerate(lines) if number not in deleted)
         rows.append({"doc_id": doc_id, "text": left if deleted else text, "n_removed_lines": len(deleted)})
     return rows

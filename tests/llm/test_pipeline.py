@@ -39,13 +39,22 @@ def test_each_planted_fault_is_removed_by_its_stage_and_clean_documents_stay(spa
     written = mixed.inputFiles()[0].rsplit("/", 2)[0]
     kept = [to_records(spark.read.parquet(f"{written}/{name}")) for name, _ in corpus_pipeline.STAGES[:-1]]
     gone = [sorted(set(rows) - {row["doc_id"] for row in stage}) for stage in kept]
-    assert gone == [[100], [100, 103], [100, 103, 104, 105], [100, 103, 104, 105, 106]]
+    assert gone == [[100], [100, 103, 105], [100, 103, 104, 105], [100, 103, 104, 105, 106]]
     assert all(row["n_chars"] == len(row["text"]) for row in kept[-1])
     assert [row["doc_id"] for row in kept[-1] if FOOTER in row["text"]] == [101]
     assert all(row in kept[-1] for row in to_records(mixed.drop("copy")))
     assert mixed.count() == pytest.approx(1.5 * len(kept[-1]), abs=3)
 
 
+def test_a_one_line_copy_and_a_repeated_paragraph_go_with_the_lines(spark, folder):
+    paragraph = prose(1, 60)
+    docs = documents(spark, {1: paragraph, 2: paragraph, 3: f"before\n{paragraph}\nafter"})
+
+    kept = corpus_pipeline.drop_repeated_lines(spark, docs, folder)
+
+    assert {row.doc_id: row.text for row in kept.collect()} == {1: paragraph, 3: "before\nafter"}
+
+
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES, ids=[name for name, _ in corpus_pipeline.STAGES])
 def test_odd_rows_and_an_empty_table(spark, folder, name, stage):
     expected = {

@@ -4,7 +4,8 @@ import pytest
 
 from tests.llm import brute_force
 from tests.llm.corpus import ODD_TEXTS, documents, jumbles, odd_documents, prose
-from tests.support import assert_same_rows, column
+from tests.support import assert_same_rows, column, run_sql
+from tickerloom.llm import jobs, jobs_sql
 from tickerloom.llm.lines import remove_repeated_lines
 from tickerloom.llm.sentences import SpanRule, remove_repeated_spans, split_sentences
 
@@ -23,15 +24,28 @@ def test_lines_match_brute_force(spark, as_if_large, min_run):
 def test_a_run_is_found_though_its_lines_first_occur_apart(spark):
     texts = {1: "a\nx\nb\ny\nc\nz\nd", 2: "p\na\nb\nc\nd", 3: "q\na\nb\n\nc\nd\nr", 4: "s\na\nb\nt"}
 
-    found = remove_repeated_lines(documents(spark, texts))
+    found = remove_repeated_lines(documents(spark, texts), min_run=3)
 
     assert column(found, "text", "doc_id") == [texts[1], texts[2], "q\nr", texts[4]]
+    assert column(remove_repeated_lines(documents(spark, texts)), "text", "doc_id") == [texts[1], "p", "q\nr", "s\nt"]
 
 
-def test_lines_of_odd_rows(spark):
-    found = remove_repeated_lines(odd_documents(spark))
+def test_repeats_of_one_or_two_lines_go(spark, tmp_path):
+    paragraph, spaced = prose(1, 60), "a\n\nb\n \n\nc"
+    texts = [paragraph, paragraph, f"p\n{paragraph}\nq", spaced, spaced, "r\na\nb\ns", "t\nc\n\na\nu\nt"]
+    documents(spark, dict(enumerate(texts))).toPandas().to_parquet(tmp_path / "documents.parquet")
 
-    assert_same_rows(found[LINE_RESULT], brute_force.without_repeated_lines(ODD_TEXTS, 3))
+    found = jobs.line_dedup(spark, tmp_path)
+
+    assert column(found, "text", "doc_id") == [paragraph, "", "p\nq", spaced, "", "r\ns", "t\n\nu"]
+    assert_same_rows(found, run_sql(str(tmp_path), jobs_sql.WITHOUT_REPEATED_LINES))
+
+
+@pytest.mark.parametrize("min_run", [1, 3])
+def test_lines_of_odd_rows(spark, min_run):
+    found = remove_repeated_lines(odd_documents(spark), min_run)
+
+    assert_same_rows(found[LINE_RESULT], brute_force.without_repeated_lines(ODD_TEXTS, min_run))
     assert len(found.columns) == len(odd_documents(spark).columns) and found.first().deleted == "mine"
     assert remove_repeated_lines(documents(spark, {})).isEmpty()
 

@@ -57,7 +57,7 @@ def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Delete later repeats of runs of three or more lines."""
+    """Delete later repeats of lines, single or in runs."""
     return remove_repeated_lines(read_input(spark, data_dir, "documents").select("doc_id", "text"))
 
 

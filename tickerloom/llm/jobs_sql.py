@@ -54,11 +54,15 @@ WITH lines AS (
     SELECT doc_id, unnest(parts) AS line, unnest(range(len(parts))) AS number
     FROM (SELECT doc_id, string_split(text, chr(10)) AS parts FROM documents)),
 runs AS (
-    SELECT doc_id, number, max(number) OVER three AS last_number, list(content) OVER three AS run
+    SELECT doc_id, number, content, max(number) OVER two AS last_number, list(content) OVER two AS run
     FROM (SELECT *, regexp_replace(line, '^[ \t\r\v\f]+|[ \t\r\v\f]+$', '', 'g') AS content FROM lines)
     WHERE content != ''
-    WINDOW three AS (PARTITION BY doc_id ORDER BY number ROWS BETWEEN CURRENT ROW AND 2 FOLLOWING)),
-later AS (FROM runs WHERE len(run) = 3 QUALIFY row_number() OVER (PARTITION BY run ORDER BY doc_id, number) > 1),
+    WINDOW two AS (PARTITION BY doc_id ORDER BY number ROWS BETWEEN CURRENT ROW AND 1 FOLLOWING)),
+later AS (
+    SELECT doc_id, number, number AS last_number FROM runs
+    QUALIFY row_number() OVER (PARTITION BY content ORDER BY doc_id, number) > 1
+    UNION ALL SELECT doc_id, number, last_number FROM runs
+    QUALIFY row_number() OVER (PARTITION BY run ORDER BY doc_id, number) > 1),
 deleted AS (SELECT DISTINCT doc_id, unnest(range(number, last_number + 1)) AS number, true AS gone FROM later)
 SELECT doc_id,
     if(count(line) > 0, coalesce(string_agg(line, chr(10) ORDER BY number) FILTER (gone IS NULL), ''), NULL) AS text,

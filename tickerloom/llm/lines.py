@@ -13,7 +13,7 @@ from tickerloom.runtime import materialize
 _PADDING = " \t\r\v\f"
 
 
-def remove_repeated_lines(documents: DataFrame, min_run: int = 3) -> DataFrame:
+def remove_repeated_lines(documents: DataFrame, min_run: int = 1) -> DataFrame:
     """Delete every run of at least ``min_run`` lines that occurs earlier, in the same or another document.
 
     Returns the documents with ``text`` rewritten and ``n_removed_lines`` added. Lines are compared
@@ -59,7 +59,7 @@ def _winnow(text: Column, window: int) -> Column:
 
         def anchor(at: Column) -> Column:
             before = F.least(at, F.lit(window - 1))
-            around = F.slice(lines, at - before + 1, before + window)
+            around = F.slice(lines, at - before + 1, before + max(window, 2))
             return F.struct(lines[at]["hash"].alias("fingerprint"), around.alias("around"), before.alias("at"))
 
         return F.transform(F.array_distinct(F.transform(indexes(F.size(lines) - window + 1), minimum)), anchor)
@@ -68,16 +68,21 @@ def _winnow(text: Column, window: int) -> Column:
 
 
 def _extend(anchors: DataFrame, window: int) -> DataFrame:
-    """Grow each anchor to the left and right into the windows that chose it. Longer runs are chains of these."""
+    """Grow each anchor to the left and right into the windows that chose it. Longer runs are chains of these.
+
+    Windows of one line do not overlap, so pairs count as well: they cover the blank lines inside a run.
+    """
     grown = anchors.withColumn("start", F.explode(indexes(F.size("around") - window + 1)))
     lines = F.slice("around", F.col("start") + 1, window)
     chose_anchor = F.col("start") + F.array_position(lines["hash"], F.array_min(lines["hash"])) - 1 == F.col("at")
-    return grown.where(chose_anchor).select(
+    width = F.explode(F.sequence(F.lit(1), F.size("around"))) if window == 1 else F.lit(window)
+    run = F.slice("around", F.col("start") + 1, F.col("width"))
+    return grown.where(chose_anchor).withColumn("width", width).select(
         "doc_id",
         "fingerprint",
-        F.xxhash64(lines["hash"]).alias("run"),
-        lines[0]["number"].alias("first_line"),
-        lines[window - 1]["number"].alias("last_line"),
+        F.xxhash64(run["hash"]).alias("run"),
+        run[0]["number"].alias("first_line"),
+        F.element_at(run, -1)["number"].alias("last_line"),
     )
 
 
