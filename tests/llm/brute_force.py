@@ -113,6 +113,21 @@ def repeated_sentences(sentences: dict, count: int, min_chars: int, enough_chars
     return removed
 
 
+def without_repeated_words(texts: dict, width: int) -> dict:
+    """By id, the text less every run of that many words that was seen before."""
+    seen, left = set(), {}
+    for doc_id, text in sorted(texts.items()):
+        own, removed = text.split(), set()
+        for start in range(len(own) - width + 1):
+            run = tuple(own[start : start + width])
+            if run in seen:
+                removed.update(range(start, start + width))
+            seen.add(run)
+        kept = (word for n, word in enumerate(re.findall(r"\S+\s*", text)) if n not in removed)
+        left[doc_id] = re.match(r"\s*", text)[0] + "".join(kept)
+    return left
+
+
 def _digits(value: str) -> list[int]:
     return [int(character) for character in value if character.isdigit()]
 

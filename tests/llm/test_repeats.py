@@ -1,5 +1,7 @@
 """Repeated runs of lines and of sentences go, and their first occurrence stays."""
 
+import random
+
 import pytest
 
 from tests.llm import brute_force
@@ -91,6 +93,31 @@ def test_passages_are_found_inside_sentences_and_in_text_without_stops(spark):
     assert all(row.text.split()[:30] == texts[row.doc_id].split()[:30] for row in found)
 
 
+def test_a_passage_goes_whole_at_any_offset_in_its_sentences(spark):
+    rng, texts, expected = random.Random(0), {}, {}
+    for n in range(500):
+        every = rng.randint(10, 60)
+        passage = " ".join(rng.choice("abcdefgh") * rng.randint(1, 5) + "." * (i % every == 9) for i in range(51))
+        for doc_id in (n, 500 + n):
+            before, after = f"p{doc_id} " * rng.randint(1, 25), f"q{doc_id} " * rng.randint(1, 25)
+            texts[doc_id] = f"{before}{passage} {after}"
+            expected[doc_id] = texts[doc_id] if doc_id == n else before + after
+
+    found = remove_repeated_spans(documents(spark, texts))
+
+    assert {row.doc_id: row.text for row in found.collect()} == expected
+
+
+def test_runs_of_words_match_brute_force(spark, as_if_large):
+    texts = jumbles(["a ", "a\n", " a\u00a0", "é. ", "é.  ", "A "], 400, longest=80)
+    texts |= {400: "z " * 500, 401: "x y z " * 90 + "w " + "x y z " * 90}
+
+    found = remove_repeated_spans(documents(spark, texts), SpanRule(10**6, 0, 10**6), enough_words=9).collect()
+
+    assert {row.doc_id: row.text for row in found} == brute_force.without_repeated_words(texts, 9)
+    assert all(row.n_removed_chars == len(texts[row.doc_id]) - len(row.text) for row in found)
+
+
 def test_spans_of_odd_rows(spark):
     found = remove_repeated_spans(odd_documents(spark))
 

@@ -1,4 +1,4 @@
-"""Remove passages that the corpus has already shown, by hashing sliding spans of sentences."""
+"""Remove passages that the corpus has already shown, by hashing sliding spans of sentences and of words."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ import re
 import zlib
 from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import pairwise
+from itertools import accumulate, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.llm.documents import id_and_text, join_decisions, one_row_per_id
-from tickerloom.llm.words import ranges, scramble, text_slices
+from tickerloom.llm.word_runs import later_word_runs
+from tickerloom.llm.words import ranges, run_starts, scramble, text_slices
 from tickerloom.operators.joins import lookup
 from tickerloom.runtime import materialize, materialize_alone, ship_by_value
 
@@ -47,22 +48,27 @@ class SpanRule(NamedTuple):
     enough_chars: int = 140
 
 
-def remove_repeated_spans(documents: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:
-    """Remove each sentence inside a passage that occurs earlier, in the same or another document.
+def remove_repeated_spans(documents: DataFrame, rule: SpanRule = SpanRule(), enough_words: int = 50) -> DataFrame:
+    """Remove each passage that occurs earlier, in the same or another document.
+
+    A passage is a run of sentences that meets ``rule``, or any run of ``enough_words`` words or more,
+    wherever in a sentence it begins and ends.
 
     Returns one row per id: doc_id, the remaining ``text``, ``n_removed_sentences`` and
     ``n_removed_chars``. Sentences are compared with their white space collapsed, and leave with the
     white space that follows them. Null and untouched texts come back as they were. Rows without an
-    id are left out and repeated rows count once.
+    id are left out and repeated rows count once. A sentence that reaches beyond a repeated run of
+    words loses only those words, and does not count as removed.
 
     The shortest passages that begin or end at each sentence are hashed; together they cover every
     longer one. Each is compared only with the earliest of its kind, however often it is repeated.
     """
-    if rule.sentences < 1 or rule.enough_chars < 1:
-        raise ValueError("A passage needs at least one sentence and one character")
+    if rule.sentences < 1 or rule.enough_chars < 1 or enough_words < 1:
+        raise ValueError("A passage needs at least one sentence, one word and one character")
     texts = id_and_text(one_row_per_id(documents))
-    removals = materialize_alone(lambda: _later_sentences(texts, rule))
-    return join_decisions(texts, removals, "left").mapInArrow(
+    sentences = materialize_alone(lambda: _later_sentences(texts, rule))
+    words = materialize_alone(lambda: later_word_runs(texts, enough_words))
+    return join_decisions(join_decisions(texts, sentences, "left"), words, "left").mapInArrow(
         _remove, "doc_id long, text string, n_removed_sentences long, n_removed_chars long"
     )
 
@@ -147,15 +153,28 @@ def _remove(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches):
         texts = batch["text"].to_pylist()
         sentences_gone, chars_gone = np.zeros((2, len(batch)), np.int64)
-        for row, removed in enumerate(batch["removed"].to_pylist()):
-            if removed:
-                text, removed = texts[row], set(removed)
-                kept = (sentence for i, sentence in enumerate(split_sentences(text)) if i not in removed)
-                texts[row] = text[: len(text) - len(text.lstrip())] + "".join(kept)
-                sentences_gone[row], chars_gone[row] = len(removed), len(text) - len(texts[row])
+        for row, (removed, word_runs) in enumerate(zip(batch["removed"].to_pylist(), batch["word_runs"].to_pylist())):
+            if removed or word_runs:
+                text = texts[row]
+                texts[row], sentences_gone[row] = _without(text, removed or [], word_runs or [])
+                chars_gone[row] = len(text) - len(texts[row])
         yield pa.record_batch({
             "doc_id": batch["doc_id"],
             "text": pa.array(texts, batch["text"].type),
             "n_removed_sentences": sentences_gone,
             "n_removed_chars": chars_gone,
         })
+
+
+def _without(text: str, sentences: list[int], word_runs: list[dict]) -> tuple[str, int]:
+    """The text less these sentences and runs of words, and how many sentences are wholly gone."""
+    gone, indent = np.zeros(len(text), bool), len(text) - len(text.lstrip())
+    sentence_starts = list(accumulate(map(len, split_sentences(text)), initial=indent))
+    for i in sentences:
+        gone[sentence_starts[i] : sentence_starts[i + 1]] = True
+    if word_runs:
+        word_starts = [*map(re.Match.start, _WORD.finditer(text)), len(text)]
+        for run in word_runs:
+            gone[word_starts[run["start"]] : word_starts[run["end"]]] = True
+    kept = (text[start:end] for start, end in pairwise([*run_starts(gone), len(text)]) if not gone[start])
+    return "".join(kept), int(np.logical_and.reduceat(gone, sentence_starts[:-1]).sum())
