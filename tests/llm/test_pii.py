@@ -40,6 +40,21 @@ def test_words_that_give_an_entity_away_are_generalised_or_removed(spark, as_if_
     assert "Harrowby" in strict.text and "Zyx" not in strict.text
 
 
+def test_a_word_discloses_an_entity_however_far_from_it(spark):
+    filler = "and so on " * 40
+    texts = {n: f"{n} {filler}" for n in range(300)}
+    texts |= {300 + n: f"Zyx {n} {filler}q@example.org 10.0.0.1" for n in range(3)}
+    texts |= {400 + n: f"{n} {filler}Vex 10.0.0.2" if n < 4 else f"Vex {n} {filler}10.0.0.2" for n in range(10)}
+    texts |= {500 + n: f"{n} {filler}Wub 10.0.0.3" if n < 9 else f"Wub {n} {filler}10.0.0.3" for n in range(10)}
+    texts[600] = f"Wub alone {filler}"
+
+    found = {row.doc_id: row.text for row in sanitize(documents(spark, texts)).collect()}
+
+    assert found[300] == f"[REMOVED] 0 {filler}[EMAIL] [IP]"
+    assert [n for n, text in found.items() if {"Zyx", "Vex", "Wub"} & set(text.split())] == [600]
+    assert all(filler in text for text in found.values())
+
+
 def test_a_text_with_very_many_entities(spark):
     text = " ".join(f"é{n}@example.org" for n in range(30_000))
 

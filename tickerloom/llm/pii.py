@@ -33,12 +33,10 @@ _TERM = _LETTER + "+"
 _SPANS = "array<struct<start int, end int, kind string, value string>>"
 
 
-def sanitize(
-    documents: DataFrame, max_disclosure: float = 0.9, min_support: int = 2, context_chars: int = 100
-) -> DataFrame:
+def sanitize(documents: DataFrame, max_disclosure: float = 0.9, min_support: int = 2) -> DataFrame:
     """Mask e-mail addresses, IP addresses, card and phone numbers, and the words that disclose them.
 
-    A word and an entity occur together where the word lies within ``context_chars`` of it. The word
+    A word and an entity occur together where one document holds both, however far apart. The word
     discloses the entity if that happens in ``min_support`` different texts or more and it carries at
     least ``max_disclosure`` of the entity's information; at 1 it is never seen without the entity.
     In the documents where they meet, every use of the word is generalised to its first letters, or
@@ -52,8 +50,10 @@ def sanitize(
     text = F.col("text")
     has_entities = F.size(entity_spans(text)) > 0
     affected = materialize(texts.where(has_entities))
-    mentions = _mentions(affected, context_chars)
-    disclosing = materialize_alone(lambda: _disclosing_terms(texts, materialize(mentions), max_disclosure, min_support))
+    mentions = _mentions(affected)
+    disclosing = materialize_alone(
+        lambda: _disclosing_terms(texts, affected, materialize(mentions), max_disclosure, min_support)
+    )
 
     def all_spans(entities: Column) -> Column:
         masked = F.transform(entities, lambda e: e.withField("value", F.format_string("[%s]", F.upper(e["kind"]))))
@@ -84,25 +84,34 @@ def entity_spans(text: Column) -> Column:
     )
 
 
-def _disclosing_terms(texts: DataFrame, mentions: DataFrame, max_disclosure: float, min_support: int) -> DataFrame:
+def _disclosing_terms(
+    texts: DataFrame, affected: DataFrame, mentions: DataFrame, max_disclosure: float, min_support: int
+) -> DataFrame:
     """For each document that needs it, a map from its disclosing words to their ``replacements``."""
     counted = [F.count("*").alias("documents"), F.count_distinct("digest").alias("support")]
     supported = F.col("support") >= min_support
+    each_form = F.explode(let(_terms(F.col("text")), _forms)).alias("form")
+    information = F.log(float(texts.count()) / F.col("with_entity"))
 
-    entities = mentions.groupBy("entity").agg(*counted).where(supported)
-    entities = materialize(entities.select("entity", F.col("documents").alias("with_entity")))
-    nearby = lookup(mentions, entities, ["entity"], "inner").withColumn("form", F.explode(_forms(F.col("terms"))))
-    nearby = materialize(nearby.drop("terms"))
-    together = nearby.groupBy("entity", "with_entity", "form").agg(*counted).where(supported)
-
-    forms = texts.select(F.explode(let(_terms(F.col("text")), _forms)).alias("form"))
-    forms = materialize(forms.groupBy("form").agg(F.count("*").alias("with_form")).where(f"with_form >= {min_support}"))
-    total = float(texts.count())
-    information = F.log(total / F.col("with_entity"))
-    mutual_information = information + F.log(F.col("documents") / F.col("with_form"))
-    risky = lookup(materialize(together), forms, ["form"], "inner").where(
-        (information > 0) & (mutual_information >= max_disclosure * information)
-    )
+    def discloses(documents: str) -> Column:
+        mutual_information = information + F.log(F.col(documents) / F.col("with_form"))
+        return (information > 0) & (mutual_information >= max_disclosure * information)
+
+    # Entities held by the very same documents are disclosed by the same words, so one stands for them all.
+    entities = mentions.groupBy("entity").agg(*counted, F.bit_xor(F.xxhash64("doc_id")).alias("holders"))
+    entities = entities.where(supported).groupBy("holders", F.col("documents").alias("with_entity"))
+    entities = materialize(entities.agg(F.min("entity").alias("entity")).drop("holders"))
+    held = materialize(lookup(mentions, entities, ["entity"], "inner"))
+
+    forms = texts.select(each_form).groupBy("form").agg(F.count("*").alias("with_form"))
+    forms = materialize(forms.where(f"with_form >= {min_support}"))
+    used = materialize(join_decisions(affected, held.select("doc_id"), "semi").select("doc_id", each_form))
+
+    # A form that is too common to disclose an entity even if all its documents held it is not counted.
+    pairs = join_decisions(lookup(used, forms, ["form"], "inner"), held, "inner")
+    pairs = materialize(pairs.where(discloses("with_entity")))
+    together = pairs.groupBy("entity", "with_entity", "form", "with_form").agg(*counted)
+    risky = together.where(supported & discloses("documents"))
 
     def replacements(risky_forms: Column) -> Column:
         def entry(term: Column) -> Column:
@@ -111,32 +120,24 @@ def _disclosing_terms(texts: DataFrame, mentions: DataFrame, max_disclosure: flo
 
         return F.map_from_entries(F.transform(F.filter(risky_forms, lambda form: ~form.endswith("*")), entry))
 
-    met = lookup(nearby, materialize(risky.select("entity", "form")), ["entity", "form"], "inner")
+    met = lookup(pairs, materialize(risky.select("entity", "form")), ["entity", "form"], "inner")
     per_document = met.groupBy("doc_id").agg(F.collect_set("form").alias("forms"))
     return per_document.select("doc_id", replacements(F.col("forms")).alias("replacements"))
 
 
-def _mentions(texts: DataFrame, reach: int) -> DataFrame:
-    """One row per document and entity, with the words that lie wholly within ``reach`` of it."""
-    text = F.col("text")
+def _mentions(texts: DataFrame) -> DataFrame:
+    """One row per document and entity, with a ``digest`` that copies of the text share."""
 
-    def describe(spans: Column) -> Column:
-        margin = F.lit(" " * (reach + 1))
+    def entity(span: Column) -> Column:
+        value = F.when(span["kind"].isin("card", "phone"), _digits(span["value"])).otherwise(F.lower(span["value"]))
+        return F.concat_ws(":", span["kind"], value)
 
-        def mention(span: Column, padded: Column) -> Column:
-            before = _cut(padded, span["start"], span["start"] + reach + 1)
-            after = _cut(padded, span["end"] + reach + 1, span["end"] + 2 * (reach + 1))
-            whole_words = F.regexp_replace(F.concat_ws(" ", before, after), rf"\A{_TERM}|{_TERM}\z", "")
-            value = F.when(span["kind"].isin("card", "phone"), _digits(span["value"])).otherwise(F.lower(span["value"]))
-            return F.struct(F.concat_ws(":", span["kind"], value).alias("entity"), _terms(whole_words).alias("terms"))
+    entities = F.array_distinct(F.transform(entity_spans(F.col("text")), entity))
 
-        padded = _fixed_width(F.concat(margin, text, margin))
-        return let(padded, lambda wide: F.transform(spans, lambda span: mention(span, wide)))
+    def mentions(digest: Column) -> Column:
+        return F.transform(entities, lambda name: F.struct(digest.alias("digest"), name.alias("entity")))
 
-    digested = texts.withColumn("digest", F.xxhash64(text))
-    mentions = digested.select("doc_id", "digest", F.inline(let(entity_spans(text), describe)))
-    terms = F.array_distinct(F.flatten(F.collect_list("terms")))
-    return mentions.groupBy("doc_id", "digest", "entity").agg(terms.alias("terms"))
+    return texts.select("doc_id", F.inline(let(F.xxhash64("text"), mentions)))
 
 
 def _terms(text: Column) -> Column:
