@@ -1,6 +1,7 @@
 """Licences are recognised through changes of form, and not through changes of wording."""
 
 import textwrap
+from importlib.resources import files
 
 from tests.llm.corpus import ODD_TEXTS, documents, odd_documents, prose
 from tickerloom.llm.license_texts import RESERVED, known_texts
@@ -41,6 +42,19 @@ def test_every_known_text_names_its_own_licence_alone(spark):
     assert scan(spark, [text for *_, text in known]) == [([name], category, True) for name, category, _ in known]
 
 
+def test_long_licences_match_as_a_whole(spark):
+    categories = dict.fromkeys(["Apache-2.0", "CC0-1.0", "Unlicense", "CC-BY-3.0"], "permissive")
+    categories |= dict.fromkeys(["GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0"], "copyleft")
+    categories |= dict.fromkeys(["CC-BY-SA-3.0", "CC-BY-SA-4.0"], "copyleft")
+    texts = [(files("tickerloom.llm") / "full_licenses" / f"{name}.txt").read_text("utf-8") for name in categories]
+    without_appendix, altered = texts[0].split("APPENDIX")[0].upper(), texts[2].replace("Anyone", "Nobody")
+
+    found = scan(spark, [*texts, without_appendix, altered])
+
+    whole = [([name], category, True) for name, category in categories.items()]
+    assert found == [*whole, whole[0], ([], "none", False)]
+
+
 def test_a_large_catalogue_of_ones_own(spark, as_if_large):
     entries = [("Mine", "restricted", "Ask me first."), ("Mine", "restricted", "ASK ME FIRST"), ("Blank", None, "...")]
     catalogue = spark.createDataFrame([*entries, (None, None, None)], "license string, category string, text string")

@@ -1,8 +1,9 @@
-"""The built-in catalogue: short licences in full, standard headers, and one-line notices made by rule."""
+"""The built-in catalogue: licences in full, standard headers, and one-line notices made by rule."""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from importlib.resources import files
 from itertools import product
 
 RESERVED = "LicenseRef-All-Rights-Reserved"
@@ -86,6 +87,9 @@ _COMMONS_LICENSES = ("BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND")
 _SUBJECTS = ("work", "project", "software", "file", "content")
 _VERBS = ("licensed", "released", "distributed", "available")
 
+# Copies of a licence often stop just before or after these lines, which follow its terms.
+_CLOSINGS = ("END OF TERMS AND CONDITIONS", "For more information, please refer to <http://unlicense.org/>")
+
 
 def known_texts() -> Iterator[tuple[str, str, str]]:
     """Each licence's identifier and category, with every text that states it."""
@@ -100,6 +104,19 @@ def known_texts() -> Iterator[tuple[str, str, str]]:
                 yield identifier, category, body.split("\n\n")[0]
             for title, reservation in product(["", names[0], f"The {names[0]}"], ("", "All rights reserved.")):
                 yield identifier, category, f"{title}\n\n{reservation}\n\n{body}"
+        for text in _full_texts(identifier):
+            yield identifier, category, text
+
+
+def _full_texts(identifier: str) -> Iterator[str]:
+    """The licence's text in ``full_licenses``, if it has one, with and without what follows its terms."""
+    file = files("tickerloom.llm") / "full_licenses" / f"{identifier}.txt"
+    if file.is_file():
+        text = file.read_text(encoding="utf-8")
+        yield text
+        for terms, closing, _ in map(text.partition, _CLOSINGS):
+            if closing:
+                yield from (terms, terms + closing)
 
 
 def _licenses() -> Iterator[tuple[str, str, list[str], str | None]]:
