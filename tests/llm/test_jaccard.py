@@ -5,12 +5,13 @@ from collections import Counter
 from fractions import Fraction
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm import brute_force
 from tests.llm.corpus import ODD_TEXTS, documents, edited, jumbles, odd_documents, prose
 from tests.support import assert_same_rows, column
-from tickerloom.llm import jaccard
+from tickerloom.llm import jaccard, shingle_sets
 from tickerloom.llm.components import connected_components, spanning_edges
 from tickerloom.llm.jaccard import near_duplicate_groups, similar_pairs
 
@@ -84,6 +85,41 @@ def test_neither_near_copies_nor_fillings_of_a_template_are_compared_pair_by_pai
     assert sum(pairs) < 2 * len(texts)
 
 
+def test_near_copies_that_share_an_edit_stay_with_their_group(spark):
+    tokens = {1: [10], 2: [10, 20], 3: [20], 4: [10, 30], 5: [30]}
+    rows = [(doc_id, held, len(held), doc_id / 10) for doc_id, held in tokens.items()]
+
+    led = jaccard._with_leaders(spark.createDataFrame(rows, "doc_id long, token array<long>, prefix int, rarity double"))
+
+    assert column(led, "leader", "doc_id") == [1] * 5
+
+
+@pytest.mark.parametrize("weight", [8, 2**24 + 1])
+def test_rare_edits_count_exactly_without_widening_the_matrices(monkeypatch, weight):
+    widths, add_products = [], jaccard._add_products
+    monkeypatch.setattr(jaccard, "_add_products", lambda *given: widths.append(len(given[-1])) or add_products(*given))
+    monkeypatch.setattr(jaccard, "_PAIRS_PER_STEP", 50)
+    alike = {"size": weight + 1, "weight": [1, weight], "prefix": 2, "matches": 1}
+    sets = pa.Table.from_pylist([{"doc_id": n, "token": [n // 2, -1], **alike} for n in range(200)])
+
+    links = jaccard._all_links(sets, sets, Fraction(4, 5)).to_pylist()
+
+    assert widths == [1, 1]
+    assert len(links) == 200 * 199
+    assert all(link["jaccard"] == (1 if link["a"] // 2 == link["b"] // 2 else weight / (weight + 2)) for link in links)
+
+
+def test_blocks_of_shingles_stay_full_with_many_buckets(spark):
+    batches = [pa.record_batch({"doc_id": [n], "text": [prose(n, 104)]}) for n in range(200)]
+    nothing_hot = spark.sparkContext.broadcast(np.zeros(0, np.uint64))
+
+    blocks = pa.Table.from_batches(shingle_sets._pack(batches, 5, 100, nothing_hot))
+
+    assert len(blocks) == 100
+    expected = sum(len(hashes) for _, _, hashes in shingle_sets._sets(batches, 5))
+    assert sum(map(len, blocks["shingles"].to_pylist())) == 8 * expected
+
+
 def test_odd_rows(spark):
     assert_same_rows(near_duplicate_groups(odd_documents(spark)), brute_force.near_duplicate_groups(ODD_TEXTS))
     assert near_duplicate_groups(documents(spark, {})).isEmpty()

@@ -5,8 +5,8 @@ of them lie in the prefix that leaves out only the last ``n - m``. A longer pref
 to scan but demands more matches, so fewer candidates are left to verify. Each document takes the
 length with the lowest estimated cost.
 
-Documents are laid out in cells around *leaders*, the most typical documents that share a prefix
-token with them. Candidates are counted and verified inside tiles of those cells, and never shuffled.
+Documents are laid out in cells around *leaders*, the most typical documents that their prefix
+tokens lead to. Candidates are counted and verified inside tiles of those cells, and never shuffled.
 Shingles are compared by 64-bit hashes.
 """
 
@@ -26,15 +26,18 @@ from tickerloom.llm.components import connected_components, relabel, spanning_ed
 from tickerloom.llm.documents import id_and_text, one_row_per_id
 from tickerloom.llm.shingle_sets import set_summaries, shared_tokens
 from tickerloom.llm.tiles import apply_in_tiles
-from tickerloom.llm.words import ranges
+from tickerloom.llm.words import ranges, run_starts
 from tickerloom.operators.joins import lookup
-from tickerloom.runtime import materialize, ship_by_value
+from tickerloom.runtime import fits_broadcast, materialize, ship_by_value
 
 ship_by_value(__name__)
 
 TILE_DOCUMENTS = 1000
 TILE_TOKENS = 500_000
 _TOKENS_PER_PRODUCT = 1024
+# A token that no more than this share of a tile's pairs have in common is not worth a matrix column.
+_RARE_SHARE = 0.001
+_PAIRS_PER_STEP = 500_000
 # Kinds of cells. Documents visit only cells that sort after their own.
 _LOOSE, _OTHERS, _FOLLOWERS = range(3)
 
@@ -47,6 +50,19 @@ class SimilarPairs(NamedTuple):
     pairs: DataFrame
 
 
+class _Postings(NamedTuple):
+    """One entry for each token of ``height`` sets."""
+
+    height: int
+    rows: np.ndarray
+    tokens: np.ndarray
+    weights: np.ndarray
+    in_prefix: np.ndarray
+
+    def where(self, chosen: np.ndarray) -> _Postings:
+        return _Postings(self.height, *(column[chosen] for column in self[1:]))
+
+
 def similar_pairs(documents: DataFrame, threshold: float = 0.8, shingle_words: int = 5) -> SimilarPairs:
     """Every link between different shingle sets; see :func:`near_duplicate_groups` for what links.
 
@@ -116,6 +132,9 @@ def _prepare(documents: DataFrame, ratio: Fraction, width: int) -> tuple[DataFra
 
     needed = F.expr(f"(size * {ratio.numerator} + {ratio.denominator - 1}) div {ratio.denominator}")
     distinct = members.where("doc_id = representative").select("doc_id", "size", needed.alias("needed"))
+    # Copies add nothing to their representative, but leaving them out is not worth a shuffle of the texts.
+    if fits_broadcast(copies := materialize(members.where("doc_id != representative").select("doc_id"))):
+        texts = texts.join(copies, "doc_id", "left_anti")
     tokens = shared_tokens(texts, width, summaries.agg(F.sum("size")).first()[0] or 0)
     tokens = materialize(_sharing_enough(tokens.join(distinct, "doc_id")))
     others = tokens.groupBy("token").agg((F.count("*") - 1).alias("others")).where("others > 0")
@@ -147,10 +166,12 @@ def _choose_prefixes(tokens: DataFrame) -> DataFrame:
     sets = options.groupBy("doc_id", "size", "shared").agg(
         F.min(F.when(F.col("matches") > 0, F.struct(cost, "prefix", "matches"))).alias("best"),
         F.sort_array(F.collect_list(F.struct("others", "token", "weight"))).alias("set"),
+        F.expr("(size - shared + sum(weight / (others + 1))) / size AS rarity"),
     )
     load = F.greatest(F.lit(1 / TILE_DOCUMENTS), F.size("set") / TILE_TOKENS)
     return sets.select(
-        "doc_id", "size", "shared", "set.token", "set.weight", "best.prefix", "best.matches", load.alias("load")
+        "doc_id", "size", "shared", "rarity", "set.token", "set.weight", "best.prefix", "best.matches",
+        load.alias("load"),
     )
 
 
@@ -159,11 +180,17 @@ def _prefix_postings(sets: DataFrame, *columns: Column | str) -> DataFrame:
 
 
 def _with_leaders(sets: DataFrame) -> DataFrame:
-    """Of those that share a prefix token with a document, the one with the least of its own leads it."""
-    postings = _prefix_postings(sets, "doc_id", F.expr("1 - shared / size AS own_share"))
-    best = materialize(postings.groupBy("token").agg(F.min(F.struct("own_share", "doc_id")).alias("best")))
-    leaders = lookup(postings, best, ["token"]).groupBy("doc_id").agg(F.min("best")["doc_id"].alias("leader"))
-    return sets.join(leaders, "doc_id")
+    """Each document picks the most typical one that shares a prefix token with it, and that one's pick leads it.
+
+    The most typical has the lowest ``rarity``: the mean, over its shingles, of one by their number of
+    documents. The second step keeps near copies that share an edit from splitting off into cells
+    of their own, each of which their whole group would have to visit.
+    """
+    postings = _prefix_postings(sets, "doc_id", "rarity")
+    best = materialize(postings.groupBy("token").agg(F.min(F.struct("rarity", "doc_id")).alias("best")))
+    picks = lookup(postings, best, ["token"]).groupBy("doc_id").agg(F.min("best")["doc_id"].alias("leader"))
+    picks = materialize(picks)
+    return sets.join(relabel(picks, "leader", picks.toDF("node", "label")), "doc_id")
 
 
 def _links_between_cells(placed: DataFrame, work: partial, schema: str) -> DataFrame:
@@ -202,44 +229,66 @@ def _verified_pairs(
     probes: pa.Table, indexed: pa.Table, ratio: Fraction, differing: str
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Row numbers and similarity of the linked pairs of a tile, among those that differ in a column."""
-
-    def outer(operation: np.ufunc, column: str) -> np.ndarray:
-        return operation.outer(probes[column].to_numpy(), indexed[column].to_numpy())
-
-    sizes_fit = ratio.denominator * outer(np.minimum, "size") >= ratio.numerator * outer(np.maximum, "size")
-    enough_matches = _overlaps(probes, indexed, prefixes_only=True) >= outer(np.minimum, "matches")
-    i, j = np.nonzero(outer(np.not_equal, differing) & sizes_fit & enough_matches)
-
-    (rows, row_of), (columns, column_of) = np.unique(i, return_inverse=True), np.unique(j, return_inverse=True)
-    common = _overlaps(probes.take(rows), indexed.take(columns))[row_of, column_of]
-    union = probes["size"].to_numpy()[i] + indexed["size"].to_numpy()[j] - common
-    linked = ratio.denominator * common >= ratio.numerator * union
-    return i[linked], j[linked], common[linked] / union[linked]
+    ours, theirs = _postings(probes, indexed)
+    a, b = probes["size"].to_numpy()[:, None], indexed["size"].to_numpy()
+    matches = _overlaps(ours.where(ours.in_prefix), theirs.where(theirs.in_prefix))
+    candidates = (matches >= probes["matches"].to_numpy()[:, None]) | (matches >= indexed["matches"].to_numpy())
+    candidates &= (ratio.denominator * a >= ratio.numerator * b) & (ratio.denominator * b >= ratio.numerator * a)
+    candidates &= probes[differing].to_numpy()[:, None] != indexed[differing].to_numpy()
+
+    common = _overlaps(ours.where(candidates.any(axis=1)[ours.rows]), theirs.where(candidates.any(axis=0)[theirs.rows]))
+    i, j = np.nonzero(candidates & ((ratio.numerator + ratio.denominator) * common >= ratio.numerator * (a + b)))
+    return i, j, common[i, j] / (a[i, 0] + b[j] - common[i, j])
+
+
+def _postings(*sides: pa.Table) -> list[_Postings]:
+    """The entries of each side's sets, with the tokens of all sides numbered from 0."""
+    tokens = [pc.list_flatten(sets["token"]).combine_chunks() for sets in sides]
+    numbers = pa.concat_arrays(tokens).dictionary_encode().indices.to_numpy().astype(np.intp)
+    postings = []
+    for sets, numbered in zip(sides, np.split(numbers, np.cumsum([len(part) for part in tokens]))):
+        lengths = pc.list_value_length(sets["token"]).to_numpy()
+        rows = np.repeat(np.arange(len(sets)), lengths)
+        in_prefix = ranges(-sets["prefix"].to_numpy(), lengths) < 0
+        postings.append(_Postings(len(sets), rows, numbered, pc.list_flatten(sets["weight"]).to_numpy(), in_prefix))
+    return postings
 
 
-def _overlaps(left: pa.Table, right: pa.Table, prefixes_only: bool = False) -> np.ndarray:
-    """The number of shingles that each left set shares with each right one, as matrix products."""
+def _overlaps(left: _Postings, right: _Postings) -> np.ndarray:
+    """The number of shingles that each left set shares with each right one.
 
-    def entries(sets: pa.Table) -> list[np.ndarray]:
-        lengths = pc.list_value_length(sets["token"]).to_numpy()
-        rows = np.repeat(np.arange(len(sets)), lengths)
-        tokens, weights = (pc.list_flatten(sets[name]).to_numpy() for name in ("token", "weight"))
-        kept = np.flatnonzero(ranges(0, lengths) < (sets["prefix"].to_numpy() if prefixes_only else lengths)[rows])
-        kept = kept[np.argsort(tokens[kept])]
-        return [rows[kept], tokens[kept], weights[kept]]
-
-    def dense(height: int, rows: np.ndarray, tokens: np.ndarray, weights: np.ndarray, block: np.ndarray) -> np.ndarray:
-        near = np.arange(np.searchsorted(tokens, block[0]), np.searchsorted(tokens, block[-1], "right"))
-        columns = np.searchsorted(block, tokens[near])
-        found = block[columns] == tokens[near]
-        matrix = np.zeros((height, len(block)))
-        matrix[rows[near[found]], columns[found]] = weights[near[found]]
-        return matrix
-
-    ours, theirs = entries(left), entries(right)
-    common = np.intersect1d(ours[1], theirs[1])
-    overlaps = np.zeros((len(left), len(right)))
-    for start in range(0, len(common), _TOKENS_PER_PRODUCT):
-        block = common[start : start + _TOKENS_PER_PRODUCT]
-        overlaps += dense(len(left), *ours, block) @ np.sign(dense(len(right), *theirs, block)).T
-    return overlaps.astype(np.int64)
+    Tokens that many pairs share go through matrix products. A large group of near copies also has
+    ever more edits that a few of its members share by chance, and those are added pair by pair.
+    """
+    overlaps = np.zeros((left.height, right.height), np.int64)
+    vocabulary = 1 + max(side.tokens.max(initial=0) for side in (left, right))
+    ours, theirs = (np.bincount(side.tokens, minlength=vocabulary) for side in (left, right))
+    is_common = ours * theirs > _RARE_SHARE * overlaps.size
+    if is_common.any():
+        _add_products(overlaps, left, right, np.flatnonzero(is_common))
+    if (is_rare := (ours * theirs > 0) & ~is_common).any():
+        _add_pairs(overlaps, left.where(is_rare[left.tokens]), right.where(is_rare[right.tokens]))
+    return overlaps
+
+
+def _add_products(overlaps: np.ndarray, left: _Postings, right: _Postings, tokens: np.ndarray) -> None:
+    # Single precision holds whole numbers exactly up to 2^24.
+    kind = np.float32 if left.weights.max() * _TOKENS_PER_PRODUCT <= 2**24 else np.float64
+    for start in range(0, len(tokens), _TOKENS_PER_PRODUCT):
+        block = tokens[start : start + _TOKENS_PER_PRODUCT]
+        # All other tokens go to a last column, which stays out of the product.
+        columns = np.full(1 + max(left.tokens.max(), right.tokens.max()), len(block))
+        columns[block] = np.arange(len(block))
+        ours, theirs = (np.zeros((side.height, len(block) + 1), kind) for side in (left, right))
+        ours[left.rows, columns[left.tokens]] = left.weights
+        theirs[right.rows, columns[right.tokens]] = 1
+        overlaps += (ours[:, :-1] @ theirs[:, :-1].T).astype(np.int64)
+
+
+def _add_pairs(overlaps: np.ndarray, left: _Postings, right: _Postings) -> None:
+    right = right.where(np.argsort(right.tokens))
+    firsts = np.searchsorted(right.tokens, left.tokens)
+    counts = np.searchsorted(right.tokens, left.tokens, "right") - firsts
+    for part in np.split(np.arange(len(counts)), run_starts(np.cumsum(counts) // _PAIRS_PER_STEP)[1:]):
+        ours, theirs = np.repeat(part, counts[part]), ranges(firsts[part], counts[part])
+        np.add.at(overlaps.reshape(-1), left.rows[ours] * right.height + right.rows[theirs], left.weights[ours])

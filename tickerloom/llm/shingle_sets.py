@@ -25,6 +25,8 @@ ship_by_value(__name__)
 SHINGLES_PER_BUCKET = 500_000
 BUCKETS_PER_TASK = 8
 MAX_HOT_SHINGLES = 2_000_000
+SHINGLES_PER_BLOCK = 500
+MAX_HELD_SHINGLES = 2_000_000
 
 
 def set_summaries(texts: DataFrame, width: int) -> DataFrame:
@@ -80,18 +82,31 @@ def _summarise(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[pa.Rec
 
 
 def _pack(batches: Iterable[pa.RecordBatch], width: int, buckets: int, hot: Broadcast) -> Iterator[pa.RecordBatch]:
-    for ids, owners, hashes in _sets(batches, width):
-        routes = np.where(_is_among(hashes, hot.value), hashes ^ scramble(ids)[owners], hashes)
+    for ids, hashes in _gathered(_sets(batches, width), min(buckets * SHINGLES_PER_BLOCK, MAX_HELD_SHINGLES)):
+        routes, is_hot = hashes.copy(), _is_among(hashes, hot.value)
+        routes[is_hot] ^= scramble(ids[is_hot])
         bucket = (routes % np.uint64(buckets)).astype(np.min_scalar_type(buckets))
         order = np.argsort(bucket, kind="stable")
         starts = run_starts(bucket[order])
         yield pa.record_batch({
             "bucket": bucket[order[starts]].astype(np.int32),
             "shingles": _blocks(hashes[order], starts),
-            "doc_ids": _blocks(ids[owners[order]], starts),
+            "doc_ids": _blocks(ids[order], starts),
         })
 
 
+def _gathered(sets: Iterable[tuple[np.ndarray, ...]], enough: int) -> Iterator[list[np.ndarray]]:
+    """The document and hash of ``enough`` shingles at a time, so that blocks stay full as buckets multiply."""
+    held, count = [], 0
+    for ids, owners, hashes in sets:
+        held.append((ids[owners], hashes))
+        if (count := count + len(hashes)) >= enough:
+            gathered, held, count = [np.concatenate(column) for column in zip(*held)], [], 0
+            yield gathered
+    if count:
+        yield [np.concatenate(column) for column in zip(*held)]
+
+
 def _blocks(values: np.ndarray, starts: np.ndarray) -> pa.Array:
     offsets = (np.append(starts, len(values)) * values.itemsize).astype(np.int32)
     return pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(values)])
