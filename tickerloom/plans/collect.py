@@ -226,8 +226,7 @@ def _news_writer(stories: DataFrame) -> DataFrameWriter:
 
 
 def _extract(store: Store, *kinds: str) -> DataFrame:
-    fetched = spread(store.read("feed_payloads"))
-    return materialize(payloads.extract(fetched, store.read("news_sources"), kinds))
+    return payloads.extract_once(store.read("feed_payloads"), store.read("news_sources"), kinds)
 
 
 def _entries(store: Store, *kinds: str) -> DataFrame:

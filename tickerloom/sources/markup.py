@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections.abc import Callable, Iterator
 from html.entities import html5
 from xml.etree import ElementTree
 
@@ -22,6 +23,7 @@ from tickerloom.runtime import ship_by_value
 ship_by_value(__name__)
 
 MALFORMED, NOT_A_FEED = "malformed", "not_a_feed"
+SLICE_BYTES = 2**19
 
 # Elements that can hold an entry's summary and time, in order of preference.
 SUMMARY_ELEMENTS = ("description", "summary", "content")
@@ -92,9 +94,21 @@ def as_entries(titles: Column, links: Column) -> Column:
     )
 
 
+def _map_in_slices(convert: Callable, values: pa.Array, result_type: pa.DataType) -> pa.Array:
+    """Convert the non-null values. As Python objects they take many times the room, so only a slice does at a time."""
+
+    def results(part: pa.Array) -> Iterator[pa.Array]:
+        if len(part) > 1 and part.nbytes > SLICE_BYTES:
+            yield from results(part[: len(part) // 2])
+            yield from results(part[len(part) // 2 :])
+        else:
+            yield pa.array([None if value is None else convert(value) for value in part.to_pylist()], result_type)
+
+    return pa.concat_arrays(list(results(values)))
+
+
 def _decode_lists(lists: pa.Array) -> pa.Array:
-    decoded = [texts and [text and _decode(text) for text in texts] for texts in lists.to_pylist()]
-    return pa.array(decoded, pa.list_(pa.string()))
+    return _map_in_slices(lambda texts: [text and _decode(text) for text in texts], lists, pa.list_(pa.string()))
 
 
 def _decode(text: str) -> str:
@@ -102,7 +116,7 @@ def _decode(text: str) -> str:
 
 
 def _parse_feeds(bodies: pa.Array) -> pa.Array:
-    return pa.array([None if body is None else _parse(body) for body in bodies.to_pylist()], _ARROW_FEED)
+    return _map_in_slices(_parse, bodies, _ARROW_FEED)
 
 
 def _parse(body: str) -> tuple[str | None, list[tuple]]:

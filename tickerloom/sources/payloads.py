@@ -12,6 +12,7 @@ from tickerloom.functions import text, urls
 from tickerloom.functions.dates import first_utc_day
 from tickerloom.operators.articles import deduplicate, is_relevant
 from tickerloom.operators.joins import first_per_key, lookup
+from tickerloom.runtime import materialize, session_setting, spread
 from tickerloom.schemas import data_columns
 from tickerloom.sources import markup
 
@@ -27,6 +28,8 @@ REJECT_COLUMNS = {"payload_rank": "bigint", "source_rank": "bigint", "reason": "
 
 MIN_TITLE_LENGTH = 10
 SUMMARY_LENGTH = 500
+# Spark would hand a Python worker ten thousand whole documents at once.
+BATCH_BYTES = 2 * 2**20
 
 # What tells a story from navigation on a listing page.
 MIN_ANCHOR_LENGTH = 20
@@ -63,7 +66,7 @@ def extract(
 ) -> DataFrame:
     """Read every payload once: a row per usable entry, and a row per payload with a ``problem``.
 
-    Materialize the result, then take :func:`candidates` and :func:`rejected` from it.
+    To take both :func:`candidates` and :func:`rejected` from the result, use :func:`extract_once`.
     """
     body = F.when(F.col("problem").isNull(), F.col("body"))
     is_listing = F.col("kind") == LISTING
@@ -83,6 +86,12 @@ def extract(
     return shape_articles(rows, "kind", "problem", resolve_root=resolve_root)
 
 
+def extract_once(payloads: DataFrame, sources: DataFrame, kinds: Sequence[str] | None = None) -> DataFrame:
+    """Materialize :func:`extract`, in batches so small that a worker's memory depends only on the longest payload."""
+    with session_setting(payloads.sparkSession, "spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES):
+        return materialize(extract(spread(payloads), sources, kinds))
+
+
 def shape_articles(rows: DataFrame, *extra: str, resolve_root: bool = False) -> DataFrame:
     """Turn each raw ``entry`` into article columns by its source's kind; mark the ``usable`` ones."""
     kind, link = F.col("kind"), F.col("entry.link")

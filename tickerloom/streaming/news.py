@@ -14,7 +14,7 @@ from tickerloom.operators import articles, deliveries
 from tickerloom.operators.columns import with_finite_numbers
 from tickerloom.operators.joins import first_per_key, lookup
 from tickerloom.operators.price_features import guarded_ratio
-from tickerloom.runtime import in_parallel, materialize, session_setting, spread
+from tickerloom.runtime import in_parallel, materialize, session_setting
 from tickerloom.sources import payloads
 from tickerloom.sources.store import Store
 from tickerloom.streaming.runner import StreamTable, newest_revision, read_stream, run_stream
@@ -56,7 +56,7 @@ def stream_collect_news(
         return first_per_key(payloads.first_links(rivals).select("fingerprint", "date", *ranks), ["fingerprint"], ranks)
 
     def collect(fetched: DataFrame, batch_id: int) -> None:
-        extracted = materialize(payloads.extract(spread(fetched), store.read("news_sources")))
+        extracted = payloads.extract_once(fetched, store.read("news_sources"))
         # Copies compete if they have one link or one fingerprint. Either way their links end alike.
         marks = {"fingerprint": fingerprint(), "link_end": F.xxhash64(F.substring_index("url", "|", -1))}
         new = materialize(could_win(extracted.where("usable").withColumns(marks)))
