@@ -33,6 +33,7 @@ def test_csv_files_are_split_as_the_csv_module_splits_them(spark, tmp_path):
 
 def test_csv_files_on_storage_may_be_cut_at_any_line(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(csv_folders, "LINES_PER_CHUNK", 1)
+    monkeypatch.setattr(csv_folders, "WHOLE_FILE_BYTES", 0)
     bodies = jumbles(['"', '"', '""', ",", "\n", "\n", "\r\n", "\r", "a", "\ufeff"], 400, longest=16)
     header = "\nheadline,url,tags\n"
     files = [{"file_id": i, "target": "news_articles", "content": header + b} for i, b in enumerate(bodies, -99)]

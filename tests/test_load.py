@@ -1,12 +1,13 @@
 """Checking CSV files, loading them, and the end-to-end runs."""
 
+import gzip
 from urllib.parse import unquote
 
 import pandas as pd
 import pytest
 
 from tests.brute_force import csv_load, feeds, fitting
-from tests.support import assert_same_rows, day, land, records_of, run_sql, to_records
+from tests.support import as_arrow, assert_same_rows, day, land, records_of, run_sql, to_records
 from tickerloom import schemas
 from tickerloom.plans import collect_sql, load, rebuild
 from tickerloom.plans.common_sql import CUTOFF
@@ -119,6 +120,7 @@ def test_what_the_collectors_export_loads_without_loss(spark, sample_data, tmp_p
 def test_a_large_file_on_storage_is_read_in_blocks_by_header_name_and_in_order(spark, tmp_path, configure, monkeypatch):
     configure("spark.sql.files.maxPartitionBytes", 1000)
     monkeypatch.setattr(csv_folders, "LINES_PER_CHUNK", 4)
+    monkeypatch.setattr(csv_folders, "WHOLE_FILE_BYTES", 0)
     content = "\ufeffVolume,Company,DATE\r\n" + "".join(f'{i}.0,"A ""b"",\r\n\nc",2021-01-04\r\n' for i in range(200))
     (tmp_path / "bars.csv").write_text(content + " \t\r\nNA,,2021-01-05", encoding="utf-8", newline="")
     locations = {"stock_prices": str(tmp_path / "bars.csv")}
@@ -131,6 +133,37 @@ def test_a_large_file_on_storage_is_read_in_blocks_by_header_name_and_in_order(s
     assert csv_folders.parse_folders(spark, locations).blocks.count() > 20
 
 
+def test_many_small_files_are_parsed_in_few_tasks(spark, tmp_path):
+    for number in range(4000):
+        (tmp_path / f"{number}.csv").write_text("Date,Close\n2021-01-04,1")
+    context, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
+
+    context.setLocalProperty("spark.jobGroup.id", "small files")
+    parsed = csv_folders.parse_folders(spark, {"stock_prices": str(tmp_path)})
+    context.setLocalProperty("spark.jobGroup.id", None)
+
+    stages = [stage for job in tracker.getJobIdsForGroup("small files") for stage in tracker.getJobInfo(job).stageIds]
+    assert max(tracker.getStageInfo(stage).numTasks for stage in stages) <= 2 * context.defaultParallelism + 8
+    assert parsed.blocks.where("row_count = 1").count() == parsed.files.where("status = 'ok'").count() == 4000
+
+
+def test_small_large_and_compressed_files_load_together_in_name_order(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_folders, "WHOLE_FILE_BYTES", 40)
+    # Files made up for the test, two of them deliberately faulty.
+    contents = ["\ufeffheadline\r\na", "headline\n" + "b\n" * 30, "url\nc", "\ufeff", 'url\n"d', ' \nurl\n"e\nf"\n']
+    (tmp_path / "news_articles").mkdir()
+    for number, content in enumerate(contents, 8):
+        suffix, encode = (".csv.gz", gzip.compress) if number == 10 else (".csv", bytes)
+        (tmp_path / "news_articles" / f"{number}{suffix}").write_bytes(encode(content.encode()))
+
+    report = load.load_csv_folders(spark, tmp_path, tmp_path / "store").collect()
+
+    assert sorted(row.status for row in report) == ["bad_header", "malformed", "ok", "ok", "ok", "ok"]
+    records = [{"headline": "a"}, *[{"headline": "b"}] * 30, {"url": "c"}, {"url": "e\nf"}]
+    expected = as_arrow("news_articles", [{"id": number, **record} for number, record in enumerate(records, 1)])
+    assert_same_rows(Store(spark, tmp_path, tmp_path / "store").read("news_articles"), expected)
+
+
 def test_a_folder_loads_its_good_files_and_quarantines_the_bad_ones(spark, tmp_path):
     # Deliberately faulty files, made up for the test.
     files = {

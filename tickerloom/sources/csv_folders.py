@@ -1,7 +1,8 @@
 """Checking and reading CSV files on storage, each by its own header and whatever its size.
 
-A file is cut into *blocks* of whole records. With the file's header put in front, each block is
-parsed like a small delivered file, and the worst status among its blocks is the file's.
+A large or compressed file is cut into *blocks* of whole records. With the file's header put in front,
+each block is parsed like a small delivered file, and the worst status among its blocks is the file's.
+A small file is one block, parsed by the task that reads it.
 """
 
 from __future__ import annotations
@@ -11,19 +12,24 @@ import string
 from collections.abc import Mapping
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickerloom import schemas
 from tickerloom.operators.columns import union_all
 from tickerloom.operators.joins import lookup
-from tickerloom.runtime import materialize, path_exists, small_table
+from tickerloom.runtime import for_each, input_files, materialize, path_exists, session_setting, small_table
 from tickerloom.sources import csv_delivery
 from tickerloom.sources.csv_delivery import OK, STATUSES
 
 log = logging.getLogger(__name__)
 
 LINES_PER_CHUNK = 4096
+WHOLE_FILE_BYTES = 2**18
+# Spark counts opening a file as 4 MB of reading, which would make a task of every 32 small files.
+OPEN_COST_BYTES = 2**15
+_COMPRESSED = r"(?i)\.(gz|gzip|bz2|deflate|lz4|lzo|snappy|zst|zstd)$"
 _FILE = ["target", "path"]
 _NUMBER_WIDTH = 20
 
@@ -41,6 +47,14 @@ class ParsedFolders(NamedTuple):
         return self.files.where(F.col("status") != OK).withColumnRenamed("status", "reason").join(parts, _FILE, "left")
 
 
+class _Location(NamedTuple):
+    """The names of all files at a location, the text of the small ones, and the lines of any others."""
+
+    listed: DataFrame
+    small_files: DataFrame
+    other_lines: DataFrame | None
+
+
 def parse_folders(spark: SparkSession, locations: Mapping[str, str]) -> ParsedFolders:
     """Parse the file, or all files in the folder, that ``locations`` names for each target table.
 
@@ -48,32 +62,60 @@ def parse_folders(spark: SparkSession, locations: Mapping[str, str]) -> ParsedFo
     """
     if unknown := set(locations) - set(schemas.DATED_TABLES):
         raise ValueError(f"CSV files cannot be loaded into {', '.join(sorted(unknown))}")
-    lines = [small_table(spark, [], "target string, path string, start bigint, line bigint, value string")]
-    listed = []
-    for target, location in locations.items():
-        reader = spark.read.options(lineSep="\n", recursiveFileLookup=True)
-        text = reader.text(location) if path_exists(spark, location) else None
-        if text is None or not (paths := text.inputFiles()):
-            log.warning("There is no CSV file for %s at %s", target, location)
-            continue
-        listed += [{"target": target, "path": path} for path in paths]
-        lines.append(text.selectExpr(
-            f"'{target}' AS target", "input_file_name() AS path", "input_file_block_start() AS start",
-            "monotonically_increasing_id() AS line", "value",
-        ))
-
-    blocks = _with_headers(_blocks(_chunks(union_all(lines))))
-    parsed = materialize(csv_delivery.parse_files(blocks, skip_blank_lines=True).drop("rejected_content"))
-    worst = parsed.groupBy(*_FILE).agg(
-        F.min_by("status", F.array_position(F.lit(list(STATUSES)), F.col("status"))).alias("status")
-    )
+    found = for_each(spark, list(locations), lambda target: _open(spark, target, locations[target]))
+    opened = [location for location in found.values() if location]
+    nothing = small_table(spark, [], "target string, path string, text string")
+    with session_setting(spark, "spark.sql.files.openCostInBytes", OPEN_COST_BYTES):
+        blocks = _parse_whole(union_all([nothing, *(location.small_files for location in opened)]))
+        statuses = blocks.select(*_FILE, "status")
+        if lines := [location.other_lines for location in opened if location.other_lines is not None]:
+            cut = _parse_cut(union_all(lines))
+            blocks, statuses = blocks.unionByName(cut.blocks), statuses.unionByName(cut.files)
+    listed = union_all([nothing.select(*_FILE), *(location.listed for location in opened)])
     # A file without a single line has no header.
-    files = small_table(spark, listed, "target string, path string").join(worst, _FILE, "left")
-    files = materialize(files.fillna("bad_header", "status"))
+    return ParsedFolders(materialize(listed.join(statuses, _FILE, "left").fillna("bad_header", "status")), blocks)
+
+
+def _open(spark: SparkSession, target: str, location: str) -> _Location | None:
+    """Filters on a file's size and name take effect before it is opened, so each is read one way only."""
+    reader = spark.read.format("binaryFile").options(recursiveFileLookup=True)
+    files = reader.load(location) if path_exists(spark, location) else None
+    if files is None or not (paths := input_files(files)):
+        log.warning("There is no CSV file for %s at %s", target, location)
+        return None
+    name = (f"'{target}' AS target", "input_file_name() AS path")
+    is_small = (F.col("_metadata.file_size") <= WHOLE_FILE_BYTES) & ~F.col("_metadata.file_name").rlike(_COMPRESSED)
+    lines = None
+    if not files.where(~is_small).isEmpty():
+        lines = spark.read.text(location, lineSep="\n", recursiveFileLookup=True).where(~is_small).selectExpr(
+            *name, "input_file_block_start() AS start", "monotonically_increasing_id() AS line", "value"
+        )
+    listed = spark.createDataFrame(pa.table({"path": paths})).selectExpr(name[0], "path")
+    return _Location(listed, files.where(is_small).selectExpr(*name, "string(content) AS text"), lines)
+
+
+def _parse_whole(files: DataFrame) -> DataFrame:
+    """Each file as one block. Like lines joined again, it has no byte-order mark and ends in a line break."""
+    text = F.col("text")
+    unmarked = files.withColumn("text", F.when(text.startswith("\ufeff"), F.substr(text, F.lit(2))).otherwise(text))
+    ended = F.when(text.endswith("\n"), text).otherwise(F.concat(text, F.lit("\n")))
+    return _parse(unmarked.where(text != "").withColumns({"text": ended, "content": ended, "block": F.lit("0")}))
+
+
+def _parse_cut(lines: DataFrame) -> ParsedFolders:
+    parsed = _parse(_with_headers(_blocks(_chunks(lines))))
+    worst = F.min_by("status", F.array_position(F.lit(list(STATUSES)), F.col("status")))
+    files = materialize(parsed.groupBy(*_FILE).agg(worst.alias("status")))
     judged = lookup(parsed.drop("status"), files, _FILE, "inner")
     return ParsedFolders(files, judged.withColumn("row_count", F.expr(f"if(status = '{OK}', row_count, 0L)")))
 
 
+def _parse(blocks: DataFrame) -> DataFrame:
+    file_id = F.concat_ws(" ", "target", _by_value(F.col("path")), "path", "block")
+    named = blocks.select(file_id.alias("file_id"), *_FILE, "text", "content")
+    return materialize(csv_delivery.parse_files(named, skip_blank_lines=True).drop("rejected_content"))
+
+
 def _chunks(lines: DataFrame) -> DataFrame:
     """Runs of consecutive lines, each with a ``place`` that orders it within its file."""
     place = F.format_string(f"%0{_NUMBER_WIDTH}d" * 2, "start", F.expr(f"line div {LINES_PER_CHUNK}"))
@@ -114,8 +156,7 @@ def _with_headers(blocks: DataFrame) -> DataFrame:
     return (
         lookup(blocks, materialize(headers), _FILE)
         .where("first IS NULL OR block >= first.block")
-        .withColumn("file_id", F.concat_ws(" ", "target", _by_value(F.col("path")), "path", "block"))
-        .select("file_id", *_FILE, "text", F.concat_ws("\n", header, "text").alias("content"))
+        .select(*_FILE, "block", "text", F.concat_ws("\n", header, "text").alias("content"))
     )
 
 
