@@ -7,7 +7,7 @@ import pytest
 
 from tests import awkward_tables
 from tests.support import day, land
-from tickerloom.plans import collect
+from tickerloom.plans import collect, maintain
 from tickerloom.sources import markup, payloads
 
 # A feed of about 100 kB, made up for the test.
@@ -56,3 +56,9 @@ def test_only_a_slice_of_a_batch_becomes_python_objects(convert, value):
 
 def test_publishing_parses_few_feeds_at_a_time(spark, many_feeds):
     assert collect.publish_datasets(spark, many_feeds).where("dataset = 'all_news'").first().row_count == 1
+
+
+def test_the_daily_run_parses_few_feeds_at_a_time(spark, many_feeds):
+    days = maintain.refresh_all_tables(spark, many_feeds)
+
+    assert days.where(f"table_name = 'news_articles' AND date = '{FETCHED_ON}'").first().inserted_rows == 1

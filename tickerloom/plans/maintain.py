@@ -18,7 +18,7 @@ from tickerloom.operators.columns import keep_columns, union_all, with_finite_nu
 from tickerloom.operators.joins import lookup
 from tickerloom.operators.price_features import STOCK_FEATURES, add_price_features, add_stock_features
 from tickerloom.plans.features import ADD_FEATURES, FEATURE_COLUMNS
-from tickerloom.runtime import for_each, in_parallel, materialize, scratch_scope, spread, tuned_for_wide_rows
+from tickerloom.runtime import for_each, in_parallel, materialize, scratch_scope, tuned_for_wide_rows
 from tickerloom.schemas import BAR_VALUES
 from tickerloom.sources import payloads
 from tickerloom.sources.store import Store
@@ -154,7 +154,7 @@ def _new_headlines(store: Store, stored: DataFrame) -> DataFrame:
 
 def _new_articles(store: Store, stored: DataFrame) -> DataFrame:
     """The relevant stories that no stored article repeats. Payloads that failed are set aside."""
-    extracted = materialize(payloads.extract(spread(store.read("feed_payloads")), store.read("news_sources")))
+    extracted = payloads.extract_once(store.read("feed_payloads"), store.read("news_sources"))
     store.replace("rejected_payloads", payloads.rejected(extracted))
     relevant = payloads.best_copies(extracted).where("relevant")
     new = materialize(merge.absent_keys(relevant, stored.select(fingerprint().alias("fingerprint")), ["fingerprint"]))
