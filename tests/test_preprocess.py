@@ -4,6 +4,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.brute_force import fitting
@@ -177,3 +178,19 @@ def test_approximate_quartiles_are_within_their_rank_error(spark, data_dir, tmp_
     for split, rows in bars.groupby("split"):
         written = Store(spark, data_dir, tmp_path).read_whole(f"{split}_scaled_bars")
         assert_same_rows(written, rows.drop(columns="split"))
+
+
+def test_texts_and_date_features_are_not_copied_row_by_row_before_fitting(spark, awkward_data, monkeypatch):
+    scratch_tables, write = [], DataFrameWriter.parquet
+
+    def record(writer, folder):
+        write(writer, folder)
+        scratch_tables.append(set(writer._df.columns))
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    monkeypatch.setattr(Imputer, "transform", lambda self, rows, for_reuse: rows)
+
+    assert preprocess.preprocess_all_tables(spark, awkward_data).count() == 8
+
+    assert any("daily_return" in columns for columns in scratch_tables)
+    assert not any("headline" in columns or {"id", "year"} <= columns for columns in scratch_tables)

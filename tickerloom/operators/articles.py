@@ -11,7 +11,7 @@ from tickerloom.defaults import FILTER_KEYWORDS, REPORT_KEYWORDS
 from tickerloom.functions import text
 from tickerloom.operators.columns import keep_columns
 from tickerloom.operators.joins import first_per_key
-from tickerloom.runtime import constant, parallelism, small_table
+from tickerloom.runtime import constant, materialize, parallelism, small_table
 
 ARCHIVE_FEATURES = ("headline_len", "daily_article_count")
 ARTICLE_FEATURES = (*ARCHIVE_FEATURES, "daily_source_count")
@@ -101,19 +101,23 @@ def add_keyword_trends(days: DataFrame) -> DataFrame:
     ).withColumn("occurrences_ratio", F.expr("occurrences / (occurrences_ma_7 + 1)"))
 
 
-def add_article_features(articles: DataFrame) -> DataFrame:
+def add_article_features(articles: DataFrame, for_reuse: bool = False) -> DataFrame:
     """Add the headline's length, and how many articles and sources the article's day had."""
-    return _add_daily(articles, ARTICLE_FEATURES, F.count_distinct("source").alias("daily_source_count"))
+    return _add_daily(articles, ARTICLE_FEATURES, for_reuse, F.count_distinct("source").alias("daily_source_count"))
 
 
-def add_archive_features(headlines: DataFrame) -> DataFrame:
+def add_archive_features(headlines: DataFrame, for_reuse: bool = False) -> DataFrame:
     """Add the headline's length, and how many headlines its day had over all tickers."""
-    return _add_daily(headlines, ARCHIVE_FEATURES)
+    return _add_daily(headlines, ARCHIVE_FEATURES, for_reuse)
 
 
-def _add_daily(rows: DataFrame, features: Sequence[str], *totals: Column) -> DataFrame:
-    """The calendar bounds the daily totals, so they are broadcast and the text is not shuffled."""
+def _add_daily(rows: DataFrame, features: Sequence[str], for_reuse: bool, *totals: Column) -> DataFrame:
+    """The calendar bounds the daily totals, so they are broadcast and the text is not shuffled.
+
+    With ``for_reuse`` they are computed once and kept, which makes the result cheap to read again.
+    """
     dated = rows.where("date IS NOT NULL")
     daily = dated.groupBy("date").agg(F.count("*").alias("daily_article_count"), *totals)
+    daily = materialize(daily) if for_reuse else daily
     measured = rows.drop(*features).withColumn("headline_len", F.length("headline"))
     return keep_columns(measured.join(F.broadcast(daily), "date", "left"), [*rows.columns, *features])

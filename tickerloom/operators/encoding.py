@@ -82,11 +82,14 @@ def date_dimension(dates: DataFrame, holidays: DataFrame | None = None) -> DataF
 
 
 def add_date_features(
-    rows: DataFrame, features: Sequence[str] = DATE_FEATURES, dates: DataFrame | None = None
+    rows: DataFrame, features: Sequence[str] = DATE_FEATURES, dates: DataFrame | None = None, for_reuse: bool = False
 ) -> DataFrame:
-    """Add or renew date features. ``dates`` may be a cheaper source of the rows' dates."""
+    """Add or renew date features. ``dates`` may be a cheaper source of the rows' dates.
+
+    With ``for_reuse``, each day's features are computed once and kept.
+    """
     days = keep_columns(date_dimension(rows if dates is None else dates), ["date", *features])
-    joined = rows.drop(*features).join(F.broadcast(days), "date", "left")
+    joined = rows.drop(*features).join(F.broadcast(materialize(days) if for_reuse else days), "date", "left")
     return keep_columns(joined, [*rows.columns, *features])
 
 

@@ -18,6 +18,7 @@ from tickerloom.operators.columns import keep_columns
 from tickerloom.operators.encoding import DATE_FEATURES, add_date_features
 from tickerloom.operators.series import BY_DATE, Series
 from tickerloom.operators.weighted_mean import memory, with_weighted_means
+from tickerloom.runtime import materialize
 from tickerloom.schemas import BAR_VALUES
 
 WINDOWS = (7, 14, 30)
@@ -47,9 +48,13 @@ INDICATOR_FEATURES = (
 )
 
 
-def add_stock_features(bars: DataFrame) -> DataFrame:
-    """Add every price, volume and date feature of the stock table."""
-    featured = add_date_features(add_price_features(bars), dates=bars)
+def add_stock_features(bars: DataFrame, for_reuse: bool = False) -> DataFrame:
+    """Add every price, volume and date feature of the stock table.
+
+    With ``for_reuse`` they are computed once and kept: the date features by day, the others by bar.
+    """
+    priced = add_price_features(bars)
+    featured = add_date_features(materialize(priced) if for_reuse else priced, dates=bars, for_reuse=for_reuse)
     return keep_columns(featured, [*bars.columns, *STOCK_FEATURES])
 
 
@@ -97,12 +102,13 @@ def add_price_features(
 
 
 def add_indicator_features(
-    bars: DataFrame, key: str = "indicator", volatility: str = "avg"
+    bars: DataFrame, key: str = "indicator", volatility: str = "avg", for_reuse: bool = False
 ) -> DataFrame:
     """Add returns, lagged levels, moving means and a weighted mean of each indicator's close.
 
     ``indicator_vol_7d`` is by default the mean of the last seven returns, which is what existing
     models were trained on. Pass ``volatility="stddev_samp"`` for their deviation.
+    With ``for_reuse`` the features are computed once and kept.
     """
     series = _known_values(Series.of(bars, [key], lookback=1 + memory([INDICATOR_SPAN])), key)
     series = series.with_columns(
@@ -116,7 +122,8 @@ def add_indicator_features(
     )
     series = series.with_columns(indicator_vol_7d=series.trailing(volatility, "indicator_return", 7))
     series = with_weighted_means(series, "indicator_return", {"indicator_ewm_12": INDICATOR_SPAN})
-    return keep_columns(series.finish(), [*bars.columns, *INDICATOR_FEATURES])
+    featured = keep_columns(series.finish(), [*bars.columns, *INDICATOR_FEATURES])
+    return materialize(featured) if for_reuse else featured
 
 
 def add_carried_weighted_mean(bars: DataFrame, key: str = "indicator") -> DataFrame:

@@ -66,13 +66,14 @@ class SplitTables:
 
 
 @scratch_scope()
-def write_split_tables(
-    store: Store, name: str, featured: DataFrame, cutoff: datetime.date, is_stored: bool = True
-) -> SplitTables:
-    """Replace ``train_<name>`` and ``test_<name>``, and ``fit_<name>`` with a report on each column."""
+def write_split_tables(store: Store, name: str, featured: DataFrame, cutoff: datetime.date) -> SplitTables:
+    """Replace ``train_<name>`` and ``test_<name>``, and ``fit_<name>`` with a report on each column.
+
+    ``featured`` is read several times.
+    """
     if name == "stock_prices":
         featured = featured.where("ticker IS NOT NULL")
-    fitted, ready = Preprocessor.fit_transform(featured, cutoff, SERIES_KEYS.get(name), is_stored)
+    fitted, ready = Preprocessor.fit_transform(featured, cutoff, SERIES_KEYS.get(name), is_stored=True)
     for line in fitted.imputer.report():
         log.info("%s: %s", name, line)
     if not fitted.imputer.profile.rows:
@@ -128,14 +129,14 @@ def preprocess_all_tables(
     """Write all eight model-ready tables with one cutoff, and describe them."""
 
     def describe(name: str, rows: DataFrame, fitted: Preprocessor) -> DataFrame:
-        nulls = " + ".join(["0", *(f"int({column} IS NULL)" for column in numeric_columns(rows))])
+        nulls = " + ".join(["0L", *(f"(count(*) - count({column}))" for column in numeric_columns(rows))])
         return rows.selectExpr(
             f"'{name}' AS table_name",
             f"DATE '{fitted.cutoff}' AS cutoff_date",
             "count(*) AS row_count",
             "min(date) AS first_date",
             "max(date) AS last_date",
-            f"coalesce(sum({nulls}), 0) AS null_cells",
+            f"{nulls} AS null_cells",
             f"'{','.join(fitted.imputer.dropped)}' AS dropped_columns",
         )
 
@@ -289,7 +290,7 @@ def _preprocess(store: Store, train_share: float, *names: str) -> list[SplitTabl
     cutoff = required_cutoff_date(store.read("stock_prices"), train_share)
 
     def prepare(name: str) -> SplitTables:
-        return write_split_tables(store, name, ADD_FEATURES[name](store.read(name)), cutoff, is_stored=False)
+        return write_split_tables(store, name, ADD_FEATURES[name](store.read(name), for_reuse=True), cutoff)
 
     with tuned_for_wide_rows(store.spark):
         return list(for_each(store.spark, names, prepare).values())
