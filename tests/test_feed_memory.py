@@ -7,7 +7,7 @@ import pytest
 
 from tests import awkward_tables
 from tests.support import day, land
-from tickerloom.plans import collect, maintain
+from tickerloom.plans import collect, maintain, rebuild
 from tickerloom.sources import markup, payloads
 
 # A feed of about 100 kB, made up for the test.
@@ -62,3 +62,7 @@ def test_the_daily_run_parses_few_feeds_at_a_time(spark, many_feeds):
     days = maintain.refresh_all_tables(spark, many_feeds)
 
     assert days.where(f"table_name = 'news_articles' AND date = '{FETCHED_ON}'").first().inserted_rows == 1
+
+
+def test_collecting_and_loading_parses_few_feeds_at_a_time(spark, many_feeds):
+    assert rebuild.collect_and_load(spark, many_feeds).where("table_name = 'news_articles'").first().row_count == 1
