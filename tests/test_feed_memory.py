@@ -66,3 +66,7 @@ def test_the_daily_run_parses_few_feeds_at_a_time(spark, many_feeds):
 
 def test_collecting_and_loading_parses_few_feeds_at_a_time(spark, many_feeds):
     assert rebuild.collect_and_load(spark, many_feeds).where("table_name = 'news_articles'").first().row_count == 1
+
+
+def test_entries_are_parsed_from_few_feeds_at_a_time(spark, many_feeds):
+    assert collect.feed_entries(spark, many_feeds).count() == FETCHES
