@@ -6,7 +6,7 @@ import pyarrow as pa
 import pytest
 
 from tests import awkward_tables
-from tests.support import day, land
+from tests.support import day, land, records_of
 from tickerloom.plans import collect, maintain, rebuild
 from tickerloom.sources import markup, payloads
 
@@ -39,6 +39,13 @@ def many_feeds(tmp_path, monkeypatch) -> str:
     return land(tmp_path, **(awkward_tables.build() | fetched))
 
 
+@pytest.fixture
+def many_cut_feeds(tmp_path_factory, many_feeds) -> str:
+    """The same feeds and parser, with each feed's end deliberately cut off for the test."""
+    cut = [payload | {"body": payload["body"][:-3]} for payload in records_of(many_feeds, "feed_payloads")]
+    return land(tmp_path_factory.mktemp("cut"), feed_payloads=cut, news_sources=records_of(many_feeds, "news_sources"))
+
+
 @pytest.mark.parametrize(
     ("convert", "value"), [(markup._parse_feeds, FEED), (markup._decode_lists, [FEED])], ids=["feeds", "anchors"]
 )
@@ -70,3 +77,15 @@ def test_collecting_and_loading_parses_few_feeds_at_a_time(spark, many_feeds):
 
 def test_entries_are_parsed_from_few_feeds_at_a_time(spark, many_feeds):
     assert collect.feed_entries(spark, many_feeds).count() == FETCHES
+
+
+def test_rejects_are_found_in_few_feeds_at_a_time(spark, many_cut_feeds):
+    rejects = collect.rejected_payloads(spark, many_cut_feeds)
+
+    assert sorted(rejects.collect()) == [(n, 1, markup.MALFORMED) for n in range(FETCHES)]
+
+
+def test_articles_are_salvaged_from_few_feeds_at_a_time(spark, many_cut_feeds):
+    articles = collect.recover_malformed_payloads(spark, many_cut_feeds).select("payload_rank", "url")
+
+    assert sorted(articles.collect()) == [(n, "https://site.example/moon") for n in range(FETCHES)]

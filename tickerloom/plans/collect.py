@@ -104,7 +104,8 @@ def recover_malformed_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
 def rejected_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every fetch that brought no readable document, with the reason."""
     fetched = spread(read_table(spark, data_dir, "feed_payloads"))
-    return payloads.rejected(payloads.extract(fetched, read_table(spark, data_dir, "news_sources")))
+    extracted = payloads.extract(fetched, read_table(spark, data_dir, "news_sources"))
+    return payloads.rejected(payloads.materialize_parsed(extracted.select("payload_rank", "source_rank", "problem")))
 
 
 def collect_news(

@@ -87,9 +87,17 @@ def extract(
 
 
 def extract_once(payloads: DataFrame, sources: DataFrame, kinds: Sequence[str] | None = None) -> DataFrame:
-    """Materialize :func:`extract`, in batches so small that a worker's memory depends only on the longest payload."""
-    with session_setting(payloads.sparkSession, "spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES):
-        return materialize(extract(spread(payloads), sources, kinds))
+    """Materialize :func:`extract`."""
+    return materialize_parsed(extract(spread(payloads), sources, kinds))
+
+
+def materialize_parsed(rows: DataFrame) -> DataFrame:
+    """Materialize parsed ``rows``, in batches so small that a worker's memory depends only on the longest payload.
+
+    Filter on parsed columns afterwards, or Spark parses again for the filter, in one more worker per task.
+    """
+    with session_setting(rows.sparkSession, "spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES):
+        return materialize(rows)
 
 
 def shape_articles(rows: DataFrame, *extra: str, resolve_root: bool = False) -> DataFrame:

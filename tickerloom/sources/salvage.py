@@ -29,7 +29,7 @@ def salvage(fetched: DataFrame, sources: DataFrame) -> DataFrame:
     is_listing = F.col("kind") == payloads.LISTING
     found = (_from_feeds(received.where(~is_listing)), _from_pages(received.where(is_listing)))
     feeds, pages = (payloads.shape_articles(rows, "complete") for rows in found)
-    return feeds.unionByName(pages).where("usable").drop("usable")
+    return payloads.materialize_parsed(feeds.unionByName(pages)).where("usable").drop("usable")
 
 
 def _from_pages(pages: DataFrame) -> DataFrame:
