@@ -26,6 +26,8 @@ from tickerloom.sources.csv_delivery import OK, STATUSES
 log = logging.getLogger(__name__)
 
 LINES_PER_CHUNK = 4096
+# Spark would read thousands of chunks or blocks at once, which is millions of lines.
+BLOCKS_PER_BATCH = 8
 WHOLE_FILE_BYTES = 2**18
 # Spark counts opening a file as 4 MB of reading, which would make a task of every 32 small files.
 OPEN_COST_BYTES = 2**15
@@ -103,17 +105,18 @@ def _parse_whole(files: DataFrame) -> DataFrame:
 
 
 def _parse_cut(lines: DataFrame) -> ParsedFolders:
-    parsed = _parse(_with_headers(_blocks(_chunks(lines))))
+    parsed = _parse(_with_headers(_blocks(_chunks(lines))), BLOCKS_PER_BATCH)
     worst = F.min_by("status", F.array_position(F.lit(list(STATUSES)), F.col("status")))
     files = materialize(parsed.groupBy(*_FILE).agg(worst.alias("status")))
     judged = lookup(parsed.drop("status"), files, _FILE, "inner")
     return ParsedFolders(files, judged.withColumn("row_count", F.expr(f"if(status = '{OK}', row_count, 0L)")))
 
 
-def _parse(blocks: DataFrame) -> DataFrame:
+def _parse(blocks: DataFrame, batch_rows: int | None = None) -> DataFrame:
     file_id = F.concat_ws(" ", "target", _by_value(F.col("path")), "path", "block")
     named = blocks.select(file_id.alias("file_id"), *_FILE, "text", "content")
-    return materialize(csv_delivery.parse_files(named, skip_blank_lines=True).drop("rejected_content"))
+    parsed = csv_delivery.parse_files(named, skip_blank_lines=True).drop("rejected_content")
+    return materialize(parsed, batch_rows=batch_rows)
 
 
 def _chunks(lines: DataFrame) -> DataFrame:
@@ -121,10 +124,11 @@ def _chunks(lines: DataFrame) -> DataFrame:
     place = F.format_string(f"%0{_NUMBER_WIDTH}d" * 2, "start", F.expr(f"line div {LINES_PER_CHUNK}"))
     ordered = F.sort_array(F.collect_list(F.struct("line", "value")))["value"]
     chunks = lines.groupBy(*_FILE, place.alias("place")).agg(F.concat_ws("\n", ordered, F.lit("")).alias("text"))
-    return materialize(chunks.withColumns({
+    marked = chunks.withColumns({
         "opens": csv_delivery.ends_inside_quotes(F.col("text")),
         "stays_open": csv_delivery.ends_inside_quotes(F.concat(F.lit('"'), "text")),
-    }))
+    })
+    return materialize(marked, batch_rows=BLOCKS_PER_BATCH)
 
 
 def _blocks(chunks: DataFrame) -> DataFrame:
@@ -146,7 +150,8 @@ def _blocks(chunks: DataFrame) -> DataFrame:
         .select(*_FILE, "place", F.max("begins").over(so_far).alias("block"))
     )
     lines = F.array_join(F.sort_array(F.collect_list(F.struct("place", "text")))["text"], "")
-    return materialize(chunks.join(starts, [*_FILE, "place"]).groupBy(*_FILE, "block").agg(lines.alias("text")))
+    blocks = chunks.join(starts, [*_FILE, "place"]).groupBy(*_FILE, "block").agg(lines.alias("text"))
+    return materialize(blocks, batch_rows=BLOCKS_PER_BATCH)
 
 
 def _with_headers(blocks: DataFrame) -> DataFrame:
